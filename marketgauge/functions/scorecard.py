@@ -79,6 +79,10 @@ class Scorecard:
         """The weights of the dimensions."""
         return [dimension.weight for dimension in self.dimensions]
 
+    def weight_of(self, name: str) -> float:
+        """The weight of the dimension of that name."""
+        return self.weights[self.subscore_columns.index(name)]
+
     def with_weights(self, weights: Sequence[float]) -> "Scorecard":
         """The same card with other weights, given in the order of the dimensions."""
         pairs = zip(self.dimensions, weights, strict=True)

@@ -1,0 +1,98 @@
+"""The in-task step of ``geometric_medians``: damped Newton descent for many groups at once.
+
+Places are unit vectors, distances are angles, and the points of a batch lie in one array, group
+after group.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# About 6 m. Rounding off each distance's kink by this much lets the descent settle on a point.
+SMOOTHING = 1e-6
+# About 1 m of mean distance.
+TOLERANCE = 1.5e-7
+# About 640 km. Points this scattered can have several valleys, so more starts are tried.
+SCATTERED = 0.1
+EXTRA_STARTS = 24
+# Under this much damping a step only fails if floating point cannot show a gain any more.
+MAX_DAMPING = 1e3
+
+# The tasks get this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def solve_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of a key and a list of (x, y, z, weight) into rows of the key and its median."""
+    for batch in batches:
+        keys, members = batch.columns
+        *axes, weights = (field.to_numpy() for field in members.flatten().flatten())
+        centers = medians(_unit(np.column_stack(axes)), weights, members.value_lengths().to_numpy())
+        yield pa.record_batch([keys, *centers.T], [batch.schema.names[0], "x", "y", "z"])
+
+
+def medians(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The median of each group, where ``sizes`` says how many points each group has."""
+    firsts = np.cumsum(sizes) - sizes
+    shares = weights / np.repeat(np.add.reduceat(weights, firsts), sizes)
+    centers, costs = _descend(points, shares, sizes, points[firsts + sizes // 2])
+
+    scattered = costs > SCATTERED
+    groups, own = np.flatnonzero(scattered), np.repeat(scattered, sizes)
+    for attempt in range(EXTRA_STARTS if groups.size else 0):
+        starts = points[firsts[groups] + sizes[groups] * attempt // EXTRA_STARTS]
+        found, found_costs = _descend(points[own], shares[own], sizes[groups], starts)
+        better = found_costs < costs[groups]
+        centers[groups[better]], costs[groups[better]] = found[better], found_costs[better]
+    return centers
+
+
+def _descend(
+    points: np.ndarray, shares: np.ndarray, sizes: np.ndarray, centers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Walk each centre downhill until it is good enough; return them and their mean distances."""
+    costs, damping = np.zeros(len(sizes)), np.ones(len(sizes))
+    active = np.arange(len(sizes))
+    while active.size:
+        cost, pull, curvature = _terrain(points, shares, sizes, centers[active])
+        stiffness = damping[active] * np.trace(curvature, axis1=1, axis2=2)
+        step = np.linalg.solve(curvature + stiffness[:, None, None] * np.eye(3), pull[..., None])
+        trials = _unit(centers[active] + step[..., 0])
+        trial_cost = _terrain(points, shares, sizes, trials)[0]
+        better = trial_cost < cost
+        centers[active[better]] = trials[better]
+        costs[active] = np.minimum(cost, trial_cost)
+        damping[active] = np.maximum(damping[active] * np.where(better, 0.25, 8), 1e-12)
+
+        # The median lies within twice the mean distance, which bounds what the slope can gain.
+        possible_gain = np.linalg.norm(pull, axis=1) * 2 * cost
+        go_on = (possible_gain > TOLERANCE) & (damping[active] < MAX_DAMPING)
+        own = np.repeat(go_on, sizes)
+        points, shares, sizes, active = points[own], shares[own], sizes[go_on], active[go_on]
+    return centers, costs
+
+
+def _terrain(
+    points: np.ndarray, shares: np.ndarray, sizes: np.ndarray, centers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each centre's smoothed mean distance, its downhill direction and its curvature."""
+    firsts, center = np.cumsum(sizes) - sizes, np.repeat(centers, sizes, axis=0)
+    cosine = np.sum(points * center, axis=1)
+    sideways = points - cosine[:, None] * center
+    sine = np.linalg.norm(sideways, axis=1)
+    angle = np.arctan2(sine, cosine)
+    distance = np.hypot(angle, SMOOTHING)
+    pull = sideways * (angle / distance / np.maximum(sine, 1e-300))[:, None]
+    bend = np.eye(3) - pull[:, :, None] * pull[:, None, :]
+    return (
+        np.add.reduceat(shares * distance, firsts),
+        np.add.reduceat(shares[:, None] * pull, firsts),
+        np.add.reduceat((shares / distance)[:, None, None] * bend, firsts),
+    )
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

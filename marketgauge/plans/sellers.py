@@ -21,7 +21,7 @@ from marketgauge.operators.joins import lookup
 from marketgauge.operators.medians import lower_median
 from marketgauge.operators.scoring import score, with_ranks
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import enrich, order_facts, parcels, with_route
+from marketgauge.plans.marts import enrich, order_facts, parcels, sales, with_route
 from marketgauge.plans.scorecards import MIN_SELLER_ORDERS, SELLER_CARD
 from marketgauge.plans.views import latest_scores
 from marketgauge.sources.tables import output_table
@@ -134,6 +134,20 @@ def score_sellers(
     )
 
 
+def score_sellers_by_period(core: Core, periods: Column) -> DataFrame:
+    """Score the sellers afresh for each ``period``, as if only that period's orders existed.
+
+    ``periods`` is an expression over ``purchase_date``: the array of periods that an order counts
+    in. Market prices, the evidence threshold and the ranks all apply within a period, but orders,
+    reviews and locations are joined only once.
+    """
+    period = F.explode(periods)
+    outcomes = parcel_outcomes(core).where(F.isnotnull("purchase_date")).withColumn("period", period)
+    items = sales(core, "product_id", "seller_id", "price", "purchase_date")
+    period_offers = offers(items.withColumn("period", period), ["period"])
+    return score(measure_sellers(outcomes, period_offers, by=["period"]), SELLER_CARD, ["period"])
+
+
 def seller_scores(
     spark: SparkSession,
     source_dir: str,
