@@ -1,0 +1,141 @@
+"""Every job by name. Each takes a session and a source folder and returns a DataFrame."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from marketgauge.estimates import quantiles, reach
+from marketgauge.incremental import orders, sales_months
+from marketgauge.models import (
+    churn,
+    clusters,
+    order_risks,
+    recommender,
+    review_effects,
+    seller_comparisons,
+    weight_fitting,
+    zip_centers,
+)
+from marketgauge.plans import core, customers, marts, products, refresh, sellers, views
+from marketgauge.quality import consistency, validation
+from marketgauge.reports import (
+    distributions,
+    logistics,
+    merchandising,
+    retention,
+    review_drivers,
+    scenarios,
+    seller_monitoring,
+)
+from marketgauge.sources import csv_files
+from marketgauge.streaming import ingest, monitors
+
+Job = Callable[..., DataFrame]
+
+GROUPS: dict[str, list[Job]] = {
+    "Loading and refreshing": [
+        csv_files.load_raw_csv,
+        core.build_core_layer,
+        refresh.full_refresh,
+        refresh.export_score_tables,
+        orders.core_orders_upsert,
+        sales_months.sales_mart_month_refresh,
+    ],
+    "Core tables, views and marts": [
+        core.core_orders,
+        core.core_order_items,
+        core.core_payments,
+        core.core_reviews,
+        core.core_products,
+        core.core_customers,
+        core.core_sellers,
+        core.core_geo_zip,
+        views.reviews_latest,
+        views.orders_enriched,
+        views.payments_by_order,
+        marts.sales_mart,
+        marts.sales_with_distance,
+    ],
+    "Sellers": [
+        sellers.seller_scores,
+        sellers.seller_metric_ranks,
+        sellers.seller_reliability,
+        sellers.seller_product_quality,
+        sellers.seller_product_prices,
+        sellers.seller_price_fairness,
+        sellers.seller_shipping_fairness,
+        scenarios.seller_scores_neutral_nulls,
+        seller_monitoring.seller_tier_history,
+        seller_monitoring.seller_score_backtest,
+        seller_monitoring.seller_rolling_rates,
+        seller_monitoring.seller_handover_delays,
+    ],
+    "Products": [
+        products.product_scores,
+        products.product_metric_ranks,
+        products.product_kpis,
+        products.product_price_position,
+        scenarios.product_weight_scenarios,
+        scenarios.product_threshold_scenarios,
+        merchandising.top_products_per_category,
+        merchandising.best_seller_per_product,
+        merchandising.products_bought_together,
+        retention.product_repeat_buyers,
+    ],
+    "Customers": [
+        customers.customer_scores,
+        customers.customer_scores_by_person,
+        customers.customer_rfm,
+        retention.customer_segment_migration,
+        retention.at_risk_high_spenders,
+        retention.cohort_retention,
+        merchandising.customer_product_suggestions,
+    ],
+    "Dashboards": [
+        distributions.tier_distribution,
+        distributions.score_histogram,
+        distributions.revenue_by_tier,
+        merchandising.monthly_category_sales,
+        review_drivers.review_by_driver_band,
+        review_drivers.review_driver_correlations,
+        review_drivers.review_driver_regression,
+        logistics.delivery_lanes,
+        logistics.nearer_seller_savings,
+    ],
+    "Data quality": [
+        validation.validate_raw_tables,
+        consistency.distance_coverage,
+        consistency.payment_reconciliation,
+    ],
+    "Estimates": [
+        quantiles.market_median_price_approx,
+        quantiles.product_price_position_approx,
+        quantiles.customer_scores_approx,
+        quantiles.freight_per_km_quantiles_approx,
+        reach.category_reach_approx,
+    ],
+    "Models": [
+        order_risks.bad_review_model,
+        order_risks.late_delivery_model,
+        churn.customer_churn_model,
+        clusters.customer_rfm_clusters,
+        recommender.product_recommender,
+        review_effects.seller_product_review_effects,
+        seller_comparisons.seller_competition_groups,
+        seller_comparisons.fair_freight_model,
+        weight_fitting.seller_weight_fitting,
+        zip_centers.geo_zip_robust_center,
+    ],
+    "Streaming": [
+        ingest.stream_order_items_once,
+        ingest.stream_reviews_latest,
+        ingest.stream_payments_by_order,
+        ingest.stream_sales_with_distance,
+        monitors.stream_daily_orders,
+        monitors.stream_seller_review_alerts,
+        monitors.stream_customer_rfm,
+        monitors.stream_late_order_reviews,
+    ],
+}
+
+JOBS: dict[str, Job] = {job.__name__: job for jobs in GROUPS.values() for job in jobs}

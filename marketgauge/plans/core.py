@@ -15,8 +15,9 @@ from marketgauge.concurrency import run_each
 from marketgauge.functions.conversions import exact_number, time_or_null, zip_number
 from marketgauge.operators.profiling import null_profile
 from marketgauge.sources.raw import read_raw
+from marketgauge.sources.schemas import RAW_SCHEMAS
 from marketgauge.sources.scratch import stage
-from marketgauge.sources.tables import Table, output_table
+from marketgauge.sources.tables import KeyedTable, Table, output_table
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -118,6 +119,12 @@ def convert(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conversion(*(read_raw(spark, source_dir, raw) for raw in inputs))
 
 
+def orders_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored core orders, which can take merged exports between two full builds."""
+    no_orders = spark.read.schema(RAW_SCHEMAS["raw_orders"]).parquet()
+    return KeyedTable(spark, f"{folder}/core_orders", typed_orders(no_orders).schema, ["order_id"])
+
+
 class Core:
     """The core tables of one marketplace. Each is opened on first use, so jobs read no others."""
 
@@ -133,7 +140,7 @@ class Core:
         def open_table(name: str) -> DataFrame:
             stored = Table(spark, f"{source_dir}/{name}")
             if stored.latest():
-                return stored.read()
+                return (orders_table(spark, source_dir) if name == "core_orders" else stored).read()
             converted = convert(spark, source_dir, name)
             # Spark can only tell that the centroids are few enough to broadcast once they exist.
             return stage(converted, name) if name == "core_geo_zip" else converted

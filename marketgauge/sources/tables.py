@@ -24,6 +24,7 @@ from marketgauge.sources.scratch import application_folder
 
 MARKER = "_COMMITTED"
 FULL = "full"
+CHANGE = "change-"
 VERSION_NAME = re.compile(r"version=(?P<number>\d{8})-[0-9a-f]{8}-(?P<label>[\w.-]+)")
 
 
@@ -79,6 +80,8 @@ class Table(VersionedFolder):
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"No table has been stored in {self.path}")
+        if latest.label.startswith(CHANGE):
+            raise ValueError(f"{self.path} has upserts, so it must be read as a KeyedTable")
         return self.spark.read.parquet(latest.path)
 
 
@@ -140,8 +143,12 @@ class KeyedTable(_GrowingTable):
         self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Store rows, one per key, unless this label has finished before; tell whether it wrote."""
-        wrote = self._add_once(rows, label or f"change-{uuid4().hex}")
+        """Store rows unless a write with this label has finished before; tell whether it wrote.
+
+        Without ``combine``, the rows must have distinct keys.
+        """
+        changes = self._merge(rows) if self.combine else rows
+        wrote = self._add_once(changes, CHANGE + (label or uuid4().hex))
         if len(self._live_paths()) > self.max_changes:
             self.commit(self.read().write.parquet, FULL)
         return wrote
@@ -151,7 +158,10 @@ class KeyedTable(_GrowingTable):
         paths = self._live_paths()
         if len(paths) <= 1:
             return self.spark.read.schema(self.schema).parquet(*paths)
-        by_key = self._scan(paths).groupBy(*self.key)
+        return self._merge(self._scan(paths))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        by_key = rows.groupBy(*self.key)
         values = [name for name in self.schema.names if name not in self.key]
         if self.combine:
             merged = by_key.agg(*(self.combine[name](name).alias(name) for name in values))
@@ -162,7 +172,7 @@ class KeyedTable(_GrowingTable):
 
     def _live_paths(self) -> list[str]:
         versions = self.versions()
-        last_full = max((v.number for v in versions if v.label == FULL), default=0)
+        last_full = max((v.number for v in versions if not v.label.startswith(CHANGE)), default=0)
         return [version.path for version in versions if version.number >= last_full]
 
 

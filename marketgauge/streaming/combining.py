@@ -1,0 +1,30 @@
+"""Thin out a stream before it is shuffled to its state.
+
+Unlike an aggregate, a streaming join or deduplication has no step before the shuffle, so a key that
+is sent very often would reach one task in full. Merging rows within each Arrow batch leaves such a
+key one row per batch.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def combine_nearby(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """Merge nearby rows that are equal in all but the ``summed`` columns, adding those up."""
+    keys = [name for name in rows.columns if name not in summed]
+    results = [f"{name}_sum" if name in summed else name for name in rows.columns]
+    sums = [(name, "sum") for name in summed]
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(keys, use_threads=False).aggregate(sums)
+            yield from merged.select(results).rename_columns(batch.schema.names).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema)
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Keep the first row of each key, or of each set of equal rows, however late its copies come."""
+    return combine_nearby(rows).dropDuplicates(key)
