@@ -5,8 +5,8 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from marketgauge.catalog import GROUPS, JOBS, Job
 from marketgauge.functions.scorecard import Scorecard
+from marketgauge.jobs import GROUPS, JOBS, Job
 from marketgauge.session import build_session
 from marketgauge.sources.tables import output_table
 from marketgauge.streaming.runner import Pace

@@ -9,7 +9,7 @@ from marketgauge.operators.scoring import with_scores
 from marketgauge.plans.core import Core
 from marketgauge.plans.customers import RFM_COLUMNS, measure_customers
 from marketgauge.plans.marts import sales
-from marketgauge.plans.products import price_positions
+from marketgauge.plans.products import with_category, with_price_position
 from marketgauge.plans.scorecards import CUSTOMER_CARD
 from marketgauge.sources.scratch import stage
 
@@ -31,7 +31,10 @@ def market_median_price_approx(spark: SparkSession, source_dir: str) -> DataFram
 
 def product_price_position_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's price position from sketched product medians and category medians of those."""
-    return price_positions(Core.open(spark, source_dir), approximate_median)
+    core = Core.open(spark, source_dir)
+    prices = sales(core, "product_id", "price")
+    medians = approximate_median(prices, ["product_id"], "price", "median_price")
+    return with_price_position(with_category(core, medians), approximate_median)
 
 
 def freight_per_km_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:

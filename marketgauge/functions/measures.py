@@ -57,3 +57,15 @@ def weighted_mean(value: Column, weight: str) -> Column:
         F.sum(value.cast("double") * F.col(weight)),
         F.sum(F.when(value.isNotNull(), F.col(weight))),
     )
+
+
+def weighted_stddev(offset: Column, weight: str) -> Column:
+    """Aggregate: the sample standard deviation, where each row stands for ``weight`` rows.
+
+    ``offset`` is a value's distance from its group's median. Squares of the values themselves would
+    lose a small spread around a large value to rounding.
+    """
+    offset = offset.cast("double")
+    count = F.sum(F.when(offset.isNotNull(), F.col(weight)))
+    variance = weighted_mean(offset * offset, weight) - weighted_mean(offset, weight) ** 2
+    return F.sqrt(F.try_divide(variance * count, count - 1))

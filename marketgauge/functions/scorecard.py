@@ -48,6 +48,7 @@ class Dimension:
 class Scorecard:
     """Weighted dimensions, and tiers as pairs of a name and the lowest score that reaches it."""
 
+    key_column: str
     score_column: str
     tier_column: str
     dimensions: Sequence[Dimension]

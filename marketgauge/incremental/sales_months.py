@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import MART_COLUMNS, sales
-from marketgauge.sources.tables import PartitionedTable
+from marketgauge.sources.growing_tables import PartitionedTable
 
 MONTH = ["purchase_year", "purchase_month"]
 
@@ -24,13 +24,18 @@ def refresh_sales_months(core: Core, output_dir: str) -> DataFrame:
     current = sales(core, *MART_COLUMNS)
     path = f"{output_dir}/sales_by_month"
     table = PartitionedTable(current.sparkSession, path, current.schema, MONTH)
-    months = changed_months(table.read(), current)
-    is_changed = (F.col("purchase_year") * 100 + F.col("purchase_month")).isin(
-        [year * 100 + month for year, month in months]
-    )
-    if months:
-        table.replace_partitions(current.where(is_changed), months)
-    totals = table.read().groupBy(*MONTH).agg(
+    if table.latest():
+        months = changed_months(table.read(), current)
+        codes = [year * 100 + month for year, month in months]
+        is_changed = (F.col("purchase_year") * 100 + F.col("purchase_month")).isin(codes)
+        if months:
+            table.replace_partitions(current.where(is_changed), also=months)
+    else:
+        is_changed = F.lit(True)
+        table.replace_partitions(current)
+
+    by_month = table.read().groupBy(*MONTH)
+    totals = by_month.agg(
         F.count("*").alias("units"),
         F.count("review_score").alias("reviewed_units"),
         F.sum("price").alias("revenue"),

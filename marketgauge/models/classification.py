@@ -20,14 +20,16 @@ PRIOR_CASES = 40
 PENALTY_CASES = 10
 
 
-def predict(cases: DataFrame, keep: list[str], features: Mapping[str, Column], name: str) -> DataFrame:
+def predict(
+    cases: DataFrame, keep: list[str], features: Mapping[str, Column], name: str
+) -> DataFrame:
     """Learn from the cases with a ``label`` of 0 or 1, and give the others the probability of 1.
 
     Returns the ``keep`` columns of the unlabelled cases and their probability as ``name``. An
     unknown feature counts as 0. Unless both outcomes have been seen, all get the ``base_rate``.
     """
-    inputs = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(n) for n, value in features.items())
-    cases = stage(cases.select(*keep, "label", *inputs), "cases")
+    inputs = (value.cast("double").alias(feature) for feature, value in features.items())
+    cases = stage(cases.select(*keep, "label", *inputs).fillna(0.0, list(features)), "cases")
     seen, positive = outcome_counts(cases)
     probability = F.lit(base_rate(seen, positive))
     if 0 < positive < seen:

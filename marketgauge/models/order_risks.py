@@ -12,7 +12,7 @@ from marketgauge.functions.dates import days_between
 from marketgauge.functions.measures import is_bad_review, is_late
 from marketgauge.models.classification import log_size, predict, with_track_records
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import enrich
+from marketgauge.plans.parcels import items_by_order, with_facts
 from marketgauge.plans.views import closing_date
 from marketgauge.sources.scratch import stage
 
@@ -82,17 +82,17 @@ def _order_cases(
     records: dict[str, Column],
 ) -> DataFrame:
     """One row per order with a known ``outcome``, labelled unless the order is recent."""
-    line = ["order_id", "seller_id", "product_id"]
+    offer = ["seller_id", "product_id"]
     order = ["purchase_date", *order_columns]
     amounts = ["units", "price", "freight"]
-    lines = core.items.groupBy(*line).agg(
+    lines = items_by_order(core, *offer).agg(
         F.count("*").alias("units"),
         F.sum("price").cast("double").alias("price"),
         F.sum("freight_value").cast("double").alias("freight"),
     )
     is_earlier = F.col("purchase_date") <= closing_date(core.orders, recent_days)
     lines = (
-        enrich(core, lines, *line, *order, *amounts, "distance_km")
+        with_facts(core, lines, "order_id", *offer, *order, *amounts, "distance_km")
         .withColumns({"outcome": outcome, "label": F.when(is_earlier, outcome.cast("int"))})
         .where(F.isnotnull("outcome"))
     )

@@ -91,5 +91,5 @@ def fit_prior(tastes: DataFrame) -> float:
 def _own_and_market_shelf() -> Column:
     """Two rows for each: one on its category's shelf, and one on the shelf of all products."""
     own = F.struct(F.lit(False).alias("is_market"), F.col("category_en"))
-    market = F.struct(F.lit(True).alias("is_market"), F.lit(None).cast("string").alias("category_en"))
+    market = F.struct(F.lit(True).alias("is_market"), F.lit(None).alias("category_en"))
     return F.inline(F.array(own, market))

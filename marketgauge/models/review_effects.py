@@ -80,4 +80,5 @@ def _solve_sellers(offers: DataFrame, tolerance: float) -> DataFrame:
         if sellers.where(F.abs(gap) > tolerance).isEmpty():
             return sellers
         move = MOMENTUM * F.col("move") + STEP * F.col("gain") * gap
-        sellers = sellers.withColumns({"effect": F.col("effect") + move, "move": move}).drop("target")
+        moved = sellers.withColumns({"effect": F.col("effect") + move, "move": move})
+        sellers = moved.drop("target")

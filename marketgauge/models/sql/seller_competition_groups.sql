@@ -2,7 +2,8 @@
 WITH RECURSIVE offers AS (
     SELECT DISTINCT seller_id, product_id FROM raw_order_items
 ), rivals AS (
-    SELECT DISTINCT a.seller_id, b.seller_id AS rival_id FROM offers a JOIN offers b USING (product_id)
+    SELECT DISTINCT a.seller_id, b.seller_id AS rival_id
+    FROM offers a JOIN offers b USING (product_id)
 ), labels (seller_id, group_id) USING KEY (seller_id) AS (
     SELECT DISTINCT seller_id, seller_id FROM offers
     UNION ALL

@@ -39,8 +39,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    relinked = _with_lowest(links, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
-    return relinked.distinct()
+    return _with_lowest(links, "node").select(moved, "lowest").toDF("node", "root").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

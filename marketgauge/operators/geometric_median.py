@@ -31,7 +31,9 @@ def geometric_medians(
     weighted = points.groupBy(group, "lat", "lng").agg(F.count("*").alias("weight"))
     weighted = stage(weighted, "points")
     sizes = weighted.groupBy(group).agg(
-        F.count("*").alias("size"), F.avg("lat").alias("center_lat"), F.avg("lng").alias("center_lng")
+        F.count("*").alias("size"),
+        F.avg("lat").alias("center_lat"),
+        F.avg("lng").alias("center_lng"),
     )
     crowded = stage(sizes.where(F.col("size") > max_points).drop("size"), "crowded")
     ordinary = lookup(weighted, crowded, group, "left_anti")
@@ -47,7 +49,8 @@ def geometric_medians(
         moving = moved.where(improved).drop("before_km")
 
     best = F.min(F.struct("mean_distance_km", "center_lat", "center_lng"))
-    return union_all(results).groupBy(group, "points").agg(
+    attempts = union_all(results).groupBy(group, "points")
+    return attempts.agg(
         best["center_lat"].alias("lat"),
         best["center_lng"].alias("lng"),
         best["mean_distance_km"].alias("mean_distance_km"),
@@ -59,7 +62,8 @@ def _condense(points: DataFrame, centers: DataFrame, group: str) -> DataFrame:
     distance = great_circle_km(point("center_"), point())
     ring = F.floor(F.log(RING_GROWTH, 1 + distance / INNERMOST_RING_KM))
     sector = F.floor(bearing(point("center_"), point()) * SECTORS / math.tau)
-    sums = (F.sum(axis * F.col("weight")).alias(name) for name, axis in unit_vector(point()).items())
+    axes = unit_vector(point())
+    sums = (F.sum(axis * F.col("weight")).alias(name) for name, axis in axes.items())
     around = lookup(points, centers, group, "inner")
     return around.groupBy(group, ring, sector).agg(*sums, F.sum("weight").alias("weight"))
 

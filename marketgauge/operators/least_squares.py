@@ -26,7 +26,7 @@ class Moments:
     def of(self, columns: Sequence[str]) -> "Moments":
         """The moments of these columns only, in this order."""
         index = [self.columns.index(name) for name in columns]
-        return Moments(columns, self.count, self.means[index], self.covariance[np.ix_(index, index)])
+        return Moments(columns, self.count, self.means[index], self.covariance[index][:, index])
 
 
 @dataclass(frozen=True)

@@ -1,26 +1,62 @@
-"""Medians of groups of any size. Both kinds return one of the group's values, never an average."""
+"""Medians of groups of any size. Each is one of the group's values, never an average of two.
+
+The lower median is the middle value, or the smaller of the two middle values. Nulls are skipped,
+and a group without values gets null.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgauge.operators.joins import lookup
 from marketgauge.operators.running_counts import cell_offsets, number_cell, weight_before
+from marketgauge.sources.scratch import stage
+
+
+def with_lower_median(
+    counts: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    name: str,
+    *,
+    weight: str,
+    hot: Column | None,
+) -> DataFrame:
+    """Add the group's lower median, as ``name``, to rows that each count ``weight`` times.
+
+    Ordinary groups take one shuffle, which a following aggregate per group can share. The groups
+    that meet the ``hot_groups`` condition are divided between tasks by ``lower_median``.
+    """
+    if hot is not None:
+        counts = stage(counts, "counts")
+        large = counts.where(hot)
+        medians = lower_median(large, groups, value, name, weight)
+        others = with_lower_median(counts.where(~hot), groups, value, name, weight=weight, hot=None)
+        return others.unionByName(lookup(large, medians, groups))
+
+    rising = Window.partitionBy(*groups).orderBy(value)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.sum(F.when(F.isnotnull(value), F.col(weight)))
+    so_far = known.over(rising.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upper_half = counts.withColumn(name, F.when(2 * so_far >= known.over(whole), F.col(value)))
+    return upper_half.withColumn(name, F.min(name).over(whole))
 
 
 def lower_median(
     rows: DataFrame, groups: Sequence[str], value: str, name: str, weight: str | None = None
 ) -> DataFrame:
-    """Each group's middle value, or the smaller of its two middle values, in the column ``name``.
+    """One row per group with its lower median as ``name``, for groups that are all large.
 
-    Nulls are skipped, and a group without values gets null. With ``weight``, a row counts that
-    many times. Spark's exact percentile holds a group's distinct values in one task's memory; here
-    cell totals point to the one cell that holds the median, and only that cell is sorted.
+    Spark's exact percentile holds a group's distinct values in one task's memory. Here cell totals
+    point to the one cell that holds the median, and only that cell is sorted. ``rows`` are read
+    twice, so they should be stored.
     """
-    counts = (
-        rows.groupBy(*groups, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
-        .withColumn("cell", number_cell(value))
+    counts = rows.select(
+        *groups,
+        value,
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
+        number_cell(value).alias("cell"),
     )
     # Nulls sort first, so the middle of a group without values is its last null.
     known = F.col("group_weight") - F.col("null_weight")
@@ -30,7 +66,8 @@ def lower_median(
         return parts.where((middle - F.col(before)).between(1, F.col(own)))
 
     cells = holding_middle(cell_offsets(counts, groups), "cell_offset", "cell_weight")
-    candidates = weight_before(counts, cells, groups, [value])
+    distinct = counts.groupBy(*groups, "cell", value).agg(F.sum("weight").alias("weight"))
+    candidates = weight_before(distinct, cells, groups, [value])
     medians = holding_middle(candidates, "weight_before", "weight")
     return medians.select(*groups, F.col(value).alias(name))
 

@@ -1,7 +1,10 @@
-"""Exact ranks among any number of rows, without sorting them in one task."""
+"""Exact ranks among any number of rows, without sorting them in one task.
+
+A rank rule is an expression over the row counts that place a value in its group: ``weight_before``
+(smaller values, nulls included), ``weight`` (ties), ``null_weight`` and ``group_weight``.
+"""
 
 from collections.abc import Mapping, Sequence
-from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,72 +14,55 @@ from marketgauge.operators.running_counts import cell_offsets, number_cell, weig
 from marketgauge.sources.scratch import stage
 
 
-class Nulls(Enum):
-    """Where an unknown value stands among the known ones."""
+def percent_rank() -> Column:
+    """Rule: the share of the other rows with a smaller value, null being smallest; 0 if alone."""
+    return F.col("weight_before") / F.greatest(F.col("group_weight") - 1, F.lit(1))
+
+
+def neutral_percent_rank() -> Column:
+    """Rule: 0.5 for an unknown value, and the percent rank among the known ones for the others."""
+    known_before = F.col("weight_before") - F.col("null_weight")
+    known_others = F.greatest(F.col("group_weight") - F.col("null_weight") - 1, F.lit(1))
+    return F.when(known_before < 0, 0.5).otherwise(known_before / known_others)
+
 
-    LOWEST = "lowest"
-    NEUTRAL = "neutral"
+def mid_rank() -> Column:
+    """Rule: the position counted from 1, where tied rows share the mean of their positions."""
+    return F.col("weight_before") + (F.col("weight") + 1) / 2
 
 
-def with_standings(
+def with_ranks(
     rows: DataFrame,
     values: Mapping[str, Column],
+    rule: Column,
     groups: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Add one column per numeric value, telling where the row stands within its group.
+    """Add one column per named numeric value, with its rank by ``rule`` within the row's group.
 
-    Each is a struct of row counts: ``below`` (smaller values, nulls included), ``tied``, ``nulls``
-    and ``total``. With ``weight``, a row counts that many times.
+    With ``weight``, a row counts that many times. The values are compared in one common type.
 
     Only distinct values are ordered, those of all columns in one pass, so a value that most rows
-    share costs a single row. Their standings are then looked up; a column with few distinct values
-    is served by a broadcast.
+    share costs a single row. Their ranks are then looked up, and for a column with few distinct
+    values that takes no shuffle.
     """
-    rows = stage(rows, "ranked-rows")
+    keys = [f"_value_{index}" for index in range(len(values))]
+    ranked = stage(rows, "ranked-rows").withColumns(dict(zip(keys, values.values(), strict=True)))
+    key_types = dict(ranked.dtypes)
+
+    scope = [*groups, "_column"]
     counts = (
-        rows.select(
-            *groups,
-            F.posexplode(F.array(*values.values())).alias("_column", "_value"),
-            (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        )
-        .groupBy(*groups, "_column", "_value")
-        .agg(F.sum("weight").alias("weight"))
+        ranked.select("*", F.posexplode(F.array(*keys)).alias("_column", "_value"))
+        .groupBy(*scope, "_value")
+        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
         .withColumn("cell", number_cell("_value"))
     )
-    scope = [*groups, "_column"]
-    standing = F.struct(
-        F.col("weight_before").alias("below"),
-        F.col("weight").alias("tied"),
-        F.col("null_weight").alias("nulls"),
-        F.col("group_weight").alias("total"),
-    )
     ordered = weight_before(counts, cell_offsets(counts, scope), scope, ["_value"])
-    standings = stage(ordered.select(*scope, "_value", standing.alias("standing")), "standings")
-
-    value_type = standings.schema["_value"].dataType
-    for index, (name, value) in enumerate(values.items()):
-        own = standings.where(F.col("_column") == index)
-        rows = lookup(
-            rows.withColumn("_value", value.cast(value_type)),
-            own.select(*groups, "_value", F.col("standing").alias(name)),
-            [*groups, "_value"],
-        )
-    return rows.drop("_value")
-
-
-def percent_rank(standing: str, nulls: Nulls = Nulls.LOWEST) -> Column:
-    """The share of the other rows that have a smaller value; 0 for a lone row.
+    ranks = stage(ordered.select(*scope, "_value", rule.alias("_rank")), "ranks")
 
-    With ``Nulls.NEUTRAL``, unknown values get 0.5 and the known ones are ranked among themselves.
-    """
-    below, total, unknown = (F.col(standing)[field] for field in ("below", "total", "nulls"))
-    if nulls is Nulls.LOWEST:
-        return below / F.greatest(total - 1, F.lit(1))
-    among_known = (below - unknown) / F.greatest(total - unknown - 1, F.lit(1))
-    return F.when(below < unknown, 0.5).otherwise(among_known)
-
-
-def mid_rank(standing: str) -> Column:
-    """The row's position counted from 1, where tied rows share the mean of their positions."""
-    return F.col(standing)["below"] + (F.col(standing)["tied"] + 1) / 2
+    for index, (key, name) in enumerate(zip(keys, values, strict=True)):
+        own = ranks.where(F.col("_column") == index).select(
+            *groups, F.col("_value").cast(key_types[key]).alias(key), F.col("_rank").alias(name)
+        )
+        ranked = lookup(ranked, own, [*groups, key])
+    return ranked.drop(*keys)

@@ -2,37 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import denoised
 from marketgauge.functions.scorecard import Metric, Scorecard
-from marketgauge.operators.ranking import Nulls, percent_rank, with_standings
+from marketgauge.operators.ranking import percent_rank, with_ranks
 
 
-def with_metric_standings(
-    rows: DataFrame, metrics: Sequence[Metric], groups: Sequence[str] = ()
+def with_metric_ranks(
+    rows: DataFrame,
+    metrics: Sequence[Metric],
+    groups: Sequence[str] = (),
+    rule: Column | None = None,
 ) -> DataFrame:
-    """Add each metric's standing among the rows of its group, for ``ranks_from_standings``."""
+    """Add each metric's rank among the rows of its group: its percent rank, without a ``rule``."""
     types = dict(rows.dtypes)
     values = {
-        _standing(metric): (denoised if types[metric.column] == "double" else F.col)(metric.column)
+        metric.rank: (denoised if types[metric.column] == "double" else F.col)(metric.column)
         for metric in metrics
     }
-    return with_standings(rows, values, groups)
-
-
-def ranks_from_standings(
-    rows: DataFrame, metrics: Sequence[Metric], nulls: Nulls = Nulls.LOWEST
-) -> DataFrame:
-    """Add or replace each metric's percent rank. The standings stay, to try another null rule."""
-    return rows.withColumns({m.rank: percent_rank(_standing(m), nulls) for m in metrics})
-
-
-def with_ranks(rows: DataFrame, metrics: Sequence[Metric], groups: Sequence[str] = ()) -> DataFrame:
-    """Add each metric's percent rank among the rows of its group; unknown values rank lowest."""
-    ranked = ranks_from_standings(with_metric_standings(rows, metrics, groups), metrics)
-    return ranked.drop(*map(_standing, metrics))
+    return with_ranks(rows, values, percent_rank() if rule is None else rule, groups)
 
 
 def with_scores(ranked: DataFrame, card: Scorecard) -> DataFrame:
@@ -46,8 +36,9 @@ def with_scores(ranked: DataFrame, card: Scorecard) -> DataFrame:
 
 def score(rows: DataFrame, card: Scorecard, groups: Sequence[str] = ()) -> DataFrame:
     """Rank the card's metrics within each group and add the unrounded scores and the tier."""
-    return with_scores(with_ranks(rows, card.metrics, groups), card)
+    return with_scores(with_metric_ranks(rows, card.metrics, groups), card)
 
 
-def _standing(metric: Metric) -> str:
-    return f"_standing_{metric.column}"
+def best_first(scores: DataFrame, card: Scorecard) -> DataFrame:
+    """Scores in the order in which they are stored; the key settles ties."""
+    return scores.orderBy(F.desc(card.score_column), card.key_column)

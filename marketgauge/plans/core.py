@@ -5,19 +5,21 @@ counts match the source. ``validate_raw_tables`` reports them.
 """
 
 from collections.abc import Callable
-from functools import partial
-from threading import Lock
+from functools import cache, partial
+from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.concurrency import run_each
 from marketgauge.functions.conversions import exact_number, time_or_null, zip_number
 from marketgauge.operators.profiling import null_profile
+from marketgauge.operators.skew import hot_groups
+from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.raw import read_raw
 from marketgauge.sources.schemas import RAW_SCHEMAS
 from marketgauge.sources.scratch import stage
-from marketgauge.sources.tables import KeyedTable, Table, output_table
+from marketgauge.sources.tables import Table, output_table
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -129,9 +131,9 @@ class Core:
     """The core tables of one marketplace. Each is opened on first use, so jobs read no others."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self._open_table = open_table
-        self._tables: dict[str, DataFrame] = {}
-        self._lock = Lock()
+        self._open_table = cache(open_table)
+        self._find_hot_items = cache(lambda key: hot_groups(self.items, key))
+        self._lock = RLock()
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> "Core":
@@ -150,9 +152,12 @@ class Core:
     def table(self, name: str) -> DataFrame:
         """One of ``CORE_TABLES``."""
         with self._lock:
-            if name not in self._tables:
-                self._tables[name] = self._open_table(name)
-            return self._tables[name]
+            return self._open_table(name)
+
+    def hot_items(self, key: str) -> Column | None:
+        """The ``hot_groups`` of the sold units by this column, looked for only once."""
+        with self._lock:
+            return self._find_hot_items(key)
 
     orders = property(lambda self: self.table("core_orders"))
     items = property(lambda self: self.table("core_order_items"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketgauge.functions.dates import days_between
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.scoring import score
+from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
 from marketgauge.plans.scorecards import CUSTOMER_CARD
 from marketgauge.plans.views import closing_date, dated_orders
@@ -64,8 +64,7 @@ def customer_scores(
 ) -> DataFrame:
     """Score and segment every customer record with an order, and store the table best first."""
     scores = score_customers(Core.open(spark, source_dir), card)
-    best_first = scores.orderBy(F.desc(card.score_column), "customer_id")
-    return output_table(spark, output_dir, "customer_scores").replace(best_first)
+    return output_table(spark, output_dir, "customer_scores").replace(best_first(scores, card))
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:

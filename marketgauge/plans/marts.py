@@ -44,14 +44,13 @@ SELLER_COLUMNS = {"seller_known", "seller_state", "seller_zip"}
 
 def order_facts(core: Core, columns: Collection[str]) -> DataFrame:
     """All dated orders, joined to customer, review and payments as far as ``columns`` need it."""
-    wanted = set(columns)
     facts = dated_orders(core.orders)
-    if wanted & (CUSTOMER_COLUMNS | ROUTE_COLUMNS):
+    if (CUSTOMER_COLUMNS | ROUTE_COLUMNS).intersection(columns):
         facts = lookup(facts, _addresses(core.customers, "customer"), "customer_id")
     # These sides have one row per order, so nothing is hot and all share one partitioning.
-    if "review_score" in wanted:
+    if "review_score" in columns:
         facts = facts.join(latest_scores(core.reviews), "order_id", "left")
-    if wanted & PAYMENT_COLUMNS:
+    if PAYMENT_COLUMNS.intersection(columns):
         facts = facts.join(payment_totals(core.payments), "order_id", "left")
     return facts
 
@@ -69,53 +68,41 @@ def product_facts(core: Core) -> DataFrame:
     )
 
 
-def with_route(core: Core, rows: DataFrame) -> DataFrame:
-    """Add the seller's address, both ends' centroids and the ``distance_km`` between them.
+def with_product_and_seller(core: Core, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add the product's facts and the seller's address, as far as ``columns`` need them."""
+    if PRODUCT_COLUMNS.intersection(columns):
+        rows = lookup(rows, product_facts(core), "product_id")
+    if (SELLER_COLUMNS | ROUTE_COLUMNS).intersection(columns):
+        rows = lookup(rows, _addresses(core.sellers, "seller"), "seller_id")
+    return rows
+
 
-    ``rows`` need a ``seller_id`` and a ``customer_zip``. An end that cannot be located gives nulls.
+def with_route(core: Core, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add both ends' centroids and the ``distance_km`` between them, if ``columns`` need them.
+
+    ``rows`` hold a ``customer_zip`` and a ``seller_zip``. An end without a centroid gives nulls.
     """
-    rows = lookup(rows, _addresses(core.sellers, "seller"), "seller_id")
+    if not ROUTE_COLUMNS.intersection(columns):
+        return rows
     for end in ("customer", "seller"):
         names = {"zip_prefix": f"{end}_zip", "lat": f"{end}_lat", "lng": f"{end}_lng"}
         rows = rows.join(core.geo_zip.withColumnsRenamed(names), f"{end}_zip", "left")
     return rows.withColumn("distance_km", great_circle_km(point("customer_"), point("seller_")))
 
 
-def enrich(core: Core, rows: DataFrame, *columns: str) -> DataFrame:
-    """The named columns for items, or groups of an order's items, whose order is known."""
-    wanted = set(columns)
-    rows = lookup(rows, order_facts(core, wanted), "order_id", "inner")
-    if wanted & PRODUCT_COLUMNS:
-        rows = lookup(rows, product_facts(core), "product_id")
-    if wanted & ROUTE_COLUMNS:
-        rows = with_route(core, rows)
-    elif wanted & SELLER_COLUMNS:
-        rows = lookup(rows, _addresses(core.sellers, "seller"), "seller_id")
-    return rows.select(*columns)
-
-
 def with_gross_value(items: DataFrame) -> DataFrame:
     """Add what the customer owes for a unit: price plus freight, null if either is unknown."""
     return items.withColumn("gross_item_value", F.col("price") + F.col("freight_value"))
 
 
 def sales(core: Core, *columns: str) -> DataFrame:
-    """The named columns for every sold unit of a known order, of any status."""
-    return enrich(core, with_gross_value(core.items), *columns)
-
+    """The named columns for every sold unit of a known order, of any status.
 
-def parcels(items: DataFrame) -> DataFrame:
-    """One row per order and seller: the units that travel one route and share a delivery.
-
-    Items of an order lie together in the files, so this shrinks them before the first shuffle.
+    The order brings most of the columns and is joined last, so the wide rows are never shuffled.
     """
-    return items.groupBy("order_id", "seller_id").agg(
-        F.count("*").alias("units"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
-        F.count("freight_value").alias("charged_units"),
-        F.min("shipping_limit_ts").alias("deadline"),
-    )
+    items = with_product_and_seller(core, core.items, columns)
+    sold = lookup(items, order_facts(core, columns), "order_id", "inner")
+    return with_route(core, with_gross_value(sold), columns).select(*columns)
 
 
 def _addresses(records: DataFrame, end: str) -> DataFrame:

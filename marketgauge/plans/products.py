@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import (
@@ -10,15 +10,17 @@ from marketgauge.functions.measures import (
     is_bad_review,
     is_late,
     ratio,
-    share,
     two_decimals,
+    weighted_mean,
+    weighted_stddev,
 )
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.medians import lower_median
-from marketgauge.operators.scoring import score, with_ranks
+from marketgauge.operators.medians import lower_median, with_lower_median
+from marketgauge.operators.scoring import best_first, score, with_metric_ranks
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import product_facts, sales
+from marketgauge.plans.parcels import order_lines
 from marketgauge.plans.scorecards import MIN_PRODUCT_UNITS, PRODUCT_CARD
 from marketgauge.sources.scratch import stage
 from marketgauge.sources.tables import output_table
@@ -45,53 +47,69 @@ KPI_COLUMNS = (
 
 
 def measure_products(core: Core) -> DataFrame:
-    """The ``KPI_COLUMNS`` and the ``revenue`` of every sold product.
+    """Units, revenue, prices, reviews, delivery, freight, category and size of every sold product.
 
-    Category and size are joined after aggregating, so the sold units never shuffle for them.
+    The units are shuffled once, summed per product and price, and all measures follow from those
+    sums. Category and size are joined afterwards, so the units never shuffle for them.
     """
-    keys = ["product_id", "customer_id", "order_id"]
-    facts = ["price", "review_score", "delivery_delay_days"]
-    units = sales(core, *keys, *facts, "freight_value", "distance_km")
-    units = stage(units.select(*keys, *facts, freight_per_km().alias("freight_per_km")), "units")
-
-    # Merging partial variances can leave a trace of noise where all prices are equal.
-    price_varies = (F.max("price") > F.min("price")).cast("int")
-    experience = units.groupBy("product_id").agg(
-        F.count("*").alias("units_sold"),
-        F.sum("price").alias("revenue"),
-        F.avg(F.col("price").cast("double")).alias("avg_price"),
-        (F.stddev("price") * price_varies).alias("price_volatility"),
-        F.avg("review_score").alias("avg_review"),
-        share(is_bad_review()).alias("bad_review_rate"),
-        F.avg("delivery_delay_days").alias("avg_delay_days"),
-        share(is_late()).alias("late_rate"),
-        F.avg("freight_per_km").alias("avg_freight_per_km"),
+    facts = ["price", "review_score", "delivery_delay_days", "freight_value", "distance_km"]
+    sums = _sums_by_price(
+        core,
+        sales(core, "product_id", *facts),
+        F.sum("review_score").alias("stars"),
+        F.count("review_score").alias("reviewed"),
+        F.count_if(is_bad_review()).alias("bad"),
+        F.sum("delivery_delay_days").alias("delay_days"),
+        F.count("delivery_delay_days").alias("delivered"),
+        F.count_if(is_late()).alias("late"),
+        F.sum(freight_per_km()).alias("freight_rates"),
+        F.count(freight_per_km()).alias("rated"),
     )
-    return (
-        experience.join(demand(units), "product_id", "left")
-        .join(lower_median(units, ["product_id"], "price", "median_price"), "product_id", "left")
-        .join(product_facts(core), "product_id", "left")
-        .withColumnRenamed("volume_cm3", "avg_vol_cm3")
-        .select(*KPI_COLUMNS, "revenue")
+
+    def pooled(amount: str, count: str) -> Column:
+        return F.try_divide(F.sum(amount), F.sum(count))
+
+    products = sums.groupBy("product_id").agg(
+        F.sum("units").alias("units_sold"),
+        F.sum("revenue").alias("revenue"),
+        F.max("median_price").alias("median_price"),
+        weighted_mean(F.col("price"), "units").alias("avg_price"),
+        weighted_stddev(F.col("price") - F.col("median_price"), "units").alias("price_volatility"),
+        pooled("stars", "reviewed").alias("avg_review"),
+        pooled("bad", "units").alias("bad_review_rate"),
+        pooled("delay_days", "delivered").alias("avg_delay_days"),
+        pooled("late", "units").alias("late_rate"),
+        pooled("freight_rates", "rated").alias("avg_freight_per_km"),
     )
+    described = products.join(product_facts(core).drop("weight_g"), "product_id", "left")
+    return described.withColumnRenamed("volume_cm3", "avg_vol_cm3")
 
 
-def demand(units: DataFrame) -> DataFrame:
-    """Each product's distinct orders and customers, and how much of it repeat customers buy.
+def with_demand(core: Core, products: DataFrame) -> DataFrame:
+    """Add each product's distinct orders and customers, and how much of it repeat customers buy.
 
     ``repeat_customer_rate`` divides the units of customers who ordered the product again by the
     number of all its customers, so it can exceed 1; ``product_repeat_buyers`` has the true share.
     """
-    buyers = units.groupBy("product_id", "customer_id").agg(
-        F.count("*").alias("units"), F.count_distinct("order_id").alias("orders")
+    buyers = (
+        order_lines(core, "product_id", "customer_id", "units")
+        .groupBy("product_id", "customer_id")
+        .agg(F.sum("units").alias("units"), F.count("*").alias("orders"))
     )
     repeat_units = F.when(F.col("orders") > 1, F.col("units")).otherwise(0)
-    # An order has one customer, so the customers' distinct orders add up to the product's.
-    return buyers.groupBy("product_id").agg(
+    # An order has one customer, so the customers' orders add up to the product's.
+    demand = buyers.groupBy("product_id").agg(
         F.sum("orders").alias("orders"),
         F.count("*").alias("customers"),
         F.avg(repeat_units).alias("repeat_customer_rate"),
     )
+    return products.join(demand, "product_id", "left")
+
+
+def with_category(core: Core, medians: DataFrame) -> DataFrame:
+    """The ``product_id``, ``category_en`` and ``median_price`` of products with a median price."""
+    described = medians.join(core.products, "product_id", "left")
+    return described.select("product_id", "category_en", "median_price")
 
 
 def with_price_position(products: DataFrame, median: Median = lower_median) -> DataFrame:
@@ -99,33 +117,50 @@ def with_price_position(products: DataFrame, median: Median = lower_median) -> D
     products = stage(products, "products")
     categorised = products.where(F.isnotnull("category_en"))
     typical = median(categorised, ["category_en"], "median_price", "cat_median_of_medians")
-    compared = lookup(products, typical, "category_en")
+    # Stored, so that Spark sees that it can broadcast them before it shuffles the products.
+    compared = lookup(products, stage(typical, "category-prices"), "category_en")
     return compared.withColumn("price_position", ratio("median_price", "cat_median_of_medians"))
 
 
-def price_positions(core: Core, median: Median = lower_median) -> DataFrame:
-    """The price position of every sold product, without the cost of its other metrics."""
-    prices = median(sales(core, "product_id", "price"), ["product_id"], "price", "median_price")
-    products = prices.join(product_facts(core), "product_id", "left")
-    return with_price_position(products.select("product_id", "category_en", "median_price"), median)
-
-
-def proven_products(core: Core, min_units: int = MIN_PRODUCT_UNITS) -> DataFrame:
-    """All metrics of the products with enough units. Smaller ones still shape category prices."""
-    return with_price_position(measure_products(core)).where(F.col("units_sold") >= min_units)
+def proven_products(products: DataFrame, min_units: int = MIN_PRODUCT_UNITS) -> DataFrame:
+    """The measured products with enough units. Smaller ones still shape the category prices."""
+    return with_price_position(products).where(F.col("units_sold") >= min_units)
 
 
 def score_products(
     core: Core, card: Scorecard = PRODUCT_CARD, min_units: int = MIN_PRODUCT_UNITS
 ) -> DataFrame:
     """The rows of the product score table, in no particular order."""
-    return score(proven_products(core, min_units), card).select(
+    products = with_demand(core, measure_products(core))
+    return score(proven_products(products, min_units), card).select(
         *(name for name in KPI_COLUMNS if name != "orders"),
         *(two_decimals(name).alias(name) for name in [*card.subscore_columns, card.score_column]),
         card.tier_column,
     )
 
 
+def product_ratings(core: Core) -> DataFrame:
+    """The scores and tiers of the product score table, without the cost of counting customers."""
+    return score(proven_products(measure_products(core)), PRODUCT_CARD).select(
+        "product_id",
+        "category_en",
+        "units_sold",
+        two_decimals("overall_product_score").alias("overall_product_score"),
+        "product_tier",
+    )
+
+
+def _sums_by_price(core: Core, units: DataFrame, *sums: Column) -> DataFrame:
+    """Units, revenue and further sums per product and price, with the product's median price."""
+    counts = units.groupBy("product_id", "price").agg(
+        F.count("*").alias("units"), F.sum("price").alias("revenue"), *sums
+    )
+    hot = core.hot_items("product_id")
+    return with_lower_median(
+        counts, ["product_id"], "price", "median_price", weight="units", hot=hot
+    )
+
+
 def product_scores(
     spark: SparkSession,
     source_dir: str,
@@ -140,26 +175,29 @@ def product_scores(
     hero.
     """
     scores = score_products(Core.open(spark, source_dir), card, min_units)
-    best_first = scores.orderBy(F.desc(card.score_column), "product_id")
-    return output_table(spark, output_dir, "product_scores").replace(best_first)
+    return output_table(spark, output_dir, "product_scores").replace(best_first(scores, card))
 
 
 def product_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand, repeat buying, prices, reviews, delivery, freight and size of every sold product."""
-    return measure_products(Core.open(spark, source_dir)).select(*KPI_COLUMNS)
+    core = Core.open(spark, source_dir)
+    return with_demand(core, measure_products(core)).select(*KPI_COLUMNS)
 
 
 def product_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sold product's median price over its category's median of product medians."""
-    return price_positions(Core.open(spark, source_dir))
+    core = Core.open(spark, source_dir)
+    prices = _sums_by_price(core, sales(core, "product_id", "price"))
+    medians = prices.select("product_id", "median_price").distinct()
+    return with_price_position(with_category(core, medians))
 
 
 def product_metric_ranks(
     spark: SparkSession, source_dir: str, *, min_units: int = MIN_PRODUCT_UNITS
 ) -> DataFrame:
     """Explain the product scores: the seven scored metrics and their percent ranks."""
-    metrics = proven_products(Core.open(spark, source_dir), min_units)
-    return with_ranks(metrics, PRODUCT_CARD.metrics).select(
+    metrics = proven_products(measure_products(Core.open(spark, source_dir)), min_units)
+    return with_metric_ranks(metrics, PRODUCT_CARD.metrics).select(
         "product_id",
         "units_sold",
         "avg_review",

@@ -1,6 +1,7 @@
 """The jobs that a scheduler runs: the whole refresh, and the export of the score tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketgauge.concurrency import run_each
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.joins import union_all
+from marketgauge.operators.scoring import best_first
 from marketgauge.plans import marts, views
 from marketgauge.plans.core import CORE_TABLES, Core, convert
 from marketgauge.plans.customers import score_customers
@@ -17,25 +19,24 @@ from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CAR
 from marketgauge.plans.sellers import score_sellers
 from marketgauge.sources.csv_files import read_csv, write_csv
 from marketgauge.sources.scratch import application_folder
-from marketgauge.sources.tables import FULL, Table, VersionedFolder
+from marketgauge.sources.tables import FULL, VersionedFolder, output_table
 
 
 class ScoreTable(NamedTuple):
-    """How one of the three score tables is keyed, scored and computed."""
+    """How one of the three score tables is scored and computed."""
 
-    key: str
     card: Scorecard
     compute: Callable[[Core], DataFrame]
 
-    def best_first(self, core: Core) -> DataFrame:
-        """The table's rows in the order in which they are stored."""
-        return self.compute(core).orderBy(F.desc(self.card.score_column), self.key)
+    def rows(self, core: Core) -> DataFrame:
+        """The table's rows, best first."""
+        return best_first(self.compute(core), self.card)
 
 
 SCORE_TABLES = {
-    "seller_scores": ScoreTable("seller_id", SELLER_CARD, score_sellers),
-    "product_scores": ScoreTable("product_id", PRODUCT_CARD, score_products),
-    "customer_scores": ScoreTable("customer_id", CUSTOMER_CARD, score_customers),
+    "seller_scores": ScoreTable(SELLER_CARD, score_sellers),
+    "product_scores": ScoreTable(PRODUCT_CARD, score_products),
+    "customer_scores": ScoreTable(CUSTOMER_CARD, score_customers),
 }
 
 VIEWS = {
@@ -49,11 +50,11 @@ VIEWS = {
 
 def in_common_form(name: str, scores: DataFrame) -> DataFrame:
     """A score table's id, score, tier and category under names that all three tables share."""
-    key, card, _ = SCORE_TABLES[name]
+    card = SCORE_TABLES[name].card
     category = F.col("category_en") if "category_en" in scores.columns else F.lit(None)
     return scores.select(
         F.lit(name).alias("score_table"),
-        F.col(key).alias("entity_id"),
+        F.col(card.key_column).alias("entity_id"),
         F.col(card.score_column).alias("score"),
         F.col(card.tier_column).alias("tier"),
         category.cast("string").alias("category_en"),
@@ -66,6 +67,7 @@ def full_refresh(
     output_dir: str | None = None,
     *,
     run_id: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Store the core tables, publish the five views over them and store the three score tables.
 
@@ -73,28 +75,36 @@ def full_refresh(
     content until its new content is whole. Running again after a stop is always safe; with the
     same ``run_id``, the tables that the stopped run had finished are not computed again.
 
+    The five views end with the session. Given an existing ``database``, they are stored as well,
+    and once all has succeeded every dataset is registered there under its name.
+
     Returns each dataset's row count as read back, and the sum of each score table's scores.
     """
+    if database and not (output_dir and spark.catalog.databaseExists(database)):
+        raise ValueError(f"Registering in {database} takes that database and an output folder")
     output_dir = output_dir or application_folder(spark)
-    label = f"run-{run_id}" if run_id else FULL
+    label = f"{FULL}-{run_id}" if run_id else FULL
 
-    def store(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = Table(spark, f"{output_dir}/{name}")
-        latest = table.latest()
-        if run_id and latest and latest.label == label:
-            return table.read()
-        return table.replace(compute(), label)
+    def store(names: Iterable[str], compute: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        def store_one(name: str) -> DataFrame:
+            table = output_table(spark, output_dir, name)
+            latest = table.latest()
+            is_done = run_id and latest and latest.label == label
+            return table.read() if is_done else table.replace(compute(name), label)
 
-    def store_core(name: str) -> DataFrame:
-        return store(name, lambda: convert(spark, source_dir, name))
+        return run_each(spark, store_one, names)
 
-    core_tables = run_each(spark, store_core, CORE_TABLES)
+    core_tables = store(CORE_TABLES, partial(convert, spark, source_dir))
     published = run_each(spark, lambda name: VIEWS[name](spark, output_dir), VIEWS)
-
-    def store_scores(name: str) -> DataFrame:
-        return store(name, lambda: SCORE_TABLES[name].best_first(Core(core_tables.__getitem__)))
-
-    datasets = core_tables | published | run_each(spark, store_scores, SCORE_TABLES)
+    if database:
+        published = store(VIEWS, published.__getitem__)
+    core = Core(core_tables.__getitem__)
+    scores = store(SCORE_TABLES, lambda name: SCORE_TABLES[name].rows(core))
+
+    datasets = core_tables | published | scores
+    if database:
+        for name in datasets:
+            output_table(spark, output_dir, name).register(database, name)
     return union_all(_control_totals(name, rows) for name, rows in datasets.items())
 
 
@@ -110,7 +120,7 @@ def export_score_tables(
     export_dir = f"{output_dir or application_folder(spark)}/csv"
 
     def export(name: str) -> DataFrame:
-        scores = SCORE_TABLES[name].best_first(core)
+        scores = SCORE_TABLES[name].rows(core)
         folder = VersionedFolder(spark, f"{export_dir}/{name}")
         path = folder.commit(lambda target: write_csv(scores, target))
         return in_common_form(name, read_csv(spark, path, scores.schema))

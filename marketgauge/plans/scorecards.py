@@ -7,6 +7,7 @@ MIN_SELLER_ORDERS = 20
 MIN_PRODUCT_UNITS = 20
 
 SELLER_CARD = Scorecard(
+    key_column="seller_id",
     score_column="overall_seller_score",
     tier_column="seller_tier",
     dimensions=(
@@ -44,6 +45,7 @@ SELLER_CARD = Scorecard(
 )
 
 PRODUCT_CARD = Scorecard(
+    key_column="product_id",
     score_column="overall_product_score",
     tier_column="product_tier",
     dimensions=(
@@ -79,6 +81,7 @@ PRODUCT_CARD = Scorecard(
 )
 
 CUSTOMER_CARD = Scorecard(
+    key_column="customer_id",
     score_column="customer_value_score",
     tier_column="customer_segment",
     dimensions=(

@@ -17,11 +17,11 @@ from marketgauge.functions.measures import (
     weighted_mean,
 )
 from marketgauge.functions.scorecard import Scorecard
-from marketgauge.operators.joins import lookup
-from marketgauge.operators.medians import lower_median
-from marketgauge.operators.scoring import score, with_ranks
+from marketgauge.operators.medians import with_lower_median
+from marketgauge.operators.scoring import best_first, score, with_metric_ranks
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import enrich, order_facts, parcels, sales, with_route
+from marketgauge.plans.marts import order_facts, sales, with_product_and_seller, with_route
+from marketgauge.plans.parcels import join_on_order, parcel_totals, parcels
 from marketgauge.plans.scorecards import MIN_SELLER_ORDERS, SELLER_CARD
 from marketgauge.plans.views import latest_scores
 from marketgauge.sources.tables import output_table
@@ -63,8 +63,12 @@ def shipping_measures() -> list[Column]:
 
 def served_orders(core: Core) -> DataFrame:
     """One row per seller and known order, with the order's date, delay and review."""
-    columns = ["seller_id", "order_id", "purchase_date", "delivery_delay_days", "review_score"]
-    return enrich(core, parcels(core.items), *columns)
+    return parcels(core, "seller_id", "purchase_date", "delivery_delay_days", "review_score")
+
+
+def reviewed_parcels(core: Core) -> DataFrame:
+    """Every parcel with its order's latest review, also if the order itself is unknown."""
+    return join_on_order(core, parcel_totals(core), latest_scores(core.reviews), "left")
 
 
 def parcel_outcomes(core: Core) -> DataFrame:
@@ -73,9 +77,9 @@ def parcel_outcomes(core: Core) -> DataFrame:
     Parcels of unknown orders stay, without a purchase date, because their reviews still say
     something about the seller's products.
     """
-    orders = order_facts(core, ["customer_zip"])
-    outcomes = orders.join(latest_scores(core.reviews), "order_id", "full")
-    return with_route(core, lookup(parcels(core.items), outcomes, "order_id")).select(
+    route = ["distance_km"]
+    placed = join_on_order(core, reviewed_parcels(core), order_facts(core, route), "left")
+    return with_route(core, with_product_and_seller(core, placed, route), route).select(
         "seller_id",
         "units",
         "freight",
@@ -87,22 +91,36 @@ def parcel_outcomes(core: Core) -> DataFrame:
     )
 
 
-def offers(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each seller's average price for a product against the median of all its sold units."""
+def price_points(items: DataFrame, *by: str) -> DataFrame:
+    """The ``units`` that each seller sold of each product at each price."""
+    return items.groupBy(*by, "product_id", "seller_id", "price").agg(F.count("*").alias("units"))
+
+
+def compare_prices(core: Core, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From ``price_points``, each seller's mean price for a product against its median price."""
     product = [*by, "product_id"]
-    prices = items.groupBy(*product, "seller_id", "price").agg(F.count("*").alias("units"))
-    own = prices.groupBy("seller_id", *product).agg(
-        F.sum("units").alias("units_sold_product"),
-        weighted_mean(F.col("price"), "units").alias("seller_avg_price"),
+    hot = core.hot_items("product_id")
+    return (
+        with_lower_median(points, product, "price", "median", weight="units", hot=hot)
+        .groupBy("seller_id", *product)
+        .agg(
+            F.sum("units").alias("units_sold_product"),
+            weighted_mean(F.col("price"), "units").alias("seller_avg_price"),
+            F.max("median").alias("market_median_price"),
+        )
+        .withColumn("price_index", ratio("seller_avg_price", "market_median_price"))
     )
-    market = lower_median(prices, product, "price", "market_median_price", weight="units")
-    compared = lookup(own, market, product)
-    return compared.withColumn("price_index", ratio("seller_avg_price", "market_median_price"))
+
+
+def offers(core: Core) -> DataFrame:
+    """Each seller's ``price_index`` per product over all items, also those of unknown orders."""
+    return compare_prices(core, price_points(core.items))
 
 
 def price_levels(seller_offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each seller's mean price index, in which every product counts once."""
-    return seller_offers.groupBy(*by, "seller_id").agg(F.avg("price_index").alias("avg_price_index"))
+    by_seller = seller_offers.groupBy(*by, "seller_id")
+    return by_seller.agg(F.avg("price_index").alias("avg_price_index"))
 
 
 def measure_sellers(
@@ -122,7 +140,7 @@ def measure_sellers(
 
 def proven_sellers(core: Core, min_orders: int = MIN_SELLER_ORDERS) -> DataFrame:
     """All metrics of the sellers with enough orders, over the whole history."""
-    return measure_sellers(parcel_outcomes(core), offers(core.items), min_orders)
+    return measure_sellers(parcel_outcomes(core), offers(core), min_orders)
 
 
 def score_sellers(
@@ -141,11 +159,13 @@ def score_sellers_by_period(core: Core, periods: Column) -> DataFrame:
     in. Market prices, the evidence threshold and the ranks all apply within a period, but orders,
     reviews and locations are joined only once.
     """
-    period = F.explode(periods)
-    outcomes = parcel_outcomes(core).where(F.isnotnull("purchase_date")).withColumn("period", period)
+    by = ["period"]
+    dated = parcel_outcomes(core).where(F.isnotnull("purchase_date"))
+    outcomes = dated.withColumn("period", F.explode(periods))
     items = sales(core, "product_id", "seller_id", "price", "purchase_date")
-    period_offers = offers(items.withColumn("period", period), ["period"])
-    return score(measure_sellers(outcomes, period_offers, by=["period"]), SELLER_CARD, ["period"])
+    points = price_points(items.withColumn("periods", periods), "periods")
+    period_offers = compare_prices(core, points.withColumn("period", F.explode("periods")), by)
+    return score(measure_sellers(outcomes, period_offers, by=by), SELLER_CARD, by)
 
 
 def seller_scores(
@@ -162,8 +182,7 @@ def seller_scores(
     ``seller_scores_neutral_nulls`` shows whom that affects.
     """
     scores = score_sellers(Core.open(spark, source_dir), card, min_orders)
-    best_first = scores.orderBy(F.desc(card.score_column), "seller_id")
-    return output_table(spark, output_dir, "seller_scores").replace(best_first)
+    return output_table(spark, output_dir, "seller_scores").replace(best_first(scores, card))
 
 
 def seller_metric_ranks(
@@ -171,7 +190,7 @@ def seller_metric_ranks(
 ) -> DataFrame:
     """Explain the seller scores: all metrics, and the percent ranks of the seven that count."""
     metrics = proven_sellers(Core.open(spark, source_dir), min_orders)
-    return with_ranks(metrics, SELLER_CARD.metrics).select(
+    return with_metric_ranks(metrics, SELLER_CARD.metrics).select(
         "seller_id",
         "orders_served",
         "late_rate",
@@ -203,23 +222,21 @@ def seller_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
 def seller_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's mean review and share of bad reviews per sold unit, known order or not."""
     core = Core.open(spark, source_dir)
-    reviewed = lookup(parcels(core.items), latest_scores(core.reviews), "order_id")
-    return reviewed.groupBy("seller_id").agg(*quality_measures())
+    return reviewed_parcels(core).groupBy("seller_id").agg(*quality_measures())
 
 
 def seller_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's average price per product, and its index against the market's median."""
-    return offers(Core.open(spark, source_dir).items)
+    return offers(Core.open(spark, source_dir))
 
 
 def seller_price_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
     """One price index per seller; below 1 is cheaper than the market."""
-    return price_levels(offers(Core.open(spark, source_dir).items))
+    return price_levels(offers(Core.open(spark, source_dir)))
 
 
 def seller_shipping_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's freight per kilometre and mean review over units with a known distance."""
-    core = Core.open(spark, source_dir)
     columns = ["seller_id", "units", "freight", "charged_units", "review_score", "distance_km"]
-    routed = enrich(core, parcels(core.items), *columns)
+    routed = parcels(Core.open(spark, source_dir), *columns)
     return routed.groupBy("seller_id").agg(*shipping_measures()).where(F.isnotnull("shipments"))

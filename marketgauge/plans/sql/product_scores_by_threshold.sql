@@ -6,7 +6,8 @@ SELECT min_units, product_id, units_sold,
     100 * (1 - pr_price_pos) AS price_position_score,
     100 * (1 - pr_freight_km) AS shipping_score,
     list_dot_product(
-        [popularity_score, satisfaction_score, delivery_score, price_position_score, shipping_score],
+        [popularity_score, satisfaction_score, delivery_score, price_position_score,
+            shipping_score],
         [0.15, 0.35, 0.20, 0.20, 0.10]
     ) AS overall_product_score,
     CASE

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import enrich, parcels
+from marketgauge.plans.parcels import parcels
 from marketgauge.sources.scratch import stage
 
 
@@ -30,7 +30,7 @@ def distance_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     ends = ("customer", "seller")
     places = [f"{end}_{part}" for end in ends for part in ("known", "zip", "lat", "lng")]
     coverage = (
-        enrich(core, parcels(core.items), "seller_id", "units", *places)
+        parcels(core, "seller_id", "units", *places)
         .groupBy(*map(side, ends))
         .agg(F.sum("units").alias("units"), F.count_distinct("seller_id").alias("sellers"))
     )

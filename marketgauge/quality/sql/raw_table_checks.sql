@@ -2,7 +2,8 @@ WITH tables (checked_rows, failures) AS (
     SELECT count(*), MAP {
         'item_repeated': count(*) - count(DISTINCT (order_id, order_item_id)),
         'item_no_order': count(*) FILTER (order_id NOT IN (SELECT order_id FROM raw_orders)),
-        'item_no_product': count(*) FILTER (product_id NOT IN (SELECT product_id FROM raw_products)),
+        'item_no_product':
+            count(*) FILTER (product_id NOT IN (SELECT product_id FROM raw_products)),
         'item_no_seller': count(*) FILTER (seller_id NOT IN (SELECT seller_id FROM raw_sellers)),
         'item_bad_time':
             count(shipping_limit_date) - (SELECT count(shipping_limit_ts) FROM core_order_items)

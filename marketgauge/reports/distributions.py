@@ -7,9 +7,19 @@ from marketgauge.concurrency import run_each
 from marketgauge.functions.measures import denoised
 from marketgauge.operators.joins import lookup, union_all
 from marketgauge.plans.core import Core
+from marketgauge.plans.customers import score_customers
 from marketgauge.plans.marts import sales
+from marketgauge.plans.products import product_ratings
 from marketgauge.plans.refresh import SCORE_TABLES, in_common_form
 from marketgauge.plans.scorecards import UNSCORED
+from marketgauge.plans.sellers import score_sellers
+from marketgauge.sources.scratch import stage
+
+RATINGS = {
+    "seller_scores": score_sellers,
+    "product_scores": product_ratings,
+    "customer_scores": score_customers,
+}
 
 
 def tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,11 +63,14 @@ def score_histogram(spark: SparkSession, source_dir: str, *, bin_width: int = 5)
 def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sales by seller tier and product tier: how much business rests on the risky ones."""
     core = Core.open(spark, source_dir)
-    names = ["seller_scores", "product_scores"]
+
+    def labels(name: str) -> DataFrame:
+        card = SCORE_TABLES[name].card
+        return stage(RATINGS[name](core).select(card.key_column, card.tier_column), "tiers")
+
     units = sales(core, "order_id", "seller_id", "product_id", "price", "review_score")
-    for name, scores in run_each(spark, lambda name: SCORE_TABLES[name].compute(core), names).items():
-        key, card, _ = SCORE_TABLES[name]
-        units = lookup(units, scores.select(key, card.tier_column), key)
+    for name, labelled in run_each(spark, labels, ["seller_scores", "product_scores"]).items():
+        units = lookup(units, labelled, SCORE_TABLES[name].card.key_column)
     tiers = ["seller_tier", "product_tier"]
     return (
         units.fillna(UNSCORED, tiers)
@@ -75,6 +88,6 @@ def _all_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     core = Core.open(spark, source_dir)
 
     def scores(name: str) -> DataFrame:
-        return in_common_form(name, SCORE_TABLES[name].compute(core))
+        return in_common_form(name, RATINGS[name](core))
 
     return union_all(run_each(spark, scores, SCORE_TABLES).values())

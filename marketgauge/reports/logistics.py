@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import is_late, weighted_mean
-from marketgauge.operators.joins import lookup
-from marketgauge.operators.medians import lower_median
+from marketgauge.operators.medians import with_lower_median
 from marketgauge.operators.nearest import with_nearest_km
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import enrich, parcels, sales
+from marketgauge.plans.marts import sales
+from marketgauge.plans.parcels import parcels
 from marketgauge.sources.scratch import stage
 
 
@@ -20,7 +20,7 @@ def delivery_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
     amounts = ["units", "freight", "charged_units", "distance_km"]
     located_units = F.when(F.isnotnull("distance_km"), F.col("units"))
     counts = (
-        enrich(core, parcels(core.items), *lane, *outcome, *amounts, "delivery_delay_days")
+        parcels(core, *lane, *outcome, *amounts, "delivery_delay_days")
         .groupBy(*lane, *outcome, is_late().alias("late"))
         .agg(
             *(F.sum(name).alias(name) for name in ("units", "freight", "charged_units")),
@@ -28,19 +28,16 @@ def delivery_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum(located_units).alias("located_units"),
         )
     )
-    counts = stage(counts, "lane-outcomes")
-    lanes = counts.groupBy(*lane).agg(
+    # The busiest lane now has no more rows than there are lead times and scores, so none is hot.
+    timed = with_lower_median(counts, lane, "leadtime_days", "median", weight="units", hot=None)
+    return timed.groupBy(*lane).agg(
         F.sum("units").alias("units"),
         F.try_divide(F.sum("unit_km"), F.sum("located_units")).alias("avg_distance_km"),
         F.try_divide(F.sum("freight").cast("double"), F.sum("charged_units")).alias("avg_freight"),
         weighted_mean(F.col("review_score"), "units").alias("avg_review"),
+        F.max("median").alias("median_leadtime_days"),
         weighted_mean(F.col("late"), "units").alias("late_rate"),
     )
-    medians = lower_median(counts, lane, "leadtime_days", "median_leadtime_days", weight="units")
-    means = ["avg_distance_km", "avg_freight", "avg_review"]
-    return lookup(lanes, medians, lane).select(
-        *lane, "units", *means, "median_leadtime_days", "late_rate"
-    )
 
 
 def nearer_seller_savings(

@@ -12,7 +12,7 @@ from marketgauge.operators.scoring import score
 from marketgauge.operators.top_lists import first_unowned, top_per_group, with_positions
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import sales
-from marketgauge.plans.products import score_products
+from marketgauge.plans.products import product_ratings
 from marketgauge.plans.scorecards import SELLER_CARD
 from marketgauge.plans.sellers import measure_sellers, offers, parcel_outcomes
 from marketgauge.sources.scratch import stage
@@ -21,16 +21,16 @@ from marketgauge.sources.scratch import stage
 def top_products_per_category(spark: SparkSession, source_dir: str, *, count: int = 5) -> DataFrame:
     """The best-scored products of each category; ties go to more units, then the smaller id."""
     order = [F.desc("overall_product_score"), F.desc("units_sold"), "product_id"]
-    scores = score_products(Core.open(spark, source_dir))
+    scores = product_ratings(Core.open(spark, source_dir))
     return top_per_group(scores, ["category_en"], order, count).select(
         "category_en", "place", "product_id", "units_sold", "overall_product_score", "product_tier"
     )
 
 
 def best_seller_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each product, the best-scored seller who has sold it and is not risky, and their price."""
+    """For each product, the best-scored of its sellers who are not risky, and their price."""
     core = Core.open(spark, source_dir)
-    all_offers = stage(offers(core.items).select("seller_id", "product_id", "price_index"), "offers")
+    all_offers = stage(offers(core).select("seller_id", "product_id", "price_index"), "offers")
     scored = score(measure_sellers(parcel_outcomes(core), all_offers), SELLER_CARD)
     seller = ["seller_id", "overall_seller_score", "seller_tier"]
     trusted = scored.where(F.col("seller_tier") != "RISKY").select(*seller)
@@ -54,10 +54,10 @@ def customer_product_suggestions(
     count: int = 3,
     tiers: Sequence[str] = ("HERO", "STRONG"),
 ) -> DataFrame:
-    """Suggest to each customer the best unbought products of the category they buy most units of."""
+    """Suggest to each customer the best unbought products of the category they buy most from."""
     core = Core.open(spark, source_dir)
     product = ["category_en", "product_id", "overall_product_score"]
-    good = score_products(core).where(F.col("product_tier").isin(*tiers)).select(*product)
+    good = product_ratings(core).where(F.col("product_tier").isin(*tiers)).select(*product)
     shelves = with_positions(
         stage(good, "good-products"), ["category_en"], "overall_product_score", "product_id"
     )
@@ -96,7 +96,7 @@ def products_bought_together(
 
 
 def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units, orders, sellers, money, reviews and lateness per month and category, plus month totals.
+    """Units, orders, sellers, money, reviews and lateness per month and category, and per month.
 
     The first aggregation leaves a row per seller and a row per order, for the category and for the
     month. The second counts those rows and adds up the sellers' sums. Two distinct counts under a

@@ -16,7 +16,7 @@ from marketgauge.plans.customers import (
     with_person,
     with_recency,
 )
-from marketgauge.plans.marts import enrich
+from marketgauge.plans.parcels import order_lines
 from marketgauge.plans.scorecards import CUSTOMER_CARD
 from marketgauge.plans.views import closing_date, dated_orders, latest_scores
 
@@ -103,8 +103,7 @@ def product_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of a product's buyers, as people, who order it again, and how soon they do."""
     core = Core.open(spark, source_dir)
     buyer = ["product_id", "customer_unique_id"]
-    ordered = core.items.select("order_id", "product_id").distinct()
-    purchases = enrich(core, ordered, *buyer, "purchase_date").where(F.isnotnull(buyer[1]))
+    purchases = order_lines(core, *buyer, "purchase_date").dropna(subset="customer_unique_id")
     gap = F.datediff(F.max("purchase_date"), F.min("purchase_date"))
     buyers = (
         top_per_group(purchases, buyer, ["purchase_date"], 2)

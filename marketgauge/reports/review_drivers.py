@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketgauge.functions.measures import is_bad_review, is_late, share, weighted_mean
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.least_squares import fit_linear, measure_moments
-from marketgauge.operators.ranking import mid_rank, with_standings
+from marketgauge.operators.ranking import mid_rank, with_ranks
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import enrich, parcels
+from marketgauge.plans.parcels import parcels
 from marketgauge.sources.literals import literal_table
 
 # In days, kilometres and money.
@@ -21,7 +21,7 @@ def reviewed_orders(core: Core) -> DataFrame:
     """One row per reviewed order with items: its score, delay, longest distance and freight."""
     order = ["order_id", "review_score", "delivery_delay_days"]
     return (
-        enrich(core, parcels(core.items), *order, "distance_km", "freight")
+        parcels(core, *order, "distance_km", "freight")
         .where(F.isnotnull("review_score"))
         .groupBy(*order)
         .agg(F.round(F.max("distance_km"), 6).alias("distance"), F.sum("freight").alias("freight"))
@@ -67,8 +67,8 @@ def review_driver_correlations(spark: SparkSession, source_dir: str) -> DataFram
         .groupBy("driver", "value", "review_score")
         .agg(F.count("*").alias("orders"))
     )
-    sides = {"value_standing": F.col("value"), "score_standing": F.col("review_score")}
-    ranked = with_standings(counts, sides, ["driver"], weight="orders")
+    sides = {"value_rank": F.col("value"), "score_rank": F.col("review_score")}
+    ranked = with_ranks(counts, sides, mid_rank(), ["driver"], weight="orders")
     means = ranked.groupBy("driver").agg(
         weighted_mean(F.col("value"), "orders").alias("mean_value"),
         weighted_mean(F.col("review_score"), "orders").alias("mean_score"),
@@ -84,7 +84,7 @@ def review_driver_correlations(spark: SparkSession, source_dir: str) -> DataFram
     pearson = correlation(
         F.col("value") - F.col("mean_value"), F.col("review_score") - F.col("mean_score")
     )
-    spearman = correlation(*(mid_rank(side) - F.col("mean_rank") for side in sides))
+    spearman = correlation(*(F.col(side) - F.col("mean_rank") for side in sides))
     measured = (
         lookup(ranked, means, "driver")
         .groupBy("driver")

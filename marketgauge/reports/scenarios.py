@@ -1,6 +1,7 @@
 """What the scores would be under other rules. Each job measures once and only rescores."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +9,10 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import total, two_decimals
 from marketgauge.functions.scorecard import Metric
-from marketgauge.operators.ranking import Nulls
-from marketgauge.operators.scoring import (
-    ranks_from_standings,
-    score,
-    with_metric_standings,
-    with_ranks,
-    with_scores,
-)
+from marketgauge.operators.ranking import neutral_percent_rank, percent_rank
+from marketgauge.operators.scoring import score, with_metric_ranks, with_scores
 from marketgauge.plans.core import Core
-from marketgauge.plans.products import proven_products
+from marketgauge.plans.products import measure_products, proven_products
 from marketgauge.plans.scorecards import PRODUCT_CARD, SELLER_CARD
 from marketgauge.plans.sellers import proven_sellers
 
@@ -41,10 +36,16 @@ WEIGHT_SCENARIOS = (
 def seller_scores_neutral_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score sellers with an unknown metric counted as average, next to their standard tier."""
     metrics = SELLER_CARD.metrics
-    standings = with_metric_standings(proven_sellers(Core.open(spark, source_dir)), metrics)
-    standard = with_scores(ranks_from_standings(standings, metrics), SELLER_CARD)
-    standard = standard.withColumnRenamed("seller_tier", "standard_tier")
-    neutral = with_scores(ranks_from_standings(standard, metrics, Nulls.NEUTRAL), SELLER_CARD)
+    sellers = proven_sellers(Core.open(spark, source_dir))
+    rules = F.struct(percent_rank().alias("standard"), neutral_percent_rank().alias("neutral"))
+    both = [replace(metric, rank=f"both_{metric.rank}") for metric in metrics]
+
+    def scored(rows: DataFrame, rule: str) -> DataFrame:
+        ranks = {metric.rank: F.col(f"both_{metric.rank}.{rule}") for metric in metrics}
+        return with_scores(rows.withColumns(ranks), SELLER_CARD)
+
+    standard = scored(with_metric_ranks(sellers, both, rule=rules), "standard")
+    neutral = scored(standard.withColumnRenamed("seller_tier", "standard_tier"), "neutral")
     unknown = total(F.isnull(metric.column).cast("bigint") for metric in metrics)
     return neutral.select(
         "seller_id", unknown.alias("null_metrics"), *SELLER_CARD.result_columns, "standard_tier"
@@ -55,9 +56,9 @@ def product_weight_scenarios(
     spark: SparkSession, source_dir: str, *, scenarios: Sequence[WeightScenario] = WEIGHT_SCENARIOS
 ) -> DataFrame:
     """Every scored product under each weighting, and whether it leaves its standard tier."""
-    scored = score(proven_products(Core.open(spark, source_dir)), PRODUCT_CARD)
+    scored = score(proven_products(measure_products(Core.open(spark, source_dir))), PRODUCT_CARD)
     # Ranked on its own, because next to floating-point metrics it would lose its exact type.
-    scored = with_ranks(scored, [Metric("revenue", "pr_revenue")])
+    scored = with_metric_ranks(scored, [Metric("revenue", "pr_revenue")])
 
     def outcome(scenario: WeightScenario) -> Column:
         card = PRODUCT_CARD.with_weights(scenario.weights)
@@ -80,7 +81,7 @@ def product_threshold_scenarios(
     spark: SparkSession, source_dir: str, *, thresholds: Sequence[int] = (1, 5, 20, 50)
 ) -> DataFrame:
     """Product scores under several evidence thresholds, each with its own set of peers."""
-    products = proven_products(Core.open(spark, source_dir), min(thresholds))
+    products = proven_products(measure_products(Core.open(spark, source_dir)), min(thresholds))
     limits = F.lit(sorted(set(thresholds))).cast("array<bigint>")
     entered = products.withColumn("min_units", F.explode(limits))
     qualified = entered.where(F.col("units_sold") >= F.col("min_units"))

@@ -7,7 +7,7 @@ from marketgauge.functions.dates import hours_between
 from marketgauge.functions.measures import is_bad_review, is_late, share
 from marketgauge.operators.joins import lookup
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import enrich, parcels
+from marketgauge.plans.parcels import parcels
 from marketgauge.plans.scorecards import UNSCORED
 from marketgauge.plans.sellers import score_sellers_by_period, served_orders
 from marketgauge.plans.views import closing_date, dated_orders
@@ -23,8 +23,8 @@ def seller_tier_history(spark: SparkSession, source_dir: str, *, quarters: int =
     core = Core.open(spark, source_dir)
     quarter = F.trunc("purchase_date", "quarter")
     counted_in = F.array(*(F.add_months(quarter, 3 * ahead) for ahead in range(quarters)))
-    with_trade = dated_orders(core.orders).select(quarter.alias("period")).distinct()
-    scored = lookup(score_sellers_by_period(core, counted_in), with_trade, "period", "left_semi")
+    with_trade = F.lit(dated_orders(core.orders).agg(F.collect_set(quarter)).first()[0])
+    scored = score_sellers_by_period(core, F.array_intersect(counted_in, with_trade))
 
     history = Window.partitionBy("seller_id").orderBy("period")
     adjacent = F.lag("period").over(history) == F.add_months("period", -3)
@@ -98,7 +98,7 @@ def seller_handover_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     core = Core.open(spark, source_dir)
     times = ["deadline", "delivered_carrier_ts"]
-    handovers = enrich(core, parcels(core.items), "seller_id", "delivery_delay_days", *times)
+    handovers = parcels(core, "seller_id", "delivery_delay_days", *times)
     missed = F.col("delivered_carrier_ts") > F.col("deadline")
     return (
         handovers.dropna(subset=times)

@@ -13,6 +13,8 @@ SELECT cohort_month,
     sum(revenue) AS revenue
 FROM placed
 NATURAL JOIN (
-    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_people FROM placed GROUP BY ALL
+    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_people
+    FROM placed
+    GROUP BY ALL
 )
 GROUP BY cohort_month, months_since, cohort_people

@@ -11,7 +11,8 @@ WITH periods AS (
     SELECT *,
         row_number() OVER (PARTITION BY quarter_start, seller_id, order_id) = 1 AS for_order,
         row_number() OVER offer = 1 AS for_offer,
-        mean(price) OVER offer / nullif(quantile_disc(price, 0.5) OVER market, 0)::DOUBLE AS dearness
+        mean(price) OVER offer / nullif(quantile_disc(price, 0.5) OVER market, 0)::DOUBLE
+            AS dearness
     FROM sales_with_distance
     JOIN periods ON purchase_date BETWEEN first_day AND last_day
     WINDOW offer AS (PARTITION BY quarter_start, product_id, seller_id),

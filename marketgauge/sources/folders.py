@@ -16,10 +16,11 @@ class Folder:
         return self._system.exists(self._new_path(self._path, name))
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder doesn't exist."""
+        """The sorted names of the subfolders; none if the folder doesn't exist."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def add_marker(self, name: str) -> None:
         """Create an empty file, which appears at once or not at all."""

@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Like ``createDataFrame``, but as constants in the plan, so no Python worker is started."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+    return spark.tvf.inline(structs.cast(f"array<struct<{schema}>>"))

@@ -1,7 +1,7 @@
 """Stored tables whose writes become visible completely or not at all.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a failed write loses the
-table. Here every write goes to a new folder and ends by adding a marker::
+table. Here every write is a plain Spark write to a new folder, which ends by adding a marker::
 
     seller_scores/version=00000001-5f0c9a1e-full/_COMMITTED
     seller_scores/version=00000002-b27d44c0-full/               (unfinished: readers skip it)
@@ -11,22 +11,22 @@ A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from marketgauge.sources.folders import Folder
 from marketgauge.sources.scratch import application_folder
 
 MARKER = "_COMMITTED"
-FULL = "full"
-CHANGE = "change-"
 VERSION_NAME = re.compile(r"version=(?P<number>\d{8})-[0-9a-f]{8}-(?P<label>[\w.-]+)")
 
+# A label starts with FULL if the write holds the whole table, and with CHANGE if it holds a part.
+FULL = "full"
+CHANGE = "change"
+
 
 class Version(NamedTuple):
     """One finished write. The label says which run or batch made it."""
@@ -35,6 +35,11 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        """Whether it makes all earlier writes needless."""
+        return self.label.startswith(FULL)
+
 
 class VersionedFolder:
     """A folder of numbered writes, in any file format."""
@@ -43,18 +48,32 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
+    def versions(self) -> Iterator[Version]:
+        """The finished writes, newest first. Older ones are only looked at when asked for."""
         folder = Folder(self.spark, self.path)
-        return [
-            Version(int(match["number"]), match["label"], f"{self.path}/{name}")
-            for name in folder.names()
-            if (match := VERSION_NAME.fullmatch(name)) and folder.holds(f"{name}/{MARKER}")
-        ]
+        for name in reversed(folder.names()):
+            match = VERSION_NAME.fullmatch(name)
+            if match and folder.holds(f"{name}/{MARKER}"):
+                yield Version(int(match["number"]), match["label"], f"{self.path}/{name}")
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
-        return max(self.versions(), default=None)
+        return next(self.versions(), None)
+
+    def live_paths(self) -> list[str]:
+        """The writes that make up the present content, newest first, back to the last full one."""
+        paths = []
+        for version in self.versions():
+            paths.append(version.path)
+            if version.is_full:
+                break
+        return paths
+
+    def superseded_paths(self) -> list[str]:
+        """The writes, finished or not, that are older than all that a new reader needs."""
+        oldest_live = min(self.live_paths(), default="")
+        names = filter(VERSION_NAME.fullmatch, Folder(self.spark, self.path).names())
+        return [path for name in names if (path := f"{self.path}/{name}") < oldest_live]
 
     def commit(self, write: Callable[[str], None], label: str = FULL) -> str:
         """Let ``write`` fill a new version's folder, then mark it finished and return its path."""
@@ -77,12 +96,20 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table's present content."""
+        return self.spark.read.parquet(self._present_path())
+
+    def register(self, database: str, name: str) -> None:
+        """Point a view in Spark's catalog at the present content, for dashboards and SQL."""
+        database, name, path = map(_quoted, (database, name, self._present_path()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.{path}")
+
+    def _present_path(self) -> str:
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"No table has been stored in {self.path}")
-        if latest.label.startswith(CHANGE):
-            raise ValueError(f"{self.path} has upserts, so it must be read as a KeyedTable")
-        return self.spark.read.parquet(latest.path)
+        if not latest.is_full:
+            raise ValueError(f"{self.path} was last written in part, so it is not a plain Table")
+        return latest.path
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:
@@ -90,132 +117,15 @@ def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Tabl
     return Table(spark, f"{output_dir or application_folder(spark)}/{name}")
 
 
-class _GrowingTable(VersionedFolder):
-    """A Parquet table of which each write holds a part."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        super().__init__(spark, path)
-        self.schema = schema
-
-    def _add_once(self, rows: DataFrame, label: str) -> bool:
-        if any(version.label == label for version in self.versions()):
-            return False
-        self.commit(rows.select(*self.schema.names).write.parquet, label)
-        return True
+def tables_below(spark: SparkSession, path: str) -> Iterator[VersionedFolder]:
+    """Every versioned table in a folder or its subfolders."""
+    names = Folder(spark, path).names()
+    if any(map(VERSION_NAME.fullmatch, names)):
+        yield VersionedFolder(spark, path)
+        return
+    for name in names:
+        yield from tables_below(spark, f"{path}/{name}")
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        """The rows below these paths. If there are any files, they get a ``version`` column."""
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
-
-class AppendTable(_GrowingTable):
-    """A table that only gains rows."""
-
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Add rows unless a write with this label has finished before; tell whether it wrote."""
-        return self._add_once(rows, label)
-
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self.spark.read.schema(self.schema).parquet(*(v.path for v in self.versions()))
-
-
-class KeyedTable(_GrowingTable):
-    """A table with one row per key, in which an upsert writes only the rows that it changes.
-
-    The reader keeps each key's newest row or, given ``combine``, folds the key's rows with one
-    aggregate function per column. After ``max_changes`` upserts the table is written out in full,
-    so that reading stays cheap.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        combine: Mapping[str, Callable[[str], Column]] | None = None,
-        max_changes: int = 50,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = key
-        self.combine = combine
-        self.max_changes = max_changes
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Store rows unless a write with this label has finished before; tell whether it wrote.
-
-        Without ``combine``, the rows must have distinct keys.
-        """
-        changes = self._merge(rows) if self.combine else rows
-        wrote = self._add_once(changes, CHANGE + (label or uuid4().hex))
-        if len(self._live_paths()) > self.max_changes:
-            self.commit(self.read().write.parquet, FULL)
-        return wrote
-
-    def read(self) -> DataFrame:
-        """One row per key."""
-        paths = self._live_paths()
-        if len(paths) <= 1:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return self._merge(self._scan(paths))
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        by_key = rows.groupBy(*self.key)
-        values = [name for name in self.schema.names if name not in self.key]
-        if self.combine:
-            merged = by_key.agg(*(self.combine[name](name).alias(name) for name in values))
-        else:
-            newest = F.max_by(F.struct(*values), "version").alias("newest")
-            merged = by_key.agg(newest).select(*self.key, "newest.*")
-        return merged.select(*self.schema.names)
-
-    def _live_paths(self) -> list[str]:
-        versions = self.versions()
-        last_full = max((v.number for v in versions if not v.label.startswith(CHANGE)), default=0)
-        return [version.path for version in versions if version.number >= last_full]
-
-
-class PartitionedTable(_GrowingTable):
-    """A table divided by integer columns, in which a write replaces only some partitions."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence[int]]) -> None:
-        """Replace these partitions together by ``rows``. One without rows becomes empty."""
-
-        def write(path: str) -> None:
-            # Rebalancing gives few files per partition, yet splits a partition that is large.
-            balanced = rows.hint("rebalance", *self.partition_by)
-            balanced.write.partitionBy(*self.partition_by).parquet(path)
-            for values in partitions:
-                parts = zip(self.partition_by, values, strict=True)
-                Folder(self.spark, path).add_folder("/".join(f"{k}={v}" for k, v in parts))
-
-        self.commit(write, "partitions")
-
-    def read(self) -> DataFrame:
-        """Every partition as last written."""
-        newest = {
-            partition: f"{version.path}{partition}"
-            for version in self.versions()
-            for partition in self._partitions(version.path)
-        }
-        if not newest:
-            return self.spark.read.schema(self.schema).parquet()
-        return self._scan(list(newest.values())).select(*self.schema.names)
-
-    def _partitions(self, path: str) -> list[str]:
-        found = [""]
-        for column in self.partition_by:
-            found = [
-                f"{parent}/{name}"
-                for parent in found
-                for name in Folder(self.spark, path + parent).names()
-                if name.startswith(f"{column}=")
-            ]
-        return found
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

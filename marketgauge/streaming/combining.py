@@ -26,5 +26,5 @@ def combine_nearby(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Keep the first row of each key, or of each set of equal rows, however late its copies come."""
+    """Keep the first row of each key, or of all equal rows, however late its copies come."""
     return combine_nearby(rows).dropDuplicates(key)

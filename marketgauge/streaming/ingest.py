@@ -8,15 +8,20 @@ from marketgauge.plans.core import Core, typed_order_items, typed_payments, type
 from marketgauge.plans.marts import (
     MART_COLUMNS,
     order_facts,
-    product_facts,
     with_gross_value,
+    with_product_and_seller,
     with_route,
 )
 from marketgauge.plans.views import latest_answers, payment_totals
+from marketgauge.sources.growing_tables import AppendTable
 from marketgauge.sources.scratch import stage
-from marketgauge.sources.tables import AppendTable
 from marketgauge.streaming.combining import first_arrivals
-from marketgauge.streaming.runner import Pace, StreamJob
+from marketgauge.streaming.runner import Pace, StreamJob, held
+
+SALES_COLUMNS = (*MART_COLUMNS, "distance_km")
+
+# Up to this many items, a batch's ids are few enough to broadcast: about 60 MB per column.
+MAX_BROADCAST_ITEMS = 1_000_000
 
 
 def stream_order_items_once(
@@ -55,26 +60,41 @@ def stream_sales_with_distance(
     """
     job = StreamJob(spark, source_dir, output_dir, "sales_with_distance", pace)
     core = Core.open(spark, source_dir)
-    columns = [*MART_COLUMNS, "distance_km"]
-    facts = order_facts(core, columns)
-    needed = [name for name in facts.columns if name in columns]
+    facts = order_facts(core, SALES_COLUMNS)
+    needed = [name for name in facts.columns if name in SALES_COLUMNS]
     orders = stage(facts.select(*needed, "customer_zip", F.lit(True).alias("known")), "orders")
-
-    def as_sales(placed: DataFrame) -> DataFrame:
-        sold = lookup(placed.where("known"), product_facts(core), "product_id")
-        return with_route(core, with_gross_value(sold)).select(*columns)
+    few_items = min(MAX_BROADCAST_ITEMS, orders.count() // 2)
 
     items = typed_order_items(job.read("raw_order_items"))
-    mart = AppendTable(spark, job.table_path, as_sales(lookup(items, orders, "order_id")).schema)
+    mart_schema = _as_sales(items, core, orders).select(*SALES_COLUMNS).schema
+    mart = AppendTable(spark, job.table_path, mart_schema)
     set_aside = AppendTable(spark, f"{job.folder}/unknown_orders", items.schema)
 
     def write(batch: DataFrame, label: str) -> bool:
-        placed = lookup(batch, orders, "order_id").persist()
-        try:
-            set_aside.append(placed.where(F.isnull("known")), label)
-            return mart.append(as_sales(placed), label)
-        finally:
-            placed.unpersist()
+        tables = _narrowed(batch, core, orders) if batch.count() <= few_items else (core, orders)
+        with held(_as_sales(batch, *tables)) as sold:
+            set_aside.append(sold.where(F.isnull("known")), label)
+            return mart.append(sold.where("known"), label)
 
     job.for_each_batch(items, write)
     return mart.read()
+
+
+def _as_sales(items: DataFrame, core: Core, orders: DataFrame) -> DataFrame:
+    """All items with the sales columns; ``known`` is null for those of unknown orders."""
+    placed = lookup(with_product_and_seller(core, items, SALES_COLUMNS), orders, "order_id")
+    return with_route(core, with_gross_value(placed), SALES_COLUMNS)
+
+
+def _narrowed(batch: DataFrame, core: Core, orders: DataFrame) -> tuple[Core, DataFrame]:
+    """Only the rows that a small batch refers to, so that it never shuffles a whole table."""
+
+    def referred_to(table: DataFrame, key: str) -> DataFrame:
+        return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+    tables = {
+        "core_products": referred_to(core.products, "product_id"),
+        "core_sellers": referred_to(core.sellers, "seller_id"),
+        "core_geo_zip": core.geo_zip,
+    }
+    return Core(tables.__getitem__), referred_to(orders, "order_id")

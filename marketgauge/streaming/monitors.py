@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import is_bad_review, is_late
+from marketgauge.operators.joins import lookup
 from marketgauge.plans.core import Core, typed_order_items, typed_orders, typed_reviews
 from marketgauge.plans.views import dated_orders
+from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.scratch import stage
-from marketgauge.sources.tables import KeyedTable
 from marketgauge.streaming.combining import combine_nearby, first_arrivals
-from marketgauge.streaming.runner import Pace, StreamJob
+from marketgauge.streaming.runner import Pace, StreamJob, held
 
 MIN_REVIEWS_FOR_ALERT = 3
 SUPPORT_WINDOW_DAYS = 60
 
 ANSWER = ("order_id", "review_id", "review_answered_ts", "review_score")
+SELLER_WEEK = ("seller_id", "week_start")
 
 
 def stream_daily_orders(
@@ -27,9 +29,8 @@ def stream_daily_orders(
     job = StreamJob(spark, source_dir, output_dir, "daily_orders", pace)
     orders = _orders(job)
     visits = first_arrivals(orders.select("purchase_date", "customer_id"))
-    outcomes = orders.select(
-        "purchase_date", "delivered_customer_ts", "leadtime_days", is_late().cast("int").alias("late")
-    )
+    late = is_late().cast("int").alias("late")
+    outcomes = orders.select("purchase_date", "delivered_customer_ts", "leadtime_days", late)
     days = (
         outcomes.unionByName(visits, allowMissingColumns=True)
         .groupBy("purchase_date")
@@ -49,21 +50,29 @@ def stream_seller_review_alerts(
 ) -> DataFrame:
     """Count each seller's reviews per week, and alert when half of three or more are bad.
 
-    Every distinct answer counts for each seller of its order. Weeks start on Monday.
+    Every distinct answer counts for each seller of its order. Weeks start on Monday. A batch's new
+    answers are counted per order before they meet the order's sellers.
     """
     job = StreamJob(spark, source_dir, output_dir, "seller_review_alerts", pace)
     items = Core.open(spark, source_dir).items
     sellers = stage(items.select("order_id", "seller_id").distinct(), "order-sellers")
     answers = first_arrivals(_answers(job).dropna())
     week = F.trunc(F.col("review_answered_ts").cast("date"), "week").alias("week_start")
-    reviews, bad_reviews = F.count("*"), F.count_if(is_bad_review())
-    alert = (reviews >= MIN_REVIEWS_FOR_ALERT) & (2 * bad_reviews >= reviews)
-    weeks = (
-        answers.join(sellers, "order_id")
-        .groupBy("seller_id", week)
-        .agg(reviews.alias("reviews"), bad_reviews.alias("bad_reviews"), alert.alias("alert"))
-    )
-    return job.upsert(weeks, ["seller_id", "week_start"])
+
+    def additions(new: DataFrame) -> DataFrame:
+        counts = new.groupBy("order_id", week).agg(
+            F.count("*").alias("reviews"), F.count_if(is_bad_review()).alias("bad_reviews")
+        )
+        return _seller_weeks(lookup(sellers, counts, "order_id", "inner"))
+
+    table = KeyedTable(spark, job.table_path, additions(answers).schema, SELLER_WEEK, _seller_weeks)
+
+    def write(batch: DataFrame, label: str) -> bool:
+        with held(batch) as new:
+            return table.upsert(additions(new), label)
+
+    job.for_each_batch(answers, write)
+    return table.read()
 
 
 def stream_customer_rfm(
@@ -88,9 +97,8 @@ def stream_customer_rfm(
     )
     additions = visits.unionByName(spending, allowMissingColumns=True)
 
-    folds = {"last_purchase": F.max, "freq_orders": F.sum, "monetary": F.sum}
-    table = KeyedTable(spark, job.table_path, additions.schema, ["customer_id"], folds)
-    job.for_each_batch(additions, table.upsert)
+    table = KeyedTable(spark, job.table_path, additions.schema, ["customer_id"], _customer_totals)
+    job.for_each_batch(additions, lambda batch, label: table.upsert(_customer_totals(batch), label))
     return table.read()
 
 
@@ -112,6 +120,22 @@ def stream_late_order_reviews(
     return job.append(cases.select(*ANSWER, *order))
 
 
+def _seller_weeks(counts: DataFrame) -> DataFrame:
+    reviews, bad_reviews = F.sum("reviews"), F.sum("bad_reviews")
+    alert = (reviews >= MIN_REVIEWS_FOR_ALERT) & (2 * bad_reviews >= reviews)
+    return counts.groupBy(*SELLER_WEEK).agg(
+        reviews.alias("reviews"), bad_reviews.alias("bad_reviews"), alert.alias("alert")
+    )
+
+
+def _customer_totals(additions: DataFrame) -> DataFrame:
+    return additions.groupBy("customer_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("freq_orders").alias("freq_orders"),
+        F.sum("monetary").alias("monetary"),
+    )
+
+
 def _orders(job: StreamJob) -> DataFrame:
     return dated_orders(typed_orders(job.read("raw_orders")))
 

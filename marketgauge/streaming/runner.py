@@ -1,14 +1,15 @@
 """What all streaming jobs share: their file sources, their folder, their state and their sinks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.schemas import RAW_SCHEMAS
 from marketgauge.sources.scratch import scratch_path
-from marketgauge.sources.tables import KeyedTable
 
 # Without watermarks the state grows with the keys, so it belongs on disk rather than on the heap.
 # A setting that the session already has is left as it is.
@@ -108,3 +109,13 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once and in full, and keep it at hand for the steps that follow."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()

@@ -97,6 +97,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return sometimes(rng.choice(BROKEN_TIMES) if rng.random() < 0.1 else f"{moment:%F %T}")
 
     zips = ["01037", "1037", " 20040 ", "30110", "40020", "50030", "60000", "70000", None]
+    prices = [0.0, -5.0, 9.9, 19.9, 19.9, 42.123456789]
     states = ["AA", "aa", "BB", None]
     categories = ["casa", "Casa", "casa ", "ferramentas", "brinquedos", "sem_nome", "ção", None]
     tables: dict[str, list[tuple]] = {name: [] for name in RAW_SCHEMAS}
@@ -132,7 +133,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             )
         for unit in range(1, 150 if number == 0 else rng.randrange(1, 6)):
             product, seller = skewed("p", 44), skewed("s", 15)
-            price = rng.choice([0.0, -5.0, 9.9, 19.9, 19.9, 42.123456789, rng.randrange(9999) / 100])
+            price = rng.choice([*prices, rng.randrange(9999) / 100])
             price = None if product == "p7" or seller == "s4" else sometimes(price)
             freight = sometimes(rng.choice([0.0, 10.0, rng.randrange(3000) / 100]))
             deadline = time_text(placed + timedelta(days=rng.randrange(1, 4)))

@@ -3,7 +3,8 @@
 import pytest
 
 from marketgauge import plain_sql
-from marketgauge.catalog import JOBS
+from marketgauge.jobs import JOBS
+from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {name: name for name in JOBS if name in plain_sql.FILES} | {
@@ -27,6 +28,7 @@ UNFRIENDLY_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
+    MIN_HOT_ROWS_SETTING: "50",
 }
 
 
