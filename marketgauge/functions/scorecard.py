@@ -86,6 +86,8 @@ class Scorecard:
 
     def with_weights(self, weights: Sequence[float]) -> "Scorecard":
         """The same card with other weights, given in the order of the dimensions."""
+        if len(weights) != len(self.dimensions):
+            raise ValueError(f"Expected weights for {self.subscore_columns}, got {weights}")
         pairs = zip(self.dimensions, weights, strict=True)
         return replace(self, dimensions=[replace(old, weight=weight) for old, weight in pairs])
 

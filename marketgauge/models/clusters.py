@@ -21,50 +21,73 @@ Center = Sequence[float]
 
 
 def customer_rfm_clusters(spark: SparkSession, source_dir: str, *, clusters: int = 4) -> DataFrame:
-    """Put every customer in the nearest of a few clusters of recency, frequency and spending."""
+    """Put every customer in the nearest of a few clusters of recency, frequency and spending.
+
+    The search starts from the segments' means, which Spark's own k-means cannot be told to do. As
+    no pass makes the fit worse, four clusters always fit at least as closely as the four segments.
+    Most passes run over the means of a grid of whole scores, which doesn't grow with the customers.
+    """
     scores = score_customers(Core.open(spark, source_dir))
-    points = stage(scores.groupBy("customer_segment", *AXES).count(), "score-points")
-    centers = find_centers(points, clusters)
-    center = F.get(F.lit(centers).cast("array<array<double>>"), F.col("index"))
-    return scores.withColumn("index", _nearest(centers)["index"]).select(
+    customers = stage(scores.select("customer_id", "customer_segment", *AXES), "customer-points")
+    customers = customers.withColumn("weight", F.lit(1))
+    grid = stage(_merged(customers, "customer_segment", *map(F.floor, AXES)), "score-grid")
+    segments = sorted(map(list, _merged(grid, "customer_segment").select(*AXES).collect()))
+    centers = settle(customers, settle(grid, segments[:clusters], clusters), clusters)
+
+    center = F.get(F.lit(centers).cast("array<array<double>>"), F.col("cluster").cast("int") - 1)
+    return _with_cluster(customers, centers).select(
         "customer_id",
         *AXES,
-        (F.col("index") + 1).cast("bigint").alias("cluster"),
+        "cluster",
         *(center[i].alias(f"center_{axis.removesuffix('_score')}") for i, axis in enumerate(AXES)),
     )
 
 
-def find_centers(points: DataFrame, clusters: int) -> list[Center]:
-    """Lloyd's algorithm over distinct points with a ``count``; each pass is one small aggregate.
+def settle(points: DataFrame, centers: list[Center], clusters: int) -> list[Center]:
+    """Lloyd's algorithm over points with a ``weight``; each pass is one small aggregate.
 
-    It starts from the segments' means, which Spark's own k-means cannot be told to do. As no pass
-    makes the fit worse, four clusters always fit at least as closely as the four segments.
+    While there are too few clusters, the outermost point of the widest one founds another.
     """
-    mean = F.array(*(weighted_mean(F.col(axis), "count") for axis in AXES)).alias("mean")
-    segments = points.groupBy("customer_segment").agg(mean).collect()
-    centers = sorted(segment["mean"] for segment in segments)[:clusters]
     while True:
-        nearest = _nearest(centers)
-        outlier = F.max(F.struct(nearest["distance"], F.array(*AXES))).alias("outlier")
-        by_center = points.groupBy(nearest["index"])
-        found = sorted(by_center.agg(mean, outlier, F.count("*").alias("points")).collect())
-        means = [cluster["mean"] for cluster in found]
-        outliers = [cluster["outlier"] for cluster in found if cluster["points"] > 1]
-        if len(found) < clusters and outliers:
-            _, farthest_point = max(outliers)
-            means.append(farthest_point)
-        elif len(found) == len(centers):
-            if all(shift <= SETTLED_WITHIN for shift in map(math.dist, centers, means)):
-                return centers
+        found = (
+            _with_cluster(points, centers)
+            .groupBy("cluster")
+            .agg(
+                F.array(*_means()).alias("mean"),
+                F.array(*(F.max_by(axis, "distance") for axis in AXES)).alias("farthest"),
+                total(F.max(axis) - F.min(axis) for axis in AXES).alias("extent"),
+            )
+            .collect()
+        )
+        means = [cluster["mean"] for cluster in sorted(found)]
+        divisible = [(c["extent"], c["farthest"]) for c in found if c["extent"] > 0]
+        if len(found) < clusters and divisible:
+            means.append(max(divisible)[1])
+        elif len(found) == len(centers) and _largest_move(centers, means) <= SETTLED_WITHIN:
+            return centers
         centers = means
 
 
-def _nearest(centers: Sequence[Center]) -> Column:
-    """The squared ``distance`` and the ``index`` of the nearest centre."""
+def _means() -> list[Column]:
+    return [weighted_mean(F.col(axis), "weight").alias(axis) for axis in AXES]
+
+
+def _merged(points: DataFrame, *keys: Column | str) -> DataFrame:
+    merged = points.groupBy(*keys).agg(*_means(), F.sum("weight").alias("weight"))
+    return merged.select("customer_segment", *AXES, "weight")
+
+
+def _largest_move(before: Sequence[Center], after: Sequence[Center]) -> float:
+    return max(map(math.dist, before, after), default=0)
+
+
+def _with_cluster(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """Add the nearest centre's number from 1 as ``cluster``, and the squared ``distance`` to it."""
 
-    def candidate(index: int, center: Center) -> Column:
-        gaps = [F.col(axis) - value for axis, value in zip(AXES, center)]
-        return F.struct(total(gap * gap for gap in gaps), F.lit(index))
+    def squared_distance(center: Center) -> Column:
+        gaps = [F.col(axis) - value for axis, value in zip(AXES, center, strict=True)]
+        return total(gap * gap for gap in gaps)
 
-    candidates = F.array(*(candidate(index, center) for index, center in enumerate(centers)))
-    return F.array_min(candidates.cast("array<struct<distance double, index int>>"))
+    distances = F.array(*map(squared_distance, centers)).cast("array<double>")
+    least = F.array_min(distances)
+    return points.withColumns({"distance": least, "cluster": F.array_position(distances, least)})

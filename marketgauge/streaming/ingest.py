@@ -83,7 +83,8 @@ def stream_sales_with_distance(
 def _as_sales(items: DataFrame, core: Core, orders: DataFrame) -> DataFrame:
     """All items with the sales columns; ``known`` is null for those of unknown orders."""
     placed = lookup(with_product_and_seller(core, items, SALES_COLUMNS), orders, "order_id")
-    return with_route(core, with_gross_value(placed), SALES_COLUMNS)
+    routed = with_route(core, with_gross_value(placed), SALES_COLUMNS)
+    return routed.select(*SALES_COLUMNS, "shipping_limit_ts", "known")
 
 
 def _narrowed(batch: DataFrame, core: Core, orders: DataFrame) -> tuple[Core, DataFrame]:

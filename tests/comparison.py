@@ -8,8 +8,25 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from marketgauge import plain_sql
+from marketgauge.jobs import JOBS
 from marketgauge.sources.schemas import RAW_SCHEMAS
 
+# Every job with an exact result, and the plain SQL statement that says what it is.
+STATEMENTS = {name: name for name in JOBS if name in plain_sql.FILES} | {
+    "build_core_layer": "core_layer_profile",
+    "full_refresh": "refresh_totals",
+    "export_score_tables": "all_scores",
+    "validate_raw_tables": "raw_table_checks",
+    "stream_order_items_once": "distinct_order_items",
+    "stream_reviews_latest": "latest_review_answers",
+    "stream_payments_by_order": "counted_payments_by_order",
+    "stream_sales_with_distance": "sales_with_distance",
+    "stream_daily_orders": "daily_orders",
+    "stream_seller_review_alerts": "seller_review_weeks",
+    "stream_customer_rfm": "customer_totals",
+    "stream_late_order_reviews": "late_order_complaints",
+}
+
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each raw table in the folder."""

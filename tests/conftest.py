@@ -1,10 +1,13 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketgauge.session import build_session
 from tests.marketplace import odd_tables, write_tables
@@ -16,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -25,6 +29,18 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[[Iterable[Sequence], str], DataFrame]:
+    """Build a DataFrame from rows and a schema. Through Arrow, it needs no Python worker."""
+
+    def build(rows: Iterable[Sequence], columns: str) -> DataFrame:
+        schema = StructType.fromDDL(columns)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return build
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

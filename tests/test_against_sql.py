@@ -5,22 +5,7 @@ import pytest
 from marketgauge import plain_sql
 from marketgauge.jobs import JOBS
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
-from tests.comparison import assert_matches_sql
-
-STATEMENTS = {name: name for name in JOBS if name in plain_sql.FILES} | {
-    "build_core_layer": "core_layer_profile",
-    "full_refresh": "refresh_totals",
-    "export_score_tables": "all_scores",
-    "validate_raw_tables": "raw_table_checks",
-    "stream_order_items_once": "distinct_order_items",
-    "stream_reviews_latest": "latest_review_answers",
-    "stream_payments_by_order": "counted_payments_by_order",
-    "stream_sales_with_distance": "sales_with_distance",
-    "stream_daily_orders": "daily_orders",
-    "stream_seller_review_alerts": "seller_review_weeks",
-    "stream_customer_rfm": "customer_totals",
-    "stream_late_order_reviews": "late_order_complaints",
-}
+from tests.comparison import STATEMENTS, assert_matches_sql
 
 UNFRIENDLY_SESSION = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
