@@ -1,33 +1,70 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or list the stored versions that can go."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.jobs import GROUPS, JOBS, Job
 from marketgauge.session import build_session
-from marketgauge.sources.tables import output_table
+from marketgauge.sources.tables import output_table, tables_below
 from marketgauge.streaming.runner import Pace
 
 
+class UsageError(Exception):
+    """The arguments don't fit the job."""
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or else by the program's arguments."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        _list_jobs()
-        return
+    try:
+        args.command(args)
+    except UsageError as error:
+        parser.error(str(error))
 
+
+def _parser() -> argparse.ArgumentParser:
+    pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
+    parser = argparse.ArgumentParser(prog="marketgauge")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    listing = commands.add_parser("list", help="describe the jobs and their options")
+    listing.set_defaults(command=_list_jobs)
+
+    run = commands.add_parser("run", help="run one job")
+    run.set_defaults(command=_run_job)
+    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list command")
+    run.add_argument("--source", required=True, help="folder of raw tables or of a core layer")
+    run.add_argument("--output", help="folder for the result; without it nothing is kept")
+    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    run.add_argument("--option", help="a job option, with its value as JSON or text", **pairs)
+    run.add_argument("--conf", help="a Spark setting", **pairs)
+
+    superseded = commands.add_parser("superseded", help="list the versions no new reader needs")
+    superseded.set_defaults(command=_list_superseded)
+    superseded.add_argument("folder", help="an output folder")
+    superseded.add_argument("--conf", help="a Spark setting", **pairs)
+    return parser
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for group, jobs in GROUPS.items():
+        print(f"{group}:")
+        for job in jobs:
+            options = "".join(f" [{name}]" for name in job.__kwdefaults__ or {})
+            print(f"  {job.__name__}{options}\n      {job.__doc__.splitlines()[0]}")
+
+
+def _run_job(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
+    options = {name: _option(job, name, text) for name, text in args.option}
     output_parameter = inspect.signature(job).parameters.get("output_dir")
     if output_parameter and output_parameter.default is not None and not args.output:
-        parser.error(f"{args.job} needs --output")
-    try:
-        options = {name: _option(job, name, text) for name, text in args.option}
-    except (TypeError, ValueError) as error:
-        parser.error(str(error))
+        raise UsageError(f"{args.job} needs --output")
 
     spark = build_session(dict(args.conf))
     if output_parameter:
@@ -39,19 +76,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(args.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marketgauge")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe the jobs and their options")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list command")
-    run.add_argument("--source", required=True, help="folder of raw tables or of a core layer")
-    run.add_argument("--output", help="folder for the result; without it nothing is kept")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
-    run.add_argument("--option", help="a job option, with its value in JSON", **pairs)
-    run.add_argument("--conf", help="a Spark setting", **pairs)
-    return parser
+def _list_superseded(args: argparse.Namespace) -> None:
+    for table in tables_below(build_session(dict(args.conf)), args.folder):
+        for path in table.superseded_paths():
+            print(path)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -65,16 +93,14 @@ def _option(job: Job, name: str, text: str) -> object:
     """A scorecard is given as its list of weights, and a pace as an object of its fields."""
     defaults = job.__kwdefaults__ or {}
     if name not in defaults:
-        raise ValueError(f"{job.__name__} has no option {name!r}; it has {sorted(defaults)}")
-    value = json.loads(text)
-    if isinstance(defaults[name], Scorecard):
-        return defaults[name].with_weights(value)
-    return Pace(**value) if isinstance(defaults[name], Pace) else value
-
-
-def _list_jobs() -> None:
-    for group, jobs in GROUPS.items():
-        print(f"{group}:")
-        for job in jobs:
-            options = "".join(f" [{name}]" for name in job.__kwdefaults__ or {})
-            print(f"  {job.__name__}{options}\n      {job.__doc__.splitlines()[0]}")
+        raise UsageError(f"{job.__name__} has no option {name!r}; it has {sorted(defaults)}")
+    default = defaults[name]
+    if isinstance(default, str | None):
+        return text
+    try:
+        value = json.loads(text)
+        if isinstance(default, Scorecard):
+            return default.with_weights(value)
+        return replace(default, **value) if isinstance(default, Pace) else value
+    except (TypeError, ValueError) as error:
+        raise UsageError(f"option {name}: {error}") from error

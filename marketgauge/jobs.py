@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from marketgauge.estimates import quantiles, reach
 from marketgauge.incremental import orders, sales_months
 from marketgauge.models import (
+    accuracy,
     churn,
     clusters,
     order_risks,
@@ -25,6 +26,7 @@ from marketgauge.reports import (
     retention,
     review_drivers,
     scenarios,
+    score_gaps,
     seller_monitoring,
 )
 from marketgauge.sources import csv_files
@@ -69,6 +71,8 @@ GROUPS: dict[str, list[Job]] = {
         seller_monitoring.seller_score_backtest,
         seller_monitoring.seller_rolling_rates,
         seller_monitoring.seller_handover_delays,
+        seller_monitoring.seller_rate_intervals,
+        score_gaps.seller_score_gaps,
     ],
     "Products": [
         products.product_scores,
@@ -81,6 +85,7 @@ GROUPS: dict[str, list[Job]] = {
         merchandising.best_seller_per_product,
         merchandising.products_bought_together,
         retention.product_repeat_buyers,
+        score_gaps.product_score_gaps,
     ],
     "Customers": [
         customers.customer_scores,
@@ -95,17 +100,20 @@ GROUPS: dict[str, list[Job]] = {
         distributions.tier_distribution,
         distributions.score_histogram,
         distributions.revenue_by_tier,
+        distributions.category_scorecard,
         merchandising.monthly_category_sales,
         review_drivers.review_by_driver_band,
         review_drivers.review_driver_correlations,
         review_drivers.review_driver_regression,
         logistics.delivery_lanes,
+        logistics.delivery_promises,
         logistics.nearer_seller_savings,
     ],
     "Data quality": [
         validation.validate_raw_tables,
         consistency.distance_coverage,
         consistency.payment_reconciliation,
+        consistency.price_outliers,
     ],
     "Estimates": [
         quantiles.market_median_price_approx,
@@ -118,6 +126,7 @@ GROUPS: dict[str, list[Job]] = {
         order_risks.bad_review_model,
         order_risks.late_delivery_model,
         churn.customer_churn_model,
+        accuracy.model_accuracy,
         clusters.customer_rfm_clusters,
         recommender.product_recommender,
         review_effects.seller_product_review_effects,
@@ -125,6 +134,7 @@ GROUPS: dict[str, list[Job]] = {
         seller_comparisons.fair_freight_model,
         weight_fitting.seller_weight_fitting,
         zip_centers.geo_zip_robust_center,
+        zip_centers.zip_centroid_drift,
     ],
     "Streaming": [
         ingest.stream_order_items_once,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgauge.functions.geo import great_circle_km, point
 from marketgauge.operators.geometric_median import geometric_medians
-from marketgauge.plans.core import typed_points
+from marketgauge.plans.core import Core, typed_points
 from marketgauge.sources.raw import read_raw
 
 
@@ -17,3 +18,19 @@ def geo_zip_robust_center(spark: SparkSession, source_dir: str) -> DataFrame:
     points = typed_points(read_raw(spark, source_dir, "raw_geolocation"))
     on_earth = F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180)
     return geometric_medians(points.where(F.isnotnull("zip_prefix") & on_earth), "zip_prefix")
+
+
+def zip_centroid_drift(spark: SparkSession, source_dir: str, *, min_km: float = 25) -> DataFrame:
+    """The zips whose centroid lies over ``min_km`` from their robust centre, and who lives there.
+
+    All distances are measured from centroids, so these zips bend the shipping scores.
+    """
+    core = Core.open(spark, source_dir)
+    centroids = core.geo_zip.toDF("zip_prefix", "centroid_lat", "centroid_lng")
+    drift = great_circle_km(point(), point("centroid_")).alias("drift_km")
+    zips = geo_zip_robust_center(spark, source_dir).join(centroids, "zip_prefix")
+    zips = zips.select("zip_prefix", "points", drift).where(F.col("drift_km") > min_km)
+    for name, records in {"customers": core.customers, "sellers": core.sellers}.items():
+        residents = records.groupBy("zip_prefix").agg(F.count("*").alias(name))
+        zips = zips.join(residents, "zip_prefix", "left").fillna(0, name)
+    return zips

@@ -154,6 +154,10 @@ class Core:
         with self._lock:
             return self._open_table(name)
 
+    def replacing(self, **tables: DataFrame) -> "Core":
+        """The same marketplace with other rows in the named tables."""
+        return Core(lambda name: tables[name] if name in tables else self.table(name))
+
     def hot_items(self, key: str) -> Column | None:
         """The ``hot_groups`` of the sold units by this column, looked for only once."""
         with self._lock:

@@ -90,19 +90,17 @@ def with_route(core: Core, rows: DataFrame, columns: Collection[str]) -> DataFra
     return rows.withColumn("distance_km", great_circle_km(point("customer_"), point("seller_")))
 
 
-def with_gross_value(items: DataFrame) -> DataFrame:
-    """Add what the customer owes for a unit: price plus freight, null if either is unknown."""
-    return items.withColumn("gross_item_value", F.col("price") + F.col("freight_value"))
-
-
-def sales(core: Core, *columns: str) -> DataFrame:
+def sales(core: Core, *columns: str, unknown_orders: bool = False) -> DataFrame:
     """The named columns for every sold unit of a known order, of any status.
 
-    The order brings most of the columns and is joined last, so the wide rows are never shuffled.
+    With ``unknown_orders``, the other units stay too, without a purchase date. The order brings
+    most of the columns and is joined last, so that the wide rows are never shuffled.
     """
     items = with_product_and_seller(core, core.items, columns)
-    sold = lookup(items, order_facts(core, columns), "order_id", "inner")
-    return with_route(core, with_gross_value(sold), columns).select(*columns)
+    how = "left" if unknown_orders else "inner"
+    sold = with_route(core, lookup(items, order_facts(core, columns), "order_id", how), columns)
+    gross_value = F.col("price") + F.col("freight_value")
+    return sold.withColumn("gross_item_value", gross_value).select(*columns)
 
 
 def _addresses(records: DataFrame, end: str) -> DataFrame:

@@ -46,16 +46,23 @@ KPI_COLUMNS = (
 )
 
 
+def with_median_price(core: Core, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the product's ``median_price`` to counts of the ``units`` sold at each price."""
+    product, hot = [*by, "product_id"], core.hot_items("product_id")
+    return with_lower_median(counts, product, "price", "median_price", weight="units", hot=hot)
+
+
 def measure_products(core: Core) -> DataFrame:
     """Units, revenue, prices, reviews, delivery, freight, category and size of every sold product.
 
-    The units are shuffled once, summed per product and price, and all measures follow from those
-    sums. Category and size are joined afterwards, so the units never shuffle for them.
+    The units are summed per product and price, and all measures follow from those sums. Category
+    and size are joined afterwards, so the units never shuffle for them.
     """
     facts = ["price", "review_score", "delivery_delay_days", "freight_value", "distance_km"]
-    sums = _sums_by_price(
-        core,
-        sales(core, "product_id", *facts),
+    units = sales(core, "product_id", *facts)
+    sums = units.groupBy("product_id", "price").agg(
+        F.count("*").alias("units"),
+        F.sum("price").alias("revenue"),
         F.sum("review_score").alias("stars"),
         F.count("review_score").alias("reviewed"),
         F.count_if(is_bad_review()).alias("bad"),
@@ -69,7 +76,8 @@ def measure_products(core: Core) -> DataFrame:
     def pooled(amount: str, count: str) -> Column:
         return F.try_divide(F.sum(amount), F.sum(count))
 
-    products = sums.groupBy("product_id").agg(
+    by_product = with_median_price(core, sums).groupBy("product_id")
+    products = by_product.agg(
         F.sum("units").alias("units_sold"),
         F.sum("revenue").alias("revenue"),
         F.max("median_price").alias("median_price"),
@@ -150,17 +158,6 @@ def product_ratings(core: Core) -> DataFrame:
     )
 
 
-def _sums_by_price(core: Core, units: DataFrame, *sums: Column) -> DataFrame:
-    """Units, revenue and further sums per product and price, with the product's median price."""
-    counts = units.groupBy("product_id", "price").agg(
-        F.count("*").alias("units"), F.sum("price").alias("revenue"), *sums
-    )
-    hot = core.hot_items("product_id")
-    return with_lower_median(
-        counts, ["product_id"], "price", "median_price", weight="units", hot=hot
-    )
-
-
 def product_scores(
     spark: SparkSession,
     source_dir: str,
@@ -187,7 +184,8 @@ def product_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sold product's median price over its category's median of product medians."""
     core = Core.open(spark, source_dir)
-    prices = _sums_by_price(core, sales(core, "product_id", "price"))
+    by_price = sales(core, "product_id", "price").groupBy("product_id", "price")
+    prices = with_median_price(core, by_price.agg(F.count("*").alias("units")))
     medians = prices.select("product_id", "median_price").distinct()
     return with_price_position(with_category(core, medians))
 

@@ -17,11 +17,11 @@ from marketgauge.functions.measures import (
     weighted_mean,
 )
 from marketgauge.functions.scorecard import Scorecard
-from marketgauge.operators.medians import with_lower_median
 from marketgauge.operators.scoring import best_first, score, with_metric_ranks
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import order_facts, sales, with_product_and_seller, with_route
 from marketgauge.plans.parcels import join_on_order, parcel_totals, parcels
+from marketgauge.plans.products import with_median_price
 from marketgauge.plans.scorecards import MIN_SELLER_ORDERS, SELLER_CARD
 from marketgauge.plans.views import latest_scores
 from marketgauge.sources.tables import output_table
@@ -98,15 +98,13 @@ def price_points(items: DataFrame, *by: str) -> DataFrame:
 
 def compare_prices(core: Core, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From ``price_points``, each seller's mean price for a product against its median price."""
-    product = [*by, "product_id"]
-    hot = core.hot_items("product_id")
     return (
-        with_lower_median(points, product, "price", "median", weight="units", hot=hot)
-        .groupBy("seller_id", *product)
+        with_median_price(core, points, by)
+        .groupBy(*by, "seller_id", "product_id")
         .agg(
             F.sum("units").alias("units_sold_product"),
             weighted_mean(F.col("price"), "units").alias("seller_avg_price"),
-            F.max("median").alias("market_median_price"),
+            F.max("median_price").alias("market_median_price"),
         )
         .withColumn("price_index", ratio("seller_avg_price", "market_median_price"))
     )

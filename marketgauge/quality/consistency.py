@@ -5,8 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgauge.functions.measures import ratio
 from marketgauge.plans.core import Core
 from marketgauge.plans.parcels import parcels
+from marketgauge.plans.products import with_median_price
+from marketgauge.plans.sellers import price_points
 from marketgauge.sources.scratch import stage
 
 
@@ -68,3 +71,21 @@ def payment_reconciliation(
         .when(F.col("difference") < -margin, "underpaid")
     )
     return totals.withColumn("finding", finding).where(F.isnotnull("finding"))
+
+
+def price_outliers(spark: SparkSession, source_dir: str, *, factor: int = 20) -> DataFrame:
+    """Prices at least ``factor`` times above or below their product's median: likely typing errors.
+
+    One such price can decide a seller's price index or a customer's spending rank.
+    ``excess_revenue`` is what its units took in beyond the median price.
+    """
+    core = Core.open(spark, source_dir)
+    price, median = F.col("price"), F.col("median_price")
+    is_outlier = (median > 0) & ((price >= median * factor) | (price * factor <= median))
+    outliers = with_median_price(core, price_points(core.items)).where(is_outlier)
+    return outliers.withColumns(
+        {
+            "price_factor": ratio("price", "median_price"),
+            "excess_revenue": (price - median).cast("double") * F.col("units"),
+        }
+    ).withColumnRenamed("median_price", "market_median_price")

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketgauge.concurrency import run_each
-from marketgauge.functions.measures import denoised
+from marketgauge.functions.measures import denoised, weighted_mean
 from marketgauge.operators.joins import lookup, union_all
+from marketgauge.operators.medians import lower_median
+from marketgauge.operators.scoring import score
 from marketgauge.plans.core import Core
 from marketgauge.plans.customers import score_customers
 from marketgauge.plans.marts import sales
-from marketgauge.plans.products import product_ratings
+from marketgauge.plans.products import measure_products, product_ratings, proven_products
 from marketgauge.plans.refresh import SCORE_TABLES, in_common_form
-from marketgauge.plans.scorecards import UNSCORED
+from marketgauge.plans.scorecards import PRODUCT_CARD, UNSCORED
 from marketgauge.plans.sellers import score_sellers
 from marketgauge.sources.scratch import stage
 
@@ -84,6 +86,31 @@ def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's range, reference price and product scores, for those who manage it.
+
+    Products without a category form a row too, although none is priced against that row's median.
+    """
+    products = stage(measure_products(Core.open(spark, source_dir)), "products")
+    scored = score(proven_products(products), PRODUCT_CARD)
+    scores = scored.select("product_id", "overall_product_score", "product_tier")
+    tier = F.col("product_tier")
+    categories = (
+        products.join(scores, "product_id", "left")
+        .groupBy("category_en")
+        .agg(
+            F.count("*").alias("products"),
+            F.sum("units_sold").alias("units_sold"),
+            F.count(tier).alias("scored_products"),
+            F.avg("overall_product_score").alias("avg_score"),
+            F.count_if(tier == "HERO").alias("hero_products"),
+            weighted_mean(tier.eqNullSafe("RISKY"), "units_sold").alias("risky_unit_share"),
+        )
+    )
+    prices = lower_median(products, ["category_en"], "median_price", "cat_median_of_medians")
+    return lookup(categories, prices, "category_en")
+
+
 def _all_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     core = Core.open(spark, source_dir)
 

@@ -1,6 +1,6 @@
-"""Routes: how each lane performs, and how much distance nearer sellers could save."""
+"""Routes: how each lane performs, what to promise on it, and what nearer sellers could save."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import is_late, weighted_mean
@@ -40,6 +40,34 @@ def delivery_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def delivery_promises(spark: SparkSession, source_dir: str, *, on_time: float = 0.95) -> DataFrame:
+    """Per lane, the days now promised and the fewest that would keep the share ``on_time``.
+
+    Sellers are marked down for being late against the promise, so a lane that is promised too
+    tightly costs them points through no fault of theirs. Impossible lead times are left out.
+    """
+    lane = ["seller_state", "customer_state"]
+    days, delay = F.col("leadtime_days"), F.col("delivery_delay_days")
+    counts = (
+        parcels(Core.open(spark, source_dir), *lane, "leadtime_days", "delivery_delay_days")
+        .where((days >= 0) & delay.isNotNull())
+        .groupBy(*lane, days)
+        .agg(
+            F.count("*").alias("parcels"),
+            F.sum(days - delay).alias("promised_days"),
+            F.count_if(~is_late()).alias("kept"),
+        )
+    )
+    whole, count = Window.partitionBy(*lane), F.sum("parcels")
+    arrived = counts.withColumn("arrived", count.over(whole.orderBy(days)) / count.over(whole))
+    return arrived.groupBy(*lane).agg(
+        count.alias("parcels"),
+        (F.sum("promised_days") / count).alias("avg_promised_days"),
+        (F.sum("kept") / count).alias("on_time_share"),
+        F.min(F.when(F.col("arrived") >= on_time, days)).alias("days_to_promise"),
+    )
+
+
 def nearer_seller_savings(
     spark: SparkSession, source_dir: str, *, min_saving_km: float = 100
 ) -> DataFrame:

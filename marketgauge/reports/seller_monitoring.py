@@ -1,16 +1,19 @@
 """Sellers over time: tier changes, early warnings, and whether tiers foretell trouble."""
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.dates import hours_between
-from marketgauge.functions.measures import is_bad_review, is_late, share
+from marketgauge.functions.measures import denoised, is_bad_review, is_late, ratio, share
 from marketgauge.operators.joins import lookup
 from marketgauge.plans.core import Core
 from marketgauge.plans.parcels import parcels
 from marketgauge.plans.scorecards import UNSCORED
 from marketgauge.plans.sellers import score_sellers_by_period, served_orders
 from marketgauge.plans.views import closing_date, dated_orders
+from marketgauge.sources.scratch import stage
 
 ROLLING_DAYS = 30
 
@@ -111,3 +114,40 @@ def seller_handover_delays(spark: SparkSession, source_dir: str) -> DataFrame:
             F.avg(F.when(missed, hours_between(*times))).alias("avg_hours_over"),
         )
     )
+
+
+def seller_rate_intervals(
+    spark: SparkSession, source_dir: str, *, confidence: float = 0.99
+) -> DataFrame:
+    """Whether a seller's rates of late and of badly reviewed orders really differ from the market.
+
+    A score needs 20 orders and then takes its rates at face value. Wilson's interval allows for the
+    number of orders instead, so it also singles out a new seller whose first orders all went wrong.
+    """
+    troubles = {"late": is_late(), "bad_review": is_bad_review()}
+    cases = (F.count_if(happened).alias(name) for name, happened in troubles.items())
+    by_seller = served_orders(Core.open(spark, source_dir)).groupBy("seller_id")
+    sellers = stage(by_seller.agg(F.count("*").alias("orders"), *cases), "seller-troubles")
+    overall = F.array(*(F.sum(name) / F.sum("orders") for name in troubles))
+    market = sellers.agg(F.map_from_arrays(F.lit(list(troubles)), overall)).scalar()
+
+    rate, market_rate = ratio("cases", "orders"), F.col("market_rate")
+    doubt = NormalDist().inv_cdf((1 + confidence) / 2) ** 2 / F.col("orders")
+    margin = F.sqrt(doubt * (rate * (1 - rate) + doubt / 4))
+    lowest, highest = ((rate + doubt / 2 + side * margin) / (1 + doubt) for side in (-1, 1))
+    finding = (
+        F.when(denoised(lowest - market_rate) > 0, "worse")
+        .when(denoised(highest - market_rate) < 0, "better")
+        .otherwise("unclear")
+    )
+    rates = sellers.unpivot(["seller_id", "orders"], list(troubles), "trouble", "cases")
+    return rates.withColumn("market_rate", market[F.col("trouble")]).select(
+        "seller_id",
+        "trouble",
+        "orders",
+        rate.alias("rate"),
+        lowest.alias("lowest_rate"),
+        highest.alias("highest_rate"),
+        "market_rate",
+        finding.alias("finding"),
+    )

@@ -3,20 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgauge.operators.joins import lookup
 from marketgauge.plans.core import Core, typed_order_items, typed_payments, typed_reviews
-from marketgauge.plans.marts import (
-    MART_COLUMNS,
-    order_facts,
-    with_gross_value,
-    with_product_and_seller,
-    with_route,
-)
+from marketgauge.plans.marts import MART_COLUMNS, sales
 from marketgauge.plans.views import latest_answers, payment_totals
 from marketgauge.sources.growing_tables import AppendTable
-from marketgauge.sources.scratch import stage
 from marketgauge.streaming.combining import first_arrivals
-from marketgauge.streaming.runner import Pace, StreamJob, held
+from marketgauge.streaming.runner import ALL_AT_ONCE, IN_BATCHES, Pace, StreamJob, held
 
 SALES_COLUMNS = (*MART_COLUMNS, "distance_km")
 
@@ -25,7 +17,7 @@ MAX_BROADCAST_ITEMS = 1_000_000
 
 
 def stream_order_items_once(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = IN_BATCHES
 ) -> DataFrame:
     """Append arriving items, typed, to a table, and drop those that the source sends again."""
     job = StreamJob(spark, source_dir, output_dir, "order_items_once", pace)
@@ -34,7 +26,7 @@ def stream_order_items_once(
 
 
 def stream_reviews_latest(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = IN_BATCHES
 ) -> DataFrame:
     """Keep each order's latest review current; an older answer that comes later changes nothing."""
     job = StreamJob(spark, source_dir, output_dir, "reviews_latest", pace)
@@ -42,7 +34,7 @@ def stream_reviews_latest(
 
 
 def stream_payments_by_order(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = IN_BATCHES
 ) -> DataFrame:
     """Keep each order's payment count, total, types and installments current."""
     job = StreamJob(spark, source_dir, output_dir, "payments_by_order", pace)
@@ -51,51 +43,44 @@ def stream_payments_by_order(
 
 
 def stream_sales_with_distance(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = ALL_AT_ONCE
 ) -> DataFrame:
     """Append arriving items to a stored sales mart with distances, and return the mart.
 
-    Orders, with their customers, reviews and payments, are joined once when the job starts. Items
-    of other orders go to the table ``unknown_orders`` beside the mart.
+    Items of unknown orders go to the table ``unknown_orders`` beside the mart. Every batch reads
+    the other tables, so a backlog is best taken all at once.
     """
     job = StreamJob(spark, source_dir, output_dir, "sales_with_distance", pace)
     core = Core.open(spark, source_dir)
-    facts = order_facts(core, SALES_COLUMNS)
-    needed = [name for name in facts.columns if name in SALES_COLUMNS]
-    orders = stage(facts.select(*needed, "customer_zip", F.lit(True).alias("known")), "orders")
-    few_items = min(MAX_BROADCAST_ITEMS, orders.count() // 2)
-
+    few_items = min(MAX_BROADCAST_ITEMS, core.orders.count() // 2)
     items = typed_order_items(job.read("raw_order_items"))
-    mart_schema = _as_sales(items, core, orders).select(*SALES_COLUMNS).schema
-    mart = AppendTable(spark, job.table_path, mart_schema)
+    mart = AppendTable(spark, job.table_path, sales(core, *SALES_COLUMNS).schema)
     set_aside = AppendTable(spark, f"{job.folder}/unknown_orders", items.schema)
 
     def write(batch: DataFrame, label: str) -> bool:
-        tables = _narrowed(batch, core, orders) if batch.count() <= few_items else (core, orders)
-        with held(_as_sales(batch, *tables)) as sold:
-            set_aside.append(sold.where(F.isnull("known")), label)
-            return mart.append(sold.where("known"), label)
+        tables = core.replacing(core_order_items=batch)
+        if batch.count() <= few_items:
+            tables = _narrowed(tables)
+        with held(sales(tables, *SALES_COLUMNS, "shipping_limit_ts", unknown_orders=True)) as sold:
+            set_aside.append(sold.where(F.isnull("purchase_date")), label)
+            return mart.append(sold.where(F.isnotnull("purchase_date")), label)
 
     job.for_each_batch(items, write)
     return mart.read()
 
 
-def _as_sales(items: DataFrame, core: Core, orders: DataFrame) -> DataFrame:
-    """All items with the sales columns; ``known`` is null for those of unknown orders."""
-    placed = lookup(with_product_and_seller(core, items, SALES_COLUMNS), orders, "order_id")
-    routed = with_route(core, with_gross_value(placed), SALES_COLUMNS)
-    return routed.select(*SALES_COLUMNS, "shipping_limit_ts", "known")
-
-
-def _narrowed(batch: DataFrame, core: Core, orders: DataFrame) -> tuple[Core, DataFrame]:
-    """Only the rows that a small batch refers to, so that it never shuffles a whole table."""
+def _narrowed(core: Core) -> Core:
+    """Only the rows that a few items refer to, so that no whole table is shuffled for them."""
 
-    def referred_to(table: DataFrame, key: str) -> DataFrame:
-        return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+    def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+        return table.join(F.broadcast(rows.select(key)), key, "left_semi")
 
-    tables = {
-        "core_products": referred_to(core.products, "product_id"),
-        "core_sellers": referred_to(core.sellers, "seller_id"),
-        "core_geo_zip": core.geo_zip,
-    }
-    return Core(tables.__getitem__), referred_to(orders, "order_id")
+    orders = referred_to(core.orders, core.items, "order_id")
+    return core.replacing(
+        core_orders=orders,
+        core_payments=referred_to(core.payments, core.items, "order_id"),
+        core_reviews=referred_to(core.reviews, core.items, "order_id"),
+        core_products=referred_to(core.products, core.items, "product_id"),
+        core_sellers=referred_to(core.sellers, core.items, "seller_id"),
+        core_customers=referred_to(core.customers, orders, "customer_id"),
+    )

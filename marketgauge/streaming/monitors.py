@@ -1,7 +1,10 @@
 """Live monitors of orders, reviews and customers."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketgauge.functions.measures import is_bad_review, is_late
 from marketgauge.operators.joins import lookup
@@ -10,7 +13,7 @@ from marketgauge.plans.views import dated_orders
 from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.scratch import stage
 from marketgauge.streaming.combining import combine_nearby, first_arrivals
-from marketgauge.streaming.runner import Pace, StreamJob, held
+from marketgauge.streaming.runner import IN_BATCHES, Pace, StreamJob, held
 
 MIN_REVIEWS_FOR_ALERT = 3
 SUPPORT_WINDOW_DAYS = 60
@@ -20,7 +23,7 @@ SELLER_WEEK = ("seller_id", "week_start")
 
 
 def stream_daily_orders(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = IN_BATCHES
 ) -> DataFrame:
     """Keep each purchase day's orders, customers, deliveries, lateness and lead time current.
 
@@ -46,7 +49,7 @@ def stream_daily_orders(
 
 
 def stream_seller_review_alerts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = IN_BATCHES
 ) -> DataFrame:
     """Count each seller's reviews per week, and alert when half of three or more are bad.
 
@@ -54,29 +57,31 @@ def stream_seller_review_alerts(
     answers are counted per order before they meet the order's sellers.
     """
     job = StreamJob(spark, source_dir, output_dir, "seller_review_alerts", pace)
-    items = Core.open(spark, source_dir).items
-    sellers = stage(items.select("order_id", "seller_id").distinct(), "order-sellers")
-    answers = first_arrivals(_answers(job).dropna())
     week = F.trunc(F.col("review_answered_ts").cast("date"), "week").alias("week_start")
+    schema = StructType.fromDDL(
+        "seller_id string, week_start date, reviews bigint, bad_reviews bigint, alert boolean"
+    )
+    table = KeyedTable(spark, job.table_path, schema, SELLER_WEEK, _seller_weeks)
 
-    def additions(new: DataFrame) -> DataFrame:
-        counts = new.groupBy("order_id", week).agg(
-            F.count("*").alias("reviews"), F.count_if(is_bad_review()).alias("bad_reviews")
-        )
-        return _seller_weeks(lookup(sellers, counts, "order_id", "inner"))
-
-    table = KeyedTable(spark, job.table_path, additions(answers).schema, SELLER_WEEK, _seller_weeks)
+    @cache
+    def order_sellers() -> DataFrame:
+        items = Core.open(spark, source_dir).items
+        return stage(items.select("order_id", "seller_id").distinct(), "order-sellers")
 
     def write(batch: DataFrame, label: str) -> bool:
-        with held(batch) as new:
-            return table.upsert(additions(new), label)
+        counts = batch.groupBy("order_id", week).agg(
+            F.count("*").alias("reviews"), F.count_if(is_bad_review()).alias("bad_reviews")
+        )
+        with held(counts):
+            additions = lookup(order_sellers(), counts, "order_id", "inner")
+            return table.upsert(_seller_weeks(additions), label)
 
-    job.for_each_batch(answers, write)
+    job.for_each_batch(first_arrivals(_answers(job).dropna()), write)
     return table.read()
 
 
 def stream_customer_rfm(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = IN_BATCHES
 ) -> DataFrame:
     """Keep each customer's last purchase, order count and spending current, ready for scoring.
 
@@ -103,7 +108,7 @@ def stream_customer_rfm(
 
 
 def stream_late_order_reviews(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = IN_BATCHES
 ) -> DataFrame:
     """Open one support case for each bad review of a late order within 60 days of its purchase.
 

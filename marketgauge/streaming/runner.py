@@ -28,16 +28,23 @@ class Pace:
 
     Without an ``interval`` such as "1 minute", it works off the files that are there and returns.
     With one, it keeps looking for new files until it is stopped. A batch holds up to
-    ``batch_files`` files if that is set, and otherwise up to ``batch_bytes``.
+    ``batch_files`` files or else up to ``batch_bytes``; with neither, it holds all new files.
+    A ``paused`` job takes in nothing and only returns its table, which another application may be
+    keeping current.
     """
 
     interval: str | None = None
     batch_files: int | None = None
-    batch_bytes: int = 64 * 2**30
+    batch_bytes: int | None = None
+    paused: bool = False
+
+
+ALL_AT_ONCE = Pace()
+IN_BATCHES = Pace(batch_bytes=64 * 2**30)
 
 
 class StreamJob:
-    """One streaming job. Its result and its progress lie together in ``<output_dir>/<name>``.
+    """One streaming job. Its table and its progress lie in ``<output_dir>/streams/<name>``.
 
     Started again on the same folder, it resumes after the last finished batch. Without an
     ``output_dir`` it starts afresh in the application's temporary folder.
@@ -48,7 +55,7 @@ class StreamJob:
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
-        self.folder = f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
+        self.folder = f"{output_dir}/streams/{name}" if output_dir else scratch_path(spark, name)
         self.table_path = f"{self.folder}/table"
         self.pace = pace
 
@@ -57,7 +64,7 @@ class StreamJob:
         reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
         if self.pace.batch_files:
             reader = reader.option("maxFilesPerTrigger", self.pace.batch_files)
-        else:
+        elif self.pace.batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.pace.batch_bytes)
         # By default a file is ignored if it was written a week before the newest one.
         reader = reader.option("maxFileAge", "36500d")
@@ -91,6 +98,8 @@ class StreamJob:
         self._run(rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _run(self, writer: DataStreamWriter) -> None:
+        if self.pace.paused:
+            return
         if self.pace.interval:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from marketgauge.jobs import GROUPS
+from marketgauge.models.accuracy import accuracy
 from marketgauge.models.churn import customer_churn_model
 from marketgauge.models.clusters import AXES, customer_rfm_clusters
 from marketgauge.models.order_risks import bad_review_model, late_delivery_model
@@ -17,7 +18,7 @@ from marketgauge.models.recommender import product_recommender
 from marketgauge.models.review_effects import PRIOR_UNITS, seller_product_review_effects
 from marketgauge.models.seller_comparisons import fair_freight_model
 from marketgauge.models.weight_fitting import seller_weight_fitting
-from marketgauge.models.zip_centers import geo_zip_robust_center
+from marketgauge.models.zip_centers import geo_zip_robust_center, zip_centroid_drift
 from marketgauge.plans.scorecards import SELLER_CARD
 from marketgauge.reports.review_drivers import review_driver_regression
 from tests.comparison import assert_rows, select
@@ -98,6 +99,13 @@ def test_without_earlier_orders_the_odds_are_even(spark, tmp_path):
     assert_rows(bad_review_model(spark, source), [("o", True, 0.5)])
 
 
+def test_accuracy_counts_a_tie_as_half_a_win(frame):
+    predictions = [(1, True, 0.9), (2, True, 0.5), (3, False, 0.5), (4, False, 0.1)]
+    table = frame(predictions, "id int, outcome boolean, probability double")
+    assert_rows(accuracy(table), [(4, 0.5, 0.5, 0.13, 3.5 / 4)])
+    assert_rows(accuracy(table.where("outcome")), [(2, 1.0, 0.7, 0.13, None)])
+
+
 def purchases(source):
     """Each person's products in the recommender's history, and after it."""
     history, later = defaultdict(set), defaultdict(set)
@@ -198,6 +206,17 @@ def test_zip_centers_are_within_fifty_metres_of_the_best(spark, request, data):
         assert mean <= least_mean_distance_km(places[code]) + 0.05
 
 
+def test_a_stray_point_shows_as_centroid_drift(spark, tmp_path):
+    points = [(code, -20.0, -45.0, None, None) for code in "111222"]
+    source = write_tables(
+        tmp_path,
+        raw_geolocation=[*points, ("1", 20.0, -45.0, None, None)],
+        raw_sellers=[("s", "01", None, None)],
+    )
+    (found,) = zip_centroid_drift(spark, source).collect()
+    assert found == (1, 4, pytest.approx(1111.95, abs=0.1), 0, 1)
+
+
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
 def test_the_review_regression_equals_a_direct_solution(spark, request, data):
     source = request.getfixturevalue(data)

@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from marketgauge import plain_sql
 from marketgauge.jobs import GROUPS
 from marketgauge.sources.folders import Folder
 from marketgauge.streaming import ingest, monitors
 from marketgauge.streaming.runner import STATE_SETTINGS, Pace
-from tests.comparison import STATEMENTS, assert_matches_sql
+from tests.comparison import STATEMENTS, assert_matches_sql, assert_rows
 from tests.marketplace import add_file, odd_tables, write_tables
 
 STREAMED_TABLES = {
@@ -33,9 +34,10 @@ def deliver_first_part(folder: Path, job) -> dict[str, list[tuple]]:
     return {name: tables[name][300:] for name in STREAMED_TABLES[job]}
 
 
-def assert_complete(spark, job, source: Path, output: Path) -> None:
+def assert_complete(spark, job, source: Path, output: Path) -> DataFrame:
     result = job(spark, str(source), str(output), pace=FILE_BY_FILE)
     assert_matches_sql(result, str(source), plain_sql.statement(STATEMENTS[job.__name__]))
+    return result
 
 
 @pytest.fixture(autouse=True)
@@ -47,10 +49,11 @@ def few_state_stores(configure):
 def test_a_restart_takes_in_just_the_new_files(spark, tmp_path, job):
     source, output = tmp_path / "source", tmp_path / "output"
     rest = deliver_first_part(source, job)
-    assert_complete(spark, job, source, output)
+    first = assert_complete(spark, job, source, output).collect()
     for name, rows in rest.items():
         add_file(source, name, rows[:200])
         add_file(source, name, rows[200:])
+    assert_rows(job(spark, str(source), str(output), pace=Pace(paused=True)), first)
     assert_complete(spark, job, source, output)
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
