@@ -58,16 +58,20 @@ def recommend(bought: DataFrame, count: int) -> DataFrame:
 
     shelf = ["is_market", "category_en"]
     shelves = products.select("product_id", "buyers", _own_and_market_shelf())
-    requests = tastes.select(PERSON, _own_and_market_shelf()).distinct()
-    lists = with_positions(shelves, shelf, "buyers", "product_id")
-    candidates = first_unowned(requests, lists, bought, PERSON, "product_id", count)
-
-    own_tastes = tastes.withColumn("is_market", F.lit(False))
-    appetite = F.coalesce(F.col("products") / F.col("market_share"), F.lit(0)) + fit_prior(tastes)
+    lists = with_positions(shelves, shelf, [F.desc("buyers"), "product_id"])
+    liking = F.when(F.col("is_market"), 0).otherwise(F.col("products") / F.col("market_share"))
+    requests = (
+        tastes.select(PERSON, "products", "market_share", _own_and_market_shelf())
+        .select(PERSON, *shelf, (liking + fit_prior(tastes)).alias("appetite"))
+        .distinct()
+    )
+    # Nobody has more than ``count`` candidates per category, so one shuffle by person is safe.
     scored = (
-        lookup(candidates, own_tastes, [PERSON, *shelf])
+        first_unowned(requests, lists, bought.select(PERSON, "product_id"), shelf, count)
+        .select(PERSON, "product_id", (F.col("buyers") * F.col("appetite")).alias("odds"))
+        .repartition(PERSON)
         .groupBy(PERSON, "product_id")
-        .agg(F.max(F.col("buyers") * appetite).alias("odds"))
+        .agg(F.max("odds").alias("odds"))
     )
     best = top_per_group(scored, [PERSON], [F.desc("odds"), "product_id"], count)
     return best.select(PERSON, "place", "product_id")

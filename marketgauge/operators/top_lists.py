@@ -22,55 +22,76 @@ def top_per_group(
     return first.withColumn("place", F.col("place").cast("bigint"))
 
 
-def with_positions(rows: DataFrame, groups: Sequence[str], score: str, item: str) -> DataFrame:
-    """Number all rows of each group from 1, by falling score and then by the text ``item``.
+def with_positions(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Number all rows of each group from 1 as ``position``, in an ``order`` that leaves no ties.
 
-    Scores should be coarse, like counts or rounded values, because each forms cells of its own.
-    The items' first characters divide a score that very many share.
+    Range partitions serve as the cells. Storing them fixes their limits, which Spark samples.
     """
-    cell = F.struct((-F.col(score)).alias("score"), F.substring(item, 1, 2).alias("initials"))
-    counts = rows.withColumns({"cell": cell, "weight": F.lit(1)})
-    numbered = weight_before(counts, cell_offsets(counts, groups), groups, [item])
+    ranges = rows.repartitionByRange(*groups, *order).withColumn("cell", F.spark_partition_id())
+    counts = stage(ranges, "ranges").withColumn("weight", F.lit(1))
+    numbered = weight_before(counts, cell_offsets(counts, groups), groups, order)
     return numbered.select(*rows.columns, (F.col("weight_before") + 1).alias("position"))
 
 
 def first_unowned(
-    requests: DataFrame, lists: DataFrame, owned: DataFrame, owner: str, item: str, count: int
+    requests: DataFrame, lists: DataFrame, owned: DataFrame, list_key: Sequence[str], count: int
 ) -> DataFrame:
     """For each request, the first ``count`` entries of a list that its owner doesn't have.
 
-    ``requests`` hold an owner and the columns that name a list. ``lists`` hold those columns, an
-    item and its ``position`` from 1 without gaps. ``owned`` holds distinct owners and items.
-    Returns the list rows with the owner and a new ``place`` from 1.
+    ``owned`` has two columns with distinct pairs: an owner and an item. ``requests`` hold an owner
+    and a ``list_key``, and ``lists`` hold a ``list_key``, an item and its ``position``. Returns the
+    columns of both with a new ``place`` from 1.
 
     Owners are never paired with whole lists. The positions that an owner has cut the list into
-    free stretches, and only the starts of the first stretches are looked up.
+    free stretches, and only the first positions of those are looked up.
     """
-    request = requests.columns
-    list_key = [name for name in request if name != owner]
+    owner, item = owned.columns
     lists = stage(lists, "lists")
-    entries = lists.select(*list_key, item, "position")
-    taken = lookup(owned.select(owner, item), entries, item, "inner")
-    taken = lookup(taken, requests, request, "left_semi")
+    held = lookup(owned, lists.select(*list_key, item, "position"), item, "inner")
+    taken = lookup(held, requests, [owner, *list_key], "inner")
+    free = stage(_free_stretches(requests, taken, [owner, *list_key], count), "stretches")
+
+    # Hardly anyone gets far down a list, so what remains of the lists can usually be broadcast.
+    depths = free.groupBy(*list_key).agg(F.max("last").alias("depth"))
+    reached = lookup(lists, depths, list_key, "inner").where(F.col("position") <= F.col("depth"))
+    chosen = free.withColumn("position", F.explode(F.sequence("first", "last"))).select(
+        *requests.columns, "position", (F.col("position") - F.col("skipped")).alias("place")
+    )
+    return lookup(chosen, stage(reached.drop("depth"), "heads"), [*list_key, "position"], "inner")
+
+
+def _free_stretches(
+    requests: DataFrame, taken: DataFrame, key: Sequence[str], count: int
+) -> DataFrame:
+    """Each request's first ``count`` free positions, as stretches from ``first`` to ``last``.
+
+    A stretch opens at 1 and after each taken position, and closes at each taken position. Within
+    a run of taken positions these edges cancel out, so that an owner of very many items needs only
+    their first few edges. ``skipped`` counts the taken positions before a stretch.
+    """
 
-    # A stretch opens at 1 and after each taken position, and closes at each taken position.
     def edge(position: Column, change: int) -> Column:
-        return F.struct(position.cast("bigint").alias("position"), F.lit(change).alias("change"))
+        return F.struct(position.cast("bigint").alias("first"), F.lit(change).alias("change"))
 
-    around_taken = F.array(edge(F.col("position"), -1), edge(F.col("position") + 1, 1))
+    position, first = F.col("position"), F.col("first")
+    at_start = requests.select("*", F.inline(F.array(edge(F.lit(1), 1))))
+    around_taken = F.inline(F.array(edge(position, -1), edge(position + 1, 1)))
     edges = (
-        taken.select(*request, F.inline(around_taken))
-        .unionByName(requests.select(*request, F.inline(F.array(edge(F.lit(1), 1)))))
-        .groupBy(*request, "position")
+        at_start.unionByName(taken.select(*requests.columns, around_taken))
+        .groupBy(*requests.columns, "first")
         .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
     )
-    next_edge = F.lead("position").over(Window.partitionBy(*request).orderBy("position"))
-    free = (
-        top_per_group(edges, request, ["position"], 2 * count)
-        .withColumn("last", F.least(next_edge, F.col("position") + count) - 1)
+    in_order = Window.partitionBy(*key).orderBy("first")
+    free_before = F.sum("length").over(in_order) - F.col("length")
+    return (
+        top_per_group(edges, key, ["first"], 2 * count)
+        .withColumn("length", F.coalesce(F.lead("first").over(in_order) - first, F.lit(count)))
         .where(F.col("change") > 0)
-        .select(*request, F.explode(F.sequence("position", "last")).alias("position"))
+        .withColumn("skipped", first - 1 - free_before)
+        .withColumn("last", F.least(first + F.col("length") - 1, F.col("skipped") + count))
+        .where(first <= F.col("last"))
+        .select(*requests.columns, "first", "last", "skipped")
     )
-    chosen = top_per_group(free, request, ["position"], count)
-    return lookup(chosen, lists, [*list_key, "position"], "inner")

@@ -18,7 +18,7 @@ from marketgauge.plans.products import score_products
 from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
 from marketgauge.plans.sellers import score_sellers
 from marketgauge.sources.csv_files import read_csv, write_csv
-from marketgauge.sources.scratch import application_folder
+from marketgauge.sources.scratch import application_folder, scratch_path
 from marketgauge.sources.tables import FULL, VersionedFolder, output_table
 
 
@@ -82,7 +82,7 @@ def full_refresh(
     """
     if database and not (output_dir and spark.catalog.databaseExists(database)):
         raise ValueError(f"Registering in {database} takes that database and an output folder")
-    output_dir = output_dir or application_folder(spark)
+    output_dir = output_dir or scratch_path(spark, "refresh")
     label = f"{FULL}-{run_id}" if run_id else FULL
 
     def store(names: Iterable[str], compute: Callable[[str], DataFrame]) -> dict[str, DataFrame]:

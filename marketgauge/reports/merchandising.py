@@ -58,9 +58,7 @@ def customer_product_suggestions(
     core = Core.open(spark, source_dir)
     product = ["category_en", "product_id", "overall_product_score"]
     good = product_ratings(core).where(F.col("product_tier").isin(*tiers)).select(*product)
-    shelves = with_positions(
-        stage(good, "good-products"), ["category_en"], "overall_product_score", "product_id"
-    )
+    shelves = with_positions(good, ["category_en"], [F.desc("overall_product_score"), "product_id"])
 
     purchase = ["customer_id", "category_en", "product_id"]
     bought = sales(core, *purchase).where(F.isnotnull("category_en")).groupBy(*purchase).count()
@@ -72,7 +70,8 @@ def customer_product_suggestions(
         .groupBy("customer_id")
         .agg(most_bought.alias("category_en"))
     )
-    suggested = first_unowned(favourites, shelves, bought, "customer_id", "product_id", count)
+    owned = bought.select("customer_id", "product_id")
+    suggested = first_unowned(favourites, shelves, owned, ["category_en"], count)
     return suggested.select("customer_id", "place", *product)
 
 

@@ -21,8 +21,8 @@ def stream_order_items_once(
 ) -> DataFrame:
     """Append arriving items, typed, to a table, and drop those that the source sends again."""
     job = StreamJob(spark, source_dir, output_dir, "order_items_once", pace)
-    items = typed_order_items(job.read("raw_order_items"))
-    return job.append(first_arrivals(items, ["order_id", "order_item_id"]))
+    new_items = first_arrivals(job.read("raw_order_items"), ["order_id", "order_item_id"])
+    return job.append(typed_order_items(new_items))
 
 
 def stream_reviews_latest(

@@ -78,7 +78,8 @@ def test_only_a_group_that_would_overfill_a_task_is_hot(spark, configure, hot_ke
     assert hot_groups(rows.where(~hot), "key") is None
 
 
-def test_first_unowned_entries_equal_a_walk_down_each_list(frame):
+def test_first_unowned_entries_equal_a_walk_down_each_list(frame, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(3)
     items = [f"{prefix}{n}" for prefix in ("", "a", "ab", "é") for n in range(12)]
     entries = [(rng.choice(["x", "y", None]), item, rng.randrange(4)) for item in items]
@@ -94,10 +95,9 @@ def test_first_unowned_entries_equal_a_walk_down_each_list(frame):
     shelves = frame(entries, "shelf string, item string, score int")
     found = first_unowned(
         frame(requests, "owner int, shelf string"),
-        with_positions(shelves, ["shelf"], "score", "item"),
+        with_positions(shelves, ["shelf"], [F.desc("score"), "item"]),
         frame(owned, "owner int, item string"),
-        "owner",
-        "item",
+        ["shelf"],
         3,
     )
     assert_rows(found.select("owner", "shelf", "place", "item"), expected)
