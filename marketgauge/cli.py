@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -21,6 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or else by the program's arguments."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("marketgauge").setLevel(logging.INFO)
     try:
         args.command(args)
     except UsageError as error:
@@ -90,7 +93,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _option(job: Job, name: str, text: str) -> object:
-    """A scorecard is given as its list of weights, and a pace as an object of its fields."""
+    """A scorecard or a pace is given as a JSON object of what is to differ from the default."""
     defaults = job.__kwdefaults__ or {}
     if name not in defaults:
         raise UsageError(f"{job.__name__} has no option {name!r}; it has {sorted(defaults)}")
@@ -100,7 +103,7 @@ def _option(job: Job, name: str, text: str) -> object:
     try:
         value = json.loads(text)
         if isinstance(default, Scorecard):
-            return default.with_weights(value)
+            return default.tuned(**value)
         return replace(default, **value) if isinstance(default, Pace) else value
     except (TypeError, ValueError) as error:
         raise UsageError(f"option {name}: {error}") from error

@@ -22,7 +22,7 @@ RANK_STEPS = 512
 
 def market_median_price_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product's median price in one shuffle: a real price within 0.05% of the middle."""
-    by_product = Core.open(spark, source_dir).items.groupBy("product_id")
+    by_product = Core(spark, source_dir).items.groupBy("product_id")
     return by_product.agg(
         F.count("price").alias("priced_units"),
         F.percentile_approx("price", 0.5, ACCURACY).alias("market_median_price"),
@@ -31,7 +31,7 @@ def market_median_price_approx(spark: SparkSession, source_dir: str) -> DataFram
 
 def product_price_position_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's price position from sketched product medians and category medians of those."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     prices = sales(core, "product_id", "price")
     medians = approximate_median(prices, ["product_id"], "price", "median_price")
     return with_price_position(with_category(core, medians), approximate_median)
@@ -39,7 +39,7 @@ def product_price_position_approx(spark: SparkSession, source_dir: str) -> DataF
 
 def freight_per_km_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typical and extreme freight per kilometre by category; very short trips swamp the mean."""
-    units = sales(Core.open(spark, source_dir), "category_en", "freight_value", "distance_km")
+    units = sales(Core(spark, source_dir), "category_en", "freight_value", "distance_km")
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("rate", list(levels.values()), ACCURACY)
     return (
@@ -58,7 +58,7 @@ def customer_scores_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
     One pass sketches each metric's quantiles, and every customer is placed among those.
     """
-    customers = measure_customers(Core.open(spark, source_dir)).select("customer_id", *RFM_COLUMNS)
+    customers = measure_customers(Core(spark, source_dir)).select("customer_id", *RFM_COLUMNS)
     customers = stage(customers, "customers")
     # An SQL literal reaches Spark in one call; a Python list would take one per element.
     levels = F.expr(f"array({', '.join(str((i + 0.5) / RANK_STEPS) for i in range(RANK_STEPS))})")

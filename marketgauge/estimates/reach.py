@@ -16,7 +16,7 @@ def category_reach_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     The running figure is a union of the monthly sketches, so the sales are read once. A theta
     sketch depends only on the set of customers: repeats and row order change no estimate.
     """
-    units = sales(Core.open(spark, source_dir), "category_en", "purchase_date", "customer_id")
+    units = sales(Core(spark, source_dir), "category_en", "purchase_date", "customer_id")
     month = F.trunc("purchase_date", "month").alias("month_start")
     monthly = units.groupBy("category_en", month).agg(
         F.count("*").alias("units"),

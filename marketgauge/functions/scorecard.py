@@ -46,11 +46,16 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Weighted dimensions, and tiers as pairs of a name and the lowest score that reaches it."""
+    """Weighted dimensions, and tiers as pairs of a name and the lowest score that reaches it.
+
+    A row with less than ``min_evidence`` in its ``evidence_column`` is neither scored nor a peer.
+    """
 
     key_column: str
     score_column: str
     tier_column: str
+    evidence_column: str
+    min_evidence: int
     dimensions: Sequence[Dimension]
     tiers: Sequence[tuple[str, float]]
 
@@ -59,6 +64,8 @@ class Scorecard:
         limits = [limit for _, limit in self.tiers]
         if limits != sorted(set(limits), reverse=True) or limits[-1:] != [0]:
             raise ValueError(f"{self.tier_column} limits must fall and end at 0, got {limits}")
+        if self.min_evidence < 1:
+            raise ValueError(f"A score takes {self.evidence_column} of at least 1")
 
     @property
     def metrics(self) -> list[Metric]:
@@ -84,12 +91,27 @@ class Scorecard:
         """The weight of the dimension of that name."""
         return self.weights[self.subscore_columns.index(name)]
 
-    def with_weights(self, weights: Sequence[float]) -> "Scorecard":
-        """The same card with other weights, given in the order of the dimensions."""
+    def tuned(
+        self,
+        weights: Sequence[float] | None = None,
+        tiers: Sequence[tuple[str, float]] | None = None,
+        min_evidence: int | None = None,
+    ) -> "Scorecard":
+        """The same card but for what is given. Weights are in the order of the dimensions."""
+        weights = self.weights if weights is None else weights
         if len(weights) != len(self.dimensions):
             raise ValueError(f"Expected weights for {self.subscore_columns}, got {weights}")
         pairs = zip(self.dimensions, weights, strict=True)
-        return replace(self, dimensions=[replace(old, weight=weight) for old, weight in pairs])
+        return replace(
+            self,
+            dimensions=[replace(dimension, weight=weight) for dimension, weight in pairs],
+            tiers=self.tiers if tiers is None else tiers,
+            min_evidence=self.min_evidence if min_evidence is None else min_evidence,
+        )
+
+    def has_evidence(self) -> Column:
+        """Whether a row is to be scored."""
+        return F.col(self.evidence_column) >= self.min_evidence
 
     def overall(self) -> Column:
         """The weighted sum of the subscore columns."""

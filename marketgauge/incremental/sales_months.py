@@ -12,7 +12,7 @@ MONTH = ["purchase_year", "purchase_month"]
 
 def sales_mart_month_refresh(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Rewrite the months of the stored sales mart that new orders or late reviews have changed."""
-    return refresh_sales_months(Core.open(spark, source_dir), output_dir)
+    return refresh_sales_months(Core(spark, source_dir), output_dir)
 
 
 def refresh_sales_months(core: Core, output_dir: str) -> DataFrame:

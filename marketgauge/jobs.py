@@ -111,6 +111,7 @@ GROUPS: dict[str, list[Job]] = {
     ],
     "Data quality": [
         validation.validate_raw_tables,
+        validation.validate_raw_keys,
         consistency.distance_coverage,
         consistency.payment_reconciliation,
         consistency.price_outliers,

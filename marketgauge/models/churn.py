@@ -17,7 +17,7 @@ def customer_churn_model(
     The model learns one horizon earlier, where the outcome was already known at the cutoff.
     ``churned`` is what then really happened, for evaluation only.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     cutoff = closing_date(core.orders, horizon_days)
     viewpoint = F.when(F.col("for_training"), F.date_sub(cutoff, horizon_days)).otherwise(cutoff)
     age = F.datediff(viewpoint, "purchase_date")

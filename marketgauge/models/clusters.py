@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import total, weighted_mean
 from marketgauge.plans.core import Core
-from marketgauge.plans.customers import score_customers
+from marketgauge.plans.customers import customer_ratings
 from marketgauge.plans.scorecards import CUSTOMER_CARD
 from marketgauge.sources.scratch import stage
 
@@ -27,7 +27,7 @@ def customer_rfm_clusters(spark: SparkSession, source_dir: str, *, clusters: int
     no pass makes the fit worse, four clusters always fit at least as closely as the four segments.
     Most passes run over the means of a grid of whole scores, which doesn't grow with the customers.
     """
-    scores = score_customers(Core.open(spark, source_dir))
+    scores = customer_ratings(Core(spark, source_dir))
     customers = stage(scores.select("customer_id", "customer_segment", *AXES), "customer-points")
     customers = customers.withColumn("weight", F.lit(1))
     grid = stage(_merged(customers, "customer_segment", *map(F.floor, AXES)), "score-grid")

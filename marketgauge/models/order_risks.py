@@ -27,7 +27,7 @@ def bad_review_model(
     It rests on the delivery, the distance, the amounts and the record of sellers and products.
     """
     cases = _order_cases(
-        Core.open(spark, source_dir),
+        Core(spark, source_dir),
         outcome=F.when(F.isnotnull("review_score"), is_bad_review()),
         recent_days=recent_days,
         order_columns=["review_score", "delivery_delay_days"],
@@ -59,7 +59,7 @@ def late_delivery_model(
         "season_record": F.weekofyear("purchase_date"),
     }
     cases = _order_cases(
-        Core.open(spark, source_dir),
+        Core(spark, source_dir),
         outcome=F.when(F.isnotnull("delivery_delay_days"), is_late()),
         recent_days=recent_days,
         order_columns=["delivery_delay_days", "estimated_delivery_ts", "customer_state"],

@@ -28,7 +28,7 @@ def product_recommender(
     The last ``held_out_days`` are left out, so the lists can be judged by what people then bought.
     Set it to 0 for lists to put to use.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     cutoff = closing_date(core.orders, held_out_days)
     purchase = [PERSON, "category_en", "product_id"]
     bought = (

@@ -32,7 +32,7 @@ def seller_product_review_effects(
     ends when every effect is within ``tolerance`` of what the other side's effects imply.
     """
     offers = (
-        sales(Core.open(spark, source_dir), "seller_id", "product_id", "review_score")
+        sales(Core(spark, source_dir), "seller_id", "product_id", "review_score")
         .where(F.isnotnull("review_score"))
         .groupBy("seller_id", "product_id")
         .agg(F.count("*").alias("units"), F.sum("review_score").alias("stars"))

@@ -20,7 +20,7 @@ def seller_competition_groups(spark: SparkSession, source_dir: str) -> DataFrame
     A seller without shared products has a price index that compares them only with themselves.
     Linking each seller to a product's first seller connects as much as linking all pairs would.
     """
-    items = Core.open(spark, source_dir).items
+    items = Core(spark, source_dir).items
     offers = stage(items.select("seller_id", "product_id").distinct(), "offers")
     products = offers.groupBy("product_id").agg(
         F.min("seller_id").alias("first_seller"), F.count("*").alias("sellers")
@@ -55,7 +55,7 @@ def fair_freight_model(spark: SparkSession, source_dir: str) -> DataFrame:
     Usual freight is a least-squares fit over all units. An index above 1 charges more than usual.
     """
     inputs = ["weight_g", "volume_cm3", "distance_km"]
-    units = sales(Core.open(spark, source_dir), "seller_id", "freight_value", *inputs).dropna()
+    units = sales(Core(spark, source_dir), "seller_id", "freight_value", *inputs).dropna()
     freight = F.col("freight_value").cast("double").alias("freight")
     units = stage(units.select("seller_id", freight, *inputs), "units")
     fit = fit_linear(measure_moments(units, [*inputs, "freight"]), inputs, "freight")

@@ -29,13 +29,13 @@ def seller_weight_fitting(
 
     Sellers are scored two horizons back. Their subscores are fitted, without negative weights, to
     whether each of their orders in the next horizon went well: neither late nor badly reviewed.
-    The fitted weights sum to 1 and can be passed to ``Scorecard.with_weights``. If no dimension
+    The fitted weights sum to 1 and can be passed to ``Scorecard.tuned``. If no dimension
     foretells anything, they are the standard ones.
 
     The last horizon is held out. The three ``test`` columns give the correlation, in it, of an
     order going well with this dimension alone, the standard score and the fitted score.
     """
-    orders = stage(_scored_orders(Core.open(spark, source_dir), horizon_days), "scored-orders")
+    orders = stage(_scored_orders(Core(spark, source_dir), horizon_days), "scored-orders")
     training, test = (
         measure_moments(orders.where(F.col("period") == period), [*DIMENSIONS, "went_well"])
         for period in (TRAINING, TEST)

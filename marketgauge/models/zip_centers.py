@@ -25,7 +25,7 @@ def zip_centroid_drift(spark: SparkSession, source_dir: str, *, min_km: float =
 
     All distances are measured from centroids, so these zips bend the shipping scores.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     centroids = core.geo_zip.toDF("zip_prefix", "centroid_lat", "centroid_lng")
     drift = great_circle_km(point(), point("centroid_")).alias("drift_km")
     zips = geo_zip_robust_center(spark, source_dir).join(centroids, "zip_prefix")

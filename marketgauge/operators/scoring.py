@@ -35,8 +35,9 @@ def with_scores(ranked: DataFrame, card: Scorecard) -> DataFrame:
 
 
 def score(rows: DataFrame, card: Scorecard, groups: Sequence[str] = ()) -> DataFrame:
-    """Rank the card's metrics within each group and add the unrounded scores and the tier."""
-    return with_scores(with_metric_ranks(rows, card.metrics, groups), card)
+    """The rows with enough evidence, with their ranks in each group, unrounded scores and tier."""
+    peers = rows.where(card.has_evidence())
+    return with_scores(with_metric_ranks(peers, card.metrics, groups), card)
 
 
 def best_first(scores: DataFrame, card: Scorecard) -> DataFrame:

@@ -1,8 +1,12 @@
 """Find the groups that are too large for one task, so that only they pay for being split."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Any task copes with this many rows of one group, however small its usual share is.
 MIN_HOT_ROWS_SETTING = "spark.marketgauge.minHotRows"
 MIN_HOT_ROWS = 100_000
@@ -27,4 +31,5 @@ def hot_groups(rows: DataFrame, key: str) -> Column | None:
     shares = min(2 * int(settings.get("spark.sql.shuffle.partitions")), BUCKETS // 2)
     limit = rows.count() / shares
     hot = sorted(number for number, size in large if size > limit)
+    log.info("Found %d hot groups of %s", len(hot), key)
     return bucket.isin(hot) if hot else None

@@ -5,7 +5,7 @@ counts match the source. ``validate_raw_tables`` reports them.
 """
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import partial
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +15,12 @@ from marketgauge.concurrency import run_each
 from marketgauge.functions.conversions import exact_number, time_or_null, zip_number
 from marketgauge.operators.profiling import null_profile
 from marketgauge.operators.skew import hot_groups
+from marketgauge.sources.buckets import BUCKET_KEY
 from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.raw import read_raw
 from marketgauge.sources.schemas import RAW_SCHEMAS
 from marketgauge.sources.scratch import stage
-from marketgauge.sources.tables import Table, output_table
+from marketgauge.sources.tables import FULL, Table, output_table
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -128,66 +129,94 @@ def orders_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 class Core:
-    """The core tables of one marketplace. Each is opened on first use, so jobs read no others."""
+    """The core tables stored in a source folder, or else converted from its raw tables.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self._open_table = cache(open_table)
-        self._find_hot_items = cache(lambda key: hot_groups(self.items, key))
-        self._lock = RLock()
-
-    @classmethod
-    def open(cls, spark: SparkSession, source_dir: str) -> "Core":
-        """Use the core tables stored in ``source_dir``, or else convert its raw tables."""
+    Each is opened on first use, so a job reads no others. Tables passed by name stand in for the
+    folder's. Threads may share one instance.
+    """
 
-        def open_table(name: str) -> DataFrame:
-            stored = Table(spark, f"{source_dir}/{name}")
-            if stored.latest():
-                return (orders_table(spark, source_dir) if name == "core_orders" else stored).read()
-            converted = convert(spark, source_dir, name)
-            # Spark can only tell that the centroids are few enough to broadcast once they exist.
-            return stage(converted, name) if name == "core_geo_zip" else converted
+    def __init__(self, spark: SparkSession, source_dir: str, **given: DataFrame) -> None:
+        self._spark = spark
+        self._source_dir = source_dir
+        self._tables = given
+        self._hot_items: dict[str, Column | None] = {}
+        self._lock = RLock()
+        stored_items = "core_order_items" not in given and self._stored("core_order_items").latest()
+        self.is_bucketed = bool(stored_items and stored_items.buckets)
 
-        return cls(open_table)
+    orders = property(lambda self: self.table("core_orders"))
+    items = property(lambda self: self.table("core_order_items"))
+    payments = property(lambda self: self.table("core_payments"))
+    reviews = property(lambda self: self.table("core_reviews"))
+    products = property(lambda self: self.table("core_products"))
+    customers = property(lambda self: self.table("core_customers"))
+    sellers = property(lambda self: self.table("core_sellers"))
+    geo_zip = property(lambda self: self.table("core_geo_zip"))
 
     def table(self, name: str) -> DataFrame:
         """One of ``CORE_TABLES``."""
         with self._lock:
-            return self._open_table(name)
-
-    def replacing(self, **tables: DataFrame) -> "Core":
-        """The same marketplace with other rows in the named tables."""
-        return Core(lambda name: tables[name] if name in tables else self.table(name))
+            if name not in self._tables:
+                self._tables[name] = self._open(name)
+            return self._tables[name]
 
     def hot_items(self, key: str) -> Column | None:
         """The ``hot_groups`` of the sold units by this column, looked for only once."""
         with self._lock:
-            return self._find_hot_items(key)
+            if key not in self._hot_items:
+                self._hot_items[key] = hot_groups(self.items, key)
+            return self._hot_items[key]
 
-    orders = property(lambda self: self.table("core_orders"))
-    items = property(lambda self: self.table("core_order_items"))
-    payments = property(lambda self: self.table("core_payments"))
-    reviews = property(lambda self: self.table("core_reviews"))
-    products = property(lambda self: self.table("core_products"))
-    customers = property(lambda self: self.table("core_customers"))
-    sellers = property(lambda self: self.table("core_sellers"))
-    geo_zip = property(lambda self: self.table("core_geo_zip"))
+    def replacing(self, **tables: DataFrame) -> "Core":
+        """The same marketplace with other rows in the named tables."""
+        return Core(self._spark, self._source_dir, **(self._tables | tables))
+
+    def stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table of that name in the source folder if there is one, or else the computed one."""
+        stored = self._stored(name)
+        return stored.read() if stored.latest() else compute()
+
+    def _stored(self, name: str) -> Table:
+        return Table(self._spark, f"{self._source_dir}/{name}")
+
+    def _open(self, name: str) -> DataFrame:
+        latest = self._stored(name).latest()
+        if latest is None:
+            converted = convert(self._spark, self._source_dir, name)
+            # Spark can only tell that the centroids are few enough to broadcast once they exist.
+            return stage(converted, name) if name == "core_geo_zip" else converted
+        if name == "core_orders" and not latest.is_full:
+            return orders_table(self._spark, self._source_dir).read()
+        return self._stored(name).read()
 
 
 def store_core_table(
-    spark: SparkSession, source_dir: str, output_dir: str | None, name: str
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    name: str,
+    label: str = FULL,
+    buckets: int = 0,
 ) -> DataFrame:
     """Replace one stored core table from the raw tables, and return it as read back."""
-    return output_table(spark, output_dir, name).replace(convert(spark, source_dir, name))
+    rows = convert(spark, source_dir, name)
+    divides_evenly = buckets and BUCKET_KEY in rows.columns and hot_groups(rows, BUCKET_KEY) is None
+    table = output_table(spark, output_dir, name)
+    return table.replace(rows, label, buckets if divides_evenly else 0)
 
 
 def build_core_layer(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, buckets: int = 0
 ) -> DataFrame:
     """Store all eight core tables, and return the rows and nulls of each stored column.
 
     A table whose write fails or is stopped keeps its earlier content.
+
+    With ``buckets``, orders, items, payments and reviews are stored divided by order into that many
+    parts. This costs one shuffle now and spares every later job its own. A table in which one order
+    is hot is stored undivided.
     """
-    store = partial(store_core_table, spark, source_dir, output_dir)
+    store = partial(store_core_table, spark, source_dir, output_dir, buckets=buckets)
     return null_profile(run_each(spark, store, CORE_TABLES))
 
 

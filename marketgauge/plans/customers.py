@@ -55,6 +55,11 @@ def score_customers(core: Core, card: Scorecard = CUSTOMER_CARD) -> DataFrame:
     return scored.select("customer_id", *RFM_COLUMNS, *card.result_columns)
 
 
+def customer_ratings(core: Core) -> DataFrame:
+    """The customer scores for reports: those stored with the core tables, or else standard ones."""
+    return core.stored_or("customer_scores", lambda: score_customers(core))
+
+
 def customer_scores(
     spark: SparkSession,
     source_dir: str,
@@ -63,13 +68,13 @@ def customer_scores(
     card: Scorecard = CUSTOMER_CARD,
 ) -> DataFrame:
     """Score and segment every customer record with an order, and store the table best first."""
-    scores = score_customers(Core.open(spark, source_dir), card)
+    scores = score_customers(Core(spark, source_dir), card)
     return output_table(spark, output_dir, "customer_scores").replace(best_first(scores, card))
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ordering customer's last purchase, recency, orders and spending, as model features."""
-    return measure_customers(Core.open(spark, source_dir))
+    return measure_customers(Core(spark, source_dir))
 
 
 def customer_scores_by_person(
@@ -79,7 +84,7 @@ def customer_scores_by_person(
 
     A record is often made for one checkout, which hides repeat buyers from ``customer_scores``.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     records = with_person(core, purchase_totals(valued_orders(core), "customer_id"))
     people = records.groupBy("customer_unique_id").agg(
         F.count("*").alias("customer_records"),

@@ -93,14 +93,16 @@ def with_route(core: Core, rows: DataFrame, columns: Collection[str]) -> DataFra
 def sales(core: Core, *columns: str, unknown_orders: bool = False) -> DataFrame:
     """The named columns for every sold unit of a known order, of any status.
 
-    With ``unknown_orders``, the other units stay too, without a purchase date. The order brings
-    most of the columns and is joined last, so that the wide rows are never shuffled.
+    With ``unknown_orders``, the other units stay too, without a purchase date.
     """
-    items = with_product_and_seller(core, core.items, columns)
-    how = "left" if unknown_orders else "inner"
-    sold = with_route(core, lookup(items, order_facts(core, columns), "order_id", how), columns)
-    gross_value = F.col("price") + F.col("freight_value")
-    return sold.withColumn("gross_item_value", gross_value).select(*columns)
+    orders, how = order_facts(core, columns), "left" if unknown_orders else "inner"
+    if core.is_bucketed:
+        sold = with_product_and_seller(core, core.items.join(orders, "order_id", how), columns)
+    else:
+        # The order brings most of the columns, so it comes last and no wide row is shuffled.
+        sold = lookup(with_product_and_seller(core, core.items, columns), orders, "order_id", how)
+    valued = sold.withColumn("gross_item_value", F.col("price") + F.col("freight_value"))
+    return with_route(core, valued, columns).select(*columns)
 
 
 def _addresses(records: DataFrame, end: str) -> DataFrame:
@@ -113,10 +115,10 @@ def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``payment_total`` belongs to the whole order and is repeated on its units: don't sum it here.
     """
-    return publish(sales(Core.open(spark, source_dir), *MART_COLUMNS), "v_sales")
+    return publish(sales(Core(spark, source_dir), *MART_COLUMNS), "v_sales")
 
 
 def sales_with_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``v_sales_with_distance``: the sales with the kilometres from seller to customer."""
-    rows = sales(Core.open(spark, source_dir), *MART_COLUMNS, "distance_km")
+    rows = sales(Core(spark, source_dir), *MART_COLUMNS, "distance_km")
     return publish(rows, "v_sales_with_distance")

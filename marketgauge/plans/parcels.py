@@ -1,8 +1,9 @@
 """Sales summed within each order, for the measures that count an order once.
 
 A parcel is what one seller sends for one order. As long as no order is hot, a single shuffle by
-order serves the summing, the joins to the order's facts and any later step per order. Otherwise
-the items are summed before they are shuffled, and the joins are ones that Spark can split.
+order serves the summing, the joins to the order's facts and any later step per order; bucketed
+tables need not even that. With a hot order, the items are summed before they are shuffled, and
+the joins are ones that Spark can split.
 """
 
 from pyspark.sql import DataFrame, GroupedData
@@ -15,8 +16,9 @@ from marketgauge.plans.marts import order_facts, with_product_and_seller, with_r
 
 def items_by_order(core: Core, *keys: str) -> GroupedData:
     """The items, grouped by ``order_id`` and further ``keys``."""
-    items = core.items if _has_hot_order(core) else core.items.repartition("order_id")
-    return items.groupBy("order_id", *keys)
+    if core.is_bucketed or _has_hot_order(core):
+        return core.items.groupBy("order_id", *keys)
+    return core.items.repartition("order_id").groupBy("order_id", *keys)
 
 
 def join_on_order(core: Core, groups: DataFrame, orders: DataFrame, how: str) -> DataFrame:
@@ -54,4 +56,4 @@ def order_lines(core: Core, *columns: str) -> DataFrame:
 
 
 def _has_hot_order(core: Core) -> bool:
-    return core.hot_items("order_id") is not None
+    return not core.is_bucketed and core.hot_items("order_id") is not None

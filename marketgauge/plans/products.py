@@ -17,11 +17,11 @@ from marketgauge.functions.measures import (
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.medians import lower_median, with_lower_median
-from marketgauge.operators.scoring import best_first, score, with_metric_ranks
+from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import product_facts, sales
 from marketgauge.plans.parcels import order_lines
-from marketgauge.plans.scorecards import MIN_PRODUCT_UNITS, PRODUCT_CARD
+from marketgauge.plans.scorecards import PRODUCT_CARD
 from marketgauge.sources.scratch import stage
 from marketgauge.sources.tables import output_table
 
@@ -130,17 +130,18 @@ def with_price_position(products: DataFrame, median: Median = lower_median) -> D
     return compared.withColumn("price_position", ratio("median_price", "cat_median_of_medians"))
 
 
-def proven_products(products: DataFrame, min_units: int = MIN_PRODUCT_UNITS) -> DataFrame:
-    """The measured products with enough units. Smaller ones still shape the category prices."""
-    return with_price_position(products).where(F.col("units_sold") >= min_units)
+def product_metrics(core: Core) -> DataFrame:
+    """All that a score needs of every sold product, without the cost of counting customers."""
+    return with_price_position(measure_products(core))
 
 
-def score_products(
-    core: Core, card: Scorecard = PRODUCT_CARD, min_units: int = MIN_PRODUCT_UNITS
-) -> DataFrame:
-    """The rows of the product score table, in no particular order."""
-    products = with_demand(core, measure_products(core))
-    return score(proven_products(products, min_units), card).select(
+def score_products(core: Core, card: Scorecard = PRODUCT_CARD) -> DataFrame:
+    """The rows of the product score table, in no particular order.
+
+    Products with too few units for a score still shape their category's reference price.
+    """
+    products = with_price_position(with_demand(core, measure_products(core)))
+    return score(products, card).select(
         *(name for name in KPI_COLUMNS if name != "orders"),
         *(two_decimals(name).alias(name) for name in [*card.subscore_columns, card.score_column]),
         card.tier_column,
@@ -148,8 +149,9 @@ def score_products(
 
 
 def product_ratings(core: Core) -> DataFrame:
-    """The scores and tiers of the product score table, without the cost of counting customers."""
-    return score(proven_products(measure_products(core)), PRODUCT_CARD).select(
+    """The product scores for reports: those stored with the core tables, or else standard ones."""
+    scores = core.stored_or("product_scores", lambda: score(product_metrics(core), PRODUCT_CARD))
+    return scores.select(
         "product_id",
         "category_en",
         "units_sold",
@@ -164,26 +166,25 @@ def product_scores(
     output_dir: str | None = None,
     *,
     card: Scorecard = PRODUCT_CARD,
-    min_units: int = MIN_PRODUCT_UNITS,
 ) -> DataFrame:
     """Score and tier every product with enough sales, and store the table best first.
 
     Scores are shown with two decimals but tiered before that: 79.996 shows as 80.00, yet is not a
     hero.
     """
-    scores = score_products(Core.open(spark, source_dir), card, min_units)
+    scores = score_products(Core(spark, source_dir), card)
     return output_table(spark, output_dir, "product_scores").replace(best_first(scores, card))
 
 
 def product_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand, repeat buying, prices, reviews, delivery, freight and size of every sold product."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     return with_demand(core, measure_products(core)).select(*KPI_COLUMNS)
 
 
 def product_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sold product's median price over its category's median of product medians."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     by_price = sales(core, "product_id", "price").groupBy("product_id", "price")
     prices = with_median_price(core, by_price.agg(F.count("*").alias("units")))
     medians = prices.select("product_id", "median_price").distinct()
@@ -191,11 +192,10 @@ def product_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_metric_ranks(
-    spark: SparkSession, source_dir: str, *, min_units: int = MIN_PRODUCT_UNITS
+    spark: SparkSession, source_dir: str, *, card: Scorecard = PRODUCT_CARD
 ) -> DataFrame:
     """Explain the product scores: the seven scored metrics and their percent ranks."""
-    metrics = proven_products(measure_products(Core.open(spark, source_dir)), min_units)
-    return with_metric_ranks(metrics, PRODUCT_CARD.metrics).select(
+    return score(product_metrics(Core(spark, source_dir)), card).select(
         "product_id",
         "units_sold",
         "avg_review",

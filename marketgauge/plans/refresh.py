@@ -1,8 +1,8 @@
 """The jobs that a scheduler runs: the whole refresh, and the export of the score tables."""
 
+import logging
 from collections.abc import Callable, Iterable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +12,14 @@ from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.joins import union_all
 from marketgauge.operators.scoring import best_first
 from marketgauge.plans import marts, views
-from marketgauge.plans.core import CORE_TABLES, Core, convert
-from marketgauge.plans.customers import score_customers
-from marketgauge.plans.products import score_products
+from marketgauge.plans.core import CORE_TABLES, Core, store_core_table
+from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form
 from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
-from marketgauge.plans.sellers import score_sellers
 from marketgauge.sources.csv_files import read_csv, write_csv
 from marketgauge.sources.scratch import application_folder, scratch_path
 from marketgauge.sources.tables import FULL, VersionedFolder, output_table
 
-
-class ScoreTable(NamedTuple):
-    """How one of the three score tables is scored and computed."""
-
-    card: Scorecard
-    compute: Callable[[Core], DataFrame]
-
-    def rows(self, core: Core) -> DataFrame:
-        """The table's rows, best first."""
-        return best_first(self.compute(core), self.card)
-
-
-SCORE_TABLES = {
-    "seller_scores": ScoreTable(SELLER_CARD, score_sellers),
-    "product_scores": ScoreTable(PRODUCT_CARD, score_products),
-    "customer_scores": ScoreTable(CUSTOMER_CARD, score_customers),
-}
+log = logging.getLogger(__name__)
 
 VIEWS = {
     "reviews_latest": views.reviews_latest,
@@ -48,19 +30,6 @@ VIEWS = {
 }
 
 
-def in_common_form(name: str, scores: DataFrame) -> DataFrame:
-    """A score table's id, score, tier and category under names that all three tables share."""
-    card = SCORE_TABLES[name].card
-    category = F.col("category_en") if "category_en" in scores.columns else F.lit(None)
-    return scores.select(
-        F.lit(name).alias("score_table"),
-        F.col(card.key_column).alias("entity_id"),
-        F.col(card.score_column).alias("score"),
-        F.col(card.tier_column).alias("tier"),
-        category.cast("string").alias("category_en"),
-    )
-
-
 def full_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -68,6 +37,10 @@ def full_refresh(
     *,
     run_id: str | None = None,
     database: str | None = None,
+    buckets: int = 0,
+    seller_card: Scorecard = SELLER_CARD,
+    product_card: Scorecard = PRODUCT_CARD,
+    customer_card: Scorecard = CUSTOMER_CARD,
 ) -> DataFrame:
     """Store the core tables, publish the five views over them and store the three score tables.
 
@@ -76,35 +49,46 @@ def full_refresh(
     same ``run_id``, the tables that the stopped run had finished are not computed again.
 
     The five views end with the session. Given an existing ``database``, they are stored as well,
-    and once all has succeeded every dataset is registered there under its name.
+    and once all has succeeded every dataset is registered there under its name. For ``buckets``,
+    see ``build_core_layer``.
 
     Returns each dataset's row count as read back, and the sum of each score table's scores.
     """
     if database and not (output_dir and spark.catalog.databaseExists(database)):
         raise ValueError(f"Registering in {database} takes that database and an output folder")
     output_dir = output_dir or scratch_path(spark, "refresh")
+    table = partial(output_table, spark, output_dir)
     label = f"{FULL}-{run_id}" if run_id else FULL
+    cards = dict(zip(SCORE_TABLES, (seller_card, product_card, customer_card), strict=True))
 
-    def store(names: Iterable[str], compute: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        def store_one(name: str) -> DataFrame:
-            table = output_table(spark, output_dir, name)
-            latest = table.latest()
-            is_done = run_id and latest and latest.label == label
-            return table.read() if is_done else table.replace(compute(name), label)
+    def run_stage(names: Iterable[str], store: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        def store_unless_done(name: str) -> DataFrame:
+            latest = table(name).latest()
+            if run_id and latest and latest.label == label:
+                log.info("Run %s has already stored %s", run_id, name)
+                return table(name).read()
+            return store(name)
 
-        return run_each(spark, store_one, names)
+        return run_each(spark, store_unless_done, names)
 
-    core_tables = store(CORE_TABLES, partial(convert, spark, source_dir))
-    published = run_each(spark, lambda name: VIEWS[name](spark, output_dir), VIEWS)
-    if database:
-        published = store(VIEWS, published.__getitem__)
-    core = Core(core_tables.__getitem__)
-    scores = store(SCORE_TABLES, lambda name: SCORE_TABLES[name].rows(core))
+    def store_core(name: str) -> DataFrame:
+        return store_core_table(spark, source_dir, output_dir, name, label, buckets)
+
+    def publish_view(name: str) -> DataFrame:
+        rows = VIEWS[name](spark, output_dir)
+        return table(name).replace(rows, label) if database else rows
+
+    def store_scores(name: str) -> DataFrame:
+        scores = SCORE_TABLES[name].compute(core, cards[name])
+        return table(name).replace(best_first(scores, cards[name]), label)
 
-    datasets = core_tables | published | scores
+    datasets = run_stage(CORE_TABLES, store_core)
+    core = Core(spark, output_dir)
+    datasets |= run_stage(VIEWS, publish_view)
+    datasets |= run_stage(SCORE_TABLES, store_scores)
     if database:
         for name in datasets:
-            output_table(spark, output_dir, name).register(database, name)
+            table(name).register(database, name)
     return union_all(_control_totals(name, rows) for name, rows in datasets.items())
 
 
@@ -113,16 +97,17 @@ def export_score_tables(
 ) -> DataFrame:
     """Export the three score tables as CSV with all columns, for dashboards and sharing.
 
-    Each export becomes the latest version of ``<output_dir>/csv/<table>``. Returns every exported
-    id, score, tier and category as read back from the files.
+    Tables that ``source_dir`` doesn't hold are computed first. Each export becomes the latest
+    version of ``<output_dir>/csv/<table>``. Returns every exported id, score, tier and category as
+    read back from the files.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     export_dir = f"{output_dir or application_folder(spark)}/csv"
 
     def export(name: str) -> DataFrame:
-        scores = SCORE_TABLES[name].rows(core)
-        folder = VersionedFolder(spark, f"{export_dir}/{name}")
-        path = folder.commit(lambda target: write_csv(scores, target))
+        card, compute, _ = SCORE_TABLES[name]
+        scores = best_first(core.stored_or(name, lambda: compute(core, card)), card)
+        path = VersionedFolder(spark, f"{export_dir}/{name}").commit(partial(write_csv, scores))
         return in_common_form(name, read_csv(spark, path, scores.schema))
 
     return union_all(run_each(spark, export, SCORE_TABLES).values())

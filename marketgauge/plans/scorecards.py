@@ -2,14 +2,12 @@
 
 from marketgauge.functions.scorecard import Dimension, Metric, Scorecard
 
-# With less evidence than this, a seller or product gets no score and is no one's peer.
-MIN_SELLER_ORDERS = 20
-MIN_PRODUCT_UNITS = 20
-
 SELLER_CARD = Scorecard(
     key_column="seller_id",
     score_column="overall_seller_score",
     tier_column="seller_tier",
+    evidence_column="orders_served",
+    min_evidence=20,
     dimensions=(
         Dimension(
             "reliability_score",
@@ -48,6 +46,8 @@ PRODUCT_CARD = Scorecard(
     key_column="product_id",
     score_column="overall_product_score",
     tier_column="product_tier",
+    evidence_column="units_sold",
+    min_evidence=20,
     dimensions=(
         Dimension("popularity_score", 0.15, (Metric("units_sold", "pr_units"),)),
         Dimension(
@@ -84,6 +84,8 @@ CUSTOMER_CARD = Scorecard(
     key_column="customer_id",
     score_column="customer_value_score",
     tier_column="customer_segment",
+    evidence_column="freq_orders",
+    min_evidence=1,
     dimensions=(
         Dimension(
             "recency_score", 0.4, (Metric("recency_days", "pr_recency", lower_is_better=True),)

@@ -17,12 +17,12 @@ from marketgauge.functions.measures import (
     weighted_mean,
 )
 from marketgauge.functions.scorecard import Scorecard
-from marketgauge.operators.scoring import best_first, score, with_metric_ranks
+from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import order_facts, sales, with_product_and_seller, with_route
 from marketgauge.plans.parcels import join_on_order, parcel_totals, parcels
 from marketgauge.plans.products import with_median_price
-from marketgauge.plans.scorecards import MIN_SELLER_ORDERS, SELLER_CARD
+from marketgauge.plans.scorecards import SELLER_CARD
 from marketgauge.plans.views import latest_scores
 from marketgauge.sources.tables import output_table
 
@@ -121,35 +121,34 @@ def price_levels(seller_offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return by_seller.agg(F.avg("price_index").alias("avg_price_index"))
 
 
-def measure_sellers(
-    outcomes: DataFrame,
-    seller_offers: DataFrame,
-    min_orders: int = MIN_SELLER_ORDERS,
-    by: Sequence[str] = (),
+def combine_metrics(
+    outcomes: DataFrame, seller_offers: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """All metrics of the sellers with enough orders, from ``parcel_outcomes`` and ``offers``."""
+    """All metrics of each seller, from ``parcel_outcomes`` and ``offers``."""
     seller = [*by, "seller_id"]
     service = outcomes.groupBy(*seller).agg(
         *reliability_measures(), *quality_measures(), *shipping_measures()
     )
-    proven = service.where(F.col("orders_served") >= max(min_orders, 1))
-    return proven.join(price_levels(seller_offers, by), seller, "left")
+    return service.join(price_levels(seller_offers, by), seller, "left")
 
 
-def proven_sellers(core: Core, min_orders: int = MIN_SELLER_ORDERS) -> DataFrame:
-    """All metrics of the sellers with enough orders, over the whole history."""
-    return measure_sellers(parcel_outcomes(core), offers(core), min_orders)
+def measure_sellers(core: Core) -> DataFrame:
+    """All metrics of each seller, over the whole history."""
+    return combine_metrics(parcel_outcomes(core), offers(core))
 
 
-def score_sellers(
-    core: Core, card: Scorecard = SELLER_CARD, min_orders: int = MIN_SELLER_ORDERS
-) -> DataFrame:
+def score_sellers(core: Core, card: Scorecard = SELLER_CARD) -> DataFrame:
     """The rows of the seller score table, in no particular order."""
-    return score(proven_sellers(core, min_orders), card).select(
+    return score(measure_sellers(core), card).select(
         "seller_id", "orders_served", "shipments", *card.result_columns
     )
 
 
+def seller_ratings(core: Core) -> DataFrame:
+    """The seller scores for reports: those stored with the core tables, or else standard ones."""
+    return core.stored_or("seller_scores", lambda: score_sellers(core))
+
+
 def score_sellers_by_period(core: Core, periods: Column) -> DataFrame:
     """Score the sellers afresh for each ``period``, as if only that period's orders existed.
 
@@ -163,7 +162,7 @@ def score_sellers_by_period(core: Core, periods: Column) -> DataFrame:
     items = sales(core, "product_id", "seller_id", "price", "purchase_date")
     points = price_points(items.withColumn("periods", periods), "periods")
     period_offers = compare_prices(core, points.withColumn("period", F.explode("periods")), by)
-    return score(measure_sellers(outcomes, period_offers, by=by), SELLER_CARD, by)
+    return score(combine_metrics(outcomes, period_offers, by), SELLER_CARD, by)
 
 
 def seller_scores(
@@ -172,23 +171,21 @@ def seller_scores(
     output_dir: str | None = None,
     *,
     card: Scorecard = SELLER_CARD,
-    min_orders: int = MIN_SELLER_ORDERS,
 ) -> DataFrame:
     """Score and tier every seller with enough orders, and store the table best first.
 
     An unknown metric ranks lowest, which flatters a seller where lower is better;
     ``seller_scores_neutral_nulls`` shows whom that affects.
     """
-    scores = score_sellers(Core.open(spark, source_dir), card, min_orders)
+    scores = score_sellers(Core(spark, source_dir), card)
     return output_table(spark, output_dir, "seller_scores").replace(best_first(scores, card))
 
 
 def seller_metric_ranks(
-    spark: SparkSession, source_dir: str, *, min_orders: int = MIN_SELLER_ORDERS
+    spark: SparkSession, source_dir: str, *, card: Scorecard = SELLER_CARD
 ) -> DataFrame:
     """Explain the seller scores: all metrics, and the percent ranks of the seven that count."""
-    metrics = proven_sellers(Core.open(spark, source_dir), min_orders)
-    return with_metric_ranks(metrics, SELLER_CARD.metrics).select(
+    return score(measure_sellers(Core(spark, source_dir)), card).select(
         "seller_id",
         "orders_served",
         "late_rate",
@@ -213,28 +210,28 @@ def seller_metric_ranks(
 
 def seller_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's late rate, mean delay and mean review, counting every order once."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     return served_orders(core).groupBy("seller_id").agg(*reliability_measures())
 
 
 def seller_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's mean review and share of bad reviews per sold unit, known order or not."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     return reviewed_parcels(core).groupBy("seller_id").agg(*quality_measures())
 
 
 def seller_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's average price per product, and its index against the market's median."""
-    return offers(Core.open(spark, source_dir))
+    return offers(Core(spark, source_dir))
 
 
 def seller_price_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
     """One price index per seller; below 1 is cheaper than the market."""
-    return price_levels(offers(Core.open(spark, source_dir)))
+    return price_levels(offers(Core(spark, source_dir)))
 
 
 def seller_shipping_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's freight per kilometre and mean review over units with a known distance."""
     columns = ["seller_id", "units", "freight", "charged_units", "review_score", "distance_km"]
-    routed = parcels(Core.open(spark, source_dir), *columns)
+    routed = parcels(Core(spark, source_dir), *columns)
     return routed.groupBy("seller_id").agg(*shipping_measures()).where(F.isnotnull("shipments"))

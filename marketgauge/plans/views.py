@@ -69,14 +69,14 @@ def publish(rows: DataFrame, view: str) -> DataFrame:
 
 def reviews_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``v_reviews_latest``: the score of each order's last answered review."""
-    return publish(latest_scores(Core.open(spark, source_dir).reviews), "v_reviews_latest")
+    return publish(latest_scores(Core(spark, source_dir).reviews), "v_reviews_latest")
 
 
 def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``v_orders_enriched``: orders with lead time and delay in calendar days."""
-    return publish(dated_orders(Core.open(spark, source_dir).orders), "v_orders_enriched")
+    return publish(dated_orders(Core(spark, source_dir).orders), "v_orders_enriched")
 
 
 def payments_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``v_payments_by_order``: the payments of each order combined into one row."""
-    return publish(payment_totals(Core.open(spark, source_dir).payments), "v_payments_by_order")
+    return publish(payment_totals(Core(spark, source_dir).payments), "v_payments_by_order")

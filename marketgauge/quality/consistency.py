@@ -29,7 +29,7 @@ def distance_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
             .alias(f"{end}_side")
         )
 
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     ends = ("customer", "seller")
     places = [f"{end}_{part}" for end in ends for part in ("known", "zip", "lat", "lng")]
     coverage = (
@@ -49,7 +49,7 @@ def payment_reconciliation(
     def amount(column: str) -> Column:
         return F.coalesce(column, F.lit(0))
 
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     owed = core.items.select("order_id", (amount("price") + amount("freight_value")).alias("owed"))
     paid = core.payments.select("order_id", amount("payment_value").alias("paid"))
     # Summed with signs, because subtracting two 38-digit totals would drop the ninth decimal.
@@ -79,7 +79,7 @@ def price_outliers(spark: SparkSession, source_dir: str, *, factor: int = 20) ->
     One such price can decide a seller's price index or a customer's spending rank.
     ``excess_revenue`` is what its units took in beyond the median price.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     price, median = F.col("price"), F.col("median_price")
     is_outlier = (median > 0) & ((price >= median * factor) | (price * factor <= median))
     outliers = with_median_price(core, price_points(core.items)).where(is_outlier)

@@ -1,7 +1,8 @@
 """Check the raw tables' keys, links and formats, and set the offending rows aside."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketgauge.functions.conversions import time_or_null
 from marketgauge.operators.joins import lookup, union_all
 from marketgauge.sources.raw import read_raw
+from marketgauge.sources.schemas import REQUIRED_COLUMNS, UNIQUE_KEYS
 from marketgauge.sources.tables import output_table
 
 RawTables = Callable[[str], DataFrame]
@@ -121,5 +123,25 @@ def validate_raw_tables(
     return checked.join(failed, "check_name", "left").fillna(0, "failed_rows")
 
 
+def validate_raw_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table, the rows that lack a required value and those that repeat a unique key.
+
+    The jobs tolerate what ``validate_raw_tables`` finds, but take these two counts to be 0: a
+    product or a translation that is there twice would double its sales in every mart and score.
+    """
+
+    def counts(table: str, required: Sequence[str]) -> DataFrame:
+        key = UNIQUE_KEYS.get(table)
+        duplicates = F.count(key) - F.count_distinct(key) if key else F.lit(0)
+        return read_raw(spark, source_dir, table).agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("checked_rows"),
+            F.count_if(reduce(or_, map(F.isnull, required))).alias("incomplete_rows"),
+            duplicates.alias("duplicate_keys"),
+        )
+
+    return union_all(counts(*table) for table in REQUIRED_COLUMNS.items())
+
+
 def _once_each(rows: DataFrame) -> DataFrame:
     return rows.withColumn("occurrences", F.lit(1).cast("bigint"))

@@ -9,20 +9,12 @@ from marketgauge.operators.joins import lookup, union_all
 from marketgauge.operators.medians import lower_median
 from marketgauge.operators.scoring import score
 from marketgauge.plans.core import Core
-from marketgauge.plans.customers import score_customers
 from marketgauge.plans.marts import sales
-from marketgauge.plans.products import measure_products, product_ratings, proven_products
-from marketgauge.plans.refresh import SCORE_TABLES, in_common_form
+from marketgauge.plans.products import measure_products, with_price_position
+from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form
 from marketgauge.plans.scorecards import PRODUCT_CARD, UNSCORED
-from marketgauge.plans.sellers import score_sellers
 from marketgauge.sources.scratch import stage
 
-RATINGS = {
-    "seller_scores": score_sellers,
-    "product_scores": product_ratings,
-    "customer_scores": score_customers,
-}
-
 
 def tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """The size, share and score range of every tier in each of the three score tables."""
@@ -64,11 +56,11 @@ def score_histogram(spark: SparkSession, source_dir: str, *, bin_width: int = 5)
 
 def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sales by seller tier and product tier: how much business rests on the risky ones."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
 
     def labels(name: str) -> DataFrame:
-        card = SCORE_TABLES[name].card
-        return stage(RATINGS[name](core).select(card.key_column, card.tier_column), "tiers")
+        card, ratings = SCORE_TABLES[name].card, SCORE_TABLES[name].ratings(core)
+        return stage(ratings.select(card.key_column, card.tier_column), "tiers")
 
     units = sales(core, "order_id", "seller_id", "product_id", "price", "review_score")
     for name, labelled in run_each(spark, labels, ["seller_scores", "product_scores"]).items():
@@ -91,8 +83,8 @@ def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Products without a category form a row too, although none is priced against that row's median.
     """
-    products = stage(measure_products(Core.open(spark, source_dir)), "products")
-    scored = score(proven_products(products), PRODUCT_CARD)
+    products = stage(measure_products(Core(spark, source_dir)), "products")
+    scored = score(with_price_position(products), PRODUCT_CARD)
     scores = scored.select("product_id", "overall_product_score", "product_tier")
     tier = F.col("product_tier")
     categories = (
@@ -112,9 +104,9 @@ def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _all_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
 
     def scores(name: str) -> DataFrame:
-        return in_common_form(name, RATINGS[name](core))
+        return in_common_form(name, SCORE_TABLES[name].ratings(core))
 
     return union_all(run_each(spark, scores, SCORE_TABLES).values())

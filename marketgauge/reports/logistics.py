@@ -14,7 +14,7 @@ from marketgauge.sources.scratch import stage
 
 def delivery_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distance, freight, reviews, lead time and lateness per unit, from state to state."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     lane = ["seller_state", "customer_state"]
     outcome = ["leadtime_days", "review_score"]
     amounts = ["units", "freight", "charged_units", "distance_km"]
@@ -49,7 +49,7 @@ def delivery_promises(spark: SparkSession, source_dir: str, *, on_time: float =
     lane = ["seller_state", "customer_state"]
     days, delay = F.col("leadtime_days"), F.col("delivery_delay_days")
     counts = (
-        parcels(Core.open(spark, source_dir), *lane, "leadtime_days", "delivery_delay_days")
+        parcels(Core(spark, source_dir), *lane, "leadtime_days", "delivery_delay_days")
         .where((days >= 0) & delay.isNotNull())
         .groupBy(*lane, days)
         .agg(
@@ -77,7 +77,7 @@ def nearer_seller_savings(
     """
     places = ["customer_lat", "customer_lng", "seller_lat", "seller_lng"]
     trip = ["product_id", "seller_id", "distance_km", *places]
-    located = sales(Core.open(spark, source_dir), *trip).dropna(subset=places)
+    located = sales(Core(spark, source_dir), *trip).dropna(subset=places)
     trips = stage(located.groupBy(*trip).agg(F.count("*").alias("units")), "trips")
     compared = with_nearest_km(
         trips.withColumnsRenamed({"customer_lat": "lat", "customer_lng": "lng"}).drop(*places),

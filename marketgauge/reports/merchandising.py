@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from marketgauge.functions.measures import denoised, is_late, ratio
 from marketgauge.operators.cooccurrence import frequent_pairs
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.scoring import score
 from marketgauge.operators.top_lists import first_unowned, top_per_group, with_positions
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import sales
 from marketgauge.plans.products import product_ratings
-from marketgauge.plans.scorecards import SELLER_CARD
-from marketgauge.plans.sellers import measure_sellers, offers, parcel_outcomes
+from marketgauge.plans.sellers import offers, seller_ratings
 from marketgauge.sources.scratch import stage
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, *, count: int = 5) -> DataFrame:
     """The best-scored products of each category; ties go to more units, then the smaller id."""
     order = [F.desc("overall_product_score"), F.desc("units_sold"), "product_id"]
-    scores = product_ratings(Core.open(spark, source_dir))
+    scores = product_ratings(Core(spark, source_dir))
     return top_per_group(scores, ["category_en"], order, count).select(
         "category_en", "place", "product_id", "units_sold", "overall_product_score", "product_tier"
     )
@@ -29,14 +27,12 @@ def top_products_per_category(spark: SparkSession, source_dir: str, *, count: in
 
 def best_seller_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each product, the best-scored of its sellers who are not risky, and their price."""
-    core = Core.open(spark, source_dir)
-    all_offers = stage(offers(core).select("seller_id", "product_id", "price_index"), "offers")
-    scored = score(measure_sellers(parcel_outcomes(core), all_offers), SELLER_CARD)
+    core = Core(spark, source_dir)
     seller = ["seller_id", "overall_seller_score", "seller_tier"]
-    trusted = scored.where(F.col("seller_tier") != "RISKY").select(*seller)
+    trusted = seller_ratings(core).where(F.col("seller_tier") != "RISKY").select(*seller)
     merit = (-denoised("overall_seller_score")).alias("merit")
     return (
-        lookup(all_offers, trusted, "seller_id", "inner")
+        lookup(offers(core), trusted, "seller_id", "inner")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("candidates"),
@@ -55,7 +51,7 @@ def customer_product_suggestions(
     tiers: Sequence[str] = ("HERO", "STRONG"),
 ) -> DataFrame:
     """Suggest to each customer the best unbought products of the category they buy most from."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     product = ["category_en", "product_id", "overall_product_score"]
     good = product_ratings(core).where(F.col("product_tier").isin(*tiers)).select(*product)
     shelves = with_positions(good, ["category_en"], [F.desc("overall_product_score"), "product_id"])
@@ -79,7 +75,7 @@ def products_bought_together(
     spark: SparkSession, source_dir: str, *, min_orders: int = 3
 ) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders, with confidence and lift."""
-    items = Core.open(spark, source_dir).items.select("order_id", "product_id")
+    items = Core(spark, source_dir).items.select("order_id", "product_id")
     members = stage(items.distinct().toDF("basket", "item"), "baskets")
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     pairs = frequent_pairs(members, min_orders).toDF(
@@ -116,7 +112,7 @@ def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         "late": F.count_if(is_late()),
     }
     parts = (
-        sales(Core.open(spark, source_dir), *keys, *facts)
+        sales(Core(spark, source_dir), *keys, *facts)
         .groupingSets(sets, *keys)
         .agg(
             (F.grouping("category_en") == 1).alias("is_total"),

@@ -10,8 +10,8 @@ from marketgauge.operators.top_lists import top_per_group
 from marketgauge.plans.core import Core
 from marketgauge.plans.customers import (
     RFM_COLUMNS,
+    customer_ratings,
     purchase_totals,
-    score_customers,
     valued_orders,
     with_person,
     with_recency,
@@ -28,7 +28,7 @@ def customer_segment_migration(
 
     The earlier segments come from the orders up to that date alone.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     today = closing_date(core.orders)
     is_earlier = F.col("purchase_date") <= F.date_sub(today, days)
     counted_in = F.when(is_earlier, F.lit(["then", "now"])).otherwise(F.lit(["now"]))
@@ -55,9 +55,9 @@ def at_risk_high_spenders(
     spark: SparkSession, source_dir: str, *, min_monetary_score: float = 80
 ) -> DataFrame:
     """High spenders in the At Risk segment, with the delay and review of their last order."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     spends_much = denoised("monetary_score") >= min_monetary_score
-    targets = score_customers(core).where((F.col("customer_segment") == "At Risk") & spends_much)
+    targets = customer_ratings(core).where((F.col("customer_segment") == "At Risk") & spends_much)
     last = F.max(F.struct("order_purchase_ts", "order_id", "delivery_delay_days"))
     profile = ["customer_id", "recency_days", "monetary", "customer_value_score"]
     last_orders = (
@@ -76,7 +76,7 @@ def at_risk_high_spenders(
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many people of each first-purchase month order in each later month, and for how much."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     active_months = (
         with_person(core, valued_orders(core))
         .groupBy("customer_unique_id", F.trunc("purchase_date", "month").alias("month"))
@@ -101,7 +101,7 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of a product's buyers, as people, who order it again, and how soon they do."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     buyer = ["product_id", "customer_unique_id"]
     purchases = order_lines(core, *buyer, "purchase_date").dropna(subset="customer_unique_id")
     gap = F.datediff(F.max("purchase_date"), F.min("purchase_date"))

@@ -39,7 +39,7 @@ def review_by_driver_band(
         whole = F.ceil(name).cast("bigint")
         return (whole + F.pmod(-whole, F.lit(widths[name]))).alias(name)
 
-    bands = reviewed_orders(Core.open(spark, source_dir)).select(
+    bands = reviewed_orders(Core(spark, source_dir)).select(
         "review_score", *map(band_end, widths)
     )
     return (
@@ -60,7 +60,7 @@ def review_driver_correlations(spark: SparkSession, source_dir: str) -> DataFram
     """
     names = list(BAND_WIDTHS)
     counts = (
-        reviewed_orders(Core.open(spark, source_dir))
+        reviewed_orders(Core(spark, source_dir))
         .select("review_score", *(F.col(name).cast("decimal(38,9)") for name in names))
         .unpivot("review_score", names, "driver", "value")
         .where(F.isnotnull("value"))
@@ -99,7 +99,7 @@ def review_driver_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 
     If the orders cannot tell the effects apart, the coefficients are null.
     """
-    orders = reviewed_orders(Core.open(spark, source_dir)).withColumns(
+    orders = reviewed_orders(Core(spark, source_dir)).withColumns(
         {"late": is_late("delay"), "distance": F.col("distance") / 100}
     )
     inputs = ["delay", "late", "distance", "freight"]

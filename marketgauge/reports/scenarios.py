@@ -12,9 +12,9 @@ from marketgauge.functions.scorecard import Metric
 from marketgauge.operators.ranking import neutral_percent_rank, percent_rank
 from marketgauge.operators.scoring import score, with_metric_ranks, with_scores
 from marketgauge.plans.core import Core
-from marketgauge.plans.products import measure_products, proven_products
+from marketgauge.plans.products import product_metrics
 from marketgauge.plans.scorecards import PRODUCT_CARD, SELLER_CARD
-from marketgauge.plans.sellers import proven_sellers
+from marketgauge.plans.sellers import measure_sellers
 
 
 class WeightScenario(NamedTuple):
@@ -36,7 +36,7 @@ WEIGHT_SCENARIOS = (
 def seller_scores_neutral_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score sellers with an unknown metric counted as average, next to their standard tier."""
     metrics = SELLER_CARD.metrics
-    sellers = proven_sellers(Core.open(spark, source_dir))
+    sellers = measure_sellers(Core(spark, source_dir)).where(SELLER_CARD.has_evidence())
     rules = F.struct(percent_rank().alias("standard"), neutral_percent_rank().alias("neutral"))
     both = [replace(metric, rank=f"both_{metric.rank}") for metric in metrics]
 
@@ -56,12 +56,12 @@ def product_weight_scenarios(
     spark: SparkSession, source_dir: str, *, scenarios: Sequence[WeightScenario] = WEIGHT_SCENARIOS
 ) -> DataFrame:
     """Every scored product under each weighting, and whether it leaves its standard tier."""
-    scored = score(proven_products(measure_products(Core.open(spark, source_dir))), PRODUCT_CARD)
+    scored = score(product_metrics(Core(spark, source_dir)), PRODUCT_CARD)
     # Ranked on its own, because next to floating-point metrics it would lose its exact type.
     scored = with_metric_ranks(scored, [Metric("revenue", "pr_revenue")])
 
     def outcome(scenario: WeightScenario) -> Column:
-        card = PRODUCT_CARD.with_weights(scenario.weights)
+        card = PRODUCT_CARD.tuned(scenario.weights)
         shift = scenario.revenue_share * (100 * F.col("pr_revenue") - F.col("popularity_score"))
         value = card.overall() + shift * card.weight_of("popularity_score")
         return F.struct(F.lit(scenario.name).alias("scenario"), value.alias("score"))
@@ -81,11 +81,11 @@ def product_threshold_scenarios(
     spark: SparkSession, source_dir: str, *, thresholds: Sequence[int] = (1, 5, 20, 50)
 ) -> DataFrame:
     """Product scores under several evidence thresholds, each with its own set of peers."""
-    products = proven_products(measure_products(Core.open(spark, source_dir)), min(thresholds))
+    products = product_metrics(Core(spark, source_dir))
     limits = F.lit(sorted(set(thresholds))).cast("array<bigint>")
     entered = products.withColumn("min_units", F.explode(limits))
     qualified = entered.where(F.col("units_sold") >= F.col("min_units"))
-    return score(qualified, PRODUCT_CARD, ["min_units"]).select(
+    return score(qualified, PRODUCT_CARD.tuned(min_evidence=1), ["min_units"]).select(
         "min_units",
         "product_id",
         "units_sold",

@@ -7,19 +7,23 @@ from marketgauge.functions.measures import denoised
 from marketgauge.functions.scorecard import Dimension, Metric, Scorecard
 from marketgauge.operators.scoring import score
 from marketgauge.plans.core import Core
-from marketgauge.plans.products import measure_products, proven_products
+from marketgauge.plans.products import product_metrics
 from marketgauge.plans.scorecards import PRODUCT_CARD, SELLER_CARD
-from marketgauge.plans.sellers import proven_sellers
+from marketgauge.plans.sellers import measure_sellers
 
 
-def seller_score_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_score_gaps(
+    spark: SparkSession, source_dir: str, *, card: Scorecard = SELLER_CARD
+) -> DataFrame:
     """Each scored seller's distance to the next tier, and the metric that costs the most points."""
-    return score_gaps(proven_sellers(Core.open(spark, source_dir)), SELLER_CARD)
+    return score_gaps(measure_sellers(Core(spark, source_dir)), card)
 
 
-def product_score_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_score_gaps(
+    spark: SparkSession, source_dir: str, *, card: Scorecard = PRODUCT_CARD
+) -> DataFrame:
     """Each scored product's distance to the next tier, and the metric that costs it most points."""
-    return score_gaps(proven_products(measure_products(Core.open(spark, source_dir))), PRODUCT_CARD)
+    return score_gaps(product_metrics(Core(spark, source_dir)), card)
 
 
 def score_gaps(metrics: DataFrame, card: Scorecard) -> DataFrame:

@@ -23,7 +23,7 @@ def seller_tier_history(spark: SparkSession, source_dir: str, *, quarters: int =
 
     ``previous_tier`` is null unless the seller was also scored for the quarter just before.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     quarter = F.trunc("purchase_date", "quarter")
     counted_in = F.array(*(F.add_months(quarter, 3 * ahead) for ahead in range(quarters)))
     with_trade = F.lit(dated_orders(core.orders).agg(F.collect_set(quarter)).first()[0])
@@ -45,7 +45,7 @@ def seller_score_backtest(
     spark: SparkSession, source_dir: str, *, test_days: int = 180
 ) -> DataFrame:
     """Tier the sellers without the last ``test_days``, then measure how each tier did in them."""
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     cutoff = closing_date(core.orders, test_days)
     is_earlier = F.col("purchase_date") <= cutoff
     tiers = score_sellers_by_period(core, F.when(is_earlier, F.array(cutoff)))
@@ -70,7 +70,7 @@ def seller_rolling_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     The window runs over daily totals, so the busiest seller has no more rows in it than days.
     """
     daily = (
-        served_orders(Core.open(spark, source_dir))
+        served_orders(Core(spark, source_dir))
         .groupBy("seller_id", "purchase_date")
         .agg(
             F.count("*").alias("orders_day"),
@@ -99,7 +99,7 @@ def seller_handover_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     A handover is missed when the carrier gets the order after the earliest deadline of the seller's
     items in it. An order that is late although the handover was kept was delayed on the way.
     """
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     times = ["deadline", "delivered_carrier_ts"]
     handovers = parcels(core, "seller_id", "delivery_delay_days", *times)
     missed = F.col("delivered_carrier_ts") > F.col("deadline")
@@ -126,7 +126,7 @@ def seller_rate_intervals(
     """
     troubles = {"late": is_late(), "bad_review": is_bad_review()}
     cases = (F.count_if(happened).alias(name) for name, happened in troubles.items())
-    by_seller = served_orders(Core.open(spark, source_dir)).groupBy("seller_id")
+    by_seller = served_orders(Core(spark, source_dir)).groupBy("seller_id")
     sellers = stage(by_seller.agg(F.count("*").alias("orders"), *cases), "seller-troubles")
     overall = F.array(*(F.sum(name) / F.sum("orders") for name in troubles))
     market = sellers.agg(F.map_from_arrays(F.lit(list(troubles)), overall)).scalar()

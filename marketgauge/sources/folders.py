@@ -11,6 +11,11 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._system.exists(self._new_path(self._path, name))

@@ -1,4 +1,4 @@
-"""The declared columns of the nine raw tables. No reader guesses a type."""
+"""The declared columns and keys of the nine raw tables. No reader guesses a type."""
 
 RAW_SCHEMAS = {
     "raw_orders": """
@@ -30,3 +30,24 @@ RAW_SCHEMAS = {
         geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double,
         geolocation_city string, geolocation_state string""",
 }
+
+# The columns that must never be null.
+REQUIRED_COLUMNS = {
+    "raw_orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp"],
+    "raw_order_items": ["order_id", "order_item_id", "product_id", "seller_id"],
+    "raw_payments": ["order_id", "payment_sequential"],
+    "raw_reviews": ["review_id", "order_id"],
+    "raw_products": ["product_id"],
+    "raw_category_names": ["product_category_name"],
+    "raw_customers": ["customer_id", "customer_unique_id"],
+    "raw_sellers": ["seller_id"],
+}
+
+# The columns in which no value may occur twice.
+UNIQUE_KEYS = {
+    "raw_orders": "order_id",
+    "raw_products": "product_id",
+    "raw_category_names": "product_category_name",
+    "raw_customers": "customer_id",
+    "raw_sellers": "seller_id",
+}

@@ -3,6 +3,7 @@
 Every Spark application makes one folder of its own there, which goes away when it ends.
 """
 
+import logging
 import re
 import tempfile
 from threading import Lock
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketgauge.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
@@ -26,6 +29,7 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
+    log.info("Computing the intermediate table %s", name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -10,18 +10,25 @@ Nothing is renamed or deleted, which suits object stores and never disturbs a ru
 A table takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketgauge.sources.buckets import read_bucketed, write_bucketed
 from marketgauge.sources.folders import Folder
 from marketgauge.sources.scratch import application_folder
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
-VERSION_NAME = re.compile(r"version=(?P<number>\d{8})-[0-9a-f]{8}-(?P<label>[\w.-]+)")
+VERSION_NAME = re.compile(
+    r"version=(?P<number>\d{8})-[0-9a-f]{8}-(?P<label>[\w-]+)(\.(?P<buckets>\d+)-buckets)?"
+)
 
 # A label starts with FULL if the write holds the whole table, and with CHANGE if it holds a part.
 FULL = "full"
@@ -33,6 +40,7 @@ class Version(NamedTuple):
 
     number: int
     label: str
+    buckets: int
     path: str
 
     @property
@@ -54,7 +62,8 @@ class VersionedFolder:
         for name in reversed(folder.names()):
             match = VERSION_NAME.fullmatch(name)
             if match and folder.holds(f"{name}/{MARKER}"):
-                yield Version(int(match["number"]), match["label"], f"{self.path}/{name}")
+                buckets = int(match["buckets"] or 0)
+                yield Version(int(match["number"]), match["label"], buckets, f"{self.path}/{name}")
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
@@ -80,36 +89,45 @@ class VersionedFolder:
         latest = self.latest()
         name = f"version={latest.number + 1 if latest else 1:08d}-{uuid4().hex[:8]}-{label}"
         if not VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A label takes only letters, digits, '.', '-' and '_', got {label!r}")
+            raise ValueError(f"A label takes only letters, digits, '-' and '_', got {label!r}")
         path = f"{self.path}/{name}"
         write(path)
         Folder(self.spark, path).add_marker(MARKER)
+        log.info("Stored %s", path)
         return path
 
 
 class Table(VersionedFolder):
     """A Parquet table that is replaced as a whole."""
 
-    def replace(self, rows: DataFrame, label: str = FULL) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = FULL, buckets: int = 0) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
-        return self.spark.read.schema(rows.schema).parquet(self.commit(rows.write.parquet, label))
+        if buckets:
+            path = self.commit(partial(write_bucketed, rows, buckets), f"{label}.{buckets}-buckets")
+        else:
+            path = self.commit(rows.write.parquet, label)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self) -> DataFrame:
         """The table's present content."""
-        return self.spark.read.parquet(self._present_path())
+        version = self._present()
+        if version.buckets:
+            return read_bucketed(self.spark, version.buckets, version.path)
+        return self.spark.read.parquet(version.path)
 
     def register(self, database: str, name: str) -> None:
         """Point a view in Spark's catalog at the present content, for dashboards and SQL."""
-        database, name, path = map(_quoted, (database, name, self._present_path()))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.{path}")
+        uri = Folder(self.spark, self._present().path).uri
+        database, name, uri = map(_quoted, (database, name, uri))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.{uri}")
 
-    def _present_path(self) -> str:
+    def _present(self) -> Version:
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"No table has been stored in {self.path}")
         if not latest.is_full:
             raise ValueError(f"{self.path} was last written in part, so it is not a plain Table")
-        return latest.path
+        return latest
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:

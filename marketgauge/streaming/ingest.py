@@ -51,7 +51,7 @@ def stream_sales_with_distance(
     the other tables, so a backlog is best taken all at once.
     """
     job = StreamJob(spark, source_dir, output_dir, "sales_with_distance", pace)
-    core = Core.open(spark, source_dir)
+    core = Core(spark, source_dir)
     few_items = min(MAX_BROADCAST_ITEMS, core.orders.count() // 2)
     items = typed_order_items(job.read("raw_order_items"))
     mart = AppendTable(spark, job.table_path, sales(core, *SALES_COLUMNS).schema)

@@ -65,7 +65,7 @@ def stream_seller_review_alerts(
 
     @cache
     def order_sellers() -> DataFrame:
-        items = Core.open(spark, source_dir).items
+        items = Core(spark, source_dir).items
         return stage(items.select("order_id", "seller_id").distinct(), "order-sellers")
 
     def write(batch: DataFrame, label: str) -> bool:

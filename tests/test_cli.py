@@ -18,7 +18,7 @@ def test_every_job_is_listed_and_in_the_readme(capsys):
 
 def test_options_reach_the_job(spark, tiny_dir, tmp_path):
     places = ["--source", tiny_dir, "--output", str(tmp_path)]
-    main(["run", "customer_scores", *places, "--option", "card=[1, 0, 0]"])
+    main(["run", "customer_scores", *places, "--option", 'card={"weights": [1, 0, 0]}'])
     scores = output_table(spark, str(tmp_path), "customer_scores").read().collect()
     assert scores
     assert all(row.customer_value_score == row.recency_score for row in scores)
@@ -38,7 +38,7 @@ def test_a_report_is_stored_and_supersedes_the_earlier_one(spark, tiny_dir, tmp_
     [
         (["core_orders_upsert"], "needs --output"),
         (["seller_scores", "--option", "colour=1"], "has no option 'colour'"),
-        (["seller_scores", "--option", "card=[1, 1, 1, 1]"], "sum to 1"),
+        (["seller_scores", "--option", 'card={"weights": [1, 1, 1, 1]}'], "sum to 1"),
         (["stream_daily_orders", "--option", 'pace={"speed": 1}'], "option pace"),
     ],
 )

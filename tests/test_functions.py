@@ -21,7 +21,7 @@ from marketgauge.functions.measures import (
     weighted_mean,
     weighted_stddev,
 )
-from marketgauge.functions.scorecard import Dimension, Metric, Scorecard
+from marketgauge.functions.scorecard import Dimension, Metric
 from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
 from tests.marketplace import BROKEN_TIMES
 
@@ -133,11 +133,13 @@ def test_a_tier_starts_at_its_limit(apply, card, tiers):
 @pytest.mark.parametrize("weights", [(0.5, 0.3, 0.3), (1.2, -0.1, -0.1), (0.5, 0.5)])
 def test_a_scorecard_rejects_unusable_weights(weights):
     with pytest.raises(ValueError, match="weights"):
-        CUSTOMER_CARD.with_weights(weights)
+        CUSTOMER_CARD.tuned(weights)
 
 
-def test_a_scorecard_rejects_unusable_points_and_tiers():
+def test_a_scorecard_rejects_unusable_points_tiers_and_thresholds():
     with pytest.raises(ValueError, match="sum to 100"):
         Dimension("speed", 1, [Metric("days", "pr_days", 60)])
     with pytest.raises(ValueError, match="must fall"):
-        Scorecard("id", "score", "tier", CUSTOMER_CARD.dimensions, [("low", 0), ("high", 50)])
+        CUSTOMER_CARD.tuned(tiers=[("low", 0), ("high", 50)])
+    with pytest.raises(ValueError, match="at least 1"):
+        SELLER_CARD.tuned(min_evidence=0)

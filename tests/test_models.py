@@ -248,7 +248,7 @@ def test_fair_freight_equals_a_direct_solution(spark, request, data):
 
 def test_fitted_seller_weights_beat_the_standard_ones_on_held_out_orders(spark, medium_dir):
     found = seller_weight_fitting(spark, medium_dir).collect()
-    card = SELLER_CARD.with_weights([row.fitted_weight for row in found])
+    card = SELLER_CARD.tuned([row.fitted_weight for row in found])
     assert [row.dimension for row in found] == card.subscore_columns
     assert math.isclose(sum(card.weights), 1)
     assert found[0].test_fitted_correlation > found[0].test_standard_correlation > 0

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.jobs import JOBS
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
 from marketgauge.operators.top_lists import top_per_group
-from marketgauge.plans.core import Core
+from marketgauge.plans.core import Core, build_core_layer
 from marketgauge.plans.marts import sales
 from marketgauge.plans.parcels import parcels
-from marketgauge.plans.refresh import SCORE_TABLES
+from marketgauge.plans.score_tables import SCORE_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -34,15 +35,15 @@ def test_no_scoring_step_uses_a_single_task_all_pairs_or_python(
     frame_class = type(spark.range(0))
     write = frame_class.write.fget
     monkeypatch.setattr(frame_class, "write", property(lambda df: written.append(df) or write(df)))
-    result = SCORE_TABLES[name].rows(Core.open(spark, tiny_dir))
+    JOBS[name](spark, tiny_dir)
 
-    plans = "".join(map(plan_of, [*written, result]))
+    plans = "".join(map(plan_of, written))
     assert "Window" in plans
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|payment", plans)
 
 
 def test_sales_read_only_the_tables_and_columns_asked_for(spark, tiny_dir, plan_of):
-    plan = plan_of(sales(Core.open(spark, tiny_dir), "product_id", "price"))
+    plan = plan_of(sales(Core(spark, tiny_dir), "product_id", "price"))
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
         "order_id:string",
         "order_id:string,product_id:string,price:double",
@@ -51,13 +52,25 @@ def test_sales_read_only_the_tables_and_columns_asked_for(spark, tiny_dir, plan_
 
 def test_parcels_shuffle_each_table_once(spark, configure, odd_dir, plan_of):
     configure(NO_BROADCAST)
-    plan = plan_of(parcels(Core.open(spark, odd_dir), "seller_id", "units", "review_score"))
+    plan = plan_of(parcels(Core(spark, odd_dir), "seller_id", "units", "review_score"))
     assert plan.count("Exchange") == plan.count("FileScan") == 3
 
 
+def test_bucketed_tables_are_joined_without_a_shuffle(spark, configure, odd_dir, tmp_path, plan_of):
+    configure(NO_BROADCAST)
+    build_core_layer(spark, odd_dir, str(tmp_path), buckets=4)
+    core = Core(spark, str(tmp_path))
+    assert "Exchange" not in plan_of(parcels(core, "seller_id", "units", "review_score"))
+    assert "Exchange" not in plan_of(sales(core, "price", "payment_total", "review_score"))
+
+    configure({MIN_HOT_ROWS_SETTING: "50"})
+    build_core_layer(spark, odd_dir, str(tmp_path), buckets=4)
+    assert not Core(spark, str(tmp_path)).is_bucketed
+
+
 def test_a_hot_order_is_summed_before_it_is_shuffled(spark, configure, odd_dir, plan_of):
     configure(NO_BROADCAST | {MIN_HOT_ROWS_SETTING: "50"})
-    plan = plan_of(parcels(Core.open(spark, odd_dir), "seller_id", "units"))
+    plan = plan_of(parcels(Core(spark, odd_dir), "seller_id", "units"))
     assert re.search(r"Exchange hashpartitioning\(order_id#\d+, seller_id.*\n.*partial_count", plan)
 
 

@@ -11,7 +11,9 @@ from marketgauge.incremental.orders import core_orders_upsert
 from marketgauge.incremental.sales_months import sales_mart_month_refresh
 from marketgauge.plans import refresh
 from marketgauge.plans.core import CORE_TABLES, Core, core_orders, core_sellers
-from marketgauge.quality.validation import validate_raw_tables
+from marketgauge.plans.scorecards import SELLER_CARD
+from marketgauge.quality.validation import validate_raw_keys, validate_raw_tables
+from marketgauge.reports.distributions import tier_distribution
 from marketgauge.sources.folders import Folder
 from marketgauge.sources.tables import VersionedFolder, output_table
 from tests.comparison import assert_matches_sql, assert_rows, select
@@ -38,6 +40,21 @@ def test_a_stopped_refresh_resumes_and_registers_all_datasets(spark, odd_dir, tm
         assert_matches_sql(spark.table(f"shop.{name}"), odd_dir, plain_sql.statement(name))
 
 
+def test_reports_use_the_tuned_scores_of_a_bucketed_refresh(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "it's bucketed")
+    card = SELLER_CARD.tuned(tiers=[("ANY", 0)])
+    totals = refresh.full_refresh(spark, odd_dir, output, buckets=3, seller_card=card)
+    assert_matches_sql(totals, odd_dir, plain_sql.statement("refresh_totals"))
+    sales = spark.table("v_sales_with_distance")
+    assert_matches_sql(sales, odd_dir, plain_sql.statement("sales_with_distance"))
+
+    tiers = tier_distribution(spark, output).where("score_table = 'seller_scores'")
+    assert_rows(tiers.select("tier", "share"), [("ANY", 1.0)])
+
+    core_orders_upsert(spark, write_tables(tmp_path / "export", raw_orders=[order("new")]), output)
+    assert_rows(Core(spark, output).orders, [*select(odd_dir, "FROM core_orders"), order("new")])
+
+
 def test_a_bad_number_keeps_the_old_table_and_stops_the_later_stages(spark, tmp_path):
     output = str(tmp_path / "output")
     good = write_tables(tmp_path / "good", raw_sellers=[("s", "7", None, None)])
@@ -45,7 +62,7 @@ def test_a_bad_number_keeps_the_old_table_and_stops_the_later_stages(spark, tmp_
     core_sellers(spark, good, output)
     with pytest.raises(Exception, match="cannot be read as bigint: x1"):
         refresh.full_refresh(spark, bad, output)
-    assert_rows(Core.open(spark, output).sellers, [("s", 7, None, None)])
+    assert_rows(Core(spark, output).sellers, [("s", 7, None, None)])
     assert not any(Path(output, name).exists() for name in refresh.SCORE_TABLES)
 
 
@@ -73,7 +90,7 @@ def test_merging_orders_inserts_updates_and_can_be_repeated(spark, tmp_path):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "add_marker", stop)
         core_orders_upsert(spark, source, output)
-    assert_rows(Core.open(spark, output).orders, earlier)
+    assert_rows(Core(spark, output).orders, earlier)
 
     first, second = (
         {row.order_id: row.action for row in core_orders_upsert(spark, source, output).collect()}
@@ -81,7 +98,7 @@ def test_merging_orders_inserts_updates_and_can_be_repeated(spark, tmp_path):
     )
     assert first == {"absent": "same", "waiting": "same", "arrived": "update", "new": "insert"}
     assert second == dict.fromkeys(first, "same")
-    assert_rows(Core.open(spark, output).orders, [order("absent"), *export])
+    assert_rows(Core(spark, output).orders, [order("absent"), *export])
 
 
 def test_only_the_changed_months_of_the_sales_are_rewritten(spark, tmp_path):
@@ -122,3 +139,13 @@ def test_validation_sets_aside_the_rows_that_would_stop_a_refresh(spark, tmp_pat
     failed = output_table(spark, str(tmp_path), "failed_rows").read()
     (seller,) = failed.where("check_name = 'seller_bad_zip'").collect()
     assert json.loads(seller.row) == {"seller_id": "bad", "seller_zip_code_prefix": "x1"}
+
+
+def test_missing_and_doubled_keys_are_counted(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        raw_order_items=[item("o"), item("o"), item("o", 2, seller=None)],
+        raw_category_names=[("luz", "light"), ("luz", "lighting"), (None, "other")],
+    )
+    found = validate_raw_keys(spark, source).where("checked_rows > 0")
+    assert_rows(found, [("raw_order_items", 3, 1, 0), ("raw_category_names", 3, 1, 1)])

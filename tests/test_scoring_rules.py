@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from marketgauge.plans import customers, marts, products, sellers, views
-from marketgauge.plans.scorecards import CUSTOMER_CARD
+from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
 from tests.comparison import assert_rows
 from tests.marketplace import item, order, review, write_tables
 
@@ -94,8 +94,8 @@ def test_payments_multiply_no_sale_and_a_null_zip_has_no_place(spark, shop):
 
 
 def test_reliability_counts_known_orders_and_quality_counts_all_units(spark, shop):
-    found = sellers.seller_metric_ranks(spark, shop, min_orders=0).collect()
-    metrics = {row.seller_id: row.asDict() for row in found}
+    found = sellers.seller_metric_ranks(spark, shop, card=SELLER_CARD.tuned(min_evidence=1))
+    metrics = {row.seller_id: row.asDict() for row in found.collect()}
     expected = {
         "orders_served": 2,
         "late_rate": 0.5,
@@ -114,13 +114,13 @@ def test_reliability_counts_known_orders_and_quality_counts_all_units(spark, sho
 
 
 def test_a_seller_without_a_distance_scores_seventy_for_shipping(spark, shop):
-    scores = sellers.seller_scores(spark, shop, min_orders=2)
+    scores = sellers.seller_scores(spark, shop, card=SELLER_CARD.tuned(min_evidence=2))
     found = scores.select("seller_id", "shipments", "shipping_fairness_score")
     assert_rows(found, [("lost", None, 70.0), ("near", 3, 30.0)])
 
 
 def test_a_product_without_a_category_gets_the_best_price_position(spark, shop):
-    found = products.product_scores(spark, shop, min_units=1).select(
+    found = products.product_scores(spark, shop, card=PRODUCT_CARD.tuned(min_evidence=1)).select(
         "product_id", "repeat_customer_rate", "median_price", "avg_vol_cm3", "price_position_score"
     )
     expected = [("lamp", 1.5, Decimal(20), 24.0, 0.0), ("oddment", 0.0, Decimal(5), None, 100.0)]
@@ -128,7 +128,7 @@ def test_a_product_without_a_category_gets_the_best_price_position(spark, shop):
 
 
 def test_recency_counts_from_the_last_order_and_no_spending_ranks_lowest(spark, shop):
-    scores = customers.customer_scores(spark, shop, card=CUSTOMER_CARD.with_weights([0, 0, 1]))
+    scores = customers.customer_scores(spark, shop, card=CUSTOMER_CARD.tuned([0, 0, 1]))
     assert_rows(
         scores.select("customer_id", "recency_days", "monetary", "customer_value_score"),
         [
