@@ -10,15 +10,16 @@ from marketgauge.plans.views import closing_date
 
 
 def customer_churn_model(
-    spark: SparkSession, source_dir: str, *, horizon_days: int = 180
+    spark: SparkSession, source_dir: str, *, horizon_days: int = 180, pending: bool = False
 ) -> DataFrame:
     """Each person's chance of not ordering in the last ``horizon_days``, judged from before them.
 
     The model learns one horizon earlier, where the outcome was already known at the cutoff.
-    ``churned`` is what then really happened, for evaluation only.
+    ``churned`` is what then really happened, for evaluation only. With ``pending``, the chance is
+    for the coming ``horizon_days`` instead, and ``churned`` is null.
     """
     core = Core(spark, source_dir)
-    cutoff = closing_date(core.orders, horizon_days)
+    cutoff = closing_date(core.orders, 0 if pending else horizon_days)
     viewpoint = F.when(F.col("for_training"), F.date_sub(cutoff, horizon_days)).otherwise(cutoff)
     age = F.datediff(viewpoint, "purchase_date")
     is_past = age >= 0
@@ -36,6 +37,7 @@ def customer_churn_model(
         )
         .where(F.col("orders") > 0)
         .withColumn("label", F.when(F.col("for_training"), F.col("churned").cast("int")))
+        .withColumn("churned", F.when(F.lit(not pending), F.col("churned")))
     )
     amounts = ["orders", "recent_orders", "recency_days", "tenure_days", "spending"]
     features = {"came_back": F.col("orders") > 1, **{name: log_size(name) for name in amounts}}

@@ -1,6 +1,8 @@
 """Predict trouble with recent orders from how the earlier ones went.
 
-Outcomes of recent orders are returned for evaluation, but never reach a label or an input.
+By default a model is put to the test: it scores the recent orders whose outcome is known, which is
+returned but never reaches a label or an input. With ``pending``, it is put to use: it learns from
+all known outcomes and scores the recent orders that have none yet.
 """
 
 from collections.abc import Sequence
@@ -20,7 +22,7 @@ RECENT_DAYS = 120
 
 
 def bad_review_model(
-    spark: SparkSession, source_dir: str, *, recent_days: int = RECENT_DAYS
+    spark: SparkSession, source_dir: str, *, recent_days: int = RECENT_DAYS, pending: bool = False
 ) -> DataFrame:
     """The chance of a bad review for each recent reviewed order, so support can step in first.
 
@@ -30,6 +32,7 @@ def bad_review_model(
         Core(spark, source_dir),
         outcome=F.when(F.isnotnull("review_score"), is_bad_review()),
         recent_days=recent_days,
+        pending=pending,
         order_columns=["review_score", "delivery_delay_days"],
         records={"seller_record": F.col("seller_id"), "product_record": F.col("product_id")},
     )
@@ -46,7 +49,7 @@ def bad_review_model(
 
 
 def late_delivery_model(
-    spark: SparkSession, source_dir: str, *, recent_days: int = RECENT_DAYS
+    spark: SparkSession, source_dir: str, *, recent_days: int = RECENT_DAYS, pending: bool = False
 ) -> DataFrame:
     """The chance that each recent delivered order misses its promised day, as known at purchase.
 
@@ -62,6 +65,7 @@ def late_delivery_model(
         Core(spark, source_dir),
         outcome=F.when(F.isnotnull("delivery_delay_days"), is_late()),
         recent_days=recent_days,
+        pending=pending,
         order_columns=["delivery_delay_days", "estimated_delivery_ts", "customer_state"],
         records=records,
     )
@@ -78,10 +82,11 @@ def _order_cases(
     core: Core,
     outcome: Column,
     recent_days: int,
+    pending: bool,
     order_columns: Sequence[str],
     records: dict[str, Column],
 ) -> DataFrame:
-    """One row per order with a known ``outcome``, labelled unless the order is recent."""
+    """One row per order to learn from, with its ``outcome`` as ``label``, or to be scored."""
     offer = ["seller_id", "product_id"]
     order = ["purchase_date", *order_columns]
     amounts = ["units", "price", "freight"]
@@ -91,10 +96,11 @@ def _order_cases(
         F.sum("freight_value").cast("double").alias("freight"),
     )
     is_earlier = F.col("purchase_date") <= closing_date(core.orders, recent_days)
+    label = F.when(is_earlier | F.lit(pending), outcome.cast("int"))
     lines = (
         with_facts(core, lines, "order_id", *offer, *order, *amounts, "distance_km")
-        .withColumns({"outcome": outcome, "label": F.when(is_earlier, outcome.cast("int"))})
-        .where(F.isnotnull("outcome"))
+        .withColumns({"outcome": outcome, "label": label})
+        .where(F.isnotnull("outcome") | (~is_earlier & F.lit(pending)))
     )
     described = with_track_records(stage(lines, "order-lines"), "order_id", records)
     return described.groupBy("order_id", *order, "outcome", "label").agg(

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketgauge.session import overridden
 from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.schemas import RAW_SCHEMAS
 from marketgauge.sources.scratch import scratch_path
@@ -21,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -104,16 +108,11 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        settings = self.spark.conf
-        borrowed = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
-        try:
-            for key in borrowed:
-                settings.set(key, STATE_SETTINGS[key])
-            # A query copies the session's settings as it starts.
-            query = writer.option("checkpointLocation", f"{self.folder}/progress").start()
-        finally:
-            for key in borrowed:
-                settings.unset(key)
+        # A query copies the session's settings as it starts, so queries take turns to start.
+        with _starting:
+            unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+            with overridden(self.spark, {key: STATE_SETTINGS[key] for key in unset}):
+                query = writer.option("checkpointLocation", f"{self.folder}/progress").start()
         try:
             query.awaitTermination()
         finally:

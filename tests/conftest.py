@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketgauge.session import build_session
+from marketgauge.session import build_session, overridden
 from tests.marketplace import odd_tables, write_tables
 
 
@@ -18,8 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseTransparentHugePages",
+            # Thousands of tiny jobs run fastest when they keep reusing the same little memory.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xmn600m -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -45,19 +49,8 @@ def frame(spark: SparkSession) -> Callable[[Iterable[Sequence], str], DataFrame]
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,16 @@
 """Every job with an exact result equals its plain SQL statement, on ordinary, odd and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketgauge import plain_sql
 from marketgauge.jobs import JOBS
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
+from marketgauge.session import overridden
 from tests.comparison import STATEMENTS, assert_matches_sql
 
+# No result may depend on these. The last one makes the odd tables' frequent keys count as hot.
 UNFRIENDLY_SESSION = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
     "spark.sql.ansi.enabled": "false",
@@ -15,24 +19,24 @@ UNFRIENDLY_SESSION = {
     "spark.sql.shuffle.partitions": "3",
     MIN_HOT_ROWS_SETTING: "50",
 }
+SETTINGS = {"small_dir": {}, "odd_dir": UNFRIENDLY_SESSION, "empty_dir": {}}
 
 
-def check(spark, job, source_dir):
+def compare(spark, job, source_dir):
     statement = plain_sql.statement(STATEMENTS[job])
     assert_matches_sql(JOBS[job](spark, source_dir), source_dir, statement)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_ordinary_tables(spark, small_dir, job):
-    check(spark, job, small_dir)
-
-
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_odd_tables_in_an_unfriendly_session(spark, configure, odd_dir, job):
-    configure(UNFRIENDLY_SESSION)
-    check(spark, job, odd_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected jobs' comparisons. They run side by side, as each leaves most cores idle."""
+    source_dir = request.getfixturevalue(request.param)
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    selected = sorted({test.callspec.params["job"] for test in own_tests})
+    with overridden(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(compare, spark, job, source_dir) for job in selected}
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+def test_job_equals_its_statement(comparisons, job):
+    comparisons[job].result()

@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketgauge.jobs import GROUPS
+from marketgauge.concurrency import run_each
+from marketgauge.jobs import GROUPS, JOBS
 from marketgauge.models.accuracy import accuracy
 from marketgauge.models.churn import customer_churn_model
 from marketgauge.models.clusters import AXES, customer_rfm_clusters
@@ -46,9 +47,11 @@ def delivered_a_week_later(row):
     return *row[:6], row[6] and row[6] + timedelta(7), row[7]
 
 
-@pytest.mark.parametrize("job", [*GROUPS["Models"], review_driver_regression])
-def test_no_data_is_no_error(spark, empty_dir, job):
-    job(spark, empty_dir).collect()
+def test_no_data_is_no_error(spark, empty_dir):
+    names = [job.__name__ for job in [*GROUPS["Models"], review_driver_regression]]
+    rows = run_each(spark, lambda name: len(JOBS[name](spark, empty_dir).collect()), names)
+    summaries = {"model_accuracy": 3, "seller_weight_fitting": 4, "review_driver_regression": 5}
+    assert rows == dict.fromkeys(names, 0) | summaries
 
 
 def test_bad_reviews_are_foretold_better_than_by_their_share(spark, medium_dir):
@@ -93,10 +96,28 @@ def test_predictions_do_not_depend_on_the_outcomes(
     assert all(0 <= chance <= 1 for chance in chances)
 
 
-def test_without_earlier_orders_the_odds_are_even(spark, tmp_path):
-    tables = {"raw_orders": [order("o")], "raw_order_items": [item("o")]}
-    source = write_tables(tmp_path, **tables, raw_reviews=[review("o", 1)])
-    assert_rows(bad_review_model(spark, source), [("o", True, 0.5)])
+def test_too_few_outcomes_give_their_smoothed_share(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        raw_orders=[order("reviewed"), order("open")],
+        raw_order_items=[item("reviewed"), item("open")],
+        raw_reviews=[review("reviewed", 1)],
+    )
+    assert_rows(bad_review_model(spark, source), [("reviewed", True, 0.5)])
+    assert_rows(bad_review_model(spark, source, pending=True), [("open", None, 2 / 3)])
+
+
+def test_undelivered_orders_and_all_people_can_be_scored(spark, odd_dir):
+    waiting = """
+        SELECT DISTINCT order_id, NULL FROM sales_mart
+        WHERE delivery_delay_days IS NULL
+            AND purchase_date > (SELECT max(purchase_date) - 120 FROM orders_enriched)"""
+    orders = late_delivery_model(spark, odd_dir, pending=True).drop("late_probability")
+    assert_rows(orders, select(odd_dir, waiting))
+
+    buyers = "SELECT DISTINCT customer_unique_id, NULL FROM raw_orders NATURAL JOIN raw_customers"
+    people = customer_churn_model(spark, odd_dir, pending=True).drop("churn_probability")
+    assert_rows(people, select(odd_dir, buyers))
 
 
 def test_accuracy_counts_a_tie_as_half_a_win(frame):
