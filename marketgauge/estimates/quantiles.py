@@ -1,9 +1,14 @@
 """Medians, quantiles and percent ranks from quantile sketches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from bisect import bisect_right
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import freight_per_km
+from marketgauge.functions.scorecard import Metric
 from marketgauge.operators.medians import approximate_median
 from marketgauge.operators.scoring import with_scores
 from marketgauge.plans.core import Core
@@ -11,13 +16,14 @@ from marketgauge.plans.customers import RFM_COLUMNS, measure_customers
 from marketgauge.plans.marts import sales
 from marketgauge.plans.products import with_category, with_price_position
 from marketgauge.plans.scorecards import CUSTOMER_CARD
+from marketgauge.sources.literals import number_array
 from marketgauge.sources.scratch import stage
 
 # A sketch misplaces a value by at most one part in this many of its rows.
 ACCURACY = 2000
 
-# A power of two, for the binary search. It adds half a step to the error of an estimated rank.
-RANK_STEPS = 512
+# Estimated ranks rise in this many steps, which adds half a step to their error.
+RANK_STEPS = 250
 
 
 def market_median_price_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,34 +66,32 @@ def customer_scores_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     customers = measure_customers(Core(spark, source_dir)).select("customer_id", *RFM_COLUMNS)
     customers = stage(customers, "customers")
-    # An SQL literal reaches Spark in one call; a Python list would take one per element.
-    levels = F.expr(f"array({', '.join(str((i + 0.5) / RANK_STEPS) for i in range(RANK_STEPS))})")
-
-    def sketch(metric: str) -> Column:
-        steps = F.percentile_approx(F.col(metric).cast("double"), levels, ACCURACY)
-        counts = [F.count(metric).alias("known"), F.count("*").alias("total")]
-        return F.struct(steps.alias("steps"), *counts).alias(metric)
-
-    sketches = customers.agg(F.struct(*map(sketch, RFM_COLUMNS))).scalar()
-    ranks = {
-        metric.rank: _estimated_rank(F.col(metric.column), F.col("sketches")[metric.column])
-        for metric in CUSTOMER_CARD.metrics
-    }
-    ranked = customers.withColumn("sketches", sketches).withColumns(ranks)
-    return with_scores(ranked, CUSTOMER_CARD).select(
+    levels = number_array((step + 0.5) / RANK_STEPS for step in range(RANK_STEPS))
+
+    def sketch(metric: Metric) -> Column:
+        value = F.col(metric.column).cast("double")
+        return F.struct(F.percentile_approx(value, levels, ACCURACY), F.count(value), F.count("*"))
+
+    sketches = customers.agg(*map(sketch, CUSTOMER_CARD.metrics)).first()
+    for metric, summary in zip(CUSTOMER_CARD.metrics, sketches, strict=True):
+        customers = _with_estimated_rank(customers, metric, summary)
+    return with_scores(customers, CUSTOMER_CARD).select(
         "customer_id", *RFM_COLUMNS, *CUSTOMER_CARD.result_columns
     )
 
 
-def _estimated_rank(value: Column, sketch: Column) -> Column:
-    """A percent rank from the number of the sketch's steps that lie below the value."""
+def _with_estimated_rank(rows: DataFrame, metric: Metric, summary: Row) -> DataFrame:
+    """Add a percent rank from the number of sketched quantiles that lie below the row's value."""
+    quantiles, known, total = summary
+    if not known:
+        return rows.withColumn(metric.rank, F.lit(0.0))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        is_below = F.get(sketch["steps"], passed + stride - 1) < value.cast("double")
-        return F.when(is_below, passed + stride).otherwise(passed)
+    def rank_above(quantile: float) -> float:
+        known_below = min(round(bisect_right(quantiles, quantile) / RANK_STEPS * known), known - 1)
+        return (total - known + known_below) / max(total - 1, 1)
 
-    strides = [RANK_STEPS >> shift for shift in range(RANK_STEPS.bit_length())]
-    steps_below = F.aggregate(F.lit(strides), F.lit(0), advance)
-    known, total = sketch["known"], sketch["total"]
-    rows_below = total - known + F.least(F.rint(steps_below / RANK_STEPS * known), known - 1)
-    return F.when(value.isNull(), 0.0).otherwise(rows_below / F.greatest(total - 1, F.lit(1)))
+    floors = [-math.inf, *sorted(set(quantiles))]
+    splits = [*(math.nextafter(floor, math.inf) for floor in floors), math.inf]
+    placed = Bucketizer(splits=splits, inputCol=metric.column, outputCol="step").transform(rows)
+    rank = F.get(number_array(map(rank_above, floors)), F.col("step").cast("int"))
+    return placed.withColumn(metric.rank, F.coalesce(rank, F.lit(0.0))).drop("step")

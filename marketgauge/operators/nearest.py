@@ -1,8 +1,8 @@
 """Exact distance to the nearest site of a group, without pairing every row with every site.
 
 A group with few sites hands them to its rows as one short array. A crowded group is divided by an
-ever finer grid. Each cell offers one of its sites, which tightens a row's best distance, and its
-bounding box; a row descends only into the cells whose box is nearer than its best.
+ever finer grid. Each cell offers one of its sites, which tightens a place's best distance, and its
+bounding box; a place descends only into the cells whose box is nearer than its best.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from marketgauge.functions.geo import EARTH_RADIUS_KM, Point, great_circle_km, p
 from marketgauge.operators.joins import lookup, union_all
 from marketgauge.sources.scratch import stage
 
-SITES_PER_LEAF = 32
+SITES_PER_LEAF = 128
 AXES = ("x", "y", "z")
 
 # Each level divides a cell's sides by four. At the last, its sites are micrometres apart.
@@ -22,31 +22,51 @@ LEVELS = 22
 def with_nearest_km(
     rows: DataFrame, sites: DataFrame, group: str, leaf_size: int = SITES_PER_LEAF
 ) -> DataFrame:
-    """Add ``nearest_km`` to distinct rows; those whose group has no site drop out.
+    """Add ``nearest_km`` to stored rows; those whose group has no site drop out.
 
     Both inputs have the ``group`` column and a known ``lat`` and ``lng``.
     """
-    root = F.lit(0).cast("bigint")
-    cell = [group, "cell"]
-    sites = sites.select(group, "lat", "lng").distinct().withColumn("cell", root)
-    searches = rows.withColumns({"cell": root, "nearest_km": F.lit(None).cast("double")})
+    place = [group, "lat", "lng"]
+    leaves, crowded = _split(sites.select(*place).distinct(), [group], leaf_size)
+    direct = lookup(rows, leaves, group, "inner").withColumn("nearest_km", _nearest_site_km())
+    if crowded.isEmpty():
+        return direct.drop("sites")
+
+    crowded_groups = stage(crowded.select(group).distinct(), "crowded-groups")
+    others = lookup(rows, crowded_groups, group, "left_semi")
+    found = _search(others.select(*place).distinct(), crowded, group, leaf_size)
+    return direct.drop("sites").unionByName(lookup(others, found, place))
+
+
+def _split(sites: DataFrame, cell: list[str], leaf_size: int) -> tuple[DataFrame, DataFrame]:
+    """One row with an array of ``sites`` per cell that has few, and the sites of the others."""
+    counted = stage(lookup(sites, sites.groupBy(*cell).count(), cell), "sites")
+    few = counted.where(F.col("count") <= leaf_size)
+    leaves = few.groupBy(*cell).agg(F.collect_list(F.struct("lat", "lng")).alias("sites"))
+    return leaves, counted.where(F.col("count") > leaf_size).drop("count")
+
+
+def _nearest_site_km() -> Column:
+    distances = F.transform("sites", lambda s: great_circle_km(point(), Point(s["lat"], s["lng"])))
+    return F.array_min(distances)
+
+
+def _search(places: DataFrame, crowded: DataFrame, group: str, leaf_size: int) -> DataFrame:
+    """The ``nearest_km`` of distinct places, found by descending the grid level by level."""
+    cell, root = [group, "cell"], F.lit(0).cast("bigint")
+    crowded = crowded.withColumn("cell", root)
+    searches = places.withColumns({"cell": root, "nearest_km": F.lit(None).cast("double")})
     findings = []
     for level in range(LEVELS):
-        sites = stage(lookup(sites, sites.groupBy(*cell).count(), cell), "sites")
-        crowded = _subdivide(sites.where(F.col("count") > leaf_size), level)
-        contents = _leaves(sites.where(F.col("count") <= leaf_size), group)
+        divided = _subdivide(crowded, level)
+        visits = lookup(searches, _branches(divided, group), cell, "inner")
+        searches = stage(_descend(visits, places.columns), "searches")
+        leaves, crowded = _split(divided.select(*cell, "lat", "lng"), cell, leaf_size)
+        nearest = F.least("nearest_km", _nearest_site_km()).alias("nearest_km")
+        findings.append(lookup(searches, leaves, cell).select(*places.columns, nearest))
         if crowded.isEmpty():
-            findings.append(_visit(searches, contents, cell))
             break
-        contents = contents.unionByName(_branches(crowded, group), allowMissingColumns=True)
-        findings.append(stage(_visit(searches, contents, cell), "searches"))
-        searches = _descend(findings[-1], rows.columns)
-        sites = crowded.select(*cell, "lat", "lng")
-
-    found = union_all(part.select(*rows.columns, "nearest_km") for part in findings)
-    if len(findings) == 1:
-        return found
-    return found.groupBy(*rows.columns).agg(F.min("nearest_km").alias("nearest_km"))
+    return union_all(findings).groupBy(*places.columns).agg(F.min("nearest_km").alias("nearest_km"))
 
 
 def _subdivide(sites: DataFrame, level: int) -> DataFrame:
@@ -55,10 +75,6 @@ def _subdivide(sites: DataFrame, level: int) -> DataFrame:
     return placed.withColumnRenamed("cell", "parent").withColumn("cell", finer)
 
 
-def _leaves(sites: DataFrame, group: str) -> DataFrame:
-    return sites.groupBy(group, "cell").agg(F.collect_list(F.struct("lat", "lng")).alias("sites"))
-
-
 def _branches(sites: DataFrame, group: str) -> DataFrame:
     """One row per crowded cell, with a site and the box of each of its at most 64 children."""
     bounds = {f"{end.__name__}_{axis}": end(axis) for axis in AXES for end in (F.min, F.max)}
@@ -73,17 +89,21 @@ def _branches(sites: DataFrame, group: str) -> DataFrame:
     return parents.withColumnRenamed("parent", "cell")
 
 
-def _visit(searches: DataFrame, contents: DataFrame, cell: list[str]) -> DataFrame:
-    """Measure to the sites that each cell offers, and note the boxes that could do better."""
-    distances = F.transform("sites", lambda s: great_circle_km(point(), Point(s["lat"], s["lng"])))
-    visits = lookup(searches, contents, cell, "inner")
-    visits = visits.withColumn("nearest_km", F.least("nearest_km", F.array_min(distances)))
-    if "boxes" not in contents.columns:
-        return visits
+def _descend(visits: DataFrame, place: list[str]) -> DataFrame:
+    """Each place's best distance so far, once per child cell that could do better, if any can."""
     gaps = F.transform("boxes", lambda box: F.struct(box["cell"].alias("cell"), _gap_km(box)))
-    promising = F.filter(gaps, lambda child: child["gap_km"] < F.col("nearest_km"))
-    placed = visits.withColumns(unit_vector(point()))
-    return placed.withColumn("promising", promising).drop("sites", "boxes", "cell", *AXES)
+
+    def promising(children: Column | str) -> Column:
+        return F.filter(children, lambda child: child["gap_km"] < F.col("nearest_km"))
+
+    return (
+        visits.withColumns(unit_vector(point()))
+        .withColumn("nearest_km", F.least("nearest_km", _nearest_site_km()))
+        .select(*place, "nearest_km", promising(gaps).alias("children"))
+        .withColumn("nearest_km", F.min("nearest_km").over(Window.partitionBy(*place)))
+        .select(*place, "nearest_km", F.inline_outer(promising("children")))
+        .drop("gap_km")
+    )
 
 
 def _gap_km(box: Column) -> Column:
@@ -93,9 +113,3 @@ def _gap_km(box: Column) -> Column:
         for axis in AXES
     )
     return (EARTH_RADIUS_KM * F.hypot(F.hypot(x, y), z)).alias("gap_km")
-
-
-def _descend(visits: DataFrame, row: list[str]) -> DataFrame:
-    best = F.min("nearest_km").over(Window.partitionBy(*row))
-    shared = visits.withColumn("nearest_km", best).select(*row, "nearest_km", F.inline("promising"))
-    return shared.where(F.col("gap_km") < F.col("nearest_km")).drop("gap_km")

@@ -1,8 +1,8 @@
-"""A handful of values as a table, such as the coefficients of a fitted model."""
+"""A handful of values as constants in a plan, such as the coefficients of a fitted model."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,3 +10,8 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     """Like ``createDataFrame``, but as constants in the plan, so no Python worker is started."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     return spark.tvf.inline(structs.cast(f"array<struct<{schema}>>"))
+
+
+def number_array(numbers: Iterable[float]) -> Column:
+    """Like ``lit`` of a list, but in one call to Spark instead of several per element."""
+    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")
