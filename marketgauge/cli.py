@@ -55,11 +55,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
+    lines = []
     for group, jobs in GROUPS.items():
-        print(f"{group}:")
+        lines.append(f"{group}:")
         for job in jobs:
             options = "".join(f" [{name}]" for name in job.__kwdefaults__ or {})
-            print(f"  {job.__name__}{options}\n      {job.__doc__.splitlines()[0]}")
+            lines += [f"  {job.__name__}{options}", f"      {job.__doc__.splitlines()[0]}"]
+    print("\n".join(lines))
 
 
 def _run_job(args: argparse.Namespace) -> None:

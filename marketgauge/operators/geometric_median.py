@@ -41,9 +41,10 @@ def geometric_medians(
 
     moving = crowded.withColumn("mean_distance_km", F.lit(math.inf))
     while not moving.isEmpty():
-        moved = _measure(weighted, _solve(_condense(weighted, moving, group), group), group)
+        # Stored first, because a repeated task could add up to a slightly different centre.
+        centers = stage(_solve(_condense(weighted, moving, group), group), "centers")
         before = moving.select(group, F.col("mean_distance_km").alias("before_km"))
-        moved = stage(moved.join(before, group), "centers")
+        moved = stage(_measure(weighted, centers, group).join(before, group), "measured-centers")
         improved = F.col("before_km") - F.col("mean_distance_km") > NEGLIGIBLE_GAIN_KM
         results.append(moved.drop("before_km"))
         moving = moved.where(improved).drop("before_km")

@@ -18,9 +18,9 @@ def hot_groups(rows: DataFrame, key: str) -> Column | None:
     """A condition on ``key`` that every hot group meets, or None if no group is hot.
 
     A group is hot if it would fill more than half of an average shuffle partition. Rows are
-    counted per hash bucket instead of per key, so the check reads one column and neither shuffles
-    nor returns more as the table grows. A few ordinary groups share a hot one's bucket and meet the
-    condition too: it may choose how a result is computed, but never what the result is.
+    counted per hash bucket instead of per key, so each task reads one column and hands on at most
+    ``BUCKETS`` counts. A few ordinary groups share a hot one's bucket and meet the condition too:
+    it may choose how a result is computed, but never what the result is.
     """
     settings = rows.sparkSession.conf
     minimum = int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))

@@ -115,7 +115,7 @@ def with_demand(core: Core, products: DataFrame) -> DataFrame:
 
 
 def with_category(core: Core, medians: DataFrame) -> DataFrame:
-    """The ``product_id``, ``category_en`` and ``median_price`` of products with a median price."""
+    """Add the ``category_en`` to rows of a ``product_id`` and its ``median_price``."""
     described = medians.join(core.products, "product_id", "left")
     return described.select("product_id", "category_en", "median_price")
 
@@ -138,7 +138,7 @@ def product_metrics(core: Core) -> DataFrame:
 def score_products(core: Core, card: Scorecard = PRODUCT_CARD) -> DataFrame:
     """The rows of the product score table, in no particular order.
 
-    Products with too few units for a score still shape their category's reference price.
+    Products with too few units for a score still shape their category's typical price.
     """
     products = with_price_position(with_demand(core, measure_products(core)))
     return score(products, card).select(

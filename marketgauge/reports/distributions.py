@@ -79,7 +79,7 @@ def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each category's range, reference price and product scores, for those who manage it.
+    """Each category's range, typical price and product scores, for those who manage it.
 
     Products without a category form a row too, although none is priced against that row's median.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketgauge.sources.folders import Folder
-from marketgauge.sources.tables import CHANGE, VersionedFolder
+from marketgauge.sources.tables import CHANGE, FULL, VersionedFolder
 
 MAX_CHANGES = 50
 
@@ -20,10 +20,10 @@ class _GrowingTable(VersionedFolder):
 
     def _add_once(self, rows: DataFrame, label: str) -> bool:
         """Write a change unless it repeats the last one, which is all that a stream replays."""
-        label = f"{CHANGE}-{label}"
-        if label == next((v.label for v in self.versions() if not v.is_full), None):
+        latest = self.latest()
+        if latest and latest.label in (f"{CHANGE}-{label}", f"{FULL}-{label}"):
             return False
-        self.commit(rows.select(*self.schema.names).write.parquet, label)
+        self.commit(rows.select(*self.schema.names).write.parquet, f"{CHANGE}-{label}")
         return True
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -68,9 +68,10 @@ class KeyedTable(_GrowingTable):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
         """Store rows of distinct keys unless the last upsert had this label; tell if it wrote."""
-        wrote = self._add_once(rows, label or uuid4().hex)
+        label = label or uuid4().hex
+        wrote = self._add_once(rows, label)
         if len(self.live_paths()) > self.max_changes:
-            self.commit(self.read().write.parquet)
+            self.commit(self.read().write.parquet, f"{FULL}-{label}")
         return wrote
 
     def read(self) -> DataFrame:

@@ -42,14 +42,16 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
-    """Add one Parquet file to a raw table."""
+    """Add one Parquet file to a raw table. It appears whole, as a running stream needs it to."""
     fields = [field.split() for field in RAW_SCHEMAS[name].split(",")]
     schema = pa.schema([(column, ARROW_TYPES[data_type]) for column, data_type in fields])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table_dir = folder / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     file = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    hidden = table_dir / ".incoming"
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(file)
 
 
 def order(order_id: str, customer: str = "c", day: float = 0, delay: int | None = 0) -> tuple:
@@ -84,7 +86,10 @@ def review(
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """A marketplace full of nulls, ties, copies and dangling ids, with one hot key of each kind."""
+    """A marketplace full of nulls, ties, copies and dangling ids, with one hot key of each kind.
+
+    A third of the items are copies of one row.
+    """
     rng = random.Random(seed)
 
     def sometimes(value: object) -> object:
@@ -148,7 +153,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             row = review(order_id, sometimes(rng.randrange(6)), answered, rng.choice("rRé"))
             tables["raw_reviews"] += [row] * rng.choice([1] * 9 + [2])
 
-    tables["raw_order_items"] += [tables["raw_order_items"][-1]] * 300
+    tables["raw_order_items"] += [tables["raw_order_items"][-1]] * 850
     for rows in tables.values():
         rng.shuffle(rows)
     return tables

@@ -7,6 +7,7 @@ import pytest
 from marketgauge import plain_sql
 from marketgauge.jobs import JOBS
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
+from marketgauge.plans.core import Core
 from marketgauge.session import overridden
 from tests.comparison import STATEMENTS, assert_matches_sql
 
@@ -31,7 +32,7 @@ def compare(spark, job, source_dir):
 def comparisons(request, spark):
     """The selected jobs' comparisons. They run side by side, as each leaves most cores idle."""
     source_dir = request.getfixturevalue(request.param)
-    own_tests = [test for test in request.session.items if test.module is request.module]
+    own_tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     selected = sorted({test.callspec.params["job"] for test in own_tests})
     with overridden(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
         return {job: pool.submit(compare, spark, job, source_dir) for job in selected}
@@ -40,3 +41,9 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_equals_its_statement(comparisons, job):
     comparisons[job].result()
+
+
+def test_the_odd_tables_take_the_paths_for_hot_groups(spark, odd_dir):
+    with overridden(spark, UNFRIENDLY_SESSION):
+        assert Core(spark, odd_dir).hot_items("order_id") is not None
+        assert Core(spark, odd_dir).hot_items("product_id") is not None

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from marketgauge.sources.csv_files import load_raw_csv, read_csv, write_csv
 from marketgauge.sources.growing_tables import AppendTable, KeyedTable, PartitionedTable
 from marketgauge.sources.raw import read_raw
 from marketgauge.sources.schemas import RAW_SCHEMAS
-from marketgauge.sources.scratch import CHECKPOINT_SETTING, stage
+from marketgauge.sources.scratch import CHECKPOINT_SETTING, scratch_path, stage
 from marketgauge.sources.tables import Table, tables_below
 from tests.comparison import assert_rows
 
@@ -105,6 +106,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, frame):
     assert all(shared.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "pairs")
+
+
 def test_any_text_time_and_number_survive_csv(spark, frame, tmp_path):
     rows = [
         (text, datetime(2022, 3, 13, 2, 30, 0, 1000 * n + 1), 1 / (n + 3), text)

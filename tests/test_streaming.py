@@ -1,5 +1,7 @@
 """Arrival order, batch boundaries, crashes and restarts change no streaming result."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -58,6 +60,24 @@ def test_a_restart_takes_in_just_the_new_files(spark, tmp_path, job):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_running_stream_can_be_read_while_it_takes_in_new_files(spark, tmp_path):
+    job, source, output = monitors.stream_daily_orders, tmp_path / "source", tmp_path / "output"
+    rest = deliver_first_part(source, job)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, str(source), str(output), pace=Pace("1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(source, "raw_orders", rest["raw_orders"])
+            query.processAllAvailable()
+            days = job(spark, str(source), str(output), pace=Pace(paused=True))
+            assert_matches_sql(days, str(source), plain_sql.statement("daily_orders"))
+        finally:
+            query.stop()
+
+
 @pytest.mark.parametrize("stored", [False, True])
 @pytest.mark.parametrize(
     "job",
