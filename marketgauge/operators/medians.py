@@ -31,7 +31,7 @@ def with_lower_median(
     if hot is not None:
         counts = stage(counts, "counts")
         large = counts.where(hot)
-        medians = lower_median(large, groups, value, name, weight)
+        medians = stage(lower_median(large, groups, value, name, weight), "medians")
         others = with_lower_median(counts.where(~hot), groups, value, name, weight=weight, hot=None)
         return others.unionByName(lookup(large, medians, groups))
 
@@ -49,8 +49,8 @@ def lower_median(
     """One row per group with its lower median as ``name``, for groups that are all large.
 
     Spark's exact percentile holds a group's distinct values in one task's memory. Here cell totals
-    point to the one cell that holds the median, and only that cell is sorted. ``rows`` are read
-    twice, so they should be stored.
+    point to the one cell that holds the median, and only that cell is shuffled and sorted.
+    ``rows`` are read twice, so they should be stored.
     """
     counts = rows.select(
         *groups,
@@ -66,9 +66,12 @@ def lower_median(
         return parts.where((middle - F.col(before)).between(1, F.col(own)))
 
     cells = holding_middle(cell_offsets(counts, groups), "cell_offset", "cell_weight")
-    distinct = counts.groupBy(*groups, "cell", value).agg(F.sum("weight").alias("weight"))
-    candidates = weight_before(distinct, cells, groups, [value])
-    medians = holding_middle(candidates, "weight_before", "weight")
+    candidates = (
+        lookup(counts, stage(cells, "middle-cells"), [*groups, "cell"], "inner")
+        .groupBy(*cells.columns, value)
+        .agg(F.sum("weight").alias("weight"))
+    )
+    medians = holding_middle(weight_before(candidates, groups, [value]), "weight_before", "weight")
     return medians.select(*groups, F.col(value).alias(name))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.running_counts import cell_offsets, number_cell, weight_before
+from marketgauge.operators.running_counts import number_cell, running_counts
 from marketgauge.sources.scratch import stage
 
 
@@ -57,7 +57,7 @@ def with_ranks(
         .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
         .withColumn("cell", number_cell("_value"))
     )
-    ordered = weight_before(counts, cell_offsets(counts, scope), scope, ["_value"])
+    ordered = running_counts(counts, scope, ["_value"])
     ranks = stage(ordered.select(*scope, "_value", rule.alias("_rank")), "ranks")
 
     for index, (key, name) in enumerate(zip(keys, values, strict=True)):

@@ -46,13 +46,20 @@ def cell_offsets(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def weight_before(
-    counts: DataFrame, cells: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+    counts: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Keep the rows of the given ``cell_offsets``, adding the ``weight_before`` each in its group.
+    """Add the ``weight_before`` each row in its group, to rows that have their ``cell_offset``.
 
     ``order`` must agree with the order of the cells and leave no ties within a group.
     """
     in_cell = Window.partitionBy(*groups, "cell").orderBy(*order)
     running = F.sum("weight").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
-    located = lookup(counts, cells, [*groups, "cell"], "inner")
-    return located.withColumn("weight_before", F.col("cell_offset") + running - F.col("weight"))
+    return counts.withColumn("weight_before", F.col("cell_offset") + running - F.col("weight"))
+
+
+def running_counts(
+    counts: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add the ``cell_offsets`` and ``weight_before`` to rows with a ``cell`` and a ``weight``."""
+    located = lookup(counts, cell_offsets(counts, groups), [*groups, "cell"])
+    return weight_before(located, groups, order)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.running_counts import cell_offsets, weight_before
+from marketgauge.operators.running_counts import running_counts
 from marketgauge.sources.scratch import stage
 
 
@@ -31,7 +31,7 @@ def with_positions(
     """
     ranges = rows.repartitionByRange(*groups, *order).withColumn("cell", F.spark_partition_id())
     counts = stage(ranges, "ranges").withColumn("weight", F.lit(1))
-    numbered = weight_before(counts, cell_offsets(counts, groups), groups, order)
+    numbered = running_counts(counts, groups, order)
     return numbered.select(*rows.columns, (F.col("weight_before") + 1).alias("position"))
 
 
