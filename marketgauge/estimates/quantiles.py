@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.measures import freight_per_km
 from marketgauge.functions.scorecard import Metric
-from marketgauge.operators.medians import approximate_median
+from marketgauge.operators.joins import lookup
 from marketgauge.operators.scoring import with_scores
 from marketgauge.plans.core import Core
 from marketgauge.plans.customers import RFM_COLUMNS, measure_customers
 from marketgauge.plans.marts import sales
-from marketgauge.plans.products import with_category, with_price_position
+from marketgauge.plans.prices import CATEGORY_PRICE, with_price_position
+from marketgauge.plans.products import with_category
 from marketgauge.plans.scorecards import CUSTOMER_CARD
 from marketgauge.sources.literals import number_array
 from marketgauge.sources.scratch import stage
@@ -31,16 +32,19 @@ def market_median_price_approx(spark: SparkSession, source_dir: str) -> DataFram
     by_product = Core(spark, source_dir).items.groupBy("product_id")
     return by_product.agg(
         F.count("price").alias("priced_units"),
-        F.percentile_approx("price", 0.5, ACCURACY).alias("market_median_price"),
+        _sketched_median("price").alias("market_median_price"),
     )
 
 
 def product_price_position_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's price position from sketched product medians and category medians of those."""
     core = Core(spark, source_dir)
-    prices = sales(core, "product_id", "price")
-    medians = approximate_median(prices, ["product_id"], "price", "median_price")
-    return with_price_position(with_category(core, medians), approximate_median)
+    by_product = sales(core, "product_id", "price").groupBy("product_id")
+    medians = by_product.agg(_sketched_median("price").alias("median_price"))
+    products = stage(with_category(core, medians), "products")
+    typical = _sketched_median("median_price").alias(CATEGORY_PRICE)
+    categories = stage(products.groupBy("category_en").agg(typical), "categories")
+    return with_price_position(lookup(products, categories, "category_en"))
 
 
 def freight_per_km_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,6 +84,10 @@ def customer_scores_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _sketched_median(column: str) -> Column:
+    return F.percentile_approx(column, 0.5, ACCURACY)
+
+
 def _with_estimated_rank(rows: DataFrame, metric: Metric, summary: Row) -> DataFrame:
     """Add a percent rank from the number of sketched quantiles that lie below the row's value."""
     quantiles, known, total = summary

@@ -1,7 +1,8 @@
-"""Medians of groups of any size. Each is one of the group's values, never an average of two.
+"""Exact medians of groups of any size.
 
 The lower median is the middle value, or the smaller of the two middle values. Nulls are skipped,
-and a group without values gets null.
+and a group without values gets null. Spark's own exact percentile is not used, because it holds a
+group's distinct values in one task's memory.
 """
 
 from collections.abc import Sequence
@@ -15,49 +16,46 @@ from marketgauge.sources.scratch import stage
 
 
 def with_lower_median(
-    counts: DataFrame,
+    rows: DataFrame,
     groups: Sequence[str],
     value: str,
     name: str,
     *,
-    weight: str,
     hot: Column | None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Add the group's lower median, as ``name``, to rows that each count ``weight`` times.
+    """Add each group's lower median as ``name``. With ``weight``, a row counts that many times.
 
-    Ordinary groups take one shuffle, which a following aggregate per group can share. The groups
-    that meet the ``hot_groups`` condition are divided between tasks by ``lower_median``.
+    Ordinary groups take one shuffle, which a following aggregate per group can share. The rows that
+    meet the ``hot_groups`` condition stay where they are, and are read several times: given such a
+    condition, ``rows`` should be stored.
     """
-    if hot is not None:
-        counts = stage(counts, "counts")
-        large = counts.where(hot)
-        medians = stage(lower_median(large, groups, value, name, weight), "medians")
-        others = with_lower_median(counts.where(~hot), groups, value, name, weight=weight, hot=None)
-        return others.unionByName(lookup(large, medians, groups))
+    times = F.col(weight) if weight else F.lit(1)
+    if hot is None:
+        return _by_sorting(rows, groups, value, name, times)
+    large = rows.where(hot)
+    medians = stage(_by_cells(large, groups, value, name, times), "medians")
+    others = _by_sorting(rows.where(~hot), groups, value, name, times)
+    return others.unionByName(lookup(large, medians, groups))
 
+
+def _by_sorting(
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, weight: Column
+) -> DataFrame:
+    """The rows, with the first value by which their sorted group has passed half its weight."""
     rising = Window.partitionBy(*groups).orderBy(value)
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    known = F.sum(F.when(F.isnotnull(value), F.col(weight)))
+    known = F.sum(F.when(F.isnotnull(value), weight))
     so_far = known.over(rising.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    upper_half = counts.withColumn(name, F.when(2 * so_far >= known.over(whole), F.col(value)))
+    upper_half = rows.withColumn(name, F.when(2 * so_far >= known.over(whole), F.col(value)))
     return upper_half.withColumn(name, F.min(name).over(whole))
 
 
-def lower_median(
-    rows: DataFrame, groups: Sequence[str], value: str, name: str, weight: str | None = None
+def _by_cells(
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, weight: Column
 ) -> DataFrame:
-    """One row per group with its lower median as ``name``, for groups that are all large.
-
-    Spark's exact percentile holds a group's distinct values in one task's memory. Here cell totals
-    point to the one cell that holds the median, and only that cell is shuffled and sorted.
-    ``rows`` are read twice, so they should be stored.
-    """
-    counts = rows.select(
-        *groups,
-        value,
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        number_cell(value).alias("cell"),
-    )
+    """One row per group. Totals per cell point to the middle one, and only that cell is sorted."""
+    counts = rows.select(*groups, value, weight.alias("weight"), number_cell(value).alias("cell"))
     # Nulls sort first, so the middle of a group without values is its last null.
     known = F.col("group_weight") - F.col("null_weight")
     middle = F.col("null_weight") + F.shiftright(known + 1, 1)
@@ -73,10 +71,3 @@ def lower_median(
     )
     medians = holding_middle(weight_before(candidates, groups, [value]), "weight_before", "weight")
     return medians.select(*groups, F.col(value).alias(name))
-
-
-def approximate_median(
-    rows: DataFrame, groups: Sequence[str], value: str, name: str, accuracy: int = 1000
-) -> DataFrame:
-    """A value whose position is within ``1 / accuracy`` of each group's middle, in one shuffle."""
-    return rows.groupBy(*groups).agg(F.percentile_approx(value, 0.5, accuracy).alias(name))

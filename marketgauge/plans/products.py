@@ -1,7 +1,5 @@
 """Product scoring: popularity, satisfaction, delivery, price position and shipping burden."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,24 +7,24 @@ from marketgauge.functions.measures import (
     freight_per_km,
     is_bad_review,
     is_late,
-    ratio,
     two_decimals,
     weighted_mean,
     weighted_stddev,
 )
 from marketgauge.functions.scorecard import Scorecard
-from marketgauge.operators.joins import lookup
-from marketgauge.operators.medians import lower_median, with_lower_median
 from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import product_facts, sales
 from marketgauge.plans.parcels import order_lines
+from marketgauge.plans.prices import (
+    price_points,
+    with_category_price,
+    with_median_price,
+    with_price_position,
+)
 from marketgauge.plans.scorecards import PRODUCT_CARD
-from marketgauge.sources.scratch import stage
 from marketgauge.sources.tables import output_table
 
-Median = Callable[[DataFrame, Sequence[str], str, str], DataFrame]
-
 KPI_COLUMNS = (
     "product_id",
     "category_en",
@@ -46,12 +44,6 @@ KPI_COLUMNS = (
 )
 
 
-def with_median_price(core: Core, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the product's ``median_price`` to counts of the ``units`` sold at each price."""
-    product, hot = [*by, "product_id"], core.hot_items("product_id")
-    return with_lower_median(counts, product, "price", "median_price", weight="units", hot=hot)
-
-
 def measure_products(core: Core) -> DataFrame:
     """Units, revenue, prices, reviews, delivery, freight, category and size of every sold product.
 
@@ -120,19 +112,9 @@ def with_category(core: Core, medians: DataFrame) -> DataFrame:
     return described.select("product_id", "category_en", "median_price")
 
 
-def with_price_position(products: DataFrame, median: Median = lower_median) -> DataFrame:
-    """Compare each ``median_price`` with the median of those in the same, known category."""
-    products = stage(products, "products")
-    categorised = products.where(F.isnotnull("category_en"))
-    typical = median(categorised, ["category_en"], "median_price", "cat_median_of_medians")
-    # Stored, so that Spark sees that it can broadcast them before it shuffles the products.
-    compared = lookup(products, stage(typical, "category-prices"), "category_en")
-    return compared.withColumn("price_position", ratio("median_price", "cat_median_of_medians"))
-
-
 def product_metrics(core: Core) -> DataFrame:
     """All that a score needs of every sold product, without the cost of counting customers."""
-    return with_price_position(measure_products(core))
+    return with_price_position(with_category_price(measure_products(core)))
 
 
 def score_products(core: Core, card: Scorecard = PRODUCT_CARD) -> DataFrame:
@@ -140,7 +122,7 @@ def score_products(core: Core, card: Scorecard = PRODUCT_CARD) -> DataFrame:
 
     Products with too few units for a score still shape their category's typical price.
     """
-    products = with_price_position(with_demand(core, measure_products(core)))
+    products = with_price_position(with_category_price(with_demand(core, measure_products(core))))
     return score(products, card).select(
         *(name for name in KPI_COLUMNS if name != "orders"),
         *(two_decimals(name).alias(name) for name in [*card.subscore_columns, card.score_column]),
@@ -185,10 +167,9 @@ def product_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sold product's median price over its category's median of product medians."""
     core = Core(spark, source_dir)
-    by_price = sales(core, "product_id", "price").groupBy("product_id", "price")
-    prices = with_median_price(core, by_price.agg(F.count("*").alias("units")))
+    prices = with_median_price(core, price_points(sales(core, "product_id", "price")))
     medians = prices.select("product_id", "median_price").distinct()
-    return with_price_position(with_category(core, medians))
+    return with_price_position(with_category_price(with_category(core, medians)))
 
 
 def product_metric_ranks(

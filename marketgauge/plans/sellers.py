@@ -9,19 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgauge.functions.measures import (
-    freight_per_km,
-    is_bad_review,
-    is_late,
-    ratio,
-    weighted_mean,
-)
+from marketgauge.functions.measures import freight_per_km, is_bad_review, is_late, weighted_mean
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import order_facts, sales, with_product_and_seller, with_route
 from marketgauge.plans.parcels import join_on_order, parcel_totals, parcels
-from marketgauge.plans.products import with_median_price
+from marketgauge.plans.prices import compare_offers, offers, price_points
 from marketgauge.plans.scorecards import SELLER_CARD
 from marketgauge.plans.views import latest_scores
 from marketgauge.sources.tables import output_table
@@ -91,30 +85,6 @@ def parcel_outcomes(core: Core) -> DataFrame:
     )
 
 
-def price_points(items: DataFrame, *by: str) -> DataFrame:
-    """The ``units`` that each seller sold of each product at each price."""
-    return items.groupBy(*by, "product_id", "seller_id", "price").agg(F.count("*").alias("units"))
-
-
-def compare_prices(core: Core, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From ``price_points``, each seller's mean price for a product against its median price."""
-    return (
-        with_median_price(core, points, by)
-        .groupBy(*by, "seller_id", "product_id")
-        .agg(
-            F.sum("units").alias("units_sold_product"),
-            weighted_mean(F.col("price"), "units").alias("seller_avg_price"),
-            F.max("median_price").alias("market_median_price"),
-        )
-        .withColumn("price_index", ratio("seller_avg_price", "market_median_price"))
-    )
-
-
-def offers(core: Core) -> DataFrame:
-    """Each seller's ``price_index`` per product over all items, also those of unknown orders."""
-    return compare_prices(core, price_points(core.items))
-
-
 def price_levels(seller_offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each seller's mean price index, in which every product counts once."""
     by_seller = seller_offers.groupBy(*by, "seller_id")
@@ -149,7 +119,9 @@ def seller_ratings(core: Core) -> DataFrame:
     return core.stored_or("seller_scores", lambda: score_sellers(core))
 
 
-def score_sellers_by_period(core: Core, periods: Column) -> DataFrame:
+def score_sellers_by_period(
+    core: Core, periods: Column, card: Scorecard = SELLER_CARD
+) -> DataFrame:
     """Score the sellers afresh for each ``period``, as if only that period's orders existed.
 
     ``periods`` is an expression over ``purchase_date``: the array of periods that an order counts
@@ -160,9 +132,9 @@ def score_sellers_by_period(core: Core, periods: Column) -> DataFrame:
     dated = parcel_outcomes(core).where(F.isnotnull("purchase_date"))
     outcomes = dated.withColumn("period", F.explode(periods))
     items = sales(core, "product_id", "seller_id", "price", "purchase_date")
-    points = price_points(items.withColumn("periods", periods), "periods")
-    period_offers = compare_prices(core, points.withColumn("period", F.explode("periods")), by)
-    return score(combine_metrics(outcomes, period_offers, by), SELLER_CARD, by)
+    points = price_points(items.withColumn("periods", periods), "periods", "seller_id")
+    period_offers = compare_offers(core, points.withColumn("period", F.explode("periods")), by)
+    return score(combine_metrics(outcomes, period_offers, by), card, by)
 
 
 def seller_scores(

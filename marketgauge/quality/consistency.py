@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from marketgauge.functions.measures import ratio
 from marketgauge.plans.core import Core
 from marketgauge.plans.parcels import parcels
-from marketgauge.plans.products import with_median_price
-from marketgauge.plans.sellers import price_points
+from marketgauge.plans.prices import price_points, with_median_price
 from marketgauge.sources.scratch import stage
 
 
@@ -82,7 +81,7 @@ def price_outliers(spark: SparkSession, source_dir: str, *, factor: int = 20) ->
     core = Core(spark, source_dir)
     price, median = F.col("price"), F.col("median_price")
     is_outlier = (median > 0) & ((price >= median * factor) | (price * factor <= median))
-    outliers = with_median_price(core, price_points(core.items)).where(is_outlier)
+    outliers = with_median_price(core, price_points(core.items, "seller_id")).where(is_outlier)
     return outliers.withColumns(
         {
             "price_factor": ratio("price", "median_price"),

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from marketgauge.concurrency import run_each
 from marketgauge.functions.measures import denoised, weighted_mean
 from marketgauge.operators.joins import lookup, union_all
-from marketgauge.operators.medians import lower_median
 from marketgauge.operators.scoring import score
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import sales
-from marketgauge.plans.products import measure_products, with_price_position
+from marketgauge.plans.prices import CATEGORY_PRICE, with_category_price, with_price_position
+from marketgauge.plans.products import measure_products
 from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form
 from marketgauge.plans.scorecards import PRODUCT_CARD, UNSCORED
 from marketgauge.sources.scratch import stage
@@ -83,11 +83,11 @@ def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Products without a category form a row too, although none is priced against that row's median.
     """
-    products = stage(measure_products(Core(spark, source_dir)), "products")
+    products = with_category_price(measure_products(Core(spark, source_dir)))
     scored = score(with_price_position(products), PRODUCT_CARD)
     scores = scored.select("product_id", "overall_product_score", "product_tier")
     tier = F.col("product_tier")
-    categories = (
+    return (
         products.join(scores, "product_id", "left")
         .groupBy("category_en")
         .agg(
@@ -97,10 +97,9 @@ def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
             F.avg("overall_product_score").alias("avg_score"),
             F.count_if(tier == "HERO").alias("hero_products"),
             weighted_mean(tier.eqNullSafe("RISKY"), "units_sold").alias("risky_unit_share"),
+            F.max(CATEGORY_PRICE).alias(CATEGORY_PRICE),
         )
     )
-    prices = lower_median(products, ["category_en"], "median_price", "cat_median_of_medians")
-    return lookup(categories, prices, "category_en")
 
 
 def _all_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from marketgauge.operators.joins import lookup
 from marketgauge.operators.top_lists import first_unowned, top_per_group, with_positions
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import sales
+from marketgauge.plans.prices import offers
 from marketgauge.plans.products import product_ratings
-from marketgauge.plans.sellers import offers, seller_ratings
+from marketgauge.plans.sellers import seller_ratings
 from marketgauge.sources.scratch import stage
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.dates import hours_between
 from marketgauge.functions.measures import denoised, is_bad_review, is_late, ratio, share
+from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.joins import lookup
 from marketgauge.plans.core import Core
 from marketgauge.plans.parcels import parcels
-from marketgauge.plans.scorecards import UNSCORED
+from marketgauge.plans.scorecards import SELLER_CARD, UNSCORED
 from marketgauge.plans.sellers import score_sellers_by_period, served_orders
 from marketgauge.plans.views import closing_date, dated_orders
 from marketgauge.sources.scratch import stage
@@ -18,7 +19,9 @@ from marketgauge.sources.scratch import stage
 ROLLING_DAYS = 30
 
 
-def seller_tier_history(spark: SparkSession, source_dir: str, *, quarters: int = 4) -> DataFrame:
+def seller_tier_history(
+    spark: SparkSession, source_dir: str, *, quarters: int = 4, card: Scorecard = SELLER_CARD
+) -> DataFrame:
     """Rescore all sellers for each quarter with trade, on the ``quarters`` that end with it.
 
     ``previous_tier`` is null unless the seller was also scored for the quarter just before.
@@ -27,7 +30,7 @@ def seller_tier_history(spark: SparkSession, source_dir: str, *, quarters: int =
     quarter = F.trunc("purchase_date", "quarter")
     counted_in = F.array(*(F.add_months(quarter, 3 * ahead) for ahead in range(quarters)))
     with_trade = F.lit(dated_orders(core.orders).agg(F.collect_set(quarter)).first()[0])
-    scored = score_sellers_by_period(core, F.array_intersect(counted_in, with_trade))
+    scored = score_sellers_by_period(core, F.array_intersect(counted_in, with_trade), card)
 
     history = Window.partitionBy("seller_id").orderBy("period")
     adjacent = F.lag("period").over(history) == F.add_months("period", -3)
@@ -42,13 +45,13 @@ def seller_tier_history(spark: SparkSession, source_dir: str, *, quarters: int =
 
 
 def seller_score_backtest(
-    spark: SparkSession, source_dir: str, *, test_days: int = 180
+    spark: SparkSession, source_dir: str, *, test_days: int = 180, card: Scorecard = SELLER_CARD
 ) -> DataFrame:
     """Tier the sellers without the last ``test_days``, then measure how each tier did in them."""
     core = Core(spark, source_dir)
     cutoff = closing_date(core.orders, test_days)
     is_earlier = F.col("purchase_date") <= cutoff
-    tiers = score_sellers_by_period(core, F.when(is_earlier, F.array(cutoff)))
+    tiers = score_sellers_by_period(core, F.when(is_earlier, F.array(cutoff)), card)
     later = served_orders(core).where(~is_earlier)
     return (
         lookup(later, tiers.select("seller_id", "seller_tier"), "seller_id")

@@ -18,7 +18,7 @@ UNFRIENDLY_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
-    MIN_HOT_ROWS_SETTING: "50",
+    MIN_HOT_ROWS_SETTING: "5",
 }
 SETTINGS = {"small_dir": {}, "odd_dir": UNFRIENDLY_SESSION, "empty_dir": {}}
 

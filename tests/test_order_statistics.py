@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketgauge.operators.medians import lower_median, with_lower_median
+from marketgauge.operators.medians import with_lower_median
 from marketgauge.operators.ranking import mid_rank, neutral_percent_rank, percent_rank, with_ranks
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING, hot_groups
 from marketgauge.operators.top_lists import first_unowned, with_positions
@@ -59,11 +59,9 @@ def test_medians_of_hot_and_ordinary_groups_are_exact(frame, rows):
         return statistics.median_low(values) if values else None
 
     table = frame(rows, "g string, x double, n bigint")
-    hot = F.col("g").eqNullSafe(None)
-    found = with_lower_median(table, ["g"], "x", "median", weight="n", hot=hot)
-    assert_rows(found, [(*row, median(row[0])) for row in rows])
-    per_group = {group: median(group) for group, _, _ in rows}
-    assert_rows(lower_median(table, ["g"], "x", "median", "n"), per_group.items())
+    for hot in (None, F.isnull("g"), F.lit(True)):
+        found = with_lower_median(table, ["g"], "x", "median", hot=hot, weight="n")
+        assert_rows(found, [(*row, median(row[0])) for row in rows])
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
