@@ -23,6 +23,7 @@ from marketgauge.reports import (
     distributions,
     logistics,
     merchandising,
+    refresh_changes,
     retention,
     review_drivers,
     scenarios,
@@ -98,6 +99,7 @@ GROUPS: dict[str, list[Job]] = {
     ],
     "Dashboards": [
         distributions.tier_distribution,
+        refresh_changes.tier_changes,
         distributions.score_histogram,
         distributions.revenue_by_tier,
         distributions.category_scorecard,

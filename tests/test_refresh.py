@@ -14,6 +14,7 @@ from marketgauge.plans.core import CORE_TABLES, Core, core_orders, core_sellers
 from marketgauge.plans.scorecards import SELLER_CARD
 from marketgauge.quality.validation import validate_raw_keys, validate_raw_tables
 from marketgauge.reports.distributions import tier_distribution
+from marketgauge.reports.refresh_changes import tier_changes
 from marketgauge.sources.folders import Folder
 from marketgauge.sources.tables import VersionedFolder, output_table
 from tests.comparison import assert_matches_sql, assert_rows, select
@@ -55,6 +56,27 @@ def test_reports_use_the_tuned_scores_of_a_bucketed_refresh(spark, odd_dir, tmp_
     assert_rows(Core(spark, output).orders, [*select(odd_dir, "FROM core_orders"), order("new")])
 
 
+def test_tier_changes_compare_the_last_two_versions(spark, frame, tmp_path):
+    def store(*rows):
+        for name, (card, _, _) in refresh.SCORE_TABLES.items():
+            scores = frame(rows, "id string, score double, tier string")
+            named = scores.toDF(card.key_column, card.score_column, card.tier_column)
+            output_table(spark, str(tmp_path), name).replace(named)
+
+    store(("steady", 10.0, "LOW"))
+    with pytest.raises(FileNotFoundError):
+        tier_changes(spark, str(tmp_path))
+    store(("steady", 90.0, "HIGH"), ("fallen", 85.0, "HIGH"), ("gone", 5.0, "LOW"))
+    store(("steady", 95.0, "HIGH"), ("fallen", 15.0, "LOW"), ("new", 5.0, "LOW"))
+    moves = [
+        ("fallen", 85.0, "HIGH", 15.0, "LOW"),
+        ("gone", 5.0, "LOW", None, "UNSCORED"),
+        ("new", None, "UNSCORED", 5.0, "LOW"),
+    ]
+    expected = [(name, *move) for name in refresh.SCORE_TABLES for move in moves]
+    assert_rows(tier_changes(spark, str(tmp_path)), expected)
+
+
 def test_a_bad_number_keeps_the_old_table_and_stops_the_later_stages(spark, tmp_path):
     output = str(tmp_path / "output")
     good = write_tables(tmp_path / "good", raw_sellers=[("s", "7", None, None)])

@@ -106,6 +106,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, frame):
     assert all(shared.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_an_intermediate_table_outlives_its_executor(spark):
+    counts = stage(spark.range(1000).repartition(4), "numbers").groupBy(F.col("id") > 9).count()
+    before = counts.collect()
+
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached)
+    assert_rows(counts, before)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
