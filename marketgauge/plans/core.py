@@ -213,8 +213,8 @@ def build_core_layer(
     A table whose write fails or is stopped keeps its earlier content.
 
     With ``buckets``, orders, items, payments and reviews are stored divided by order into that many
-    parts. This costs one shuffle now and spares every later job its own. A table in which one order
-    is hot is stored undivided.
+    parts. This costs one shuffle now and spares later jobs that of the items by order. A table in
+    which one order is hot is stored undivided.
     """
     store = partial(store_core_table, spark, source_dir, output_dir, buckets=buckets)
     return null_profile(run_each(spark, store, CORE_TABLES))
