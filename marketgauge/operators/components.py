@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.operators.joins import lookup
-from marketgauge.sources.scratch import stage
+from marketgauge.sources.scratch import Workspace
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = stage(links.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _only_stars(links):
-        links = stage(_small_star(_large_star(links)), "links")
+    with Workspace(edges.sparkSession) as work:
+        links = work.stage(links.where(F.col("node") != F.col("root")).distinct(), "links")
+        while not _only_stars(links):
+            links = work.stage(_small_star(_large_star(links)), "links")
+        work.keep("links")
     return links
 
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# As a hash table, this many rows of a few keys and numbers take about 100 MB.
+MAX_BROADCAST_ROWS_SETTING = "spark.marketgauge.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -26,6 +30,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows and, if they are few, mark it for a broadcast.
+
+    That spares a much larger table its shuffle. Beyond the limit the join shuffles as usual.
+    """
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return F.broadcast(table) if table.count() <= limit else table
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

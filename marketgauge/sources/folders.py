@@ -41,3 +41,7 @@ class Folder:
             raise FileExistsError(f"{self._path.toString()}/{name}")
         self.add_folder(name)
         self._system.deleteOnExit(self._new_path(self._path, name))
+
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for a folder that the same run has made."""
+        self._system.delete(self._path, True)

@@ -1,11 +1,13 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Every Spark application makes one folder of its own there, which goes away when it ends.
+Every Spark application makes one folder of its own there, which goes away when it ends. Only a
+session on one machine may leave the setting out; it then uses that machine's temporary folder.
 """
 
 import logging
 import re
 import tempfile
+from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
@@ -27,11 +29,41 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a cache, it also lets each reader
     prune columns and gives Spark the table's true size to decide on a broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    log.info("Computing the intermediate table %s", name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, name))
+
+
+class Workspace:
+    """Intermediate tables that are only needed inside a ``with`` block, and go when it ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for name in list(self._paths):
+            self._remove(name)
+
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``stage``. The table replaces this workspace's earlier one of the same name.
+
+        So a loop holds two rounds on disk at most, however long it runs.
+        """
+        path = scratch_path(self._spark, name)
+        table = _store(rows, path)
+        self._remove(name)
+        self._paths[name] = path
+        return table
+
+    def keep(self, name: str) -> None:
+        """Let the table of this name outlive the block."""
+        del self._paths[name]
+
+    def _remove(self, name: str) -> None:
+        if name in self._paths:
+            Folder(self._spark, self._paths.pop(name)).remove()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -51,6 +83,12 @@ def application_folder(spark: SparkSession) -> str:
         return _own_folders[key]
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    log.info("Computing the intermediate table %s", path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -58,5 +96,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketgauge-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
