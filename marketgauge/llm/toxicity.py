@@ -35,8 +35,11 @@ from marketgauge.sources.scratch import Workspace
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
-# A term is telling if it is in this many toxic texts, and they are this share of all that have it.
+# A term is telling if it is in this many toxic texts, and they account for this share of its use.
 MIN_SUPPORT, MIN_PRECISION = 3, 0.6
+# A text's use of a term counts up to this many occurrences, and every term is credited with about
+# three civil ones, so that a rare one has to prove itself.
+MAX_REPEATS, CIVIL_USE = 4, 2.0
 # Each toxic text puts forward only its most telling terms. Otherwise every word of a toxic text
 # with many copies would pass for abuse.
 NOMINATIONS = 3
@@ -142,19 +145,25 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=2**21):
             words, labels = Words(chunk["text"], AT_PUNCTUATION), chunk["label"].to_numpy()
+            worth = _word_worth(words.counts)
             for places, hashes in terms(words):
                 order = np.argsort(hashes, kind="stable")
                 hashes, texts = hashes[order], owners_of(words.counts)[places[order]]
-                once = run_starts(hashes) | run_starts(texts)
-                distinct, slots, having = np.unique(hashes[once], False, True, True)
-                toxic = np.bincount(slots, labels[texts[once]]).astype(float)
-                yield pa.record_batch({"term": distinct.view("i8"), "toxic": toxic, "all": having})
-
-    counted = sample.select("text", "label").mapInArrow(count, "term long, toxic double, all long")
-    toxic, precision = F.sum("toxic"), F.round(F.sum("toxic") / (F.sum("all") + 1), 6)
+                firsts = np.flatnonzero(run_starts(hashes) | run_starts(texts))
+                repeats = np.minimum(np.diff(firsts, append=len(hashes)), MAX_REPEATS)
+                distinct, slots = np.unique(hashes[firsts], return_inverse=True)
+                label, use = labels[texts[firsts]], repeats * worth[texts[firsts]]
+                parts = {"texts": label, "toxic": label * use, "all": use}
+                sums = {name: np.bincount(slots, parts[name]).astype(float) for name in parts}
+                yield pa.record_batch({"term": distinct.view(np.int64), **sums})
+
+    columns = "term long, texts double, toxic double, all double"
+    precision = F.round(F.sum("toxic") / (F.sum("all") + CIVIL_USE), 6)
     telling = (
-        counted.groupBy("term")
-        .agg(F.round(toxic).alias("support"), precision.alias("precision"))
+        sample.select("text", "label")
+        .mapInArrow(count, columns)
+        .groupBy("term")
+        .agg(F.round(F.sum("texts")).alias("support"), precision.alias("precision"))
         .where((F.col("support") >= MIN_SUPPORT) & (F.col("precision") >= MIN_PRECISION))
         .orderBy(F.desc("precision"), "term")
         .limit(max_terms)
