@@ -15,7 +15,7 @@ from marketgauge.llm.optimize import sigmoid
 
 BINS = 128
 PAIR_BINS = 16
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.2
 TREE_DEPTH = 2
 # Added to a leaf's curvature, so that a leaf of few rows takes a small step.
 LEAF_PENALTY = 1.0
@@ -52,7 +52,7 @@ class AdditiveModel(NamedTuple):
 
 
 def fit_additive_model(
-    rows: np.ndarray, labels: np.ndarray, *, prior: float = 0.5, rounds: int = 40, pairs: int = 8
+    rows: np.ndarray, labels: np.ndarray, *, prior: float = 0.5, rounds: int = 30, pairs: int = 8
 ) -> AdditiveModel:
     """Fit to rows of finite features. ``prior`` counts as one more label, and decides if alone."""
     rate = (labels.sum() + prior) / (len(labels) + 1)
@@ -92,14 +92,26 @@ def _edges(values: np.ndarray, bins: int) -> np.ndarray:
 def _boost(
     terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, rounds: int
 ) -> None:
-    """Grow the terms' tables, and keep ``log_odds`` in step with them."""
+    """Grow the terms' tables, and keep ``log_odds`` in step with them.
+
+    A term's step shrinks with its gain relative to the best term's. Otherwise features that merely
+    go along with a decisive one would share its credit, and outvote it on unusual rows.
+    """
     binned = [(term, term.cells(rows)) for term in terms]
+
+    def best_tree(term: Term, cells: np.ndarray, slopes: tuple) -> tuple[np.ndarray, float]:
+        histograms = _histograms(term, cells, slopes)
+        tree = _tree(*histograms, TREE_DEPTH) if term.table.ndim == 1 else _cross(*histograms)
+        return tree, np.sum(tree * histograms[0])
+
     for _ in range(rounds):
-        for term, cells in binned:
-            histograms = _histograms(term, cells, _slopes(labels, log_odds))
-            tree = _tree(*histograms, TREE_DEPTH) if term.table.ndim == 1 else _cross(*histograms)
-            term.table[...] += LEARNING_RATE * tree
-            log_odds += LEARNING_RATE * tree.take(cells)
+        slopes = _slopes(labels, log_odds)
+        gains = [best_tree(term, cells, slopes)[1] for term, cells in binned]
+        for (term, cells), gain in zip(binned, gains, strict=True):
+            tree, _ = best_tree(term, cells, _slopes(labels, log_odds))
+            tree *= LEARNING_RATE * (gain / max(*gains, 1e-12)) ** 2
+            term.table[...] += tree
+            log_odds += tree.take(cells)
 
 
 def _slopes(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
