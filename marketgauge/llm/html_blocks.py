@@ -128,7 +128,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         zone, hidden, linked = _read_attributes(tag, attributes)
         inline = tag in INLINE and zone in (None, CONTENT)
-        if tag not in INLINE:
+        if tag not in INLINE and not self._open[-1].hidden:
             while self._container.tag == "p" or self._container.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(self._container)
         if not inline and not self._open[-1].hidden:
