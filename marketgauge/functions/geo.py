@@ -30,12 +30,16 @@ def great_circle_km(start: Point, end: Point) -> Column:
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
 
 
-def bearing(start: Point, end: Point) -> Column:
-    """The direction in which ``end`` lies from ``start``, in radians clockwise from north."""
-    start_lat, end_lat = F.radians(start.lat), F.radians(end.lat)
-    turn = F.radians(end.lng - start.lng)
-    north = F.cos(start_lat) * F.sin(end_lat) - F.sin(start_lat) * F.cos(end_lat) * F.cos(turn)
-    return F.atan2(F.sin(turn) * F.cos(end_lat), north)
+def displaced(start: Point, east: Column, north: Column) -> dict[str, Column]:
+    """The unit vector reached by one straight walk that sets out so many radians east and north."""
+    lat, lng, length = F.radians(start.lat), F.radians(start.lng), F.hypot(east, north)
+    shrink = F.when(length > 0, F.sin(length) / length).otherwise(1.0)
+    outward = F.cos(length) * F.cos(lat) - shrink * north * F.sin(lat)
+    return {
+        "x": outward * F.cos(lng) - shrink * east * F.sin(lng),
+        "y": outward * F.sin(lng) + shrink * east * F.cos(lng),
+        "z": F.cos(length) * F.sin(lat) + shrink * north * F.cos(lat),
+    }
 
 
 def unit_vector(place: Point) -> dict[str, Column]:

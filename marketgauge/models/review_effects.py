@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketgauge.operators.joins import lookup
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import sales
-from marketgauge.sources.scratch import stage
+from marketgauge.sources.scratch import Workspace, stage
 
 # Every effect is estimated as if there were this many more units of average score.
 PRIOR_UNITS = 10
@@ -71,14 +71,16 @@ def _solve_sellers(offers: DataFrame, tolerance: float) -> DataFrame:
         .agg(F.sum("units").alias("units"), (_evidence() / (_evidence() - absorbed)).alias("gain"))
         .withColumns({"effect": F.lit(0.0), "move": F.lit(0.0)})
     )
-    while True:
-        products = _implied(offers, sellers, "seller_id", "product_id")
-        implied = _implied(offers, products, "product_id", "seller_id")
-        targets = implied.select("seller_id", F.col("effect").alias("target"))
-        sellers = stage(sellers.join(targets, "seller_id"), "seller-effects")
-        gap = F.col("target") - F.col("effect")
-        if sellers.where(F.abs(gap) > tolerance).isEmpty():
-            return sellers
-        move = MOMENTUM * F.col("move") + STEP * F.col("gain") * gap
-        moved = sellers.withColumns({"effect": F.col("effect") + move, "move": move})
-        sellers = moved.drop("target")
+    with Workspace(offers.sparkSession) as work:
+        while True:
+            products = _implied(offers, sellers, "seller_id", "product_id")
+            implied = _implied(offers, products, "product_id", "seller_id")
+            targets = implied.select("seller_id", F.col("effect").alias("target"))
+            sellers = work.stage(sellers.join(targets, "seller_id"), "seller-effects")
+            gap = F.col("target") - F.col("effect")
+            if sellers.where(F.abs(gap) > tolerance).isEmpty():
+                work.keep("seller-effects")
+                return sellers
+            move = MOMENTUM * F.col("move") + STEP * F.col("gain") * gap
+            moved = sellers.withColumns({"effect": F.col("effect") + move, "move": move})
+            sellers = moved.drop("target")

@@ -1,90 +1,126 @@
-"""The place with the least mean great-circle distance to each group's points.
+"""The place with the least mean great-circle distance to each group's points, by branch and bound.
 
-Groups of ordinary size are solved in one pass, many at a time, with NumPy inside Spark's tasks. A
-crowded group never reaches a task whole: Spark condenses it to weighted points on a polar grid
-around the present estimate. The slope of the mean distance depends only on the directions in which
-the points lie, and the grid's narrow sectors keep those. So the grid follows the estimate until
-the mean distance to the real points stops falling.
+On a sphere the mean distance can have several valleys, so no descent is sure to find the deepest.
+Instead, a square that must hold the best place is divided again and again. The mean distance at a
+cell's middle and its slope there bound what any place in the cell can reach, and both are sums
+that Spark adds up before it shuffles. The search ends when no cell can beat the best middle by more
+than the tolerance, which is thereby proven. Groups of every size are treated alike.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.geo import bearing, from_vector, great_circle_km, point, unit_vector
-from marketgauge.operators.joins import lookup, union_all
-from marketgauge.operators.sphere_descent import solve_batches
-from marketgauge.sources.scratch import stage
+from marketgauge.functions.geo import (
+    EARTH_RADIUS_KM,
+    Point,
+    displaced,
+    from_vector,
+    great_circle_km,
+    point,
+    unit_vector,
+)
+from marketgauge.functions.measures import total
+from marketgauge.operators.joins import broadcast_if_small, lookup
+from marketgauge.sources.scratch import Workspace
 
-MAX_POINTS_PER_GROUP = 20_000
-SECTORS = 512
-RING_GROWTH = 1.2
-INNERMOST_RING_KM = 0.005
-NEGLIGIBLE_GAIN_KM = 0.002
+TOLERANCE_KM = 0.04
+# Each round cuts both sides of a cell into this many parts.
+PARTS = 4
+AXES = ("x", "y", "z")
 
 
 def geometric_medians(
-    points: DataFrame, group: str, max_points: int = MAX_POINTS_PER_GROUP
+    points: DataFrame, group: str, tolerance_km: float = TOLERANCE_KM
 ) -> DataFrame:
     """Per group of ``lat`` and ``lng`` rows: ``points``, ``lat``, ``lng``, ``mean_distance_km``."""
     weighted = points.groupBy(group, "lat", "lng").agg(F.count("*").alias("weight"))
-    weighted = stage(weighted, "points")
-    sizes = weighted.groupBy(group).agg(
-        F.count("*").alias("size"),
-        F.avg("lat").alias("center_lat"),
-        F.avg("lng").alias("center_lng"),
-    )
-    crowded = stage(sizes.where(F.col("size") > max_points).drop("size"), "crowded")
-    ordinary = lookup(weighted, crowded, group, "left_anti")
-    results = [_measure(ordinary, _solve(ordinary.withColumns(unit_vector(point())), group), group)]
-
-    moving = crowded.withColumn("mean_distance_km", F.lit(math.inf))
-    while not moving.isEmpty():
-        # Stored first, because a repeated task could add up to a slightly different centre.
-        centers = stage(_solve(_condense(weighted, moving, group), group), "centers")
-        before = moving.select(group, F.col("mean_distance_km").alias("before_km"))
-        moved = stage(_measure(weighted, centers, group).join(before, group), "measured-centers")
-        improved = F.col("before_km") - F.col("mean_distance_km") > NEGLIGIBLE_GAIN_KM
-        results.append(moved.drop("before_km"))
-        moving = moved.where(improved).drop("before_km")
-
-    best = F.min(F.struct("mean_distance_km", "center_lat", "center_lng"))
-    attempts = union_all(results).groupBy(group, "points")
-    return attempts.agg(
-        best["center_lat"].alias("lat"),
-        best["center_lng"].alias("lng"),
-        best["mean_distance_km"].alias("mean_distance_km"),
+    vectors = {f"point_{name}": axis for name, axis in unit_vector(point()).items()}
+    place = F.struct("cost", *AXES, "points").alias("best")
+    with Workspace(points.sparkSession) as work:
+        weighted = work.stage(weighted.withColumns(vectors), "points")
+        cells, best = work.stage(_whole_sphere(weighted, group), "cells"), None
+        while best is None or not cells.isEmpty():
+            measured = work.stage(_measure(weighted, cells, group), "measured-cells")
+            known = measured.select(group, place)
+            known = known if best is None else known.union(best)
+            best = work.stage(known.groupBy(group).agg(F.min("best").alias("best")), "best-places")
+            may_gain = (F.col("best.cost") - F.col("bound")) * EARTH_RADIUS_KM > tolerance_km
+            promising = lookup(measured, best, group).where(may_gain)
+            cells = work.stage(_divide(promising).select(cells.columns), "cells")
+        work.keep("best-places")
+
+    center = from_vector(*(F.col("best")[axis] for axis in AXES))
+    return best.select(
+        group,
+        "best.points",
+        center.lat.alias("lat"),
+        center.lng.alias("lng"),
+        (F.col("best.cost") * EARTH_RADIUS_KM).alias("mean_distance_km"),
     )
 
 
-def _condense(points: DataFrame, centers: DataFrame, group: str) -> DataFrame:
-    """Merge the points of each sector and ring: at most 512 times 85 rows for the whole Earth."""
-    distance = great_circle_km(point("center_"), point())
-    ring = F.floor(F.log(RING_GROWTH, 1 + distance / INNERMOST_RING_KM))
-    sector = F.floor(bearing(point("center_"), point()) * SECTORS / math.tau)
-    axes = unit_vector(point())
-    sums = (F.sum(axis * F.col("weight")).alias(name) for name, axis in axes.items())
-    around = lookup(points, centers, group, "inner")
-    return around.groupBy(group, ring, sector).agg(*sums, F.sum("weight").alias("weight"))
-
-
-def _solve(vectors: DataFrame, group: str) -> DataFrame:
-    # Sorted, so that the place found doesn't depend on the order in which the points arrive.
-    members = F.sort_array(F.collect_list(F.struct("x", "y", "z", "weight")))
-    key_type = vectors.schema[group].dataType.simpleString()
-    solved = (
-        vectors.groupBy(group)
-        .agg(members.alias("members"))
-        .mapInArrow(solve_batches, f"{group} {key_type}, x double, y double, z double")
+def _whole_sphere(points: DataFrame, group: str) -> DataFrame:
+    """Each group's first cell, on a map that shows true distances from the points' mean.
+
+    A cell's middle lies ``east`` and ``north`` of that origin and its sides are ``half`` from the
+    middle, all in radians. No distance is longer on the sphere than on this map.
+    """
+    origin = from_vector(*(F.sum(F.col(f"point_{axis}") * F.col("weight")) for axis in AXES))
+    # No place is nearer to two points together than they are to each other. That settles a pair
+    # at once, although all places between the two are equally good.
+    one, other = (end(F.struct("lat", "lng", "weight")) for end in (F.min, F.max))
+    apart = great_circle_km(*(Point(end["lat"], end["lng"]) for end in (one, other)))
+    floor = apart / EARTH_RADIUS_KM * F.least(one["weight"], other["weight"]) / F.sum("weight")
+    maps = points.groupBy(group).agg(
+        origin.lat.alias("origin_lat"), origin.lng.alias("origin_lng"), floor.alias("floor")
     )
-    center = from_vector(F.col("x"), F.col("y"), F.col("z"))
-    return solved.select(group, center.lat.alias("center_lat"), center.lng.alias("center_lng"))
+    square = {"east": F.lit(0.0), "north": F.lit(0.0), "half": F.lit(math.pi)}
+    return _with_middle(maps.withColumns(square))
+
+
+def _measure(points: DataFrame, cells: DataFrame, group: str) -> DataFrame:
+    """Add the ``cost``, the mean angle from a cell's middle, and a ``bound`` for all its places."""
+    cosine = total(F.col(axis) * F.col(f"point_{axis}") for axis in AXES)
+    sideways = [F.col(f"point_{axis}") - F.col("cosine") * F.col(axis) for axis in AXES]
+    radius = F.col("half") * math.sqrt(2)
+    # Only the distance to a point on the far half of the sphere curves below its tangent.
+    farthest = F.least(F.col("angle") + radius, F.lit(math.pi))
+    sag = F.when(farthest > math.pi / 2, F.least(-(radius**2) / 2 / F.tan(farthest), 2 * radius))
 
+    def mean(value: Column) -> Column:
+        return F.coalesce(F.sum(value * F.col("weight")), F.lit(0.0)) / F.sum("weight")
 
-def _measure(points: DataFrame, centers: DataFrame, group: str) -> DataFrame:
-    travelled = F.sum(great_circle_km(point("center_"), point()) * F.col("weight"))
-    by_center = lookup(points, centers, group, "inner").groupBy(group, "center_lat", "center_lng")
-    return by_center.agg(
-        F.sum("weight").alias("points"), (travelled / F.sum("weight")).alias("mean_distance_km")
+    cost = mean(F.col("angle"))
+    pulls = [mean(F.when(F.col("sine") > 1e-12, side / F.col("sine"))) for side in sideways]
+    middles = broadcast_if_small(cells.select(group, "cell", "half", *AXES))
+    sums = (
+        lookup(points, middles, group, "inner")
+        .withColumn("cosine", cosine)
+        .withColumn("sine", F.sqrt(total(side * side for side in sideways)))
+        .withColumn("angle", F.atan2("sine", "cosine"))
+        .groupBy("cell", "half")
+        .agg(
+            F.sum("weight").alias("points"),
+            cost.alias("cost"),
+            (cost - radius * F.sqrt(total(pull**2 for pull in pulls)) - mean(sag)).alias("bound"),
+        )
     )
+    return cells.join(sums, ["cell", "half"]).withColumn("bound", F.greatest("bound", "floor"))
+
+
+def _divide(cells: DataFrame) -> DataFrame:
+    """The parts of each cell. The best place lies within twice the cost of the map's origin."""
+    at_origin = F.col("half") == math.pi
+    half = F.when(at_origin, F.least("half", 2 * F.col("cost"))).otherwise(F.col("half"))
+    parts = cells.withColumn("half", half / PARTS)
+    for direction in ("east", "north"):
+        steps = parts.withColumn("step", F.explode(F.lit(list(range(1 - PARTS, PARTS, 2)))))
+        parts = steps.withColumn(direction, F.col(direction) + F.col("step") * F.col("half"))
+    return _with_middle(parts)
+
+
+def _with_middle(cells: DataFrame) -> DataFrame:
+    middle = displaced(point("origin_"), F.col("east"), F.col("north"))
+    return cells.withColumns({**middle, "cell": F.monotonically_increasing_id()})

@@ -5,18 +5,21 @@ ever finer grid. Each cell offers one of its sites, which tightens a place's bes
 bounding box; a place descends only into the cells whose box is nearer than its best.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.geo import EARTH_RADIUS_KM, Point, great_circle_km, point, unit_vector
-from marketgauge.operators.joins import lookup, union_all
-from marketgauge.sources.scratch import stage
+from marketgauge.operators.joins import lookup
+from marketgauge.sources.scratch import Workspace, stage
 
 SITES_PER_LEAF = 128
 AXES = ("x", "y", "z")
 
-# Each level divides a cell's sides by four. At the last, its sites are micrometres apart.
-LEVELS = 22
+# Each level divides a cell's sides by four. At this one, floating point can hardly tell a cell's
+# sites apart, so a place that still has the cell to search is measured against them all.
+FINEST_LEVEL = 22
 
 
 def with_nearest_km(
@@ -27,7 +30,8 @@ def with_nearest_km(
     Both inputs have the ``group`` column and a known ``lat`` and ``lng``.
     """
     place = [group, "lat", "lng"]
-    leaves, crowded = _split(sites.select(*place).distinct(), [group], leaf_size)
+    counted = stage(_counted(sites.select(*place).distinct(), [group]), "sites")
+    leaves, crowded = _split(counted, [group], leaf_size)
     direct = lookup(rows, leaves, group, "inner").withColumn("nearest_km", _nearest_site_km())
     if crowded.isEmpty():
         return direct.drop("sites")
@@ -38,9 +42,12 @@ def with_nearest_km(
     return direct.drop("sites").unionByName(lookup(others, found, place))
 
 
-def _split(sites: DataFrame, cell: list[str], leaf_size: int) -> tuple[DataFrame, DataFrame]:
+def _counted(sites: DataFrame, cell: list[str]) -> DataFrame:
+    return lookup(sites, sites.groupBy(*cell).count(), cell)
+
+
+def _split(counted: DataFrame, cell: list[str], leaf_size: int) -> tuple[DataFrame, DataFrame]:
     """One row with an array of ``sites`` per cell that has few, and the sites of the others."""
-    counted = stage(lookup(sites, sites.groupBy(*cell).count(), cell), "sites")
     few = counted.where(F.col("count") <= leaf_size)
     leaves = few.groupBy(*cell).agg(F.collect_list(F.struct("lat", "lng")).alias("sites"))
     return leaves, counted.where(F.col("count") > leaf_size).drop("count")
@@ -56,17 +63,27 @@ def _search(places: DataFrame, crowded: DataFrame, group: str, leaf_size: int) -
     cell, root = [group, "cell"], F.lit(0).cast("bigint")
     crowded = crowded.withColumn("cell", root)
     searches = places.withColumns({"cell": root, "nearest_km": F.lit(None).cast("double")})
-    findings = []
-    for level in range(LEVELS):
-        divided = _subdivide(crowded, level)
-        visits = lookup(searches, _branches(divided, group), cell, "inner")
-        searches = stage(_descend(visits, places.columns), "searches")
-        leaves, crowded = _split(divided.select(*cell, "lat", "lng"), cell, leaf_size)
-        nearest = F.least("nearest_km", _nearest_site_km()).alias("nearest_km")
-        findings.append(lookup(searches, leaves, cell).select(*places.columns, nearest))
-        if crowded.isEmpty():
-            break
-    return union_all(findings).groupBy(*places.columns).agg(F.min("nearest_km").alias("nearest_km"))
+    best = searches.drop("cell")
+    with Workspace(places.sparkSession) as work:
+        for level in count():
+            if level == FINEST_LEVEL:
+                sites = crowded.withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
+                distance = great_circle_km(point(), point("site_"))
+                found = lookup(searches, sites, cell, "inner").withColumn("nearest_km", distance)
+            else:
+                divided = _subdivide(crowded, level)
+                visits = lookup(searches, _branches(divided, group), cell, "inner")
+                searches = work.stage(_descend(visits, places.columns), "searches")
+                counted = work.stage(_counted(divided.select(*cell, "lat", "lng"), cell), "sites")
+                leaves, crowded = _split(counted, cell, leaf_size)
+                nearest = F.least("nearest_km", _nearest_site_km())
+                found = lookup(searches, leaves, cell).withColumn("nearest_km", nearest)
+            by_place = best.union(found.select(best.columns)).groupBy(*places.columns)
+            best = work.stage(by_place.agg(F.min("nearest_km").alias("nearest_km")), "nearest")
+            if level == FINEST_LEVEL or crowded.isEmpty():
+                break
+        work.keep("nearest")
+    return best
 
 
 def _subdivide(sites: DataFrame, level: int) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from marketgauge.operators import nearest
 from marketgauge.operators.components import component_roots
 from marketgauge.operators.cooccurrence import frequent_pairs
 from marketgauge.operators.geometric_median import geometric_medians
@@ -68,8 +69,15 @@ def test_nearest_sites_equal_measuring_to_all(frame):
     assert_rows(with_nearest_km(searched, frame(sites, schema), "g", leaf_size=8), expected)
 
 
-@pytest.mark.parametrize("max_points", [20_000, 30])
-def test_geometric_medians_are_within_fifty_metres_of_the_best(frame, max_points):
+def test_sites_that_the_finest_grid_cannot_part_are_measured_one_by_one(frame, monkeypatch):
+    monkeypatch.setattr(nearest, "FINEST_LEVEL", 1)
+    sites = [("g", 10 + n / 100, 20.0) for n in range(30)]
+    schema = "g string, lat double, lng double"
+    found = with_nearest_km(frame([sites[17]], schema), frame(sites, schema), "g", leaf_size=4)
+    assert_rows(found, [(*sites[17], 0.0)])
+
+
+def test_geometric_medians_are_within_fifty_metres_of_the_best(frame):
     rng = random.Random(5)
 
     def town(lat, lng, count, spread=0.05):
@@ -84,9 +92,10 @@ def test_geometric_medians_are_within_fifty_metres_of_the_best(frame, max_points
         town(5, 179.7, 30) + town(5, -179.7, 31),
         [(89.5, float(lng)) for lng in range(-180, 180, 10)],
         [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(25)],
+        town(-20, -45, 15_000) + town(-5, -60, 6_000, spread=10),
     ]
     rows = [(number, *place) for number, places in enumerate(groups) for place in places]
-    found = geometric_medians(frame(rows, "g bigint, lat double, lng double"), "g", max_points)
+    found = geometric_medians(frame(rows, "g bigint, lat double, lng double"), "g")
     for center, places in zip(sorted(found.collect()), groups, strict=True):
         mean = distances_km((center.lat, center.lng), places).mean()
         assert center.points == len(places)
