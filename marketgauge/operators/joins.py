@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # As a hash table, this many rows of a few keys and numbers take about 100 MB.
@@ -35,8 +35,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     That spares a much larger table its shuffle. Beyond the limit the join shuffles as usual.
     """
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    return F.broadcast(table) if table.count() <= limit else table
+    return F.broadcast(table) if table.count() <= broadcast_limit(table.sparkSession) else table
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most narrow rows that a job may broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import broadcast_limit, lookup
 from marketgauge.operators.running_counts import number_cell, running_counts
 from marketgauge.sources.scratch import stage
 
@@ -43,26 +43,47 @@ def with_ranks(
     With ``weight``, a row counts that many times. The values are compared in one common type.
 
     Only distinct values are ordered, those of all columns in one pass, so a value that most rows
-    share costs a single row. Their ranks are then looked up, and for a column with few distinct
-    values that takes no shuffle.
+    share costs a single row. The ranks of a column with few distinct values are then broadcast.
+    However many other columns there are, the rows themselves are shuffled once at most.
     """
     keys = [f"_value_{index}" for index in range(len(values))]
-    ranked = stage(rows, "ranked-rows").withColumns(dict(zip(keys, values.values(), strict=True)))
+    stored = stage(rows.withColumn("_row", F.monotonically_increasing_id()), "ranked-rows")
+    ranked = stored.withColumns(dict(zip(keys, values.values(), strict=True)))
     key_types = dict(ranked.dtypes)
 
     scope = [*groups, "_column"]
+    entries = ranked.select("*", F.posexplode(F.array(*keys)).alias("_column", "_value"))
     counts = (
-        ranked.select("*", F.posexplode(F.array(*keys)).alias("_column", "_value"))
-        .groupBy(*scope, "_value")
+        entries.groupBy(*scope, "_value")
         .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
         .withColumn("cell", number_cell("_value"))
     )
     ordered = running_counts(counts, scope, ["_value"])
     ranks = stage(ordered.select(*scope, "_value", rule.alias("_rank")), "ranks")
+    sizes = ranks.groupBy("_column").count().collect()
+    large = sorted(index for index, size in sizes if size > broadcast_limit(rows.sparkSession))
+    together = {index: list(values)[index] for index in large if len(large) > 1}
 
     for index, (key, name) in enumerate(zip(keys, values, strict=True)):
-        own = ranks.where(F.col("_column") == index).select(
-            *groups, F.col("_value").cast(key_types[key]).alias(key), F.col("_rank").alias(name)
+        if index not in together:
+            own = ranks.where(F.col("_column") == index).select(
+                *groups, F.col("_value").cast(key_types[key]).alias(key), F.col("_rank").alias(name)
+            )
+            ranked = lookup(ranked, own if index in large else F.broadcast(own), [*groups, key])
+    if together:
+        ranked = ranked.join(_ranks_by_row(entries, ranks, scope, together), "_row")
+    return ranked.select(*rows.columns, *values)
+
+
+def _ranks_by_row(
+    entries: DataFrame, ranks: DataFrame, scope: Sequence[str], names: Mapping[int, str]
+) -> DataFrame:
+    """Look up the values of several columns in one join of narrow rows, and pivot the ranks."""
+    wanted = F.col("_column").isin(list(names))
+    found = lookup(entries.where(wanted), ranks.where(wanted), [*scope, "_value"])
+    return found.groupBy("_row").agg(
+        *(
+            F.max(F.when(F.col("_column") == index, F.col("_rank"))).alias(name)
+            for index, name in names.items()
         )
-        ranked = lookup(ranked, own, [*groups, key])
-    return ranked.drop(*keys)
+    )

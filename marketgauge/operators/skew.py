@@ -1,6 +1,7 @@
 """Find the groups that are too large for one task, so that only they pay for being split."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,22 @@ def hot_groups(rows: DataFrame, key: str) -> Column | None:
     ``BUCKETS`` counts. A few ordinary groups share a hot one's bucket and meet the condition too:
     it may choose how a result is computed, but never what the result is.
     """
+    return hot_groups_by_key(rows, [key])[key]
+
+
+def hot_groups_by_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column | None]:
+    """The ``hot_groups`` of each of several keys, from one pass that also counts the rows."""
     settings = rows.sparkSession.conf
     minimum = int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS))
-    large = rows.groupBy(bucket).count().where(F.col("count") > minimum).collect()
-    if not large:
-        return None
     shares = min(2 * int(settings.get("spark.sql.shuffle.partitions")), BUCKETS // 2)
-    limit = rows.count() / shares
-    hot = sorted(number for number, size in large if size > limit)
-    log.info("Found %d hot groups of %s", len(hot), key)
-    return bucket.isin(hot) if hot else None
+    buckets = [F.pmod(F.xxhash64(key), F.lit(BUCKETS)) for key in keys]
+    counts = rows.select(F.posexplode(F.array(*buckets, F.lit(0)))).groupBy("pos", "col").count()
+    large = counts.where(F.col("count") > minimum).collect()
+    limit = max((size for _, _, size in large), default=0) / shares
+
+    conditions = {}
+    for place, key in enumerate(keys):
+        hot = sorted(number for own, number, size in large if own == place and size > limit)
+        log.info("Found %d hot groups of %s", len(hot), key)
+        conditions[key] = buckets[place].isin(hot) if hot else None
+    return conditions

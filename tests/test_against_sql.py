@@ -6,6 +6,7 @@ import pytest
 
 from marketgauge import plain_sql
 from marketgauge.jobs import JOBS
+from marketgauge.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
 from marketgauge.plans.core import Core
 from marketgauge.session import overridden
@@ -18,6 +19,7 @@ UNFRIENDLY_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
+    MAX_BROADCAST_ROWS_SETTING: "10",
     MIN_HOT_ROWS_SETTING: "5",
 }
 SETTINGS = {"small_dir": {}, "odd_dir": UNFRIENDLY_SESSION, "empty_dir": {}}
