@@ -10,7 +10,8 @@ from dataclasses import replace
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.jobs import GROUPS, JOBS, Job
 from marketgauge.session import build_session
-from marketgauge.sources.tables import output_table, tables_below
+from marketgauge.sources.tables import output_table
+from marketgauge.sources.versions import tables_below
 from marketgauge.streaming.runner import Pace
 
 

@@ -25,7 +25,10 @@ def merge_orders(export: DataFrame, output_dir: str) -> DataFrame:
     action = F.when(F.isnull("stored"), "insert").when(F.col("stored") != content, "update")
     compared = export.join(stored, "order_id", "left").withColumn("action", action).drop("stored")
     changes = stage(compared.where(F.isnotnull("action")), "order-changes")
-    if not changes.isEmpty():
+    if changes.isEmpty():
+        # An earlier merge may have stopped between its write and its entry in the catalog.
+        table.refresh_names()
+    else:
         table.upsert(changes)
     merged = table.read().join(changes.select("order_id", "action"), "order_id", "left")
     return merged.fillna("same", "action")

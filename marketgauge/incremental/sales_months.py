@@ -1,8 +1,12 @@
 """Keep a stored sales mart current month by month."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgauge.operators.joins import broadcast_if_small
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import MART_COLUMNS, sales
 from marketgauge.sources.growing_tables import PartitionedTable
@@ -18,7 +22,8 @@ def sales_mart_month_refresh(spark: SparkSession, source_dir: str, output_dir: s
 def refresh_sales_months(core: Core, output_dir: str) -> DataFrame:
     """Bring the table ``sales_by_month`` up to date, rewriting only the months that differ.
 
-    All changed months are replaced in one commit, so a stopped refresh can simply be run again.
+    The tables carry no change log, so one pass over the mart finds those months; then only they
+    are built. They are replaced in one commit, so a stopped refresh can simply be run again.
     Returns each stored month's control totals, and whether this run has ``rewritten`` it.
     """
     current = sales(core, *MART_COLUMNS)
@@ -26,10 +31,9 @@ def refresh_sales_months(core: Core, output_dir: str) -> DataFrame:
     table = PartitionedTable(current.sparkSession, path, current.schema, MONTH)
     if table.latest():
         months = changed_months(table.read(), current)
-        codes = [year * 100 + month for year, month in months]
-        is_changed = (F.col("purchase_year") * 100 + F.col("purchase_month")).isin(codes)
+        is_changed = F.make_date(*MONTH, F.lit(1)).isin([date(*month, 1) for month in months])
         if months:
-            table.replace_partitions(current.where(is_changed), also=months)
+            table.replace_partitions(sales_of_months(core, months), also=months)
     else:
         is_changed = F.lit(True)
         table.replace_partitions(current)
@@ -44,6 +48,22 @@ def refresh_sales_months(core: Core, output_dir: str) -> DataFrame:
     return totals.withColumn("rewritten", is_changed)
 
 
+def sales_of_months(core: Core, months: Sequence[tuple[int, int]]) -> DataFrame:
+    """The mart's rows of some years and months, made from the orders of those months alone."""
+    placed, in_months = F.col("order_purchase_ts"), F.lit(False)
+    for year, month in months:
+        start = F.lit(date(year, month, 1))
+        first, end = (day.cast("timestamp_ntz") for day in (start, F.add_months(start, 1)))
+        in_months |= (placed >= first) & (placed < end)
+    orders = core.orders.where(in_months)
+    ids = broadcast_if_small(orders.select("order_id"))
+    details = {
+        name: core.table(name).join(ids, "order_id", "left_semi")
+        for name in ("core_order_items", "core_payments", "core_reviews")
+    }
+    return sales(core.replacing(core_orders=orders, **details), *MART_COLUMNS)
+
+
 def changed_months(stored: DataFrame, current: DataFrame) -> list[tuple[int, int]]:
     """The years and months whose rows are not the same, equally often, on both sides.
 

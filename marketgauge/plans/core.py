@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from marketgauge.concurrency import run_each
 from marketgauge.functions.conversions import exact_number, time_or_null, zip_number
 from marketgauge.operators.profiling import null_profile
-from marketgauge.operators.skew import hot_groups
+from marketgauge.operators.skew import hot_groups, hot_groups_by_key
 from marketgauge.sources.buckets import BUCKET_KEY
 from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.raw import read_raw
 from marketgauge.sources.schemas import RAW_SCHEMAS
 from marketgauge.sources.scratch import stage
-from marketgauge.sources.tables import FULL, Table, output_table
+from marketgauge.sources.tables import Table, output_table
+from marketgauge.sources.versions import FULL
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -141,6 +142,8 @@ class Core:
         self._tables = given
         self._hot_items: dict[str, Column | None] = {}
         self._lock = RLock()
+        # The items joined to their orders, once ``store_sold_lines`` has stored them for all steps.
+        self.sold_lines: DataFrame | None = None
         stored_items = "core_order_items" not in given and self._stored("core_order_items").latest()
         self.is_bucketed = bool(stored_items and stored_items.buckets)
 
@@ -161,10 +164,10 @@ class Core:
             return self._tables[name]
 
     def hot_items(self, key: str) -> Column | None:
-        """The ``hot_groups`` of the sold units by this column, looked for only once."""
+        """The ``hot_groups`` of the sold units by order or product, both found in one pass."""
         with self._lock:
-            if key not in self._hot_items:
-                self._hot_items[key] = hot_groups(self.items, key)
+            if not self._hot_items:
+                self._hot_items = hot_groups_by_key(self.items, ["order_id", "product_id"])
             return self._hot_items[key]
 
     def replacing(self, **tables: DataFrame) -> "Core":
@@ -180,14 +183,11 @@ class Core:
         return Table(self._spark, f"{self._source_dir}/{name}")
 
     def _open(self, name: str) -> DataFrame:
-        latest = self._stored(name).latest()
-        if latest is None:
-            converted = convert(self._spark, self._source_dir, name)
-            # Spark can only tell that the centroids are few enough to broadcast once they exist.
-            return stage(converted, name) if name == "core_geo_zip" else converted
-        if name == "core_orders" and not latest.is_full:
-            return orders_table(self._spark, self._source_dir).read()
-        return self._stored(name).read()
+        if self._stored(name).latest():
+            return self._stored(name).read()
+        converted = convert(self._spark, self._source_dir, name)
+        # Spark can only tell that the centroids are few enough to broadcast once they exist.
+        return stage(converted, name) if name == "core_geo_zip" else converted
 
 
 def store_core_table(
@@ -200,9 +200,10 @@ def store_core_table(
 ) -> DataFrame:
     """Replace one stored core table from the raw tables, and return it as read back."""
     rows = convert(spark, source_dir, name)
-    divides_evenly = buckets and BUCKET_KEY in rows.columns and hot_groups(rows, BUCKET_KEY) is None
-    table = output_table(spark, output_dir, name)
-    return table.replace(rows, label, buckets if divides_evenly else 0)
+    buckets = buckets if BUCKET_KEY in rows.columns else 0
+    if buckets and hot_groups(rows, BUCKET_KEY) is not None:
+        raise ValueError(f"One order holds too much of {name} for a bucket; run without buckets")
+    return output_table(spark, output_dir, name).replace(rows, label, buckets)
 
 
 def build_core_layer(
@@ -213,8 +214,8 @@ def build_core_layer(
     A table whose write fails or is stopped keeps its earlier content.
 
     With ``buckets``, orders, items, payments and reviews are stored divided by order into that many
-    parts. This costs one shuffle now and spares later jobs that of the items by order. A table in
-    which one order is hot is stored undivided.
+    parts. This costs one shuffle now and spares later jobs that of the items by order. The job
+    fails if one order is hot, since every later job would then wait for that order's bucket.
     """
     store = partial(store_core_table, spark, source_dir, output_dir, buckets=buckets)
     return null_profile(run_each(spark, store, CORE_TABLES))

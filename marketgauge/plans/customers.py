@@ -31,7 +31,7 @@ def purchase_totals(orders: DataFrame, *keys: str) -> DataFrame:
     """The last purchase date, the number of orders and the spending per key of valued orders."""
     return orders.groupBy(*keys).agg(
         F.max("purchase_date").alias("last_purchase"),
-        F.count("*").alias("freq_orders"),
+        F.count("purchase_date").alias("freq_orders"),
         F.sum("revenue").alias("monetary"),
     )
 
@@ -44,8 +44,13 @@ def with_recency(totals: DataFrame, today: Column) -> DataFrame:
 
 def measure_customers(core: Core) -> DataFrame:
     """Recency, frequency and spending of every customer record that has an order."""
-    totals = purchase_totals(valued_orders(core), "customer_id")
-    measured = with_recency(totals, closing_date(core.orders))
+    if core.sold_lines is None:
+        purchases = valued_orders(core)
+    else:
+        # The lines know their customer, so they are added up next to the orders without a join.
+        spent = core.sold_lines.where(F.isnotnull("purchase_date")).select("customer_id", "revenue")
+        purchases = dated_orders(core.orders).unionByName(spent, allowMissingColumns=True)
+    measured = with_recency(purchase_totals(purchases, "customer_id"), closing_date(core.orders))
     return measured.select("customer_id", "last_purchase", "max_date", *RFM_COLUMNS)
 
 

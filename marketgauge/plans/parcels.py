@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from marketgauge.operators.joins import lookup
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import order_facts, with_product_and_seller, with_route
+from marketgauge.plans.views import latest_scores
+from marketgauge.sources.scratch import stage
+
+OUTCOME_COLUMNS = (
+    "customer_id",
+    "purchase_date",
+    "delivery_delay_days",
+    "review_score",
+    "distance_km",
+)
 
 
 def items_by_order(core: Core, *keys: str) -> GroupedData:
@@ -34,10 +44,14 @@ def with_facts(core: Core, groups: DataFrame, *columns: str) -> DataFrame:
     return with_route(core, with_product_and_seller(core, known, columns), columns).select(*columns)
 
 
-def parcel_totals(core: Core) -> DataFrame:
-    """Every parcel, of a known order or not, with its units, freight and first deadline."""
-    return items_by_order(core, "seller_id").agg(
+def parcel_totals(core: Core, *by: str) -> DataFrame:
+    """Every parcel, of a known order or not, with its units, revenue, freight and first deadline.
+
+    ``by`` names further columns of the items, which divide the parcels.
+    """
+    return items_by_order(core, "seller_id", *by).agg(
         F.count("*").alias("units"),
+        F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight"),
         F.count("freight_value").alias("charged_units"),
         F.min("shipping_limit_ts").alias("deadline"),
@@ -49,6 +63,37 @@ def parcels(core: Core, *columns: str) -> DataFrame:
     return with_facts(core, parcel_totals(core), *columns)
 
 
+def with_review(core: Core, totals: DataFrame) -> DataFrame:
+    """Add the order's latest review to ``parcel_totals``, also if the order itself is unknown."""
+    return join_on_order(core, totals, latest_scores(core.reviews), "left")
+
+
+def with_outcome(core: Core, totals: DataFrame) -> DataFrame:
+    """Add the ``OUTCOME_COLUMNS`` to ``parcel_totals``.
+
+    Those of unknown orders stay, without a purchase date, because their reviews still say
+    something about the seller's products.
+    """
+    route = ["distance_km"]
+    placed = join_on_order(core, with_review(core, totals), order_facts(core, route), "left")
+    routed = with_route(core, with_product_and_seller(core, placed, route), route)
+    return routed.select(*totals.drop("deadline").columns, *OUTCOME_COLUMNS)
+
+
+def sold_lines(core: Core) -> DataFrame:
+    """The parcels with their outcome, divided by product and price: all that any score needs."""
+    if core.sold_lines is not None:
+        return core.sold_lines
+    return with_outcome(core, parcel_totals(core, "product_id", "price"))
+
+
+def store_sold_lines(core: Core) -> DataFrame:
+    """Join the items to their orders now, so that no later scoring step on ``core`` does again."""
+    if core.sold_lines is None:
+        core.sold_lines = stage(sold_lines(core), "sold-lines")
+    return core.sold_lines
+
+
 def order_lines(core: Core, *columns: str) -> DataFrame:
     """The named sales columns, or its ``units``, for each distinct product of a known order."""
     lines = items_by_order(core, "product_id").agg(F.count("*").alias("units"))

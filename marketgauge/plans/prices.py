@@ -44,14 +44,17 @@ def compare_offers(core: Core, points: DataFrame, by: Sequence[str] = ()) -> Dat
 
 def offers(core: Core) -> DataFrame:
     """Each seller's ``price_index`` per product over all items, also those of unknown orders."""
-    return compare_offers(core, price_points(core.items, "seller_id"))
+    if core.sold_lines is None:
+        return compare_offers(core, price_points(core.items, "seller_id"))
+    by_price = core.sold_lines.groupBy("product_id", "seller_id", "price")
+    return compare_offers(core, by_price.agg(F.sum("units").alias("units")))
 
 
-def with_category_price(products: DataFrame) -> DataFrame:
+def with_category_price(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``CATEGORY_PRICE``: the median ``median_price`` of the products in the category."""
     products = stage(products, "products")
-    hot = hot_groups(products, "category_en")
-    return with_lower_median(products, ["category_en"], "median_price", CATEGORY_PRICE, hot=hot)
+    category, hot = [*by, "category_en"], hot_groups(products, "category_en")
+    return with_lower_median(products, category, "median_price", CATEGORY_PRICE, hot=hot)
 
 
 def with_price_position(products: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from marketgauge.functions.measures import (
     weighted_stddev,
 )
 from marketgauge.functions.scorecard import Scorecard
+from marketgauge.operators.joins import broadcast_if_small, lookup
 from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import product_facts, sales
-from marketgauge.plans.parcels import order_lines
+from marketgauge.plans.parcels import sold_lines, store_sold_lines
 from marketgauge.plans.prices import (
     price_points,
     with_category_price,
@@ -44,31 +45,40 @@ KPI_COLUMNS = (
 )
 
 
-def measure_products(core: Core) -> DataFrame:
+def measure_products(core: Core, periods: Column | None = None) -> DataFrame:
     """Units, revenue, prices, reviews, delivery, freight, category and size of every sold product.
 
-    The units are summed per product and price, and all measures follow from those sums. Category
-    and size are joined afterwards, so the units never shuffle for them.
+    The lines are summed per product and price, and all measures follow from those sums. Category
+    and size are joined afterwards, so the units never shuffle for them. Given ``periods``, the
+    array of periods that a ``purchase_date`` counts in, there is a row per product and ``period``.
     """
-    facts = ["price", "review_score", "delivery_delay_days", "freight_value", "distance_km"]
-    units = sales(core, "product_id", *facts)
-    sums = units.groupBy("product_id", "price").agg(
-        F.count("*").alias("units"),
-        F.sum("price").alias("revenue"),
-        F.sum("review_score").alias("stars"),
-        F.count("review_score").alias("reviewed"),
-        F.count_if(is_bad_review()).alias("bad"),
-        F.sum("delivery_delay_days").alias("delay_days"),
-        F.count("delivery_delay_days").alias("delivered"),
-        F.count_if(is_late()).alias("late"),
-        F.sum(freight_per_km()).alias("freight_rates"),
-        F.count(freight_per_km()).alias("rated"),
+
+    def units_if(condition: Column) -> Column:
+        return F.when(condition, F.col("units")).otherwise(0)
+
+    amounts = {
+        "units": F.col("units"),
+        "revenue": F.col("revenue"),
+        "stars": F.col("review_score") * F.col("units"),
+        "reviewed": units_if(F.isnotnull("review_score")),
+        "bad": units_if(is_bad_review()),
+        "delay_days": F.col("delivery_delay_days") * F.col("units"),
+        "delivered": units_if(F.isnotnull("delivery_delay_days")),
+        "late": units_if(is_late()),
+        "freight_rates": freight_per_km("freight"),
+        "rated": F.when(freight_per_km("freight").isNotNull(), F.col("charged_units")),
+    }
+    lines, by = sold_lines(core).where(F.isnotnull("purchase_date")), []
+    if periods is not None:
+        lines, by = lines.withColumn("period", F.explode(periods)), ["period"]
+    sums = lines.groupBy(*by, "product_id", "price").agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
 
     def pooled(amount: str, count: str) -> Column:
         return F.try_divide(F.sum(amount), F.sum(count))
 
-    by_product = with_median_price(core, sums).groupBy("product_id")
+    by_product = with_median_price(core, sums, by).groupBy(*by, "product_id")
     products = by_product.agg(
         F.sum("units").alias("units_sold"),
         F.sum("revenue").alias("revenue"),
@@ -85,16 +95,16 @@ def measure_products(core: Core) -> DataFrame:
     return described.withColumnRenamed("volume_cm3", "avg_vol_cm3")
 
 
-def with_demand(core: Core, products: DataFrame) -> DataFrame:
+def with_demand(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each product's distinct orders and customers, and how much of it repeat customers buy.
 
     ``repeat_customer_rate`` divides the units of customers who ordered the product again by the
     number of all its customers, so it can exceed 1; ``product_repeat_buyers`` has the true share.
     """
     buyers = (
-        order_lines(core, "product_id", "customer_id", "units")
+        lines.where(F.isnotnull("purchase_date"))
         .groupBy("product_id", "customer_id")
-        .agg(F.sum("units").alias("units"), F.count("*").alias("orders"))
+        .agg(F.sum("units").alias("units"), F.count_distinct("order_id").alias("orders"))
     )
     repeat_units = F.when(F.col("orders") > 1, F.col("units")).otherwise(0)
     # An order has one customer, so the customers' orders add up to the product's.
@@ -120,9 +130,13 @@ def product_metrics(core: Core) -> DataFrame:
 def score_products(core: Core, card: Scorecard = PRODUCT_CARD) -> DataFrame:
     """The rows of the product score table, in no particular order.
 
-    Products with too few units for a score still shape their category's typical price.
+    Products with too few units for a score still shape their category's typical price, but their
+    customers are not counted.
     """
-    products = with_price_position(with_category_price(with_demand(core, measure_products(core))))
+    lines = store_sold_lines(core)
+    products = product_metrics(core).where(card.has_evidence())
+    qualified = broadcast_if_small(products.select("product_id"))
+    products = with_demand(products, lookup(lines, qualified, "product_id", "left_semi"))
     return score(products, card).select(
         *(name for name in KPI_COLUMNS if name != "orders"),
         *(two_decimals(name).alias(name) for name in [*card.subscore_columns, card.score_column]),
@@ -130,6 +144,14 @@ def score_products(core: Core, card: Scorecard = PRODUCT_CARD) -> DataFrame:
     )
 
 
+def score_products_by_period(
+    core: Core, periods: Column, card: Scorecard = PRODUCT_CARD
+) -> DataFrame:
+    """Score the products afresh for each ``period``, as if only that period's orders existed."""
+    priced = with_category_price(measure_products(core, periods), ["period"])
+    return score(with_price_position(priced), card, ["period"])
+
+
 def product_ratings(core: Core) -> DataFrame:
     """The product scores for reports: those stored with the core tables, or else standard ones."""
     scores = core.stored_or("product_scores", lambda: score(product_metrics(core), PRODUCT_CARD))
@@ -161,7 +183,8 @@ def product_scores(
 def product_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand, repeat buying, prices, reviews, delivery, freight and size of every sold product."""
     core = Core(spark, source_dir)
-    return with_demand(core, measure_products(core)).select(*KPI_COLUMNS)
+    lines = store_sold_lines(core)
+    return with_demand(measure_products(core), lines).select(*KPI_COLUMNS)
 
 
 def product_price_position(spark: SparkSession, source_dir: str) -> DataFrame:

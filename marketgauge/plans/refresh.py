@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +13,24 @@ from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.joins import union_all
 from marketgauge.operators.scoring import best_first
 from marketgauge.plans import marts, views
+from marketgauge.plans.catalog_views import create_views
 from marketgauge.plans.core import CORE_TABLES, Core, store_core_table
+from marketgauge.plans.parcels import store_sold_lines
 from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form
 from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
-from marketgauge.sources.csv_files import read_csv, write_csv
+from marketgauge.sources.csv_files import read_csv, replace_csv
 from marketgauge.sources.scratch import application_folder, scratch_path
-from marketgauge.sources.tables import FULL, VersionedFolder, output_table
+from marketgauge.sources.tables import output_table
+from marketgauge.sources.versions import FULL
 
 log = logging.getLogger(__name__)
 
+SALES_VIEWS = {"sales_mart": marts.sales_mart, "sales_with_distance": marts.sales_with_distance}
 VIEWS = {
     "reviews_latest": views.reviews_latest,
     "orders_enriched": views.orders_enriched,
     "payments_by_order": views.payments_by_order,
-    "sales_mart": marts.sales_mart,
-    "sales_with_distance": marts.sales_with_distance,
+    **SALES_VIEWS,
 }
 
 
@@ -46,20 +50,22 @@ def full_refresh(
 
     A stage starts only when the one before it has succeeded, and readers see each table's earlier
     content until its new content is whole. Running again after a stop is always safe; with the
-    same ``run_id``, the tables that the stopped run had finished are not computed again.
+    same ``run_id``, source and options, the tables that the stopped run had finished are not
+    computed again. The items are joined to their orders once, for all three scores.
 
-    The five views end with the session. Given an existing ``database``, they are stored as well,
-    and once all has succeeded every dataset is registered there under its name. For ``buckets``,
-    see ``build_core_layer``.
+    The five views end with the session. Given an existing ``database``, the tables and views get
+    lasting names there once all has succeeded. For ``buckets``, see ``build_core_layer``.
 
-    Returns each dataset's row count as read back, and the sum of each score table's scores.
+    Returns each dataset's row count, and the sum of each score table's scores. The two sales views
+    are counted from the stored join, the others as read back.
     """
     if database and not (output_dir and spark.catalog.databaseExists(database)):
         raise ValueError(f"Registering in {database} takes that database and an output folder")
     output_dir = output_dir or scratch_path(spark, "refresh")
     table = partial(output_table, spark, output_dir)
-    label = f"{FULL}-{run_id}" if run_id else FULL
     cards = dict(zip(SCORE_TABLES, (seller_card, product_card, customer_card), strict=True))
+    options = sha256(repr((source_dir, buckets, cards)).encode()).hexdigest()[:12]
+    label = f"{FULL}-{run_id}-{options}" if run_id else FULL
 
     def run_stage(names: Iterable[str], store: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         def store_unless_done(name: str) -> DataFrame:
@@ -74,22 +80,23 @@ def full_refresh(
     def store_core(name: str) -> DataFrame:
         return store_core_table(spark, source_dir, output_dir, name, label, buckets)
 
-    def publish_view(name: str) -> DataFrame:
-        rows = VIEWS[name](spark, output_dir)
-        return table(name).replace(rows, label) if database else rows
-
     def store_scores(name: str) -> DataFrame:
         scores = SCORE_TABLES[name].compute(core, cards[name])
         return table(name).replace(best_first(scores, cards[name]), label)
 
     datasets = run_stage(CORE_TABLES, store_core)
     core = Core(spark, output_dir)
-    datasets |= run_stage(VIEWS, publish_view)
+    datasets |= run_each(spark, lambda name: VIEWS[name](spark, output_dir), VIEWS)
+    sold = store_sold_lines(core).where(F.isnotnull("purchase_date"))
     datasets |= run_stage(SCORE_TABLES, store_scores)
     if database:
-        for name in datasets:
+        for name in [*CORE_TABLES, *SCORE_TABLES]:
             table(name).register(database, name)
-    return union_all(_control_totals(name, rows) for name, rows in datasets.items())
+        create_views(spark, database)
+    return union_all(
+        control_totals(name, sold, "units") if name in SALES_VIEWS else control_totals(name, rows)
+        for name, rows in datasets.items()
+    )
 
 
 def export_score_tables(
@@ -97,26 +104,27 @@ def export_score_tables(
 ) -> DataFrame:
     """Export the three score tables as CSV with all columns, for dashboards and sharing.
 
-    Tables that ``source_dir`` doesn't hold are computed first. Each export becomes the latest
-    version of ``<output_dir>/csv/<table>``. Returns every exported id, score, tier and category as
-    read back from the files.
+    Tables that ``source_dir`` doesn't hold are computed first. Each export takes the place of the
+    folder ``<output_dir>/csv/<table>``. Returns every exported id, score, tier and category as read
+    back from the files.
     """
     core = Core(spark, source_dir)
-    export_dir = f"{output_dir or application_folder(spark)}/csv"
+    output_dir = output_dir or application_folder(spark)
 
     def export(name: str) -> DataFrame:
         card, compute, _ = SCORE_TABLES[name]
         scores = best_first(core.stored_or(name, lambda: compute(core, card)), card)
-        path = VersionedFolder(spark, f"{export_dir}/{name}").commit(partial(write_csv, scores))
+        path = replace_csv(scores, output_dir, name)
         return in_common_form(name, read_csv(spark, path, scores.schema))
 
     return union_all(run_each(spark, export, SCORE_TABLES).values())
 
 
-def _control_totals(name: str, rows: DataFrame) -> DataFrame:
+def control_totals(name: str, rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """A dataset's row count and sum of scores. With ``weight``, a row counts that many times."""
     score = F.col(SCORE_TABLES[name].card.score_column) if name in SCORE_TABLES else F.lit(None)
     return rows.agg(
         F.lit(name).alias("dataset_name"),
-        F.count("*").alias("row_count"),
+        (F.coalesce(F.sum(weight), F.lit(0)) if weight else F.count("*")).alias("row_count"),
         F.sum(score.cast("double")).alias("score_sum"),
     )

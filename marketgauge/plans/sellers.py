@@ -13,11 +13,16 @@ from marketgauge.functions.measures import freight_per_km, is_bad_review, is_lat
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
-from marketgauge.plans.marts import order_facts, sales, with_product_and_seller, with_route
-from marketgauge.plans.parcels import join_on_order, parcel_totals, parcels
+from marketgauge.plans.marts import sales
+from marketgauge.plans.parcels import (
+    OUTCOME_COLUMNS,
+    parcel_totals,
+    parcels,
+    with_outcome,
+    with_review,
+)
 from marketgauge.plans.prices import compare_offers, offers, price_points
 from marketgauge.plans.scorecards import SELLER_CARD
-from marketgauge.plans.views import latest_scores
 from marketgauge.sources.tables import output_table
 
 
@@ -60,29 +65,12 @@ def served_orders(core: Core) -> DataFrame:
     return parcels(core, "seller_id", "purchase_date", "delivery_delay_days", "review_score")
 
 
-def reviewed_parcels(core: Core) -> DataFrame:
-    """Every parcel with its order's latest review, also if the order itself is unknown."""
-    return join_on_order(core, parcel_totals(core), latest_scores(core.reviews), "left")
-
-
 def parcel_outcomes(core: Core) -> DataFrame:
-    """Every parcel with its purchase date, delay, review and distance.
-
-    Parcels of unknown orders stay, without a purchase date, because their reviews still say
-    something about the seller's products.
-    """
-    route = ["distance_km"]
-    placed = join_on_order(core, reviewed_parcels(core), order_facts(core, route), "left")
-    return with_route(core, with_product_and_seller(core, placed, route), route).select(
-        "seller_id",
-        "units",
-        "freight",
-        "charged_units",
-        "purchase_date",
-        "delivery_delay_days",
-        "review_score",
-        "distance_km",
-    )
+    """Every parcel, of a known order or not, with its purchase date, delay, review and distance."""
+    if core.sold_lines is None:
+        return with_outcome(core, parcel_totals(core))
+    sums = (F.sum(name).alias(name) for name in ("units", "revenue", "freight", "charged_units"))
+    return core.sold_lines.groupBy("order_id", "seller_id", *OUTCOME_COLUMNS).agg(*sums)
 
 
 def price_levels(seller_offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -189,7 +177,7 @@ def seller_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
 def seller_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's mean review and share of bad reviews per sold unit, known order or not."""
     core = Core(spark, source_dir)
-    return reviewed_parcels(core).groupBy("seller_id").agg(*quality_measures())
+    return with_review(core, parcel_totals(core)).groupBy("seller_id").agg(*quality_measures())
 
 
 def seller_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,11 +5,8 @@ SELECT min_units, product_id, units_sold,
     60 * (1 - pr_delay) + 40 * (1 - pr_late_rate) AS delivery_score,
     100 * (1 - pr_price_pos) AS price_position_score,
     100 * (1 - pr_freight_km) AS shipping_score,
-    list_dot_product(
-        [popularity_score, satisfaction_score, delivery_score, price_position_score,
-            shipping_score],
-        [0.15, 0.35, 0.20, 0.20, 0.10]
-    ) AS overall_product_score,
+    0.15 * popularity_score + 0.35 * satisfaction_score + 0.20 * delivery_score
+        + 0.20 * price_position_score + 0.10 * shipping_score AS overall_product_score,
     CASE
         WHEN round(overall_product_score, 9) >= 80 THEN 'HERO'
         WHEN round(overall_product_score, 9) >= 60 THEN 'STRONG'

@@ -3,10 +3,8 @@ SELECT seller_id, orders_served, shipments,
     60 * (1 - pr_bad_rate) + 40 * pr_prod_review AS product_quality_score,
     100 * (1 - pr_price_index) AS pricing_fairness_score,
     70 * (1 - pr_freight_km) + 30 * pr_ship_review AS shipping_fairness_score,
-    list_dot_product(
-        [reliability_score, product_quality_score, pricing_fairness_score, shipping_fairness_score],
-        [0.35, 0.30, 0.20, 0.15]
-    ) AS overall_seller_score,
+    0.35 * reliability_score + 0.30 * product_quality_score + 0.20 * pricing_fairness_score
+        + 0.15 * shipping_fairness_score AS overall_seller_score,
     CASE
         WHEN round(overall_seller_score, 9) >= 80 THEN 'TOP SELLER'
         WHEN round(overall_seller_score, 9) >= 40 THEN 'OK / WATCH'

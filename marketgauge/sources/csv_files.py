@@ -1,10 +1,14 @@
 """CSV in and out, in one dialect that lets any text survive the round trip."""
 
+from datetime import datetime, timezone
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketgauge.concurrency import run_each
 from marketgauge.operators.profiling import value_profile
+from marketgauge.sources.folders import Folder
 from marketgauge.sources.schemas import RAW_SCHEMAS
 from marketgauge.sources.tables import output_table
 
@@ -25,11 +29,32 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
+def replace_csv(rows: DataFrame, output_dir: str, name: str) -> str:
+    """Make ``rows`` the content of the fixed folder ``<output_dir>/csv/<name>``, and return it.
+
+    The files are written aside and then swapped in by two renames, so a stopped write leaves the
+    earlier export whole. That export is kept, in ``<output_dir>/csv_history/<name>``.
+    """
+    output, present = Folder(rows.sparkSession, output_dir), f"csv/{name}"
+    run = f"csv_history/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    incoming, replaced = f"{run}-incoming", f"{run}-replaced"
+    write_csv(rows, f"{output_dir}/{incoming}")
+    try:
+        if output.holds(present):
+            output.rename(present, replaced)
+        output.rename(incoming, present)
+    finally:
+        if output.holds(replaced) and not output.holds(present):
+            output.rename(replaced, present)
+    return f"{output_dir}/{present}"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files strictly: a wrong header or a field that doesn't fit its type fails the job.
 
     An empty field is null. Fields may hold line breaks, so Spark cannot split a file between
-    tasks: a large export should come as many files.
+    tasks: a large export should come as many files. In a file whose rows end in CR LF, Spark's
+    parser reads a CR LF inside a field as LF.
     """
     reader = spark.read.schema(schema).options(**DIALECT)
     return reader.options(multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path)

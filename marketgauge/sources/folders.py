@@ -1,5 +1,9 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+from contextlib import closing
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +35,25 @@ class Folder:
         """Create an empty file, which appears at once or not at all."""
         self._system.create(self._new_path(self._path, name), False).close()
 
+    def read_json(self, name: str) -> Any:
+        """The content of a small file; None if it is missing or still empty."""
+        if not self.holds(name):
+            return None
+        with closing(self._system.open(self._new_path(self._path, name))) as stream:
+            return json.loads(stream.readAllBytes() or "null")
+
+    def write_json(self, name: str, content: Any) -> None:
+        """Create or rewrite a small file."""
+        with closing(self._system.create(self._new_path(self._path, name), True)) as stream:
+            stream.write(json.dumps(content).encode())
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move what lies at one relative path to another, where nothing may lie yet."""
+        old, new = (self._new_path(self._path, each) for each in (name, new_name))
+        self._system.mkdirs(new.getParent())
+        if self.holds(new_name) or not self._system.rename(old, new):
+            raise OSError(f"Could not rename {old.toString()} to {new.toString()}")
+
     def add_folder(self, name: str) -> None:
         """Create a folder at this relative path unless it exists."""
         self._system.mkdirs(self._new_path(self._path, name))

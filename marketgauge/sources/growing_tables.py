@@ -1,90 +1,88 @@
 """Versioned Parquet tables that streams and incremental jobs change a part at a time."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketgauge.sources.folders import Folder
-from marketgauge.sources.tables import CHANGE, FULL, VersionedFolder
+from marketgauge.sources.tables import KEY_FILE, Table
+from marketgauge.sources.versions import CHANGE, FULL, PARTITIONS
 
 MAX_CHANGES = 50
 
 
-class _GrowingTable(VersionedFolder):
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        super().__init__(spark, path)
+class _GrowingTable(Table):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        *,
+        max_changes: int = MAX_CHANGES,
+        keep_superseded: int | None = None,
+    ) -> None:
+        super().__init__(spark, path, keep_superseded)
         self.schema = schema
+        self.max_changes = max(max_changes, 2)
 
-    def _add_once(self, rows: DataFrame, label: str) -> bool:
-        """Write a change unless it repeats the last one, which is all that a stream replays."""
+    def read(self) -> DataFrame:
+        """The table's present content; no rows before the first write."""
+        return super().read() if self.latest() else self._scan([], self.schema).drop("version")
+
+    def ends_with(self, label: str) -> bool:
+        """Whether the last write had this label. That is the only one that a stream can replay."""
         latest = self.latest()
-        if latest and latest.label in (f"{CHANGE}-{label}", f"{FULL}-{label}"):
+        return latest is not None and latest.label in (f"{CHANGE}-{label}", f"{FULL}-{label}")
+
+    def _add_once(self, rows: DataFrame, label: str) -> bool:
+        if self.ends_with(label):
             return False
         self.commit(rows.select(*self.schema.names).write.parquet, f"{CHANGE}-{label}")
         return True
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        """The rows below these paths, with the ``version`` that each was written in."""
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("version", "string"))
-        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
-
 
 class AppendTable(_GrowingTable):
-    """A table that only gains rows."""
+    """A table that only gains rows.
+
+    Every ``max_changes`` appends are merged into one write, as many of those into one again, and
+    so on. So the writes to read, and the times that a row is copied, grow only logarithmically.
+    """
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add rows unless the last write had this label; tell whether it wrote."""
-        return self._add_once(rows, label)
-
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self._scan(self.live_paths()).drop("version")
+        wrote = self._add_once(rows, label)
+        while len(newest := self.live_versions()[: self.max_changes]) == self.max_changes:
+            if newest[0].number - newest[0].first < newest[-1].number - newest[-1].first:
+                break
+            merged = self._scan([version.path for version in newest], self.schema).drop("version")
+            self.commit(merged.write.parquet, f"{CHANGE}-{label}.from-{newest[-1].first}")
+        return wrote
 
 
 class KeyedTable(_GrowingTable):
     """A table with one row per key, in which an upsert writes only the rows that it changes.
 
-    The reader keeps each key's newest row. Given ``fold``, an aggregation per key that can be
-    applied to its own results again, it combines all of the key's rows instead. After
-    ``max_changes`` upserts the table is written out in full, so that reading stays cheap.
+    After ``max_changes`` upserts the table is written out in full, so that reading stays cheap.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-        max_changes: int = MAX_CHANGES,
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], **upkeep: int
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = key
-        self.fold = fold or self._newest
-        self.max_changes = max_changes
+        super().__init__(spark, path, schema, **upkeep)
+        self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
         """Store rows of distinct keys unless the last upsert had this label; tell if it wrote."""
         label = label or uuid4().hex
+        if self.folder.read_json(KEY_FILE) != self.key:
+            self.folder.write_json(KEY_FILE, self.key)
         wrote = self._add_once(rows, label)
-        if len(self.live_paths()) > self.max_changes:
+        if len(self.live_versions()) > self.max_changes:
             self.commit(self.read().write.parquet, f"{FULL}-{label}")
         return wrote
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        paths = self.live_paths()
-        rows = self._scan(paths)
-        return (self.fold(rows) if len(paths) > 1 else rows).select(*self.schema.names)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("newest"))
-        return newest.select(*self.key, "newest.*")
-
 
 class PartitionedTable(_GrowingTable):
     """A table divided by integer columns, in which a write replaces only some partitions."""
@@ -109,7 +107,7 @@ class PartitionedTable(_GrowingTable):
                 parts = zip(self.partition_by, values, strict=True)
                 Folder(self.spark, path).add_folder("/".join(f"{k}={v}" for k, v in parts))
 
-        self.commit(write, CHANGE)
+        self.commit(write, PARTITIONS)
 
     def read(self) -> DataFrame:
         """Every partition as last written."""
@@ -118,7 +116,7 @@ class PartitionedTable(_GrowingTable):
             for path in reversed(self.live_paths())
             for partition in self._partitions(path)
         }
-        return self._scan(list(newest.values())).select(*self.schema.names)
+        return self._scan(list(newest.values()), self.schema).select(*self.schema.names)
 
     def _partitions(self, path: str) -> list[str]:
         found = [""]

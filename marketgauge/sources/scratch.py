@@ -29,7 +29,7 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a cache, it also lets each reader
     prune columns and gives Spark the table's true size to decide on a broadcast.
     """
-    return _store(rows, scratch_path(rows.sparkSession, name))
+    return _store(rows.sparkSession, rows, scratch_path(rows.sparkSession, name))
 
 
 class Workspace:
@@ -52,7 +52,7 @@ class Workspace:
         So a loop holds two rounds on disk at most, however long it runs.
         """
         path = scratch_path(self._spark, name)
-        table = _store(rows, path)
+        table = _store(self._spark, rows, path)
         self._remove(name)
         self._paths[name] = path
         return table
@@ -83,10 +83,10 @@ def application_folder(spark: SparkSession) -> str:
         return _own_folders[key]
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     log.info("Computing the intermediate table %s", path)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

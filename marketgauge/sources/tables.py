@@ -1,104 +1,28 @@
-"""Stored tables whose writes become visible completely or not at all.
-
-Spark's overwrite mode deletes the old files before the new ones exist, so a failed write loses the
-table. Here every write is a plain Spark write to a new folder, which ends by adding a marker::
-
-    seller_scores/version=00000001-5f0c9a1e-full/_COMMITTED
-    seller_scores/version=00000002-b27d44c0-full/               (unfinished: readers skip it)
-
-Nothing is renamed or deleted, which suits object stores and never disturbs a running reader.
-A table takes one writer at a time.
-"""
+"""Stored Parquet tables, and the lasting names under which Spark's catalog knows them."""
 
 import logging
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketgauge.operators.joins import broadcast_if_small, lookup
 from marketgauge.sources.buckets import read_bucketed, write_bucketed
 from marketgauge.sources.folders import Folder
 from marketgauge.sources.scratch import application_folder
+from marketgauge.sources.versions import FULL, PARTITIONS, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
-MARKER = "_COMMITTED"
-VERSION_NAME = re.compile(
-    r"version=(?P<number>\d{8})-[0-9a-f]{8}-(?P<label>[\w-]+)(\.(?P<buckets>\d+)-buckets)?"
-)
-
-# A label starts with FULL if the write holds the whole table, and with CHANGE if it holds a part.
-FULL = "full"
-CHANGE = "change"
-
-
-class Version(NamedTuple):
-    """One finished write. The label says which run or batch made it."""
-
-    number: int
-    label: str
-    buckets: int
-    path: str
-
-    @property
-    def is_full(self) -> bool:
-        """Whether it makes all earlier writes needless."""
-        return self.label.startswith(FULL)
-
-
-class VersionedFolder:
-    """A folder of numbered writes, in any file format."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-
-    def versions(self) -> Iterator[Version]:
-        """The finished writes, newest first. Older ones are only looked at when asked for."""
-        folder = Folder(self.spark, self.path)
-        for name in reversed(folder.names()):
-            match = VERSION_NAME.fullmatch(name)
-            if match and folder.holds(f"{name}/{MARKER}"):
-                buckets = int(match["buckets"] or 0)
-                yield Version(int(match["number"]), match["label"], buckets, f"{self.path}/{name}")
-
-    def latest(self) -> Version | None:
-        """The last finished write, if there is one."""
-        return next(self.versions(), None)
-
-    def live_paths(self) -> list[str]:
-        """The writes that make up the present content, newest first, back to the last full one."""
-        paths = []
-        for version in self.versions():
-            paths.append(version.path)
-            if version.is_full:
-                break
-        return paths
-
-    def superseded_paths(self) -> list[str]:
-        """The writes, finished or not, that are older than all that a new reader needs."""
-        oldest_live = min(self.live_paths(), default="")
-        names = filter(VERSION_NAME.fullmatch, Folder(self.spark, self.path).names())
-        return [path for name in names if (path := f"{self.path}/{name}") < oldest_live]
-
-    def commit(self, write: Callable[[str], None], label: str = FULL) -> str:
-        """Let ``write`` fill a new version's folder, then mark it finished and return its path."""
-        latest = self.latest()
-        name = f"version={latest.number + 1 if latest else 1:08d}-{uuid4().hex[:8]}-{label}"
-        if not VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A label takes only letters, digits, '-' and '_', got {label!r}")
-        path = f"{self.path}/{name}"
-        write(path)
-        Folder(self.spark, path).add_marker(MARKER)
-        log.info("Stored %s", path)
-        return path
+# Small files beside the versions: the key of a table that takes upserts, and its catalog names.
+KEY_FILE = "_KEY"
+NAMES_FILE = "_NAMES"
 
 
 class Table(VersionedFolder):
-    """A Parquet table that is replaced as a whole."""
+    """A table: its last full write, and any rows that were appended or upserted since."""
 
     def replace(self, rows: DataFrame, label: str = FULL, buckets: int = 0) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
@@ -109,25 +33,72 @@ class Table(VersionedFolder):
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self) -> DataFrame:
-        """The table's present content."""
-        version = self._present()
-        if version.buckets:
-            return read_bucketed(self.spark, version.buckets, version.path)
-        return self.spark.read.parquet(version.path)
+        """The table's present content. Only upserted rows are shuffled, never the full write."""
+        live = self._present()
+        if live[0].buckets:
+            return read_bucketed(self.spark, live[0].buckets, live[0].path)
+        oldest = self.spark.read.parquet(live[-1].path)
+        if len(live) == 1:
+            return oldest
+        later = self._scan([version.path for version in live[:-1]], oldest.schema)
+        key = self.folder.read_json(KEY_FILE)
+        if key is None:
+            return oldest.union(later.drop("version"))
+        newest = later.groupBy(*key).agg(F.max_by(F.struct(oldest.columns), "version").alias("row"))
+        untouched = lookup(oldest, broadcast_if_small(later.select(key)), key, "left_anti")
+        return untouched.union(newest.select("row.*"))
+
+    def commit(self, write: Callable[[str], None], label: str = FULL) -> str:
+        """Add a version, and let the table's catalog names follow."""
+        path = super().commit(write, label)
+        self.refresh_names()
+        return path
 
     def register(self, database: str, name: str) -> None:
-        """Point a view in Spark's catalog at the present content, for dashboards and SQL."""
-        uri = Folder(self.spark, self._present().path).uri
-        database, name, uri = map(_quoted, (database, name, uri))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.{uri}")
-
-    def _present(self) -> Version:
-        latest = self.latest()
-        if latest is None:
+        """Give the table a name in Spark's catalog, which follows it through every later write."""
+        self._point_view(database, name)
+        names = self.folder.read_json(NAMES_FILE) or []
+        if [database, name] not in names:
+            self.folder.write_json(NAMES_FILE, [*names, [database, name]])
+
+    def refresh_names(self) -> None:
+        """Point the table's catalog names at its present content."""
+        for database, name in self.folder.read_json(NAMES_FILE) or []:
+            if self.spark.catalog.databaseExists(quoted(database)):
+                self._point_view(database, name)
+            else:
+                log.warning("This catalog has no %s, so its %s stays as it was", database, name)
+
+    def _present(self) -> list[Version]:
+        live = self.live_versions()
+        if not live:
             raise FileNotFoundError(f"No table has been stored in {self.path}")
-        if not latest.is_full:
-            raise ValueError(f"{self.path} was last written in part, so it is not a plain Table")
-        return latest
+        if any(version.label == PARTITIONS for version in live):
+            raise ValueError(f"{self.path} is written by partition; read it as a PartitionedTable")
+        return live
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows below these paths, with the ``version`` that each was written in."""
+        reader = self.spark.read.schema(StructType(list(schema)).add("version", "string"))
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+
+    def _point_view(self, database: str, name: str) -> None:
+        """Say in SQL what ``read`` does."""
+        uris = [Folder(self.spark, version.path).uri for version in reversed(self._present())]
+        oldest, *later = (f"parquet.{quoted(uri)}" for uri in uris)
+        key = [quoted(column) for column in self.folder.read_json(KEY_FILE) or []]
+        if key and later:
+            changes = (f"SELECT struct(*) AS row, {n} AS n FROM {at}" for n, at in enumerate(later))
+            content = f"""
+                WITH later AS ({" UNION ALL ".join(changes)})
+                SELECT oldest.* FROM {oldest} AS oldest
+                ANTI JOIN later ON {" AND ".join(f"oldest.{k} <=> later.row.{k}" for k in key)}
+                UNION ALL
+                SELECT inline(array(max_by(row, n))) FROM later
+                GROUP BY {", ".join(f"row.{k}" for k in key)}"""
+        else:
+            content = " UNION ALL ".join(f"SELECT * FROM {at}" for at in [oldest, *later])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {content}")
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:
@@ -135,15 +106,6 @@ def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Tabl
     return Table(spark, f"{output_dir or application_folder(spark)}/{name}")
 
 
-def tables_below(spark: SparkSession, path: str) -> Iterator[VersionedFolder]:
-    """Every versioned table in a folder or its subfolders."""
-    names = Folder(spark, path).names()
-    if any(map(VERSION_NAME.fullmatch, names)):
-        yield VersionedFolder(spark, path)
-        return
-    for name in names:
-        yield from tables_below(spark, f"{path}/{name}")
-
-
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """An identifier as SQL text, whatever characters it holds."""
     return "`" + identifier.replace("`", "``") + "`"

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from marketgauge.plans.core import Core, typed_order_items, typed_payments, typed_reviews
 from marketgauge.plans.marts import MART_COLUMNS, sales
 from marketgauge.plans.views import latest_answers, payment_totals
-from marketgauge.sources.growing_tables import AppendTable
-from marketgauge.streaming.combining import first_arrivals
-from marketgauge.streaming.runner import ALL_AT_ONCE, IN_BATCHES, Pace, StreamJob, held
+from marketgauge.sources.scratch import Workspace
+from marketgauge.streaming.runner import ALL_AT_ONCE, IN_BATCHES, Pace, StreamJob, first_arrivals
 
 SALES_COLUMNS = (*MART_COLUMNS, "distance_km")
 
@@ -51,19 +50,21 @@ def stream_sales_with_distance(
     the other tables, so a backlog is best taken all at once.
     """
     job = StreamJob(spark, source_dir, output_dir, "sales_with_distance", pace)
+    items = typed_order_items(job.read("raw_order_items"))
     core = Core(spark, source_dir)
     few_items = min(MAX_BROADCAST_ITEMS, core.orders.count() // 2)
-    items = typed_order_items(job.read("raw_order_items"))
-    mart = AppendTable(spark, job.table_path, sales(core, *SALES_COLUMNS).schema)
-    set_aside = AppendTable(spark, f"{job.folder}/unknown_orders", items.schema)
+    mart = job.append_table(sales(core, *SALES_COLUMNS).schema)
+    set_aside = job.append_table(items.schema, "unknown_orders")
 
-    def write(batch: DataFrame, label: str) -> bool:
+    def write(batch: DataFrame, label: str) -> None:
         tables = core.replacing(core_order_items=batch)
         if batch.count() <= few_items:
             tables = _narrowed(tables)
-        with held(sales(tables, *SALES_COLUMNS, "shipping_limit_ts", unknown_orders=True)) as sold:
+        with Workspace(spark) as work:
+            sold = sales(tables, *SALES_COLUMNS, "shipping_limit_ts", unknown_orders=True)
+            sold = work.stage(sold, "sales")
             set_aside.append(sold.where(F.isnull("purchase_date")), label)
-            return mart.append(sold.where(F.isnotnull("purchase_date")), label)
+            mart.append(sold.where(F.isnotnull("purchase_date")), label)
 
     job.for_each_batch(items, write)
     return mart.read()
@@ -73,7 +74,7 @@ def _narrowed(core: Core) -> Core:
     """Only the rows that a few items refer to, so that no whole table is shuffled for them."""
 
     def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-        return table.join(F.broadcast(rows.select(key)), key, "left_semi")
+        return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
     orders = referred_to(core.orders, core.items, "order_id")
     return core.replacing(

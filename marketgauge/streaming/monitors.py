@@ -1,25 +1,28 @@
-"""Live monitors of orders, reviews and customers."""
+"""Live monitors of orders, reviews and customers.
+
+All their state is kept by aggregates, which combine a hot key's rows before the shuffle. A join of
+two streams would bring those rows to one task, so streams meet in a union instead.
+"""
 
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketgauge.functions.measures import is_bad_review, is_late
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import broadcast_if_small, lookup
 from marketgauge.plans.core import Core, typed_order_items, typed_orders, typed_reviews
 from marketgauge.plans.views import dated_orders
-from marketgauge.sources.growing_tables import KeyedTable
 from marketgauge.sources.scratch import stage
-from marketgauge.streaming.combining import combine_nearby, first_arrivals
-from marketgauge.streaming.runner import IN_BATCHES, Pace, StreamJob, held
+from marketgauge.streaming.runner import IN_BATCHES, Pace, StreamJob, first_arrivals
 
 MIN_REVIEWS_FOR_ALERT = 3
 SUPPORT_WINDOW_DAYS = 60
 
 ANSWER = ("order_id", "review_id", "review_answered_ts", "review_score")
+LATE_ORDER = ("order_id", "order_purchase_ts", "customer_id", "delivery_delay_days")
 SELLER_WEEK = ("seller_id", "week_start")
+DAY_COUNTS = ("orders", "customers", "delivered_orders")
 
 
 def stream_daily_orders(
@@ -32,20 +35,17 @@ def stream_daily_orders(
     job = StreamJob(spark, source_dir, output_dir, "daily_orders", pace)
     orders = _orders(job)
     visits = first_arrivals(orders.select("purchase_date", "customer_id"))
-    late = is_late().cast("int").alias("late")
-    outcomes = orders.select("purchase_date", "delivered_customer_ts", "leadtime_days", late)
-    days = (
-        outcomes.unionByName(visits, allowMissingColumns=True)
-        .groupBy("purchase_date")
-        .agg(
-            F.count("late").alias("orders"),
-            F.count("customer_id").alias("customers"),
-            F.count("delivered_customer_ts").alias("delivered_orders"),
-            F.avg("late").alias("late_rate"),
-            F.avg("leadtime_days").alias("avg_leadtime_days"),
-        )
+    outcomes = orders.select(
+        "purchase_date",
+        F.lit(1).alias("orders"),
+        F.isnotnull("delivered_customer_ts").cast("int").alias("delivered_orders"),
+        is_late().cast("int").alias("late_orders"),
+        "leadtime_days",
     )
-    return job.upsert(days, ["purchase_date"])
+    new_customers = visits.select("purchase_date", F.lit(1).alias("customers"))
+    additions = outcomes.unionByName(new_customers, allowMissingColumns=True)
+    days = job.accumulate(additions, ["purchase_date"], _day_totals)
+    return days.drop("late_orders", "leadtime_days")
 
 
 def stream_seller_review_alerts(
@@ -58,26 +58,20 @@ def stream_seller_review_alerts(
     """
     job = StreamJob(spark, source_dir, output_dir, "seller_review_alerts", pace)
     week = F.trunc(F.col("review_answered_ts").cast("date"), "week").alias("week_start")
-    schema = StructType.fromDDL(
-        "seller_id string, week_start date, reviews bigint, bad_reviews bigint, alert boolean"
-    )
-    table = KeyedTable(spark, job.table_path, schema, SELLER_WEEK, _seller_weeks)
 
     @cache
     def order_sellers() -> DataFrame:
-        items = Core(spark, source_dir).items
-        return stage(items.select("order_id", "seller_id").distinct(), "order-sellers")
+        pairs = Core(spark, source_dir).items.select("order_id", "seller_id").distinct()
+        return pairs if pace.paused else stage(pairs, "order-sellers")
 
-    def write(batch: DataFrame, label: str) -> bool:
-        counts = batch.groupBy("order_id", week).agg(
+    def per_seller(answers: DataFrame) -> DataFrame:
+        counts = answers.groupBy("order_id", week).agg(
             F.count("*").alias("reviews"), F.count_if(is_bad_review()).alias("bad_reviews")
         )
-        with held(counts):
-            additions = lookup(order_sellers(), counts, "order_id", "inner")
-            return table.upsert(_seller_weeks(additions), label)
+        return lookup(order_sellers(), broadcast_if_small(counts), "order_id", "inner")
 
-    job.for_each_batch(first_arrivals(_answers(job).dropna()), write)
-    return table.read()
+    answers = first_arrivals(_answers(job).dropna())
+    return job.accumulate(answers, SELLER_WEEK, _seller_weeks, per_seller)
 
 
 def stream_customer_rfm(
@@ -85,26 +79,29 @@ def stream_customer_rfm(
 ) -> DataFrame:
     """Keep each customer's last purchase, order count and spending current, ready for scoring.
 
-    The join's state lets an item wait for its order for any time. Each batch upserts what it adds
-    to a customer, and the table folds that into their totals.
+    The state holds each order's customer and prices so far, so an item can wait for its order for
+    any time. A new order brings all that has waited for it, and a later item only its own price.
     """
     job = StreamJob(spark, source_dir, output_dir, "customer_rfm", pace)
-    orders = _orders(job)
-    prices = typed_order_items(job.read("raw_order_items")).select(
-        "order_id", F.col("price").cast("decimal(38,9)").alias("monetary")
+    orders = _orders(job).select("order_id", "customer_id", "purchase_date")
+    prices = typed_order_items(job.read("raw_order_items")).select("order_id", "price")
+    arrivals = orders.unionByName(prices, allowMissingColumns=True)
+    so_far = arrivals.groupBy("order_id").agg(
+        F.max("customer_id").alias("customer_id"), F.sum("price").alias("prices_so_far")
     )
-    buyers = orders.select("order_id", "customer_id")
-    spending = combine_nearby(prices, ["monetary"]).join(buyers, "order_id").drop("order_id")
-    visits = orders.select(
-        "customer_id",
-        F.col("purchase_date").alias("last_purchase"),
-        F.lit(1).cast("bigint").alias("freq_orders"),
-    )
-    additions = visits.unionByName(spending, allowMissingColumns=True)
 
-    table = KeyedTable(spark, job.table_path, additions.schema, ["customer_id"], _customer_totals)
-    job.for_each_batch(additions, lambda batch, label: table.upsert(_customer_totals(batch), label))
-    return table.read()
+    def per_order(batch: DataFrame) -> DataFrame:
+        is_new = F.count("purchase_date") > 0
+        gains = batch.groupBy("order_id").agg(
+            F.max("customer_id").alias("customer_id"),
+            F.max("purchase_date").alias("last_purchase"),
+            F.count("purchase_date").alias("freq_orders"),
+            F.when(is_new, F.max("prices_so_far")).otherwise(F.sum("price")).alias("monetary"),
+        )
+        return gains.where(F.isnotnull("customer_id"))
+
+    both = arrivals.unionByName(so_far, allowMissingColumns=True)
+    return job.accumulate(both, ["customer_id"], _customer_totals, per_order)
 
 
 def stream_late_order_reviews(
@@ -112,17 +109,41 @@ def stream_late_order_reviews(
 ) -> DataFrame:
     """Open one support case for each bad review of a late order within 60 days of its purchase.
 
-    Both streams are filtered before they meet, so the state holds only late orders and bad reviews.
+    Late orders and distinct bad reviews wait for each other in the table ``waiting``. A case is
+    opened by the batch that brings the later of the two, in a join that Spark can split.
     """
     job = StreamJob(spark, source_dir, output_dir, "late_order_reviews", pace)
-    order = ["customer_id", "delivery_delay_days"]
-    late_orders = _orders(job).where(is_late()).select("order_id", "order_purchase_ts", *order)
+    late_orders = _orders(job).where(is_late()).select(*LATE_ORDER)
     complaints = first_arrivals(_answers(job).dropna().where(is_bad_review()))
+    arrivals = complaints.unionByName(late_orders, allowMissingColumns=True)
+    waiting = job.append_table(arrivals.schema, "waiting")
+    cases = job.append_table(arrivals.drop("order_purchase_ts").schema)
+
+    def write(batch: DataFrame, label: str) -> None:
+        new, earlier = broadcast_if_small(batch), waiting.read()
+        # The cases come first, so that a replayed batch never finds itself among the earlier rows.
+        cases.append(_cases(new, earlier.union(batch)).union(_cases(earlier, new)), label)
+        waiting.append(batch, label)
+
+    job.for_each_batch(arrivals, write)
+    return cases.read()
+
+
+def _cases(with_complaints: DataFrame, with_orders: DataFrame) -> DataFrame:
+    complaints = with_complaints.where(F.isnotnull("review_id")).select(*ANSWER)
+    orders = with_orders.where(F.isnull("review_id")).select(*LATE_ORDER)
     purchase = F.col("order_purchase_ts")
     last_moment = purchase + F.make_dt_interval(days=F.lit(SUPPORT_WINDOW_DAYS))
     in_window = F.col("review_answered_ts").between(purchase, last_moment)
-    cases = complaints.join(late_orders, "order_id").where(in_window)
-    return job.append(cases.select(*ANSWER, *order))
+    return lookup(complaints, orders, "order_id", "inner").where(in_window)
+
+
+def _day_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("purchase_date").agg(
+        *(F.sum(name).alias(name) for name in (*DAY_COUNTS, "late_orders", "leadtime_days")),
+        F.try_divide(F.sum("late_orders"), F.sum("orders")).alias("late_rate"),
+        F.try_divide(F.sum("leadtime_days"), F.sum("delivered_orders")).alias("avg_leadtime_days"),
+    )
 
 
 def _seller_weeks(counts: DataFrame) -> DataFrame:

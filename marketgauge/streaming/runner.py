@@ -1,17 +1,23 @@
 """What all streaming jobs share: their file sources, their folder, their state and their sinks."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from marketgauge.operators.joins import broadcast_if_small, lookup
 from marketgauge.session import overridden
-from marketgauge.sources.growing_tables import KeyedTable
+from marketgauge.sources.folders import Folder
+from marketgauge.sources.growing_tables import AppendTable, KeyedTable
 from marketgauge.sources.schemas import RAW_SCHEMAS
-from marketgauge.sources.scratch import scratch_path
+from marketgauge.sources.scratch import Workspace, scratch_path
+from marketgauge.sources.tables import Table
+
+Step = Callable[[DataFrame], DataFrame]
 
 # Without watermarks the state grows with the keys, so it belongs on disk rather than on the heap.
 # A setting that the session already has is left as it is.
@@ -34,13 +40,15 @@ class Pace:
     With one, it keeps looking for new files until it is stopped. A batch holds up to
     ``batch_files`` files or else up to ``batch_bytes``; with neither, it holds all new files.
     A ``paused`` job takes in nothing and only returns its table, which another application may be
-    keeping current.
+    keeping current. With ``keep_superseded``, a running job keeps only that many of the writes that
+    it has made and since merged into larger ones.
     """
 
     interval: str | None = None
     batch_files: int | None = None
     batch_bytes: int | None = None
     paused: bool = False
+    keep_superseded: int | None = None
 
 
 ALL_AT_ONCE = Pace()
@@ -65,6 +73,10 @@ class StreamJob:
 
     def read(self, name: str) -> DataFrame:
         """The Parquet files of a raw table as a stream, under its declared schema."""
+        if Table(self.spark, f"{self.source_dir}/{name}").latest():
+            raise ValueError(f"{name} is replaced by every load, so it cannot be read as a stream")
+        if not (self.pace.paused or Folder(self.spark, self.source_dir).holds(f"{name}.parquet")):
+            raise FileNotFoundError(f"{self.source_dir} holds no {name}.parquet")
         reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
         if self.pace.batch_files:
             reader = reader.option("maxFilesPerTrigger", self.pace.batch_files)
@@ -75,31 +87,66 @@ class StreamJob:
         # As a pattern, the path may name either a folder or a single file.
         return reader.parquet(f"{self.source_dir}/{{{name}.parquet}}")
 
+    def append_table(self, schema: StructType, name: str = "table") -> AppendTable:
+        """A table in the job's folder that only gains rows."""
+        keep = self.pace.keep_superseded
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, keep_superseded=keep)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Append each row exactly once to the job's table, and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", self.table_path))
-        return self.spark.read.schema(rows.schema).parquet(self.table_path)
+        table = self.append_table(rows.schema)
+        self._write_batches(rows, table.append)
+        return table.read()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store each batch's changed rows of a streaming aggregate, and return the table."""
-        table = KeyedTable(self.spark, self.table_path, rows.schema, key)
-        self.for_each_batch(rows, table.upsert, "update")
+        table = self._keyed_table(rows.schema, key)
+        self._write_batches(rows, table.upsert)
         return table.read()
 
-    def for_each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, str], bool], mode: str = "append"
-    ) -> None:
-        """Pass every batch to ``write`` with a label that stays the same if it is replayed.
+    def accumulate(
+        self, rows: DataFrame, key: Sequence[str], add_up: Step, prepare: Step = lambda rows: rows
+    ) -> DataFrame:
+        """Store the new totals of every key that a batch adds to, and return the table.
 
-        ``write`` skips a label that it has finished before, and tells whether it wrote.
+        ``add_up`` aggregates per key, both a batch after ``prepare`` and its own results.
         """
+        no_rows = self.spark.read.schema(rows.schema).parquet()
+        table = self._keyed_table(add_up(prepare(no_rows)).schema, key)
+
+        def write(batch: DataFrame, label: str) -> None:
+            with Workspace(self.spark) as work:
+                gains = work.stage(add_up(prepare(batch)), "gains")
+                touched = broadcast_if_small(gains.select(*key))
+                before = lookup(table.read(), touched, key, "left_semi")
+                table.upsert(add_up(before.unionByName(gains)), label)
+
+        self.for_each_batch(rows, write)
+        return table.read()
+
+    def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+        """Pass every batch, stored, to ``write`` with a label that stays the same in a replay."""
+
+        def handle(batch: DataFrame, label: str) -> bool:
+            with Workspace(self.spark) as work:
+                write(work.stage(batch, "batch"), label)
+            return True
+
+        self._write_batches(rows, handle)
+
+    def _keyed_table(self, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        keep = self.pace.keep_superseded
+        return KeyedTable(self.spark, self.table_path, schema, key, keep_superseded=keep)
+
+    def _write_batches(self, rows: DataFrame, write: Callable[[DataFrame, str], bool]) -> None:
+        """``write`` skips a label that it has finished before, and tells whether it wrote."""
 
         def handle(batch: DataFrame, number: int) -> None:
             if not write(batch, f"batch-{number}"):
                 # The state only moves on when the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        self._run(rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _run(self, writer: DataStreamWriter) -> None:
         if self.pace.paused:
@@ -119,11 +166,13 @@ class StreamJob:
             query.stop()
 
 
-@contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once and in full, and keep it at hand for the steps that follow."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
+def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row of each key, or of all equal rows, however late its copies come.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle. A key is new if it
+    has only been seen at the time of this batch, which Spark keeps the same in a replay.
+    """
+    key, timed = key or rows.columns, rows.withColumn("_time", F.current_timestamp())
+    others = (F.first(name).alias(name) for name in rows.columns if name not in key)
+    seen = timed.groupBy(*key).agg(*others, (F.min("_time") == F.max("_time")).alias("_is_new"))
+    return seen.where("_is_new").select(rows.columns)

@@ -6,16 +6,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.incremental.sales_months import sales_of_months
 from marketgauge.jobs import JOBS
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import MAX_BROADCAST_ROWS_SETTING, lookup
+from marketgauge.operators.ranking import percent_rank, with_ranks
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
 from marketgauge.operators.top_lists import top_per_group
 from marketgauge.plans.core import Core, build_core_layer
 from marketgauge.plans.marts import sales
 from marketgauge.plans.parcels import parcels
 from marketgauge.plans.score_tables import SCORE_TABLES
+from marketgauge.sources.growing_tables import KeyedTable
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "2000"}
 
 
 @pytest.fixture
@@ -27,21 +31,67 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", SCORE_TABLES)
-def test_no_scoring_step_uses_a_single_task_all_pairs_or_python(
-    spark, tiny_dir, plan_of, monkeypatch, name
-):
-    written = []
-    frame_class = type(spark.range(0))
-    write = frame_class.write.fget
-    monkeypatch.setattr(frame_class, "write", property(lambda df: written.append(df) or write(df)))
-    JOBS[name](spark, tiny_dir)
+@pytest.fixture
+def plans_of_job(spark, tiny_dir, plan_of, monkeypatch):
+    """The plans of all that a job writes, collects and returns."""
+    run, frame_class = [], type(spark.range(0))
+    write, collect = frame_class.write.fget, frame_class.collect
+    monkeypatch.setattr(frame_class, "write", property(lambda df: run.append(df) or write(df)))
+    monkeypatch.setattr(frame_class, "collect", lambda df: run.append(df) or collect(df))
+
+    def plans(name: str) -> list[str]:
+        result = JOBS[name](spark, tiny_dir)
+        return [plan_of(rows).split("== Initial Plan ==")[-1] for rows in [*run, result]]
+
+    return plans
 
-    plans = "".join(map(plan_of, written))
+
+@pytest.mark.parametrize("name", SCORE_TABLES)
+def test_no_scoring_step_uses_a_single_task_all_pairs_or_python(plans_of_job, name):
+    # Only the latest purchase time is gathered in one task, from one row per partition.
+    plans = "".join(plan for plan in plans_of_job(name) if "max(order_purchase_ts" not in plan)
     assert "Window" in plans
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|payment", plans)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("seller_scores", 3), ("product_scores", 2), ("full_refresh", 4)]
+)
+def test_the_items_are_scanned_as_rarely_as_possible(plans_of_job, configure, name, scans):
+    configure(WHOLE_PATHS)
+    assert len(re.findall("FileScan.*_order_items", "".join(plans_of_job(name)))) == scans
+
+
+@pytest.mark.parametrize(("many_valued", "shuffles"), [(0, 0), (1, 1), (3, 1)])
+def test_ranked_rows_are_shuffled_once_at_most_and_never_by_a_column_of_few_values(
+    spark, configure, plan_of, many_valued, shuffles
+):
+    configure(NO_BROADCAST | {MAX_BROADCAST_ROWS_SETTING: "10"})
+    values = {"few": F.col("id") % 3} | {f"many_{n}": F.col("id") + n for n in range(many_valued)}
+    ranked = with_ranks(spark.range(101), values, percent_rank())
+    keys = re.findall(r"hashpartitioning\((?:coalesce\()?(_value_\d|_row)", plan_of(ranked))
+    assert len(set(keys)) == shuffles and "_value_0" not in keys
+    assert all(row[2:] == (row.id / 100,) * many_valued for row in ranked.collect())
+
+
+def test_an_upsert_adds_no_shuffle_of_the_stored_table(spark, configure, tmp_path, plan_of):
+    configure(NO_BROADCAST)
+    rows = spark.range(100).withColumn("value", F.lit(1))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.replace(rows)
+    table.upsert(rows.limit(2))
+    above_stored_table = plan_of(table.read()).split("FileScan")[0]
+    assert "BroadcastHashJoin" in above_stored_table and "Exchange" not in above_stored_table
+
+
+def test_rewriting_a_month_reads_only_its_orders(spark, configure, tiny_dir, plan_of):
+    configure(WHOLE_PATHS)
+    plan = plan_of(sales_of_months(Core(spark, tiny_dir), [(2022, 12)]))
+    scans = re.findall("FileScan.*raw_orders.*", plan)
+    assert scans
+    assert all("LessThan(order_purchase_timestamp,2023-01-01T00:00)" in scan for scan in scans)
+
+
 def test_sales_read_only_the_tables_and_columns_asked_for(spark, tiny_dir, plan_of):
     plan = plan_of(sales(Core(spark, tiny_dir), "product_id", "price"))
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
@@ -64,8 +114,8 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, configure, odd_dir,
     assert "Exchange" not in plan_of(sales(core, "price", "payment_total", "review_score"))
 
     configure({MIN_HOT_ROWS_SETTING: "50"})
-    build_core_layer(spark, odd_dir, str(tmp_path), buckets=4)
-    assert not Core(spark, str(tmp_path)).is_bucketed
+    with pytest.raises(ValueError, match="run without buckets"):
+        build_core_layer(spark, odd_dir, str(tmp_path), buckets=4)
 
 
 def test_a_hot_order_is_summed_before_it_is_shuffled(spark, configure, odd_dir, plan_of):

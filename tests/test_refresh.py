@@ -10,13 +10,15 @@ from marketgauge import plain_sql
 from marketgauge.incremental.orders import core_orders_upsert
 from marketgauge.incremental.sales_months import sales_mart_month_refresh
 from marketgauge.plans import refresh
+from marketgauge.plans.catalog import publish_catalog
+from marketgauge.plans.catalog_views import VIEW_NAMES
 from marketgauge.plans.core import CORE_TABLES, Core, core_orders, core_sellers
 from marketgauge.plans.scorecards import SELLER_CARD
 from marketgauge.quality.validation import validate_raw_keys, validate_raw_tables
 from marketgauge.reports.distributions import tier_distribution
 from marketgauge.reports.refresh_changes import tier_changes
 from marketgauge.sources.folders import Folder
-from marketgauge.sources.tables import VersionedFolder, output_table
+from marketgauge.sources.tables import output_table
 from tests.comparison import assert_matches_sql, assert_rows, select
 from tests.marketplace import item, order, review, write_tables
 
@@ -37,8 +39,32 @@ def test_a_stopped_refresh_resumes_and_registers_all_datasets(spark, odd_dir, tm
     totals = refresh.full_refresh(spark, odd_dir, output, run_id="monday", database="shop")
     assert_matches_sql(totals, odd_dir, plain_sql.statement("refresh_totals"))
     for name in [*CORE_TABLES, *refresh.VIEWS, *refresh.SCORE_TABLES]:
-        assert len(list(output_table(spark, output, name).versions())) == 1
-        assert_matches_sql(spark.table(f"shop.{name}"), odd_dir, plain_sql.statement(name))
+        assert len(list(output_table(spark, output, name).versions())) == (name not in VIEW_NAMES)
+        named = spark.newSession().table(f"shop.{VIEW_NAMES.get(name, name)}")
+        assert_matches_sql(named, odd_dir, plain_sql.statement(name))
+
+    card = SELLER_CARD.tuned(tiers=[("ANY", 0)])
+    refresh.full_refresh(spark, odd_dir, output, run_id="monday", seller_card=card)
+    assert_rows(spark.table("shop.seller_scores").select("seller_tier").distinct(), [("ANY",)])
+
+
+def test_published_views_follow_a_reload_and_scores_wait_for_a_rescoring(spark, tmp_path):
+    first = write_tables(tmp_path / "first", raw_orders=[order("a")], raw_order_items=[item("a")])
+    items = [item("a"), item("b"), item("b", 2)]
+    later = write_tables(tmp_path / "later", raw_orders=[order("b", "d")], raw_order_items=items)
+
+    def counts(source, step):
+        totals = publish_catalog(spark, source, database="published", step=step)
+        rows = dict(totals.select("dataset_name", "row_count").collect())
+        return [rows[name] for name in ("core_orders", "sales_with_distance", "customer_scores")]
+
+    assert counts(first, "publish") == [1, 1, 1]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "add_marker", stop)
+        counts(later, "reload")
+    assert spark.newSession().table("published.v_sales").count() == 1
+    assert counts(later, "reload") == [2, 3, 1]
+    assert counts("nowhere", "rescore") == [2, 3, 2]
 
 
 def test_reports_use_the_tuned_scores_of_a_bucketed_refresh(spark, odd_dir, tmp_path):
@@ -88,13 +114,23 @@ def test_a_bad_number_keeps_the_old_table_and_stops_the_later_stages(spark, tmp_
     assert not any(Path(output, name).exists() for name in refresh.SCORE_TABLES)
 
 
-def test_exports_hold_every_row_and_column_best_first(spark, odd_dir, tmp_path):
-    refresh.export_score_tables(spark, odd_dir, str(tmp_path))
+def test_repeated_and_stopped_exports_leave_every_row_once_best_first(
+    spark, odd_dir, empty_dir, tmp_path
+):
+    def stop_between_the_renames(folder, name, new_name, rename=Folder.rename):
+        return stop() if name.endswith("incoming") else rename(folder, name, new_name)
+
+    for _ in range(2):
+        refresh.export_score_tables(spark, odd_dir, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop_between_the_renames)
+        refresh.export_score_tables(spark, empty_dir, str(tmp_path))
+
     for name, table in refresh.SCORE_TABLES.items():
-        folder = Path(VersionedFolder(spark, f"{tmp_path}/csv/{name}").latest().path)
+        folder = tmp_path / "csv" / name
         rows = [
             row
-            for file in sorted(folder.glob("*.csv"))
+            for file in sorted(folder.rglob("*.csv"))
             for row in csv.DictReader(file.read_text(encoding="utf-8").splitlines())
         ]
         expected = select(odd_dir, f"SELECT * FROM {name}")

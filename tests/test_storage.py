@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketgauge.sources.csv_files import load_raw_csv, read_csv, write_csv
+from marketgauge.sources.folders import Folder
 from marketgauge.sources.growing_tables import AppendTable, KeyedTable, PartitionedTable
 from marketgauge.sources.raw import read_raw
 from marketgauge.sources.schemas import RAW_SCHEMAS
-from marketgauge.sources.scratch import CHECKPOINT_SETTING, scratch_path, stage
-from marketgauge.sources.tables import Table, tables_below
+from marketgauge.sources.scratch import CHECKPOINT_SETTING, Workspace, scratch_path, stage
+from marketgauge.sources.tables import Table
+from marketgauge.sources.versions import MANIFEST, VersionedFolder, tables_below
 from tests.comparison import assert_rows
 
 PAIRS = "key bigint, value bigint"
@@ -77,20 +79,63 @@ def test_a_replayed_append_adds_nothing(spark, frame, tmp_path):
     assert table.superseded_paths() == []
 
 
-@pytest.mark.parametrize(
-    ("fold", "shared_value"),
-    [(None, 3), (lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")), 6)],
-)
-def test_upserts_survive_replays_and_being_written_out_in_full(
-    spark, frame, tmp_path, fold, shared_value
-):
-    table = KeyedTable(spark, str(tmp_path), frame([], PAIRS).schema, ["key"], fold, max_changes=2)
+def test_appends_are_merged_in_tiers_without_losing_or_doubling_rows(spark, frame, tmp_path):
+    table = AppendTable(spark, str(tmp_path), frame([], PAIRS).schema, max_changes=3)
+    for batch in range(11):
+        for _ in range(2):
+            table.append(frame([(batch, None)], PAIRS), str(batch))
+    assert_rows(Table(spark, str(tmp_path)).read(), [(batch, None) for batch in range(11)])
+    assert len(table.live_paths()) == 3
+
+
+def test_upserts_survive_replays_and_being_written_out_in_full(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), frame([], PAIRS).schema, ["key"], max_changes=2)
     for batch in (0, 1, 2, 2, 3):
         table.upsert(frame([(None, batch), (batch, None)], PAIRS), str(batch))
-    assert_rows(table.read(), [(None, shared_value), *((batch, None) for batch in range(4))])
+    for reader in table, Table(spark, str(tmp_path)):
+        assert_rows(reader.read(), [(None, 3), *((batch, None) for batch in range(4))])
     assert (len(table.live_paths()), len(table.superseded_paths())) == (2, 3)
 
 
+def test_commits_and_reads_never_list_the_history(spark, frame, tmp_path, monkeypatch):
+    Table(spark, str(tmp_path)).replace(frame([(1, 10)], PAIRS))
+    monkeypatch.delattr(Folder, "names")
+    rows = frame([(2, 20)], PAIRS)
+    KeyedTable(spark, str(tmp_path), rows.schema, ["key"]).upsert(rows)
+    assert_rows(Table(spark, str(tmp_path)).read(), [(1, 10), (2, 20)])
+
+
+@pytest.mark.parametrize("length", [0, 20])
+def test_a_half_written_manifest_loses_nothing(spark, frame, tmp_path, length):
+    table, manifest = Table(spark, str(tmp_path)), tmp_path / MANIFEST
+    for value in 10, 20:
+        table.replace(frame([(1, value)], PAIRS))
+        manifest.write_bytes(manifest.read_bytes()[:length])
+        assert_rows(table.read(), [(1, value)])
+
+
+def test_a_writer_removes_only_the_superseded_versions_that_it_wrote(spark, tmp_path):
+    def write(path):
+        Path(path).mkdir()
+
+    earlier = VersionedFolder(spark, str(tmp_path)).commit(write)
+    writer = VersionedFolder(spark, str(tmp_path), keep_superseded=1)
+    own = [writer.commit(write) for _ in range(4)]
+    assert sorted(map(str, tmp_path.glob("version=*"))) == [earlier, *own[2:]]
+
+
+def test_a_catalog_name_follows_every_replace_and_upsert(spark, frame, tmp_path):
+    path, first = str(tmp_path / "it's a table"), frame([(1, 10), (None, 0)], PAIRS)
+    spark.sql(f"CREATE DATABASE names LOCATION '{tmp_path / 'database'}'")
+    Table(spark, path).replace(frame([], PAIRS))
+    Table(spark, path).register("names", "pairs")
+    Table(spark, path).replace(first)
+    assert_rows(spark.newSession().table("names.pairs"), first.collect())
+    for change in [(None, 1), (2, 20)], [(2, None)]:
+        KeyedTable(spark, path, first.schema, ["key"]).upsert(frame(change, PAIRS))
+    assert_rows(spark.newSession().table("names.pairs"), [(1, 10), (None, 1), (2, None)])
+
+
 def test_replacing_partitions_leaves_the_others(spark, frame, tmp_path):
     rows = frame([(1, 10), (2, 20), (3, 30)], PAIRS)
     table = PartitionedTable(spark, str(tmp_path), rows.schema, ["key"])
@@ -99,13 +144,28 @@ def test_replacing_partitions_leaves_the_others(spark, frame, tmp_path):
     assert_rows(table.read(), [(1, 10), (2, 21), (4, 40)])
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark, frame):
+def test_intermediate_tables_lie_in_the_shared_folder(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     staged = stage(frame([(1, 10)], PAIRS), "pairs")
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or str(tmp_path)
     assert staged.inputFiles()
     assert all(shared.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_a_workspace_frees_each_round_and_all_that_is_not_kept(spark, frame):
+    def exists(files):
+        return Path(files[0].removeprefix("file:")).exists()
+
+    with Workspace(spark) as work:
+        first = work.stage(frame([(1, 10)], PAIRS), "round")
+        first_files, other_files = first.inputFiles(), work.stage(first, "other").inputFiles()
+        second = work.stage(first.withColumn("value", F.col("value") + 1), "round")
+        assert exists(other_files) and not exists(first_files)
+        work.keep("round")
+    assert not exists(other_files)
+    assert_rows(second, [(1, 11)])
+
+
 def test_an_intermediate_table_outlives_its_executor(spark):
     counts = stage(spark.range(1000).repartition(4), "numbers").groupBy(F.col("id") > 9).count()
     before = counts.collect()

@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries, crashes and restarts change no streaming result."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame
 from marketgauge import plain_sql
 from marketgauge.jobs import GROUPS
 from marketgauge.sources.folders import Folder
+from marketgauge.sources.raw import read_raw
+from marketgauge.sources.tables import Table
 from marketgauge.streaming import ingest, monitors
-from marketgauge.streaming.runner import STATE_SETTINGS, Pace
+from marketgauge.streaming.runner import STATE_SETTINGS, Pace, StreamJob
 from tests.comparison import STATEMENTS, assert_matches_sql, assert_rows
 from tests.marketplace import add_file, odd_tables, write_tables
 
@@ -39,6 +42,8 @@ def deliver_first_part(folder: Path, job) -> dict[str, list[tuple]]:
 def assert_complete(spark, job, source: Path, output: Path) -> DataFrame:
     result = job(spark, str(source), str(output), pace=FILE_BY_FILE)
     assert_matches_sql(result, str(source), plain_sql.statement(STATEMENTS[job.__name__]))
+    stored = Table(spark, f"{output}/streams/{job.__name__.removeprefix('stream_')}/table").read()
+    assert_rows(stored.select(result.columns), result.collect())
     return result
 
 
@@ -60,6 +65,27 @@ def test_a_restart_takes_in_just_the_new_files(spark, tmp_path, job):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize("job", GROUPS["Streaming"])
+def test_a_missing_or_reloaded_source_is_refused(spark, empty_dir, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="holds no raw_"):
+        job(spark, str(tmp_path))
+    for name in STREAMED_TABLES[job]:
+        Table(spark, str(tmp_path / name)).replace(read_raw(spark, empty_dir, name))
+    with pytest.raises(ValueError, match="cannot be read as a stream"):
+        job(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", GROUPS["Streaming"])
+def test_all_state_is_kept_by_aggregates_and_no_row_passes_through_python(
+    spark, empty_dir, monkeypatch, capsys, job
+):
+    monkeypatch.setattr(StreamJob, "_write_batches", lambda _, rows, write: rows.explain())
+    job(spark, empty_dir)
+    plan = capsys.readouterr().out
+    assert "StreamingRelation" in plan
+    assert not re.search("Python|Arrow|Pandas|StreamingDeduplicate|SymmetricHashJoin", plan)
+
+
 def test_a_running_stream_can_be_read_while_it_takes_in_new_files(spark, tmp_path):
     job, source, output = monitors.stream_daily_orders, tmp_path / "source", tmp_path / "output"
     rest = deliver_first_part(source, job)
@@ -86,6 +112,7 @@ def test_a_running_stream_can_be_read_while_it_takes_in_new_files(spark, tmp_pat
         ingest.stream_sales_with_distance,
         monitors.stream_seller_review_alerts,
         monitors.stream_customer_rfm,
+        monitors.stream_late_order_reviews,
     ],
 )
 def test_a_crash_around_a_write_loses_and_doubles_nothing(spark, tmp_path, job, stored):
