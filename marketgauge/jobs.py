@@ -17,9 +17,10 @@ from marketgauge.models import (
     weight_fitting,
     zip_centers,
 )
-from marketgauge.plans import core, customers, marts, products, refresh, sellers, views
-from marketgauge.quality import consistency, validation
+from marketgauge.plans import catalog, core, customers, marts, products, refresh, sellers, views
+from marketgauge.quality import consistency, drift, validation
 from marketgauge.reports import (
+    complaints,
     distributions,
     logistics,
     merchandising,
@@ -29,6 +30,8 @@ from marketgauge.reports import (
     scenarios,
     score_gaps,
     seller_monitoring,
+    seller_records,
+    tier_history,
 )
 from marketgauge.sources import csv_files
 from marketgauge.streaming import ingest, monitors
@@ -40,6 +43,7 @@ GROUPS: dict[str, list[Job]] = {
         csv_files.load_raw_csv,
         core.build_core_layer,
         refresh.full_refresh,
+        catalog.publish_catalog,
         refresh.export_score_tables,
         orders.core_orders_upsert,
         sales_months.sales_mart_month_refresh,
@@ -68,11 +72,14 @@ GROUPS: dict[str, list[Job]] = {
         sellers.seller_price_fairness,
         sellers.seller_shipping_fairness,
         scenarios.seller_scores_neutral_nulls,
-        seller_monitoring.seller_tier_history,
+        tier_history.seller_tier_history,
         seller_monitoring.seller_score_backtest,
         seller_monitoring.seller_rolling_rates,
         seller_monitoring.seller_handover_delays,
         seller_monitoring.seller_rate_intervals,
+        seller_records.seller_order_backlog,
+        seller_records.seller_record_at_purchase,
+        complaints.seller_complaint_terms,
         score_gaps.seller_score_gaps,
     ],
     "Products": [
@@ -87,6 +94,7 @@ GROUPS: dict[str, list[Job]] = {
         merchandising.products_bought_together,
         retention.product_repeat_buyers,
         score_gaps.product_score_gaps,
+        tier_history.product_tier_history,
     ],
     "Customers": [
         customers.customer_scores,
@@ -95,6 +103,7 @@ GROUPS: dict[str, list[Job]] = {
         retention.customer_segment_migration,
         retention.at_risk_high_spenders,
         retention.cohort_retention,
+        retention.repurchase_curves,
         merchandising.customer_product_suggestions,
     ],
     "Dashboards": [
@@ -117,6 +126,7 @@ GROUPS: dict[str, list[Job]] = {
         consistency.distance_coverage,
         consistency.payment_reconciliation,
         consistency.price_outliers,
+        drift.score_input_drift,
     ],
     "Estimates": [
         quantiles.market_median_price_approx,

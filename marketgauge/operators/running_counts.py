@@ -63,3 +63,22 @@ def running_counts(
     """Add the ``cell_offsets`` and ``weight_before`` to rows with a ``cell`` and a ``weight``."""
     located = lookup(counts, cell_offsets(counts, groups), [*groups, "cell"])
     return weight_before(located, groups, order)
+
+
+def sums_before(
+    rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Replace each non-null amount by its sum over the earlier rows of the group.
+
+    ``rows`` have a ``cell`` that agrees with ``order``, which leaves no ties within a group.
+    """
+    cells = rows.groupBy(*groups, "cell").agg(*(F.sum(name).alias(name) for name in amounts))
+    earlier_cells = Window.partitionBy(*groups).orderBy("cell")
+    offsets = F.array(*(F.sum(name).over(earlier_cells) - F.col(name) for name in amounts))
+    in_cell = Window.partitionBy(*groups, "cell").orderBy(order)
+    located = lookup(rows, cells.select(*groups, "cell", offsets.alias("_sums")), [*groups, "cell"])
+    sums = {
+        name: F.col("_sums")[place] + F.sum(name).over(in_cell) - F.col(name)
+        for place, name in enumerate(amounts)
+    }
+    return located.withColumns(sums).drop("_sums")

@@ -79,7 +79,7 @@ def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each category's range, typical price and product scores, for those who manage it.
+    """Each category's products, their typical, lowest and highest price, and how they score.
 
     Products without a category form a row too, although none is priced against that row's median.
     """
@@ -98,6 +98,8 @@ def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count_if(tier == "HERO").alias("hero_products"),
             weighted_mean(tier.eqNullSafe("RISKY"), "units_sold").alias("risky_unit_share"),
             F.max(CATEGORY_PRICE).alias(CATEGORY_PRICE),
+            F.min("median_price").alias("lowest_median_price"),
+            F.max("median_price").alias("highest_median_price"),
         )
     )
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketgauge.functions.measures import denoised, is_bad_review, is_late, ratio
+from marketgauge.functions.dates import days_between
+from marketgauge.functions.measures import (
+    HIGHEST_BAD_SCORE,
+    denoised,
+    is_bad_review,
+    is_late,
+    ratio,
+)
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.scoring import score
 from marketgauge.operators.top_lists import top_per_group
@@ -116,3 +123,37 @@ def product_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.count("days_to_repeat") / F.count("*")).alias("repeat_share"),
         F.avg("days_to_repeat").alias("avg_days_to_repeat"),
     )
+
+
+def repurchase_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of people who have bought again by each day, by how their first order went.
+
+    This is the Kaplan-Meier estimate: who has not come back counts only for as long as the data
+    follows them, so recent customers don't drag a curve down. A second order on the day of the
+    first is no return. Whether the first was late, or badly reviewed, is null if unknown.
+    """
+    core = Core(spark, source_dir)
+    orders = with_person(core, dated_orders(core.orders))
+    # A person has no more distinct purchase dates than the calendar, however often they order.
+    dates = F.sort_array(F.collect_set("purchase_date"))
+    people = orders.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchase_ts", "order_id", "delivery_delay_days")).alias("first"),
+        F.get(dates, 0).alias("first_date"),
+        F.get(dates, 1).alias("return_date"),
+    )
+    followed = people.select("first.*", "first_date", "return_date").withColumn(
+        "end_date", F.coalesce("return_date", closing_date(core.orders))
+    )
+    steps = (
+        followed.join(latest_scores(core.reviews), "order_id", "left")
+        .groupBy(
+            (F.col("delivery_delay_days") > 0).alias("first_late"),
+            (F.col("review_score") <= HIGHEST_BAD_SCORE).alias("first_bad_review"),
+            days_between("first_date", "end_date").alias("days"),
+        )
+        .agg(F.count("*").alias("people_left"), F.count("return_date").alias("returned"))
+    )
+    curve = Window.partitionBy("first_late", "first_bad_review")
+    left = steps.withColumn("people_left", F.sum("people_left").over(curve.orderBy(F.desc("days"))))
+    away = F.product(1 - ratio("returned", "people_left")).over(curve.orderBy("days"))
+    return left.withColumn("return_share", 1 - away)

@@ -1,4 +1,4 @@
-"""Sellers over time: tier changes, early warnings, and whether tiers foretell trouble."""
+"""Sellers over time: early warnings, and whether tiers foretell trouble."""
 
 from statistics import NormalDist
 
@@ -13,37 +13,12 @@ from marketgauge.plans.core import Core
 from marketgauge.plans.parcels import parcels
 from marketgauge.plans.scorecards import SELLER_CARD, UNSCORED
 from marketgauge.plans.sellers import score_sellers_by_period, served_orders
-from marketgauge.plans.views import closing_date, dated_orders
+from marketgauge.plans.views import closing_date
 from marketgauge.sources.scratch import stage
 
 ROLLING_DAYS = 30
 
 
-def seller_tier_history(
-    spark: SparkSession, source_dir: str, *, quarters: int = 4, card: Scorecard = SELLER_CARD
-) -> DataFrame:
-    """Rescore all sellers for each quarter with trade, on the ``quarters`` that end with it.
-
-    ``previous_tier`` is null unless the seller was also scored for the quarter just before.
-    """
-    core = Core(spark, source_dir)
-    quarter = F.trunc("purchase_date", "quarter")
-    counted_in = F.array(*(F.add_months(quarter, 3 * ahead) for ahead in range(quarters)))
-    with_trade = F.lit(dated_orders(core.orders).agg(F.collect_set(quarter)).first()[0])
-    scored = score_sellers_by_period(core, F.array_intersect(counted_in, with_trade), card)
-
-    history = Window.partitionBy("seller_id").orderBy("period")
-    adjacent = F.lag("period").over(history) == F.add_months("period", -3)
-    return scored.select(
-        F.col("period").alias("quarter_start"),
-        "seller_id",
-        "orders_served",
-        "overall_seller_score",
-        "seller_tier",
-        F.when(adjacent, F.lag("seller_tier").over(history)).alias("previous_tier"),
-    )
-
-
 def seller_score_backtest(
     spark: SparkSession, source_dir: str, *, test_days: int = 180, card: Scorecard = SELLER_CARD
 ) -> DataFrame:

@@ -17,7 +17,8 @@ def distances_km(start: Place, ends: Sequence[Place]) -> np.ndarray:
 def least_mean_distance_km(places: Sequence[Place]) -> float:
     """The least mean distance that a random search with ever smaller steps finds."""
     rng = np.random.default_rng(0)
-    candidates = points = _vectors(places)
+    points = _vectors(places)
+    candidates = points[:: 1 + len(points) // 250]
     for step in np.geomspace(1, 1e-8, 80):
         means = _between(candidates, points).mean(axis=1)
         best = candidates[means.argmin()]

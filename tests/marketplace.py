@@ -32,6 +32,7 @@ BROKEN_TIMES = [
     "2022-03-01 10:00:00\n",
     "2022-03-01",
 ]
+COMMENTS = [None, "", "Late, LATE!", "não veio", "nao veio 2x", "a b c d e f", "broken_box 🙂"]
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -150,7 +151,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             tables["raw_payments"] += [row] * rng.choice([1] * 9 + [2])
         for _ in range(rng.choice([0, 1, 1, 1, 2, 3])):
             answered = time_text(placed + timedelta(days=rng.choice([-1, 0, 12, 12, 60, 61])))
-            row = review(order_id, sometimes(rng.randrange(6)), answered, rng.choice("rRé"))
+            comment = COMMENTS[len(tables["raw_reviews"]) % len(COMMENTS)]
+            score = sometimes(rng.randrange(6))
+            row = review(order_id, score, answered, rng.choice("rRé"), comment)
             tables["raw_reviews"] += [row] * rng.choice([1] * 9 + [2])
 
     tables["raw_order_items"] += [tables["raw_order_items"][-1]] * 850

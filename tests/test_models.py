@@ -11,7 +11,7 @@ import pytest
 
 from marketgauge.concurrency import run_each
 from marketgauge.jobs import GROUPS, JOBS
-from marketgauge.models.accuracy import accuracy
+from marketgauge.models.accuracy import MODELS, accuracy, model_accuracy
 from marketgauge.models.churn import customer_churn_model
 from marketgauge.models.clusters import AXES, customer_rfm_clusters
 from marketgauge.models.order_risks import bad_review_model, late_delivery_model
@@ -127,6 +127,14 @@ def test_accuracy_counts_a_tie_as_half_a_win(frame):
     assert_rows(accuracy(table.where("outcome")), [(2, 1.0, 0.7, 0.13, None)])
 
 
+def test_model_accuracy_sums_up_each_models_own_predictions(spark, small_dir):
+    found = {row.model: row for row in model_accuracy(spark, small_dir).collect()}
+    predictions = run_each(spark, lambda name: MODELS[name](spark, small_dir).collect(), MODELS)
+    for name, cases in predictions.items():
+        assert found[name].cases == len(cases)
+        assert found[name].area_under_roc == pytest.approx(area_under_roc(cases), abs=1e-3)
+
+
 def purchases(source):
     """Each person's products in the recommender's history, and after it."""
     history, later = defaultdict(set), defaultdict(set)
