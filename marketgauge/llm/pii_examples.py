@@ -14,7 +14,7 @@ from marketgauge.llm.pii_patterns import Span
 from marketgauge.llm.pii_segments import LEXICON
 
 # In a template, the entity stands between < and >. "#" is a digit, "{hex:n}" and the like are n
-# characters of that alphabet, "{word}" and "{Word}" are filler, and other names are lexicon classes.
+# characters of that alphabet, "{word}" and "{Word}" are filler, and other names are word classes.
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "caps": string.ascii_uppercase,

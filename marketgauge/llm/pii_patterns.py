@@ -28,6 +28,10 @@ def _is_card(match: re.Match) -> bool:
     return 14 <= len(digits) <= 19 and luhn % 10 == 0
 
 
+def _is_phone(match: re.Match) -> bool:
+    return 10 <= len(_digits(match)) <= 15
+
+
 # Each kind's pattern and the test that a match must pass. To stay linear on long runs, the email
 # pattern consumes a run that has no domain, and the IP pattern starts only where digits start.
 FORMS: dict[str, tuple[re.Pattern, Callable[[re.Match], object]]] = {
@@ -37,7 +41,7 @@ FORMS: dict[str, tuple[re.Pattern, Callable[[re.Match], object]]] = {
     ),
     "ip": (re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}"), _is_ip),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
-    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match)) <= 15),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 
 

@@ -47,6 +47,11 @@ WORD_ANCHOR = rf"\b(?:{'|'.join(sorted(NAME_WORDS))})\b|[\[(]at[\])]|(?i:passw(?
 TOKEN = re.compile(r"(\s*)([^\W_]+|\S)")
 # A made-up token that follows every window.
 BOUNDARY = "\n", ""
+TRAITS = np.dtype(
+    [(name, np.uint64) for name in ("word", "shape")]
+    + [(name, np.int64) for name in ("gap", "length", "digits")]
+    + [(name, bool) for name in "letters plain anchor cue opens closes new_line".split()]
+)
 
 
 def windows(text: str, anchors: Sequence[re.Pattern]) -> Iterator[tuple[int, int]]:
@@ -150,15 +155,8 @@ class Tokens:
         return features
 
 
-TRAITS = np.dtype(
-    [(name, np.uint64) for name in ("word", "shape")]
-    + [(name, np.int64) for name in ("gap", "length", "digits")]
-    + [(name, bool) for name in ("letters", "plain", "anchor", "cue", "opens", "closes", "new_line")]
-)
-
-
 def _traits(gap: str, token: str) -> tuple:
-    """A token's ``TRAITS``. Its ``word`` is its class or rough form; its ``shape`` adds a length."""
+    """A token's ``TRAITS``. Its ``word`` is its class or rough form; ``shape`` adds a length."""
     is_word, length = token.isalnum(), len(token)
     digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
     if not is_word:

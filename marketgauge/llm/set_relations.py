@@ -93,7 +93,11 @@ class SkippingIndex:
 
 
 def link_sets(
-    sets: Sequence[np.ndarray], copies: np.ndarray, hosts: int, first_probe: int, threshold: Fraction
+    sets: Sequence[np.ndarray],
+    copies: np.ndarray,
+    hosts: int,
+    first_probe: int,
+    threshold: Fraction,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Probe the first ``hosts`` sets with all from ``first_probe`` on, without listing the pairs.
 

@@ -126,10 +126,11 @@ def top_matches(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``queries`` has ``query_id`` and ``vector``, and rows with a null in either are left out. A query
-    never matches its own id, gets fewer than ``k`` rows if there are fewer vectors, and ties go to
-    the smaller ``vec_id``. A repeated vector is a match each time, and queries with the same id
-    share one list. A shorter vector counts as padded with zeros. A score beyond 64 bits is an error.
+    ``queries`` has ``query_id`` and ``vector``, and rows with a null in either are left out. A
+    query never matches its own id, gets fewer than ``k`` rows if there are fewer vectors, and ties
+    go to the smaller ``vec_id``. A repeated vector is a match each time, and queries with the same
+    id share one list. A shorter vector counts as padded with zeros. A score beyond 64 bits is an
+    error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

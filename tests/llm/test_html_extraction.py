@@ -15,9 +15,9 @@ from marketgauge.llm.min_cut import source_side
 from marketgauge.llm.queries import page_texts, read_table
 from tests.llm.prose import in_order
 
-FIRST = "The river rose by two metres overnight, and the old bridge had to be closed to all traffic."
+FIRST = "The river rose by two metres overnight, and the old bridge had to be closed to traffic."
 SECOND = "Engineers expect to reopen it on Friday, once divers have inspected each of its pillars."
-OTHER = "This is a long remark that reads just like prose, although it is no part of the story. " * 4
+OTHER = "This long remark reads just like prose, although it is no part of the story. " * 4
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">All the news</a></ul>'
 BODY = f"<p>{FIRST}</p><h2>What now</h2><ul><li>Wait<li>Swim</ul><p>{SECOND}</p>"
 STORY = f"Flood\n{FIRST}\nWhat now\nWait\nSwim\n{SECOND}"
@@ -33,7 +33,8 @@ LAYOUTS = [
     f'<main><div class="post"><h1>Flood</h1><div class="content">{BODY}</div></div><aside><article>'
     f'<h2>Also</h2><p>{FIRST}</article></aside><div class="comment"><div class="content">{OTHER}',
 ]
-DEBRIS = [*"<>/=\"' &x", "<p>", "</p>", "<b>", "</b>", "<a href=x>", "<svg>", "<li>", "<!--", "</div>"]
+DEBRIS = [*"<>/=\"' &x", *"<p> </p> <b> </b> <svg> <li> <!-- </div>".split()]
+DEBRIS += ["<a href=x>", "<div hidden>", "<span class=ad>"]
 
 
 @settings(deadline=None)
@@ -54,7 +55,7 @@ def test_the_cut_is_the_cheapest_labelling(preferences, rng):
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<P>a &amp;lt; <B>b</B>c&nbsp;\n d<br>e<p>1 < 2 &#x1F600;", ["a &lt; bc d e", "1 < 2 😀"]),
+        ("<P>a &amp;lt; <B>b</B>c&nbsp;\n d<br>e<p>1 < 2 &#xE9;", ["a &lt; bc d e", "1 < 2 é"]),
         ('<script>s = "</p><p>x"</script><style>p {}</style><!-- <p>y -->z', ["z"]),
         ('<p title="a > b">c<span hidden>d</span><svg><text>e</text></svg><svg/>f', ["cf"]),
         ("<div>a<p><b>b</div>c</b></i>d", ["a", "b", "cd"]),
@@ -68,7 +69,7 @@ def test_broken_markup_is_read_as_a_browser_would(markup, blocks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*DEBRIS, "<div hidden>", "<span class=ad>"])).map("".join))
+@given(st.lists(st.sampled_from(DEBRIS)).map("".join))
 def test_any_markup_gives_trimmed_lines(markup):
     lines = extract(markup, default_weights()).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)

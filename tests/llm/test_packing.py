@@ -72,7 +72,8 @@ def test_sequences_hold_exactly_the_ids_of_odd_documents(documents, draw):
     rows = [(number, prose(draw, draw.randint(1, 40))) for number in range(30)]
     rows += [(30, None), (31, ""), (32, prose(draw, 20_000)), (33, " a" * 63), (None, "no id")]
     rows += [rows[0], rows[0]]
-    placed = place_pieces(cut_pieces(documents(rows), tokenizer_file(), max_length=64), max_length=64)
+    cut = cut_pieces(documents(rows), tokenizer_file(), max_length=64)
+    placed = place_pieces(cut, max_length=64)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, "<u4").tolist()
         for row in assemble_sequences(placed).collect()

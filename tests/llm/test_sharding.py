@@ -88,7 +88,7 @@ def test_the_corpus_fills_all_shards_and_grows_by_one(spark, small_dir):
     texts = dict(read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     found = document_shards(spark, small_dir).collect()
     assert {row.doc_id: (row.size, row.text_crc32) for row in found} == {
-        doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        key: (len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in texts.items()
     }
     assert {row.shard for row in found} == set(range(16))
     assert all(row.grown_shard in (row.shard, 16) for row in found)

@@ -11,6 +11,7 @@ from marketgauge.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, hash_lex
 from marketgauge.llm.words import AT_PUNCTUATION, Words
 from tests.llm.prose import prose
 
+LABELS = "doc_id long, toxic int"
 LISTED, SLANG = ["idiot", "scum", "pathetic"], ["blorf", "snargle", "quux"]
 
 
@@ -71,12 +72,12 @@ def test_the_voters_alone_train_a_classifier(documents, draw):
 def test_hand_labels_teach_unlisted_slang(documents, frame, draw):
     rows = [(key, laced(draw, SLANG if key % 4 == 0 else [])) for key in range(400)]
     labels = [(key, int(key % 4 == 0)) for key in range(150)] + [(None, 1), (151, None), (0, 1)]
-    model = fit_toxicity_model(documents(rows), frame(labels, "doc_id long, toxic int"), max_rows=200)
+    model = fit_toxicity_model(documents(rows), frame(labels, LABELS), max_rows=200)
     unseen = [laced(draw, abuse) for abuse in [SLANG, []] * 50]
     assert (model.probabilities(pa.array(unseen)) > 0.5).tolist() == [True, False] * 50
 
 
 def test_an_empty_corpus_gives_a_model_that_spares_civil_texts(documents, frame):
-    model = fit_toxicity_model(documents([]), frame([], "doc_id long, toxic int"))
+    model = fit_toxicity_model(documents([]), frame([], LABELS))
     assert (model.probabilities(pa.array(["Good morning", None])) < 0.5).all()
     assert documents([]).select(toxicity_score("text", model)).isEmpty()

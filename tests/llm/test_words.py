@@ -35,8 +35,8 @@ def test_long_words_differ_in_any_byte_and_in_the_order_of_their_parts():
 
 def test_chunks_keep_every_row_and_give_a_long_text_its_own():
     texts = ["a" * 10, None, "b" * 5000, "", "c" * 10]
-    parts = [part["text"].to_pylist() for part in chunks([pa.record_batch({"text": texts})], size=99)]
-    assert parts == [texts[:2], texts[2:3], texts[3:]]
+    parts = chunks([pa.record_batch({"text": texts})], size=99)
+    assert [part["text"].to_pylist() for part in parts] == [texts[:2], texts[2:3], texts[3:]]
 
 
 def test_hash_index_finds_only_known_hashes():
