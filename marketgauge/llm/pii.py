@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from marketgauge.llm.pii_examples import example_texts
 from marketgauge.llm.pii_patterns import Span, pattern_spans
 from marketgauge.llm.pii_segments import SIGN_ANCHOR, WORD_ANCHOR, Tokens, windows
-from marketgauge.llm.semi_crf import SemiCrf, fit_semi_crf
+from marketgauge.llm.semi_crf import Candidates, SemiCrf, fit_semi_crf
 from marketgauge.llm.words import text_function
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -97,7 +97,7 @@ def fit_pii_model(examples: Iterable[tuple[str, list[Span]]]) -> PiiModel:
         for span in found
     }
     tokens = Tokens(texts)
-    candidates = tokens.candidates()
+    candidates = Candidates(*map(np.concatenate, zip(*tokens.candidates(), strict=True)))
     firsts, lasts = candidates.starts, candidates.ends - 1
     places = np.column_stack([tokens.texts[firsts], tokens.starts[firsts], tokens.ends[lasts]])
     labels = np.array([true.get(tuple(place), 0) for place in places.tolist()])

@@ -16,6 +16,8 @@ from marketgauge.llm.semi_crf import Candidates
 MAX_TOKENS = 12
 # Characters on each side of an anchor, enough for an entity and the words that announce it.
 REACH = 80
+# The candidates from this many tokens are scored together, which takes about 20 MB.
+BATCH_STARTS = 2048
 
 # Words that announce personal data or are part of it, by class.
 LEXICON = {
@@ -85,34 +87,37 @@ class Tokens:
         self.ends = before[1:] - before[self.offsets[self.texts]]
         self.starts = self.ends - self._traits["length"]
 
-    def candidates(self) -> Candidates:
-        """The spans on one line that hold an anchor or closely follow a cue."""
-        traits = self._traits
-        anchors, breaks = offsets_of(traits["anchor"]), offsets_of(traits["new_line"])
-        cue = self._latest(traits["cue"] | (traits["length"] == 0))
+        self._spaced = self._traits["gap"] > 0
+        summed = "length digits letters plain anchor new_line".split()
+        self._before = {name: offsets_of(self._traits[name]) for name in summed}
+        self._before["spaced"] = offsets_of(self._spaced)
+        # For each token, the last cue or boundary before it. The one at -1 is the final boundary.
+        stops = self._traits["cue"] | (self._traits["length"] == 0)
+        latest = np.maximum.accumulate(np.where(stops, np.arange(len(tokens)), -1))
+        self._cues = np.append(-1, latest)[:-1]
+
+    def candidates(self) -> Iterator[Candidates]:
+        """The spans on one line that hold an anchor or closely follow a cue, a batch at a time."""
+        traits, cue = self._traits, self._cues
+        anchors, breaks = self._before["anchor"], self._before["new_line"]
         cued = traits["cue"][cue] & (np.arange(len(traits)) - cue <= 3)
-
         firsts = np.flatnonzero(traits["opens"])
         near = anchors.take(firsts + MAX_TOKENS, mode="clip") > anchors[firsts]
-        starts = np.repeat(firsts[near | cued[firsts]], MAX_TOKENS)
-        ends = starts + 1 + np.arange(len(starts)) % MAX_TOKENS
-        starts, ends = starts[ends < len(traits)], ends[ends < len(traits)]
-        anchored = (anchors[ends] > anchors[starts]) | (cued[starts] & (ends - starts <= 4))
-        kept = anchored & traits["closes"][ends - 1] & (breaks[ends] == breaks[starts + 1])
-        return Candidates(starts[kept], ends[kept], self._features(starts[kept], ends[kept], cue))
-
-    def _latest(self, chosen: np.ndarray) -> np.ndarray:
-        """For each token, the last chosen one before it, or -1, which is the final boundary."""
-        latest = np.maximum.accumulate(np.where(chosen, np.arange(len(chosen)), -1))
-        return np.append(-1, latest)[:-1]
-
-    def _features(self, starts: np.ndarray, ends: np.ndarray, cue: np.ndarray) -> np.ndarray:
-        traits, lasts = self._traits, ends - 1
-        word, shape, spaced = traits["word"], traits["shape"], traits["gap"] > 0
-
-        def total(values: np.ndarray) -> np.ndarray:
-            before = offsets_of(values)
-            return before[ends] - before[starts]
+        firsts = firsts[near | cued[firsts]]
+        for done in range(0, len(firsts), BATCH_STARTS):
+            starts = np.repeat(firsts[done : done + BATCH_STARTS], MAX_TOKENS)
+            ends = starts + 1 + np.arange(len(starts)) % MAX_TOKENS
+            starts, ends = starts[ends < len(traits)], ends[ends < len(traits)]
+            anchored = (anchors[ends] > anchors[starts]) | (cued[starts] & (ends - starts <= 4))
+            kept = anchored & traits["closes"][ends - 1] & (breaks[ends] == breaks[starts + 1])
+            yield Candidates(starts[kept], ends[kept], self._features(starts[kept], ends[kept]))
+
+    def _features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        traits, cue, lasts = self._traits, self._cues, ends - 1
+        word, shape, spaced = traits["word"], traits["shape"], self._spaced
+
+        def total(trait: str) -> np.ndarray:
+            return self._before[trait][ends] - self._before[trait][starts]
 
         def sequence(values: np.ndarray) -> np.ndarray:
             hashes = values[starts]
@@ -122,20 +127,21 @@ class Tokens:
                 hashes[going] = hashes[going] * ODD + values[places] + spaced[places]
             return hashes
 
-        outline, digits = sequence(word), np.minimum(total(traits["digits"]), 24)
+        outline, digits = sequence(word), np.minimum(total("digits"), 24)
         cue_word = np.where(starts - cue[starts] <= 4, word[cue[starts]], 0)
-        plain_words = np.minimum(total(traits["plain"]), 3)
-        spaces = np.minimum(total(spaced) - spaced[starts], 4)
+        plain_words = np.minimum(total("plain"), 3)
+        spaces = np.minimum(total("spaced") - spaced[starts], 4)
         templates = [
+            (),
             (ends - starts,),
             (outline,),
             (sequence(shape),),
             (cue_word,),
             (cue_word, outline),
             (cue_word, np.minimum(starts - cue[starts], 5), spaces),
-            (digits, total(traits["letters"]) > 0),
+            (digits, total("letters") > 0),
             (plain_words, spaces),
-            (np.minimum(total(traits["length"]) // 4, 10), spaces > 0),
+            (np.minimum(total("length") // 4, 10), spaces > 0),
             (word[starts],),
             (word[lasts],),
             (shape[starts],),

@@ -6,6 +6,7 @@ their pair of labels. Dynamic programming then chooses all boundaries and labels
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -40,31 +41,34 @@ class SemiCrf(NamedTuple):
         count, width = candidates.features.shape
         return _sums(self.weights, places // width, slots, count)
 
-    def decode(self, candidates: Candidates) -> list[tuple[int, int, int]]:
+    def decode(self, batches: Iterable[Candidates]) -> list[tuple[int, int, int]]:
         """The start, end and label of each entity of the best segmentation."""
-        return best_segmentation(*candidates[:2], self.scores(candidates), self.transitions)
+        scored = ((batch.starts, batch.ends, self.scores(batch)) for batch in batches)
+        return best_segmentation(scored, self.transitions)
 
 
 def best_segmentation(
-    starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, transitions: np.ndarray
+    scored: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], transitions: np.ndarray
 ) -> list[tuple[int, int, int]]:
-    """Viterbi over segments. Outside tokens score 0, also after each other, and flank the text.
+    """Viterbi over batches of the starts, ends and scores of segments.
 
-    An entity that is worse than outside tokens between any two neighbours is left out beforehand,
-    so only the few positions where a promising one starts or ends are visited.
+    Outside tokens score 0, also after each other, and flank the text. An entity that is worse than
+    outside tokens between any two neighbours is left out beforehand, so only the few positions
+    where a promising one starts or ends are visited.
     """
     gain_before = (transitions[:, 1:] - transitions[:, :1]).max(axis=0)
     gain_after = (transitions[1:] - transitions[:1]).max(axis=1)
-    spans, columns = np.nonzero(scores + gain_before + gain_after > 0)
     starting = defaultdict(list)
-    for span, column in zip(spans.tolist(), columns.tolist(), strict=True):
-        starting[int(starts[span])].append((int(ends[span]), column + 1, scores[span, column]))
+    for starts, ends, scores in scored:
+        for span, column in np.argwhere(scores + gain_before + gain_after > 0).tolist():
+            starting[int(starts[span])].append((int(ends[span]), column + 1, scores[span, column]))
+            starting.setdefault(int(ends[span]), [])
 
     # A path is its score and its entities, the latest first, as nested pairs.
     outside, ending = (0.0, ()), defaultdict(list)
-    for position in sorted({*starting, *ends[spans].tolist()}):
+    for position in sorted(starting):
         arrivals = [(OUTSIDE, outside), *ending.pop(position, [])]
-        for end, label, score in starting.get(position, []):
+        for end, label, score in starting[position]:
             total, earlier = _best_before(label, arrivals, transitions)
             ending[end].append((label, (total + score, ((position, end, label), earlier))))
         outside = _best_before(OUTSIDE, arrivals, transitions)
@@ -108,7 +112,8 @@ def fit_semi_crf(
         true_score = scores[true, labels[true] - 1].sum() + np.sum(true_steps * transitions)
         chances[true, labels[true]] -= 1
         step_slopes = steps - true_steps
-        step_slopes[OUTSIDE, OUTSIDE] = 0
+        # Steps from and to the outside stay 0, since an entity's own features can stand for them.
+        step_slopes[OUTSIDE] = step_slopes[:, OUTSIDE] = 0
         slopes = np.append(step_slopes, _sums(chances.T[1:], slots, spans, len(features)).T)
         loss = log_totals - true_score + PENALTY * np.sum(parameters**2) / 2
         return loss, slopes + PENALTY * parameters
@@ -130,12 +135,12 @@ def _sums(values: np.ndarray, targets: np.ndarray, sources: np.ndarray, size: in
 
 
 def _true_steps(candidates: Candidates, labels: np.ndarray, label_count: int) -> np.ndarray:
-    """How often each label follows each other in the true segmentations, outside ones apart."""
+    """How often each label directly follows each other in the true segmentations."""
     true = np.flatnonzero(labels)
     before, after = np.zeros((2, candidates.ends.max() + 1), int)
     before[candidates.ends[true]] = after[candidates.starts[true]] = labels[true]
     steps = np.zeros((label_count, label_count))
-    np.add.at(steps, (before, after), before + after > 0)
+    np.add.at(steps, (before, after), 1)
     return steps
 
 

@@ -1,6 +1,7 @@
 """All names, numbers and credentials in this file are made up for the tests."""
 
 import re
+import tracemalloc
 from hashlib import sha256
 from itertools import pairwise
 
@@ -73,7 +74,7 @@ def test_the_segmentation_is_the_best_of_all(seed):
         return own + sum(transitions[step] for step in pairwise(labels))
 
     expected = [segment for segment in max(segmentations(0), key=total) if segment[2]]
-    assert best_segmentation(*np.array(spans).T, scores, transitions) == expected
+    assert best_segmentation([(*np.array(spans).T, scores)], transitions) == expected
 
 
 def test_unseen_examples_are_labelled_right():
@@ -109,6 +110,18 @@ def test_texts_are_masked_and_harmless_ones_left_alone(documents, draw):
     assert in_order(found) == in_order((doc_id, expected[text]) for doc_id, text in rows)
 
 
+def test_a_long_table_of_numbers_is_searched_to_its_end_in_little_memory():
+    table, model = "7 41 365 " * 20_000, default_model()
+    tracemalloc.start()
+    try:
+        (spans,) = model.find(pa.array([table + "SSN: 000-05-1120"]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert spans == [("national_id", len(table) + 5, len(table) + 16)]
+    assert peak < 60 * 2**20
+
+
 def test_spans_count_code_points_and_may_overlap(documents):
     docs = documents([(1, "😀 jo@10.0.0.1"), (2, None), (3, "")])
     found = docs.orderBy("doc_id").select(personal_spans(docs.text)).collect()
