@@ -3,7 +3,9 @@
 1. Documents with equal sets are represented by one of them.
 2. Sets that are probably alike form a family, which is cut into blocks of bounded size. So even a
    huge group of near copies enters the search for candidates as a few blocks.
-3. Two blocks are candidates if the prefixes of their sets share a token early enough.
+3. Two blocks are candidates if the prefixes of their sets share several tokens early enough. Each
+   token added to the prefixes assures matching sets of one more common one, which sets that share
+   a phrase by chance lack (Wang et al., "Can We Beat the Prefix Filtering?", SIGMOD 2012).
 4. A tile is a block, its hosts, with a bounded share of the sets of its candidates, its guests.
    Each tile is joined by set-relation skipping and reports counts and a spanning forest, not pairs.
 5. The connected components of those forests are the groups.
@@ -36,6 +38,7 @@ THRESHOLD = 0.8
 # The index of a block takes about 100 bytes for each shingle.
 BLOCK_SHINGLES = 2**18
 COUNTER_BITS = 22
+MIN_EXTRA_TOKENS = 3
 OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -89,30 +92,39 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, order: ShingleOrder, least: Fraction) -> DataFrame:
-    """Per row: its set's ``digest``, ``size``, ``prefix`` and ``family``, and a ``row_id``."""
+    """Per row: a ``row_id`` and its set's ``digest``, ``size``, ``family`` and ``prefix``.
 
-    def family(prefix: np.ndarray) -> int:
+    The prefix has ``extra`` tokens more than it takes to share one with every match.
+    """
+
+    def family(tokens: np.ndarray) -> int:
         # Edits add rare shingles at the front. The first token of the frequency class in which the
         # prefix ends is past those, so near copies mostly agree in it.
+        prefix = tokens[: prefix_length(len(tokens), least)]
         return prefix[prefix.searchsorted(prefix[-1] >> HASH_BITS << HASH_BITS)]
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = order.sets(chunk["text"])
-            prefixes = [tokens[: prefix_length(len(tokens), least)] for tokens in sets]
+            sizes = np.array([len(tokens) for tokens in sets])
+            basic = prefix_length(sizes, least)
+            extra = np.minimum(MIN_EXTRA_TOKENS + basic // 16, sizes - basic)
+            prefixes = [tokens[:end] for tokens, end in zip(sets, basic + extra, strict=True)]
             yield pa.record_batch(
                 {
                     "row_key": chunk["row_key"],
                     "digest": [blake2b(tokens, digest_size=16).digest() for tokens in sets],
-                    "size": [len(tokens) for tokens in sets],
+                    "size": sizes,
                     "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                    "family": [family(prefix) if prefix.size else 0 for prefix in prefixes],
+                    "extra": extra,
+                    "family": [family(tokens) if tokens.size else 0 for tokens in sets],
                 }
             )
 
     texts = docs.select(row_key(docs).alias("row_key"), "text")
-    columns = f"{ddl(texts, 'row_key')}, digest binary, size long, prefix array<long>, family long"
-    return texts.mapInArrow(profile, columns).withColumn("row_id", F.monotonically_increasing_id())
+    columns = "digest binary, size long, prefix array<long>, extra long, family long"
+    profiles = texts.mapInArrow(profile, f"{ddl(texts, 'row_key')}, {columns}")
+    return profiles.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def _sets_in_blocks(profiles: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
@@ -143,21 +155,28 @@ def _candidate_blocks(profiles: DataFrame, sets: DataFrame, least: Fraction) ->
     """The pairs of a ``host`` and a later ``block`` that may hold a pair of similar sets."""
     blocks = broadcast_if_small(sets.select(F.col("set_id").alias("row_id"), "block"))
     top, bottom = least.as_integer_ratio()
-    # The largest set that can match this one if their first common token is at this position.
-    reach = F.expr(f"(size - position) * {top + bottom} div {top} - size").alias("reach")
+    # The largest set that can match this one if at most ``extra`` common tokens come earlier.
+    reach = F.expr(f"least(size - position + extra, size) * {top + bottom} div {top} - size")
     entries = (
         profiles.join(blocks, "row_id")
-        .select("block", "size", F.posexplode("prefix").alias("position", "token"))
-        .select("token", "block", "size", reach)
+        .select("block", "size", "extra", F.posexplode("prefix").alias("position", "token"))
+        .select("token", "block", "size", "extra", reach.alias("reach"))
     )
-    merged = entries.where(F.col("block") < 0).groupBy("token", "block")
-    entries = entries.where(F.col("block") >= 0).union(merged.agg(F.min("size"), F.max("reach")))
+    shared = entries.where(F.col("block") < 0).groupBy("token", "block")
+    merged = shared.agg(F.min("size"), F.min("extra"), F.max("reach"))
+    entries = entries.where(F.col("block") >= 0).union(merged)
     may_match = F.expr(
         "ours.token = theirs.token AND ours.block < theirs.block"
         " AND ours.size <= theirs.reach AND theirs.size <= ours.reach"
     )
-    pairs = entries.alias("ours").join(entries.alias("theirs").hint("merge"), may_match)
-    return pairs.select(F.col("ours.block").alias("host"), "theirs.block").distinct()
+    return (
+        entries.alias("ours")
+        .join(entries.alias("theirs").hint("merge"), may_match)
+        .groupBy(F.col("ours.block").alias("host"), "theirs.block")
+        .agg((F.count("*") > F.min(F.least("ours.extra", "theirs.extra"))).alias("enough"))
+        .where("enough")
+        .drop("enough")
+    )
 
 
 def _seats(sets: DataFrame, pairs: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
