@@ -6,6 +6,7 @@ their texts whole.
 """
 
 import json
+import os
 from itertools import chain, pairwise
 
 import numpy as np
@@ -31,6 +32,8 @@ class Encoder:
     """Encodes valid UTF-8 texts with the tokenizer of a JSON definition."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core. More threads would only spin and hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
