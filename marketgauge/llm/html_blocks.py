@@ -8,13 +8,14 @@ from typing import NamedTuple
 
 # HTML's elements, by the part that they play here.
 INLINE = frozenset(
-    "a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark "
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
     "math nobr q rp rt ruby s samp select small span strike strong sub sup svg time tt u var "
     "wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = frozenset("audio button canvas object select svg template video".split())
 RAW_TEXT = "iframe noscript script style textarea title".split()
+CONTAINERS = frozenset(["", *"article body center div html main section td".split()])
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -32,7 +33,7 @@ TAG_ZONES = {
     "article": CONTENT,
     "main": CONTENT,
     "header": FRAME,
-    **dict.fromkeys("aside dialog footer form menu nav".split(), CLUTTER),
+    **dict.fromkeys("aside dialog footer form label menu nav".split(), CLUTTER),
 }
 HINT_ZONES = {
     COMMENTS: "comment comments commentlist discussion disqus replies reply respond responses",
@@ -64,16 +65,24 @@ OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it has inherited from those around it."""
+    """An element that holds the blocks from ``first`` up to ``end``.
+
+    Elements with the same tags and classes all the way up have the same ``path``.
+    """
 
     tag: str = ""
     parent: "Element | None" = None
     inline: bool = False
     hidden: bool = False
     linked: bool = False
-    in_article: bool = False
-    zone: str | None = None
-    zones: frozenset[str] = frozenset()
+    hint: str | None = None
+    path: int = 0
+    first: int = 0
+    end: int = 0
+
+    def holds(self, place: int) -> bool:
+        """Whether the block of this number lies in the element."""
+        return self.first <= place < self.end
 
 
 class Block(NamedTuple):
@@ -85,12 +94,13 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``title`` and the ``blocks`` of a page, read in one pass."""
+    """The ``title``, ``blocks`` and block ``elements`` of a page, read in one pass."""
 
     def __init__(self, markup: str) -> None:
         self.title = ""
         self.blocks: list[Block] = []
-        self._open = [Element()]
+        self.elements = [Element()]
+        self._open = self.elements[:]
         self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked = 0
@@ -108,6 +118,9 @@ class Page:
                 self.title = " ".join(_decode(inside).split())
         self._add_text(markup[position:])
         self._end_block()
+        for element in self._open:
+            element.end = len(self.blocks)
+        self._wrap_loose_lines()
 
     @property
     def _container(self) -> Element:
@@ -125,16 +138,22 @@ class Page:
                 self.blocks.append(Block(text, min(self._linked / len(text), 1), self._container))
             self._parts, self._linked = [], 0
 
+    def _wrap_loose_lines(self) -> None:
+        """Make a paragraph of each block that shares its element with others, as lines do."""
+        for place, block in enumerate(self.blocks):
+            outer = block.element
+            if outer.end - outer.first > 1 and outer.tag in CONTAINERS:
+                self.elements.append(Element("p", outer, path=~outer.path))
+                self.blocks[place] = block._replace(element=self.elements[-1])
+
     def _start(self, tag: str, attributes: str) -> None:
-        zone, hidden, linked = _read_attributes(tag, attributes)
-        inline = tag in INLINE and zone in (None, CONTENT)
+        hint, classes, hidden, linked = _read_attributes(tag, attributes)
+        inline = tag in INLINE and hint in (None, CONTENT)
         if tag not in INLINE and not self._open[-1].hidden:
             while self._container.tag == "p" or self._container.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(self._container)
         if not inline and not self._open[-1].hidden:
             self._end_block()
-        if tag == "br":
-            self._add_text(" ")
         if tag in VOID or (tag in INVISIBLE and attributes.endswith("/")):
             return
         outer = self._open[-1]
@@ -144,10 +163,12 @@ class Page:
             inline or outer.hidden,
             hidden or outer.hidden,
             linked or outer.linked,
-            tag == "article" or outer.in_article,
-            zone or outer.zone,
-            outer.zones | {zone} if zone else outer.zones,
+            hint,
+            hash((self._container.path, tag, classes)),
+            len(self.blocks),
         )
+        if not element.inline:
+            self.elements.append(element)
         self._open.append(element)
         self._open_by_tag[tag].append(element)
 
@@ -167,6 +188,7 @@ class Page:
             if not self._open[-1].inline:
                 self._end_block()
             closed = self._open.pop()
+            closed.end = len(self.blocks)
             self._open_by_tag[closed.tag].pop()
 
 
@@ -174,14 +196,14 @@ def _decode(text: str) -> str:
     return html.unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
 
 
-def _read_attributes(tag: str, attributes: str) -> tuple[str | None, bool, bool]:
-    """An element's own zone, whether it is hidden, and whether it is a link."""
+def _read_attributes(tag: str, attributes: str) -> tuple[str | None, str, bool, bool]:
+    """An element's hint and classes, whether it is hidden, and whether it is a link."""
     if not attributes or tag in ("html", "body"):
-        return TAG_ZONES.get(tag), tag in INVISIBLE, False
+        return TAG_ZONES.get(tag), "", tag in INVISIBLE, False
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     hints = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     zones = {HINTS.get(word.lower()) for word in HINT_WORD.findall(MODIFIER_CLASS.sub("", hints))}
     zones.add(TAG_ZONES.get(tag))
     hidden = tag in INVISIBLE or "hidden" in values or HIDDEN_STYLE.search(values.get("style", ""))
     zone = next((zone for zone in HINT_ZONES if zone in zones), None)
-    return zone, bool(hidden), tag == "a" and "href" in values
+    return zone, values.get("class", ""), bool(hidden), tag == "a" and "href" in values

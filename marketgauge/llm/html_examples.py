@@ -22,9 +22,12 @@ PARTS = {
     "comments": ("section", "comments"),
     "footer": ("footer", "footer"),
 }
+# The ways of writing an article's paragraphs, and what may stand between them.
+PARAGRAPHS = [*["<p>{}</p>"] * 4, "<div>{}</div>", "<section><p>{}</p></section>", "{}<br>"]
+INSERTS = ["<h2>{}</h2>", "<pre>{}</pre>", "<ul><li>{}</ul>", "<table><tr><td>{}</table>"]
 
 
-def example_pages(count: int = 300, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(count: int = 1000, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's markup and its main text."""
     draw = random.Random(seed)
     for _ in range(count):
@@ -40,11 +43,16 @@ class _PageWriter:
     def write(self) -> tuple[str, str]:
         above = self._some(self._header, self._menu, self._notice, self._advert)
         beside = self._some(self._comments, self._sidebar, self._advert, self._form)
-        middle = self._article() + beside
-        if self._draw.random() < 0.4:
-            middle = self._part("main", middle)
+        middle, chance = self._article(), self._draw.random()
+        if chance < 0.4:
+            middle = self._part("main", self._some(self._notice) + middle + beside)
+        elif chance < 0.5:
+            middle = f"<table><tr><td>{middle}<td>{beside}<td>{self._sentence(30)}</table>"
+        else:
+            middle += beside
         below = self._some(self._sidebar, self._footer, self._notice)
-        markup = f"<title>{self._title}</title><body>{above}{middle}{below}</body>"
+        title = self._draw.choice([self._title, f"{self._title} | Site", self._title, "Site"])
+        markup = f"<title>{title}</title><body>{above}{middle}{below}</body>"
         return markup, "\n".join(self._main_text)
 
     def _some(self, *parts: Callable[[], str]) -> str:
@@ -64,38 +72,43 @@ class _PageWriter:
 
     def _prose(self, most: int) -> str:
         tag = self._draw.choice(["p", "div"])
-        return f"<{tag}>{self._sentence(most)}</{tag}>"
+        return f"<{tag}>{self._with_links(self._sentence(most))}</{tag}>"
 
     def _links(self) -> str:
         tag = self._draw.choice(["li", "li", "span", "p"])
         names = (filler(self._draw, 1, 5) for _ in range(self._draw.randint(2, 6)))
         return "".join(f'<{tag}><a href="/">{name}</a> </{tag}>' for name in names)
 
-    def _content(self, tag: str, text: str) -> str:
+    def _content(self, template: str, text: str) -> str:
         self._main_text.append(text)
-        first, _, rest = text.partition(" ")
-        if len(rest) > 20 and self._draw.random() < 0.3:
-            text = f'<a href="/">{first}</a> {rest}'
-        return f"<{tag}>{text}</{tag}>"
+        return template.format(self._with_links(text))
+
+    def _with_links(self, text: str) -> str:
+        share = self._draw.choice([0, 0, 0, 0.1, 0.3]) if len(text) > 40 else 0
+        return " ".join(
+            f'<a href="/">{word}</a>' if self._draw.random() < share else word
+            for word in text.split()
+        )
 
     def _article(self) -> str:
-        heading = self._content("h1", self._title) if self._draw.random() < 0.85 else ""
+        heading = self._draw.choice(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "<div>{}</div>", ""])
+        heading = heading and self._content(heading, self._title)
         if self._draw.random() < 0.2:
             heading = self._part("header", heading)
-        paragraph, body = self._draw.choice(["p", "p", "p", "div"]), ""
+        paragraph, body = self._draw.choice(PARAGRAPHS), ""
         for _ in range(self._draw.randint(1, 9)):
-            body += self._content(paragraph, self._sentence(self._draw.choice([6, 60, 120, 200])))
-            kind = self._draw.randrange(20)
-            if kind < 3:
-                body += self._content(("h2", "blockquote", "pre")[kind], self._sentence(12))
-            elif kind < 5:
-                outer, tag = (("ul", "li"), ("table", "td"))[kind - 3]
-                cells = "".join(self._content(tag, self._sentence(12)) for _ in range(3))
-                body += f"<{outer}>{cells}</{outer}>"
-            elif kind < 8 and self._style in ("tags", "classes"):
+            body += self._content(paragraph, self._sentence(self._draw.choice([6, 30, 60, 150])))
+            chance = self._draw.random()
+            if chance < 0.25:
+                body += self._content(self._draw.choice(INSERTS), self._sentence(12))
+            elif chance < 0.3:
+                body += f"<ul>{self._links()}</ul>"
+            elif chance < 0.45 and self._style in ("tags", "classes"):
                 body += self._draw.choice([self._advert, self._sidebar, self._form])()
         if self._style in ("tags", "classes") and self._draw.random() < 0.3:
             body += self._some(self._menu, self._comments, self._footer)
+        elif self._draw.random() < 0.1:
+            body += f"<div>&copy; {self._sentence(9)}</div>"
         return self._part("article", heading + self._draw.choice([body, f"<div>{body}</div>"]))
 
     def _header(self) -> str:
@@ -120,7 +133,7 @@ class _PageWriter:
         return self._part("form", self._prose(20) + "<label>Mail <input></label>")
 
     def _comments(self) -> str:
-        tag = "div" if self._style in ("bare", "mixed") else self._draw.choice(["div", "article"])
+        tag = "div" if self._style == "bare" else self._draw.choice(["div", "article"])
         entries = (
             f"<{tag}><div>{filler(self._draw, 1, 3)}</div>{self._prose(80)}</{tag}>"
             for _ in range(self._draw.randint(1, 4))

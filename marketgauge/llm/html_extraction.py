@@ -6,8 +6,6 @@ it costly to part them. The maximum flow then finds the best labelling of the wh
 line inside the article stays, and a long one among the links goes.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -15,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from marketgauge.llm.html_blocks import CLUTTER, COMMENTS, CONTENT, FRAME, Block, Element, Page
+from marketgauge.llm.html_blocks import Element, Page
 from marketgauge.llm.html_examples import example_pages
+from marketgauge.llm.html_features import Layout
 from marketgauge.llm.min_cut import source_side
 from marketgauge.llm.optimize import fit_logistic
 from marketgauge.llm.words import text_function
@@ -31,9 +30,10 @@ PENALTY = 0.3
 def main_text(markup: Column, weights: np.ndarray | None = None) -> Column:
     """The article of a whole page, without menus, adverts, comments and other boilerplate.
 
-    Character references are decoded, white space inside a block (``br`` too) becomes one space, and
-    the blocks are joined by line breaks. A null or empty page, or one without content, gives the
-    empty text. ``weights`` come from ``fit_block_classifier``, by default of made-up pages.
+    Character references are decoded, white space inside a block becomes one space, and the blocks,
+    which ``br`` ends too, are joined by line breaks. A null or empty page, or one without content,
+    gives the empty text. ``weights`` are those of ``fit_block_classifier``, by default for made-up
+    pages.
     """
     weights = default_weights() if weights is None else weights
 
@@ -48,8 +48,9 @@ def extract(markup: str, weights: np.ndarray) -> str:
     page = Page(markup)
     if not page.blocks:
         return ""
-    preferences = np.rint(UNITS * (_features(page) @ weights)).astype(int).tolist()
-    content = source_side(preferences, _smoothness_edges(page.blocks))
+    layout = Layout(page)
+    preferences = np.rint(UNITS * (layout.features() @ weights)).astype(int).tolist()
+    content = source_side(preferences, _smoothness_edges(layout))
     return "\n".join(block.text for block, kept in zip(page.blocks, content, strict=True) if kept)
 
 
@@ -59,7 +60,7 @@ def fit_block_classifier(examples: Iterable[tuple[str, str]]) -> np.ndarray:
     for markup, text in examples:
         if (page := Page(markup)).blocks:
             lines = set(text.split("\n"))
-            features.append(_features(page))
+            features.append(Layout(page).features())
             labels += (block.text in lines for block in page.blocks)
     matrix = np.concatenate(features)
     rows, columns = np.nonzero(matrix)
@@ -73,70 +74,15 @@ def default_weights() -> np.ndarray:
     return fit_block_classifier(example_pages())
 
 
-def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+def _smoothness_edges(layout: Layout) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it, and to the last in its zone with a near ancestor."""
-    latest: dict[tuple[Element | None, str | None], int] = {}
-    for place, block in enumerate(blocks):
+    latest: dict[tuple[Element, str | None], int] = {}
+    for place, (block, zone) in enumerate(zip(layout.blocks, layout.zones, strict=True)):
         if place:
             yield place - 1, place, ADJACENT_COST
-        _, parent, grandparent = _lineage(block.element, 3)
-        for ancestor, cost in (parent, SIBLING_COST), (grandparent, COUSIN_COST):
+        parent = block.element.parent
+        for ancestor, cost in (parent, SIBLING_COST), (parent and parent.parent, COUSIN_COST):
             if ancestor:
-                if (key := (ancestor, block.element.zone)) in latest:
+                if (key := (ancestor, zone.nearest)) in latest:
                     yield latest[key], place, cost
                 latest[key] = place
-
-
-def _lineage(element: Element | None, count: int) -> list[Element | None]:
-    """An element and its nearest ancestors, then None for those beyond the root."""
-    elements = []
-    for _ in range(count):
-        elements.append(element)
-        element = element and element.parent
-    return elements
-
-
-def _features(page: Page) -> np.ndarray:
-    """One row per block, from its text, its markup, and where the page's prose gathers."""
-    prose: Counter[Element | None] = Counter()
-    plain = [block for block in page.blocks if _is_plain(block.element)]
-    for text, link_share, element in plain:
-        prose[element.parent] += len(text) * (1 - link_share)
-    core, most = prose.most_common(1)[0] if prose else (None, 0)
-    has_content = any(block.element.zone == CONTENT for block in plain)
-    has_article = any(block.element.in_article for block in plain)
-
-    rows = []
-    for text, link_share, element in page.blocks:
-        lineage, is_plain = _lineage(element, 5), _is_plain(element)
-        headline = element.tag in ("h1", "h2")
-        rows.append(
-            (
-                1,
-                math.log(min(len(text), 1000) / 100),
-                link_share,
-                text[-1] in ".!?。",
-                "©" in text,
-                element.tag == "p",
-                element.tag == "h1",
-                element.tag in ("blockquote", "pre", "li", "td", "th", "dd", "dt"),
-                headline and bool(page.title) and text in page.title,
-                element.zone == CONTENT,
-                element.zone == FRAME,
-                element.zone == CLUTTER,
-                CLUTTER in element.zones,
-                COMMENTS in element.zones,
-                is_plain and element.in_article,
-                has_content and CONTENT not in element.zones,
-                has_article and not element.in_article,
-                is_plain and most > 0 and core in lineage,
-                headline and core is not None and core.parent in lineage[1:3],
-                is_plain and prose[element.parent] / max(most, 1),
-            )
-        )
-    return np.array(rows, float)
-
-
-def _is_plain(element: Element) -> bool:
-    """Whether no markup marks the element as boilerplate."""
-    return element.zone in (None, CONTENT) and COMMENTS not in element.zones

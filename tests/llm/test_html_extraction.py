@@ -32,6 +32,10 @@ LAYOUTS = [
     f"<form><table><tr><td>{LINKS}<td><article><h1>Flood</h1>{BODY}</article></table></form>",
     f'<main><div class="post"><h1>Flood</h1><div class="content">{BODY}</div></div><aside><article>'
     f'<h2>Also</h2><p>{FIRST}</article></aside><div class="comment"><div class="content">{OTHER}',
+    f'<div class="layout sidebar-left">{LINKS}<div><h1>Flood</h1>{FIRST}<br><br>What now<br>Wait'
+    f"<br>Swim<br>{SECOND}{LINKS}</div><div><h3>Said</h3><p>{OTHER}<p>{OTHER}</div></div>",
+    f"<div><h1>Flood</h1><section><p>{FIRST}</section><section><h3>What now</h3><p>Wait<p>Swim"
+    f"</section><section><p>{SECOND}</section></div><div><p>{OTHER}</div>",
 ]
 DEBRIS = [*"<>/=\"' &x", *"<p> </p> <b> </b> <svg> <li> <!-- </div>".split()]
 DEBRIS += ["<a href=x>", "<div hidden>", "<span class=ad>"]
@@ -55,7 +59,7 @@ def test_the_cut_is_the_cheapest_labelling(preferences, rng):
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<P>a &amp;lt; <B>b</B>c&nbsp;\n d<br>e<p>1 < 2 &#xE9;", ["a &lt; bc d e", "1 < 2 é"]),
+        ("<P>a &amp;lt; <B>b</B>c&nbsp;\n d<br>e<p>< &#xE9;", ["a &lt; bc d", "e", "< é"]),
         ('<script>s = "</p><p>x"</script><style>p {}</style><!-- <p>y -->z', ["z"]),
         ('<p title="a > b">c<span hidden>d</span><svg><text>e</text></svg><svg/>f', ["cf"]),
         ("<div>a<p><b>b</div>c</b></i>d", ["a", "b", "cd"]),
@@ -80,9 +84,14 @@ def test_the_story_is_found_in_any_layout(layout):
     assert extract(f"<title>Flood | Daily</title>{layout}", default_weights()) == STORY
 
 
-def test_most_unseen_pages_are_extracted_exactly():
-    right = [extract(page, default_weights()) == text for page, text in example_pages(200, seed=1)]
-    assert sum(right) >= 190
+@pytest.mark.parametrize(("titled", "share"), [(True, 0.95), (False, 0.7)])
+def test_most_unseen_pages_are_extracted_exactly(titled, share):
+    right = [
+        extract(page, default_weights()) == text
+        for page, text in example_pages(600, seed=1)
+        if titled != ("<title>Site<" in page)
+    ]
+    assert sum(right) >= share * len(right)
 
 
 def test_odd_pages_give_defined_texts(documents):
