@@ -20,10 +20,17 @@ def settled_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def sampled_texts(docs: DataFrame, candidates: DataFrame, max_rows: int) -> DataFrame:
-    """Add the ``text`` to at most ``max_rows`` of the candidates, which have a unique ``doc_id``.
+    """The ``text`` and ``label`` of at most ``max_rows`` of the labelled ``candidates``.
 
-    An id that several documents share names none of them for sure, and is not drawn.
+    Repeated rows count once. An id that different texts share names none for sure, and is left out.
     """
-    unique = docs.groupBy("doc_id").count().where(F.col("count") == 1)
-    sample = bounded_sample(candidates.join(unique, "doc_id", "semi"), max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    sample = bounded_sample(candidates.join(docs.select("doc_id"), "doc_id", "semi"), max_rows)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    is_clear = F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))
+    return (
+        texts.join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.first("text").alias("text"), is_clear.alias("is_clear"))
+        .where("is_clear")
+        .drop("is_clear")
+    )

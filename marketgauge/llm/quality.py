@@ -27,8 +27,8 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn ``labels.quality`` from a repeatable sample of at most ``max_rows`` labelled texts.
 
-    Null labels, evenly contradicted ones and those of repeated ids are not used. Unless both labels
-    occur, all texts get the same score: 0.9 without any label.
+    Null labels, evenly contradicted ones and those of an id with different texts are not used.
+    Unless both labels occur, all texts get the same score: 0.9 without any label.
     """
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,8 +79,8 @@ def fit_toxicity_model(
 
     Votes are counted over all documents. Lexicons are mined from, and the classifier is fitted to,
     repeatable samples of at most ``max_rows`` documents, with at most ``max_terms`` terms beyond
-    the lexicons. Null labels and evenly contradicted ones are not used, and documents with a null
-    or repeated id vote but are not sampled. With nothing to learn from, every text counts as civil.
+    the lexicons. Null labels and evenly contradicted ones are not used, and documents without an
+    id vote but are not sampled. With nothing to learn from, every text counts as civil.
     """
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)

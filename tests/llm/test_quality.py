@@ -78,10 +78,11 @@ def test_without_labels_nothing_is_dropped(documents, frame):
 
 
 def test_the_sample_is_bounded_repeatable_and_free_of_doubtful_rows(documents, frame):
-    docs = documents([(key, "text") for key in [*range(50), 0]])
+    docs = documents([*((key, "text") for key in range(50)), (0, "other text"), (9, "text")])
     labels = frame([*((key, 1) for key in range(50)), (1, 0), (2, 0), (2, 0)], LABELS)
     settled = settled_labels(labels, "quality")
     every = dict(sampled_texts(docs, settled, 100).select("doc_id", "label").collect())
     assert every == {key: int(key != 2) for key in range(2, 50)}
-    one, other = (set(sampled_texts(docs.repartition(n), settled, 9).collect()) for n in (1, 5))
+    layouts = (docs.where("doc_id > 0").repartition(count) for count in (1, 5))
+    one, other = (set(sampled_texts(layout, settled, 9).collect()) for layout in layouts)
     assert one == other and len(one) == 9
