@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage gets all that the one before it kept, read back from Parquet, so a lost executor never
 costs more than the running stage. All but the last return the columns of the documents.
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from marketgauge.llm.decontamination import drop_contaminated
 from marketgauge.llm.jaccard_join import drop_near_duplicates
+from marketgauge.llm.packing import cut_pieces, place_pieces
 from marketgauge.llm.pii import masked
 from marketgauge.llm.quality import drop_low_quality, fit_quality_model
-from marketgauge.llm.queries import packing_layout, read_table
+from marketgauge.llm.queries import read_table, tokenizer_file
 from marketgauge.sources.scratch import Workspace
 
 
@@ -37,8 +38,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2048 tokens."""
-    return packing_layout(docs)
+    """Each piece's token ids, their checksum, and its place in a sequence of at most 2048."""
+    pieces = cut_pieces(docs, tokenizer_file())
+    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -1,36 +1,33 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets are represented by one of them.
-2. Sets that are probably alike form a family, which is cut into blocks of bounded size. So even a
-   huge group of near copies enters the search for candidates as a few blocks.
-3. Two blocks are candidates if the prefixes of their sets share several tokens early enough. Each
-   token added to the prefixes assures matching sets of one more common one, which sets that share
-   a phrase by chance lack (Wang et al., "Can We Beat the Prefix Filtering?", SIGMOD 2012).
-4. A tile is a block, its hosts, with a bounded share of the sets of its candidates, its guests.
+2. Sets that are probably alike are gathered in blocks of bounded size, and prefix filtering finds
+   the blocks that may hold a match for each other.
+3. A tile is a block, its hosts, with a bounded share of the sets of its candidates, its guests.
    Each tile is joined by set-relation skipping and reports counts and a spanning forest, not pairs.
-5. The connected components of those forests are the groups.
+4. The connected components of those forests are the groups.
 
-Families and blocks only arrange the work; no choice of them changes a result. Only documents with
-a candidate have their text shuffled. Counting the links of ``n`` different near copies takes time
-in proportion to ``n ** 2``, spread over as many tiles.
+Only documents with a candidate have their text shuffled. A family of very many near copies is first
+joined with just a few of its sets. Those which that connects need not meet each other any more, so
+the work for them grows only in proportion to their number.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from hashlib import blake2b
-from itertools import groupby
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.llm.rows import ddl, row_key, select_rows
-from marketgauge.llm.set_relations import link_sets, prefix_length
-from marketgauge.llm.shingles import HASH_BITS, ShingleOrder, order_by_rarity
-from marketgauge.llm.words import chunks
+from marketgauge.llm.jaccard_blocks import (
+    candidate_guests,
+    in_blocks,
+    join_tiles,
+    seat,
+    set_profiles,
+)
+from marketgauge.llm.rows import select_rows
+from marketgauge.llm.shingles import order_by_rarity
 from marketgauge.operators.components import component_roots
-from marketgauge.operators.joins import broadcast_if_small, lookup
+from marketgauge.operators.joins import lookup
 from marketgauge.sources.scratch import Workspace, stage
 
 SHINGLE_WORDS = 5
@@ -38,8 +35,8 @@ THRESHOLD = 0.8
 # The index of a block takes about 100 bytes for each shingle.
 BLOCK_SHINGLES = 2**18
 COUNTER_BITS = 22
-MIN_EXTRA_TOKENS = 3
-OUTPUT_BATCH_ROWS = 10_000
+# Up to this many blocks of a family meet each other more cheaply than a further pass would be.
+MAX_PAIRED_BLOCKS = 8
 
 
 def similarity_groups(
@@ -47,10 +44,11 @@ def similarity_groups(
     *,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = False,
     block_shingles: int = BLOCK_SHINGLES,
     counter_bits: int = COUNTER_BITS,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``is_first``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``group_size`` and ``is_first``.
 
     Words lie between ASCII white space and have A-Z lower-cased. A document's set holds its
     distinct runs of ``shingle_words`` words, or all its words as one if they are fewer. Two
@@ -61,6 +59,9 @@ def similarity_groups(
     rows link with each other, and they agree in ``is_first`` and the ``row_key`` that comes with
     it. A null id is never the smallest unless it is the only one. Other columns are ignored.
 
+    ``count_links`` adds each document's ``n_links``. Only copies so close that they surely all link
+    are then spared meeting each other; for looser ones the time grows with their square.
+
     Raise ``counter_bits`` with the corpus, up to what a task's memory allows at four bytes a
     counter: it tells shared passages from rare ones, which saves work but changes no result.
     """
@@ -68,13 +69,26 @@ def similarity_groups(
         raise ValueError("The threshold must be in (0, 1], and a shingle needs at least one word")
     least = Fraction(threshold).limit_denominator(10**6)
     order = order_by_rarity(docs, shingle_words, counter_bits)
+
+    def link(sets: DataFrame, pairs: DataFrame, least: Fraction) -> DataFrame:
+        seats = seat(sets, pairs, block_shingles, work)
+        return work.stage(join_tiles(docs, seats, order, least), "forests")
+
     with Workspace(docs.sparkSession) as work:
-        profiles = work.stage(_profiles(docs, order, least), "profiles")
-        sets = _sets_in_blocks(profiles, block_shingles, work)
-        pairs = _candidate_blocks(profiles, sets, least)
-        seats = work.stage(_seats(sets, pairs, block_shingles, work), "seats")
-        forests = work.stage(_join_tiles(docs, seats, order, least), "forests")
-        return stage(_groups(profiles, sets, forests, work), "similarity-groups")
+        profiles = work.stage(set_profiles(docs, order, least), "profiles")
+        sets = work.stage(_distinct_sets(profiles), "sets")
+        sets = work.stage(in_blocks(sets, block_shingles), "sets")
+        crowded = sets.where(F.col("blocks") > MAX_PAIRED_BLOCKS)
+        if not crowded.isEmpty():
+            if count_links:
+                # Jaccard distance is a metric, so sets within half of it from one set all link.
+                forests = link(*_around_one_set(crowded), (1 + least) / 2)
+            else:
+                forests = link(crowded, _around_one_block(crowded), least)
+            sets = work.stage(in_blocks(_connect(sets, forests), block_shingles), "sets")
+        forests = link(sets, candidate_guests(profiles, sets, least), least)
+        groups = _groups(profiles, sets, forests, work)
+        return stage(groups if count_links else groups.drop("n_links"), "similarity-groups")
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -82,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
     That holds for repeated rows too. Documents without words are in no group and all stay.
     """
-    grouped = similarity_groups(docs, **options).where(F.col("n_links") > 0)
+    grouped = similarity_groups(docs, **options).where(F.col("group_size") > 1)
     rows = grouped.groupBy("row_key", "is_first").count()
     surplus = stage(rows.where(~F.col("is_first") | (F.col("count") > 1)), "duplicates")
     kept, repeated = select_rows(docs, surplus, "anti"), surplus.where("is_first")
@@ -91,178 +105,69 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return kept.union(select_rows(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
-def _profiles(docs: DataFrame, order: ShingleOrder, least: Fraction) -> DataFrame:
-    """Per row: a ``row_id`` and its set's ``digest``, ``size``, ``family`` and ``prefix``.
-
-    The prefix has ``extra`` tokens more than it takes to share one with every match.
-    """
-
-    def family(tokens: np.ndarray) -> int:
-        # Edits add rare shingles at the front. The first token of the frequency class in which the
-        # prefix ends is past those, so near copies mostly agree in it.
-        prefix = tokens[: prefix_length(len(tokens), least)]
-        return prefix[prefix.searchsorted(prefix[-1] >> HASH_BITS << HASH_BITS)]
-
-    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            sets = order.sets(chunk["text"])
-            sizes = np.array([len(tokens) for tokens in sets])
-            basic = prefix_length(sizes, least)
-            extra = np.minimum(MIN_EXTRA_TOKENS + basic // 16, sizes - basic)
-            prefixes = [tokens[:end] for tokens, end in zip(sets, basic + extra, strict=True)]
-            yield pa.record_batch(
-                {
-                    "row_key": chunk["row_key"],
-                    "digest": [blake2b(tokens, digest_size=16).digest() for tokens in sets],
-                    "size": sizes,
-                    "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                    "extra": extra,
-                    "family": [family(tokens) if tokens.size else 0 for tokens in sets],
-                }
-            )
-
-    texts = docs.select(row_key(docs).alias("row_key"), "text")
-    columns = "digest binary, size long, prefix array<long>, extra long, family long"
-    profiles = texts.mapInArrow(profile, f"{ddl(texts, 'row_key')}, {columns}")
-    return profiles.withColumn("row_id", F.monotonically_increasing_id())
-
-
-def _sets_in_blocks(profiles: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
-    """Per distinct set: its ``copies``, the ``row_key`` and row id of the first, and its ``block``.
-
-    A set without relatives is a block by itself. Blocks of larger families have negative numbers.
-    """
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """Per set that is not empty: its ``copies``, and the ``row_key`` and row id of the first."""
     first = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key", "row_id"))
     by_set = profiles.where(F.col("size") > 0).groupBy("digest", "size", "family")
-    sets = by_set.agg(
+    return by_set.agg(
         F.count("*").alias("copies"),
         first["row_key"].alias("row_key"),
         first["row_id"].alias("set_id"),
+        F.lit(False).alias("connected"),
     )
-    sets = work.stage(sets, "sets")
-    families = (
-        sets.groupBy("family")
-        .agg(F.count("*").alias("sets"), F.ceil(F.sum("size") / block_shingles).alias("blocks"))
-        .where(F.col("sets") > 1)
-    )
-    shared = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "blocks")).bitwiseOR(-(2**63))
-    block = F.when(F.isnull("blocks"), F.col("set_id")).otherwise(shared)
-    blocked = lookup(sets, families, "family").select(*sets.columns, block.alias("block"))
-    return work.stage(blocked.drop("family"), "sets")
 
 
-def _candidate_blocks(profiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of a ``host`` and a later ``block`` that may hold a pair of similar sets."""
-    blocks = broadcast_if_small(sets.select(F.col("set_id").alias("row_id"), "block"))
-    top, bottom = least.as_integer_ratio()
-    # The largest set that can match this one if at most ``extra`` common tokens come earlier.
-    reach = F.expr(f"least(size - position + extra, size) * {top + bottom} div {top} - size")
-    entries = (
-        profiles.join(blocks, "row_id")
-        .select("block", "size", "extra", F.posexplode("prefix").alias("position", "token"))
-        .select("token", "block", "size", "extra", reach.alias("reach"))
-    )
-    shared = entries.where(F.col("block") < 0).groupBy("token", "block")
-    merged = shared.agg(F.min("size"), F.min("extra"), F.max("reach"))
-    entries = entries.where(F.col("block") >= 0).union(merged)
-    may_match = F.expr(
-        "ours.token = theirs.token AND ours.block < theirs.block"
-        " AND ours.size <= theirs.reach AND theirs.size <= ours.reach"
-    )
-    return (
-        entries.alias("ours")
-        .join(entries.alias("theirs").hint("merge"), may_match)
-        .groupBy(F.col("ours.block").alias("host"), "theirs.block")
-        .agg((F.count("*") > F.min(F.least("ours.extra", "theirs.extra"))).alias("enough"))
-        .where("enough")
-        .drop("enough")
-    )
-
-
-def _seats(sets: DataFrame, pairs: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
-    """Which sets meet in which tile. A tile is named by its ``host`` block and a ``part``."""
-    members = sets.select("block", "set_id", "row_key", "size", "copies")
-    guests = work.stage(pairs.join(members, "block"), "guests")
-    own = members.select(F.col("block").alias("host"), F.lit(0).alias("size"))
-    parts = F.greatest(F.ceil(F.sum("size") / block_shingles), F.lit(1))
-    tiles = (
-        guests.select("host", "size")
-        .union(own)
-        .groupBy("host")
-        .agg(F.count("*").alias("sets"), parts.alias("parts"))
-        .where(F.col("sets") > 1)
-    )
-    seated_guests = lookup(guests, tiles, "host").withColumn(
-        "part", F.pmod(F.xxhash64("set_id"), "parts")
-    )
-    seated_hosts = members.join(tiles, F.col("block") == F.col("host")).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    )
-    return seated_guests.unionByName(seated_hosts).drop("size", "sets", "parts")
-
+def _around_one_set(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets as blocks of one, and each as the guest of its family's most copied set."""
+    alone = sets.withColumns({"block": F.col("set_id"), "unit": F.col("set_id")})
+    original = F.max_by("set_id", F.struct("copies", "digest")).alias("host")
+    pairs = lookup(alone, sets.groupBy("family").agg(original), "family")
+    return alone, pairs.where("host != unit").select("host", "unit")
 
-def _join_tiles(
-    docs: DataFrame, seats: DataFrame, order: ShingleOrder, least: Fraction
-) -> DataFrame:
-    """Per tile and set with links there: its ``set_id``, a ``root`` that it reaches, ``links``."""
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for chunk in chunks(batches):
-            rows = chunk.drop_columns("text").to_pylist()
-            for row, tokens in zip(rows, order.sets(chunk["text"]), strict=True):
-                yield row | {"tokens": tokens}
+def _around_one_block(sets: DataFrame) -> DataFrame:
+    """Each block as the guest of its family's first."""
+    blocks = sets.select("family", "unit").distinct()
+    hosts = blocks.groupBy("family").agg(F.min("unit").alias("host"))
+    return lookup(blocks, hosts, "family").where("host != unit").select("host", "unit")
 
-    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[dict] = []
-        for (host, part), rows in groupby(read(batches), lambda row: (row["host"], row["part"])):
-            tile = list(rows)
-            hosts = sum(row["block"] == host for row in tile)
-            sets, copies = [row["tokens"] for row in tile], [row["copies"] for row in tile]
-            # The hosts sit in every part, but meet each other only in the first.
-            roots, links = link_sets(sets, np.array(copies), hosts, hosts if part else 0, least)
-            found += (
-                {"set_id": row["set_id"], "root": tile[root]["set_id"], "links": count}
-                for row, root, count in zip(tile, roots.tolist(), links.tolist(), strict=True)
-                if count
-            )
-            if len(found) >= OUTPUT_BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(found)
-                found = []
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
 
-    needed = select_rows(docs, seats, "semi")
-    texts = needed.select(row_key(needed).alias("row_key"), "text").dropDuplicates(["row_key"])
-    return (
-        seats.join(texts, "row_key")
-        .drop("row_key")
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part", "block")
-        .mapInArrow(join, "set_id long, root long, links long")
-    )
+def _connect(sets: DataFrame, forests: DataFrame) -> DataFrame:
+    """Make each component of the forests a ``connected`` family, named by one of its sets."""
+    linked = component_roots(forests.select("set_id", "root")).toDF("set_id", "root")
+    roots = linked.union(linked.select("root").distinct().select("root", "root"))
+    known = {"family": F.coalesce("root", "family"), "connected": F.isnotnull("root")}
+    return sets.join(roots, "set_id", "left").withColumns(known).drop("root")
 
 
 def _groups(profiles: DataFrame, sets: DataFrame, forests: DataFrame, work: Workspace) -> DataFrame:
-    roots = component_roots(forests.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
+    connected = sets.where("connected")
+    totals = connected.groupBy("family").agg(F.sum("copies").alias("total"))
+    inner = lookup(connected, totals, "family").selectExpr("set_id", "family", "total - copies")
+    edges = forests.select("set_id", "root").union(connected.select("set_id", "family"))
+    links = forests.union(inner).groupBy("set_id").agg(F.sum("links").alias("links"))
     rooted = (
-        sets.join(roots, "set_id", "left")
+        sets.join(component_roots(edges).toDF("set_id", "root"), "set_id", "left")
         .join(links, "set_id", "left")
         .select(
             "digest",
             "row_key",
+            "copies",
             F.coalesce("root", "set_id").alias("root"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
     rooted = work.stage(rooted, "rooted")
-    earliest = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"]
-    led = lookup(rooted.drop("row_key"), rooted.groupBy("root").agg(earliest.alias("first")), "root")
+    groups = rooted.groupBy("root").agg(
+        F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"].alias("first"),
+        F.sum("copies").alias("group_size"),
+    )
     first = F.coalesce("first", "row_key")
-    return lookup(profiles, led, "digest").select(
+    return lookup(profiles, lookup(rooted.drop("row_key"), groups, "root"), "digest").select(
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (first == F.col("row_key")).alias("is_first"),
         "row_key",

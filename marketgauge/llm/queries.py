@@ -24,6 +24,8 @@ from marketgauge.llm.url_filter import Rule, judge_urls, split_url
 from marketgauge.llm.vector_search import build_index, to_integers, top_matches
 from marketgauge.operators.joins import lookup
 
+# The operators work on a few megabytes at a time. Larger batches only take up executor memory.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 16
 VECTOR_SCALE, QUERY_SPACING, NEIGHBOURS = 64, 20, 20
@@ -37,7 +39,9 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder, in a session that hands Python no more than it can use."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
@@ -47,13 +51,8 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return packing_layout(read_table(spark, corpus_dir, "documents"))
-
-
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of ``docs``, with the checksum ``ids_crc32`` instead of their ids."""
-    pieces = cut_pieces(docs, tokenizer_file(tokenizer_dir))
+    """Where each piece of a document lies in the packed sequences, and a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, corpus_dir, "documents"), tokenizer_file())
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -151,7 +150,7 @@ def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group and number of links, at a similarity of 0.9 in three-word shingles."""
     docs = read_table(spark, corpus_dir, "documents")
-    groups = similarity_groups(docs, shingle_words=3, threshold=0.9)
+    groups = similarity_groups(docs, shingle_words=3, threshold=0.9, count_links=True)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

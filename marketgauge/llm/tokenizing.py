@@ -84,15 +84,15 @@ class Encoder:
         return encoded
 
     def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        """String the fragments together where they could be cut, and part the ids by byte counts."""
+        """String the fragments together where they could be cut, and part the ids by bytes."""
         heads = [
             place
             for place, fragment in enumerate(fragments)
             if not place % FRAGMENTS_PER_CALL
             or not (fragment[1:] and self._is_space[fragment[0]] and self._opens_word[fragment[1]])
         ]
-        runs = pairwise([*heads, len(fragments)])
-        ids, _ = self._encode_whole([b"".join(fragments[start:end]).decode() for start, end in runs])
+        runs = (fragments[start:end] for start, end in pairwise([*heads, len(fragments)]))
+        ids, _ = self._encode_whole([b"".join(run).decode() for run in runs])
         byte_offsets = offsets_of(list(map(len, fragments)))
         id_offsets = offsets_of(self._bytes_per_token[ids]).searchsorted(byte_offsets)
         return binary_array(ids, 4 * id_offsets).to_numpy(zero_copy_only=False).tolist()

@@ -6,6 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marketgauge.llm import jaccard_join
+from marketgauge.llm.jaccard_blocks import join_tiles
 from marketgauge.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from marketgauge.llm.queries import read_table, similar_documents
 from marketgauge.llm.set_relations import SkippingIndex
@@ -52,10 +54,11 @@ def test_a_set_that_holds_the_common_token_too_late_is_skipped():
 
 
 @pytest.mark.parametrize(
-    ("size", "percent", "block_shingles", "broadcast_rows"), [(3, 90, 2**18, 1000), (5, 80, 400, 0)]
+    ("size", "percent", "block_shingles", "broadcast_rows", "count_links"),
+    [(3, 90, 2**18, 1000, True), (5, 80, 400, 0, True), (5, 80, 400, 1000, False)],
 )
 def test_groups_and_link_counts_equal_brute_force(
-    documents, draw, configure, size, percent, block_shingles, broadcast_rows
+    documents, draw, configure, size, percent, block_shingles, broadcast_rows, count_links
 ):
     configure({MAX_BROADCAST_ROWS_SETTING: str(broadcast_rows)})
     popular, passage, long = prose(draw, 160), prose(draw, 120), prose(draw, 30_000)
@@ -68,15 +71,34 @@ def test_groups_and_link_counts_equal_brute_force(
     draw.shuffle(texts)
     docs = [*enumerate(texts), (None, popular), (None, "no id"), (3, texts[3]), (4, "same id")]
 
-    found = similarity_groups(
-        documents(docs), shingle_words=size, threshold=percent / 100, block_shingles=block_shingles
-    )
-    assert in_order(found.select(*COLUMNS).collect()) == in_order(brute_force(docs, size, percent))
+    options = {"shingle_words": size, "threshold": percent / 100, "block_shingles": block_shingles}
+    found = similarity_groups(documents(docs), count_links=count_links, **options)
+    columns = COLUMNS if count_links else COLUMNS[:-1]
+    expected = (row[: len(columns)] for row in brute_force(docs, size, percent))
+    assert in_order(found.select(*columns).collect()) == in_order(expected)
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_huge_group_of_near_copies_takes_work_in_proportion(
+    documents, draw, monkeypatch, count_links
+):
+    def counting(docs, seats, *settings):
+        shipped.append(seats.count())
+        return join_tiles(docs, seats, *settings)
+
+    shipped, text = [], prose(draw, 100)
+    monkeypatch.setattr(jaccard_join, "join_tiles", counting)
+    docs = documents([(key, f"{text} visitor{key}") for key in range(3000)])
+    found = similarity_groups(docs, count_links=count_links, block_shingles=3000).collect()
+    assert {(row.component_id, row.group_size) for row in found} == {(0, 3000)}
+    assert not count_links or {row.n_links for row in found} == {2999}
+    assert sum(shipped) < 3 * 3000
 
 
 def test_a_similarity_of_exactly_the_threshold_links(documents):
     docs = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "a b c d e f g h")]
-    found = similarity_groups(documents(docs), shingle_words=1, threshold=0.9).select(*COLUMNS)
+    found = similarity_groups(documents(docs), shingle_words=1, threshold=0.9, count_links=True)
+    found = found.select(*COLUMNS)
     assert in_order(found.collect()) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)]
 
 

@@ -48,8 +48,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, corp
 
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, corpus, documents, draw):
     folder, _ = corpus([], [(None, None)], [None, ""])
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose(draw, 50_000))]
-    docs = documents(rows)
+    long = prose(draw, 50_000)
+    docs = documents([(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, long)])
     for name, function in corpus_pipeline.STAGES:
         docs = stage(function(spark, docs, folder), name)
     firsts = docs.where("piece = 0").select("doc_id").collect()
