@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import broadcast_if_small, lookup
 from marketgauge.operators.running_counts import running_counts
 from marketgauge.sources.scratch import stage
 
@@ -59,7 +59,8 @@ def first_unowned(
     chosen = free.withColumn("position", F.explode(F.sequence("first", "last"))).select(
         *requests.columns, "position", (F.col("position") - F.col("skipped")).alias("place")
     )
-    return lookup(chosen, stage(reached.drop("depth"), "heads"), [*list_key, "position"], "inner")
+    heads = broadcast_if_small(stage(reached.drop("depth"), "heads"))
+    return lookup(chosen, heads, [*list_key, "position"], "inner")
 
 
 def _free_stretches(
