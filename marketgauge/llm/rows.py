@@ -1,5 +1,6 @@
 """DataFrame helpers that the operators share: row identity, numbering and bounded samples."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +10,6 @@ from marketgauge.operators.joins import broadcast_if_small
 from marketgauge.operators.skew import hot_groups
 from marketgauge.sources.scratch import stage
 
-# A group of ten billion rows is numbered in lanes of about two million.
-LANES = 4096
-
 
 def row_key(docs: DataFrame) -> Column:
     """A short stand-in for a document, which tells rows apart even if ids are null or repeated."""
@@ -57,9 +55,9 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> tuple[DataFra
     if (hot := hot_groups(stored, f"row.{order[0]}")) is not None:
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         dealt = F.when(hot, place).otherwise(dealt)
-    lanes = stored.select(
-        "row", F.col("row")[group].alias("group"), F.pmod(dealt, F.lit(LANES)).alias("lane")
-    )
+    # With this many lanes, a group has about as many lanes at most as one of them has rows.
+    lane = F.pmod(dealt, F.lit(math.isqrt(stored.count()) + 1))
+    lanes = stored.select("row", F.col("row")[group].alias("group"), lane.alias("lane"))
     so_far = F.sum("count").over(Window.partitionBy("group").orderBy("lane"))
     firsts = lanes.groupBy("group", "lane").count().withColumn("first", so_far - F.col("count"))
     within = F.row_number().over(Window.partitionBy("group", "lane").orderBy(*keys)) - 1
