@@ -80,7 +80,7 @@ def fit_toxicity_model(
     Votes are counted over all documents. Lexicons are mined from, and the classifier is fitted to,
     repeatable samples of at most ``max_rows`` documents, with at most ``max_terms`` terms beyond
     the lexicons. Null labels and evenly contradicted ones are not used, and documents without an
-    id vote but are not sampled. With nothing to learn from, every text counts as civil.
+    id vote but are not sampled. With nothing to learn from, only the lexicons count.
     """
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
@@ -96,9 +96,9 @@ def fit_toxicity_model(
         soft = lookup(voted, posteriors, ["votes", "label"]).select("doc_id", "posterior")
         sample = sampled_texts(docs, soft.withColumnRenamed("posterior", "label"), max_rows)
         sample = work.stage(sample, "texts")
-        shared = [np.concatenate([mined[:0], *given.values()]), mined]
-        vocabulary = HashIndex(np.concatenate([*shared, _telling_terms(sample, max_terms)]))
-        weights, intercept = _fit_classifier(sample, vocabulary, shared)
+        listed = hash_lexicon(" ".join(lexicons.values()))
+        vocabulary = HashIndex(np.concatenate([listed, mined, _telling_terms(sample, max_terms)]))
+        weights, intercept = _fit_classifier(sample, vocabulary, listed, mined)
     return ToxicityModel(vocabulary, weights, intercept, voters.names, label_model)
 
 
@@ -198,15 +198,20 @@ def _term_matrix(sample: DataFrame, vocabulary: HashIndex) -> tuple[np.ndarray,
 
 
 def _fit_classifier(
-    sample: DataFrame, vocabulary: HashIndex, lexicons: list[np.ndarray]
+    sample: DataFrame, vocabulary: HashIndex, given: np.ndarray, mined: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Each term's weight, and the intercept.
 
-    A term's weight is its own plus one that its lexicon shares, so a listed word that the sample
-    lacks still counts. An empty text is added as one civil example.
+    A term's weight is its own plus one that all ``given`` or all ``mined`` terms share. Each given
+    word alone is added as a toxic example, so that it counts even if the sample lacks it, and the
+    empty text as just as many civil ones.
     """
     rows, slots, values, labels = _term_matrix(sample, vocabulary)
-    targets, size = np.append(labels, 0.0), len(vocabulary)
+    ones, lexicons, size = np.ones(len(given)), (given, mined), len(vocabulary)
+    rows = np.append(rows, len(labels) + np.arange(len(given)))
+    slots = np.append(slots, vocabulary.find(given)[1])
+    values = np.append(values, _word_worth(ones))
+    targets = np.concatenate([labels, ones, 0 * ones, [0]])
     listed = np.array([np.isin(vocabulary.keys, lexicon) for lexicon in lexicons])
     lexicon, entry = np.nonzero(listed[:, slots])
     fitted = fit_logistic(
