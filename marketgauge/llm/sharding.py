@@ -1,9 +1,13 @@
 """Assign documents to shards by descending a weighted tree of regions, racks and shards.
 
-At each level every child draws a straw from a hash of the key and its own name, scaled by its
-weight, and the longest straw wins (Weil et al., "CRUSH", SC 2006, with exponential straws). A straw
+At each level every child draws a waiting time from a hash of the key and its own name, divided by
+its weight, and the earliest wins (Weil et al., "CRUSH", SC 2006, with exponential straws). A draw
 depends on no other child. So when weights change, rows move only into or out of the subtrees whose
 weights changed, never between two unchanged siblings. Everything runs as Spark expressions.
+
+A vacant shard keeps its weight in the tree. If the descent ends there, its region waits on for a
+second draw among its other shards. Since such waits have no memory, all shares stay exact, and
+filling or vacating a shard moves no rows but that shard's own.
 """
 
 import json
@@ -16,26 +20,28 @@ from pyspark.sql import functions as F
 
 from marketgauge.llm.rows import numbered, uniform
 
+CHILDREN = "array<struct<name: string, weight: double, place: int>>"
+
 
 class Shard(NamedTuple):
-    """A leaf of the tree. It gets a share of the rows in proportion to its weight."""
+    """A leaf of the tree. Unless vacant, it gets rows in proportion to its weight."""
 
     region: str
     rack: str
     number: int
     weight: float = 1.0
+    vacant: bool = False
 
 
 def regular_tree(count: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> list[Shard]:
     """Equal shards numbered from 0, which fill rack after rack and region after region.
 
-    One more shard draws rows only into its own region. If it opens that region, as the seventeenth
-    does by default, it takes rows only into itself.
+    The rest of the last region is vacant, so one more shard always takes rows only into itself.
     """
-    racks = [number // shards_per_rack for number in range(count)]
+    per_region = shards_per_rack * racks_per_region
     return [
-        Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number)
-        for number, rack in enumerate(racks)
+        Shard(f"region-{at // per_region}", f"rack-{at // shards_per_rack}", at, vacant=at >= count)
+        for at in range(count + -count % per_region)
     ]
 
 
@@ -43,27 +49,32 @@ def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
     """The number of the key's shard. Null is a key like any other."""
     if len({shard.number for shard in shards}) < len(shards):
         raise ValueError("Shard numbers must be unique")
-    if not any(shard.weight for shard in shards) or any(shard.weight < 0 for shard in shards):
-        raise ValueError("Weights must not be negative, and one must be positive")
-
-    def straw(child: Column) -> Column:
-        return F.struct(F.log(uniform(key, child["name"])) / child["weight"], child["place"])
-
-    parents, chosen = [()], F.lit(0)
-    for depth in (1, 2, 3):
-        weights: Counter[tuple] = Counter()
-        for shard in shards:
-            if shard.weight:
-                weights[shard[:depth]] += shard.weight
-        children: dict[tuple, list[dict]] = {parent: [] for parent in parents}
-        for place, (path, weight) in enumerate(weights.items()):
-            children[path[:-1]].append({"name": json.dumps(path), "weight": weight, "place": place})
-        level = F.from_json(
-            F.lit(json.dumps(list(children.values()))),
-            "array<array<struct<name: string, weight: double, place: int>>>",
-        )
-        parents, chosen = list(weights), F.array_max(F.transform(level[chosen], straw))["place"]
-    return F.lit([number for _, _, number in parents])[chosen]
+    shards = [shard for shard in shards if shard.weight]
+    if all(shard.vacant for shard in shards) or any(shard.weight < 0 for shard in shards):
+        raise ValueError("Weights must not be negative, and one shard must take rows")
+    (regions,), *lower_levels = _levels(shards)
+
+    def descend(place: Column) -> Column:
+        for level in lower_levels:
+            place = _race(key, _constant(level, f"array<{CHILDREN}>")[place])["place"]
+        return _constant([shard.number for shard in shards], "array<int>")[place]
+
+    def arrival(among: list[dict]) -> Column:
+        first = _race(key, _constant(among, CHILDREN))
+        return first.withField("place", descend(first["place"]))
+
+    full, arrivals = [], []
+    for region, name in zip(regions, dict.fromkeys(shard.region for shard in shards), strict=True):
+        own = [shard for shard in shards if shard.region == name]
+        vacant = [shard.number for shard in own if shard.vacant]
+        others = [_child(("again", *s[:3]), s.weight, s.number) for s in own if not s.vacant]
+        if not vacant:
+            full.append(region)
+        elif others:
+            first, second = arrival([region]), _race(key, _constant(others, CHILDREN))
+            later = second.withField("time", first["time"] + second["time"])
+            arrivals.append(F.when(first["place"].isin(vacant), later).otherwise(first))
+    return F.array_min(F.array(*arrivals, arrival(full)))["place"]
 
 
 def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id") -> DataFrame:
@@ -83,3 +94,36 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 250_000) -
     parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     ordered.write.partitionBy("shard", "part").parquet(path)
+
+
+def _levels(shards: Sequence[Shard]) -> list[list[list[dict]]]:
+    """For regions, racks and shards: the children of each node of the level above."""
+    parents, levels = [()], []
+    for depth in (1, 2, 3):
+        weights: Counter[tuple] = Counter()
+        for shard in shards:
+            weights[shard[:depth]] += shard.weight
+        children: dict[tuple, list[dict]] = {parent: [] for parent in parents}
+        for place, (path, weight) in enumerate(weights.items()):
+            children[path[:-1]].append(_child(path, weight, place))
+        parents = list(weights)
+        levels.append(list(children.values()))
+    return levels
+
+
+def _child(path: tuple, weight: float, place: int) -> dict:
+    return {"name": json.dumps(path), "weight": weight, "place": place}
+
+
+def _race(key: Column, children: Column) -> Column:
+    """The ``time`` and ``place`` of the child that draws the shortest wait; null without any."""
+
+    def draw(child: Column) -> Column:
+        wait = -F.log(uniform(key, child["name"])) / child["weight"]
+        return F.struct(wait.alias("time"), child["place"].alias("place"))
+
+    return F.array_min(F.transform(children, draw))
+
+
+def _constant(value: list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -27,7 +27,7 @@ def assert_gapless(rows):
 
 def test_shares_follow_the_weights(spark):
     tree = [Shard("eu", "a", 7, 1), Shard("eu", "a", 3, 3), Shard("eu", "b", 5, 2)]
-    tree += [Shard("us", "a", 0, 4), Shard("us", "b", 9, 0)]
+    tree += [Shard("us", "a", 0, 4), Shard("us", "b", 9, 0), Shard("eu", "b", 1, 5, vacant=True)]
     shares = {old: count / KEYS for (old, _), count in moves(spark, tree, tree).items()}
     assert shares == pytest.approx({7: 0.1, 3: 0.3, 5: 0.2, 0: 0.4}, abs=0.01)
 
@@ -42,10 +42,12 @@ def test_rows_move_only_towards_the_subtree_that_gained_weight(spark):
         assert new[:parting] == before[5][:parting]
 
 
-def test_a_shard_in_a_new_region_takes_its_share_only_into_itself(spark):
-    found = moves(spark, regular_tree(16), regular_tree(17))
-    assert {new for old, new in found if old != new} == {16}
-    assert sum(found[old, 16] for old in range(16)) / KEYS == pytest.approx(1 / 17, abs=0.005)
+@pytest.mark.parametrize("count", [1, 7, 16, 17, 20])
+def test_one_more_shard_takes_its_share_only_into_itself(spark, count):
+    found = moves(spark, regular_tree(count), regular_tree(count + 1))
+    assert {new for old, new in found if old != new} == {count}
+    moved = sum(found[old, count] for old in range(count))
+    assert moved / KEYS == pytest.approx(1 / (count + 1), abs=0.005)
 
 
 @pytest.mark.parametrize("tree", [[], [Shard("r", "k", 0, -1)], regular_tree(2) * 2])
