@@ -21,7 +21,7 @@ from marketgauge.llm.words import chunks
 
 SEQUENCE_LENGTH = 2048
 # Larger chunks repeat more of their words, and each distinct one is looked up once.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 5 * 2**20
 
 
 def cut_pieces(
@@ -46,6 +46,7 @@ def cut_pieces(
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, max_length)
+        pa.default_memory_pool().release_unused()
 
     columns = f"{ddl(docs, 'doc_id')}, piece int, start long, length long, ids binary"
     return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(cut, columns)

@@ -1,29 +1,31 @@
 """Token ids of whole batches of texts, encoding each distinct word only once.
 
-A byte-level BPE tokenizer never merges across the last white space before a word. So a text can be
-cut there, and its ids are those of the fragments, laid end to end. Tokenizers of other kinds get
-their texts whole.
+A byte-level BPE tokenizer never merges across the last white space before a word, nor from a letter
+to a punctuation mark. So a text can be cut there, and its ids are those of the fragments, laid end
+to end. Tokenizers of other kinds get their texts whole.
 """
 
 import json
 import os
+import string
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from marketgauge.llm.arrays import offsets_of
 from marketgauge.llm.words import text_bytes
 
-# Together these keep the cache of a worker under about 100 MB.
-MAX_CACHED_FRAGMENTS = 500_000
-MAX_CACHED_BYTES = 32
+MAX_CACHE_BYTES = 48 * 2**20
+MAX_CACHE_CHUNKS = 256
+MAX_CACHED_LENGTH = 32
 # Unknown fragments are encoded this many to a string, which halves the time that each takes.
 FRAGMENTS_PER_CALL = 256
 
-WHITE_SPACE = b" \t\n\r"
+WHITE_SPACE, MARKS = b" \t\n\r", b".,;:!?"
 # The first bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -39,30 +41,34 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _splits_by_word(settings)
-        self._cache: dict[bytes, bytes] = {}
+        nothing = pa.array([], pa.large_binary())
+        self._cache = pa.table({"fragment": nothing, "ids": nothing})
 
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         spellings = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
         self._bytes_per_token = np.zeros(max(spellings) + 1, np.int64)
         self._bytes_per_token[list(spellings)] = list(map(len, spellings.values()))
         unsure = WIDE_SPACE_LEADS + bytes(token[0] for token in added.values())
-        self._is_space = bytes(byte in WHITE_SPACE for byte in range(256))
-        self._opens_word = bytes(byte > 0x20 and byte not in unsure for byte in range(256))
+        openers = [byte for byte in range(0x21, 0x100) if byte not in unsure]
+        marks = [byte for byte in MARKS if byte not in b"".join(added.values())]
+        # For each pair of bytes, whether a cut may lie before it, and whether one may part it.
+        self._opens_word, self._ends_word = np.zeros((2, 256, 256), bool)
+        self._opens_word[np.ix_(list(WHITE_SPACE), openers)] = True
+        self._ends_word[np.ix_(list(string.ascii_letters.encode()), marks)] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens, and their offsets. Null is empty."""
         if not self._by_word:
             return self._encode_whole(texts.fill_null("").to_pylist())
         data, offsets = text_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        spaces = np.frombuffer(data.translate(self._is_space), bool)
-        cut[:-2] = spaces[:-1] & np.frombuffer(data.translate(self._opens_word), bool)[1:]
+        pairs = _byte_pairs(data)
+        cut = self._opens_word.ravel()[pairs]
+        cut[1:] |= self._ends_word.ravel()[pairs[:-1]]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
 
         distinct = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, ends, ids = pa.array(encoded, pa.large_binary()).take(distinct.indices).buffers()
+        _, ends, ids = self._look_up(distinct.dictionary).take(distinct.indices).buffers()
         id_offsets = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, offsets)] // 4
         return np.frombuffer(ids, "<u4", id_offsets[-1]), id_offsets
 
@@ -71,31 +77,33 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(result.ids for result in results), "<u4")
         return ids, offsets_of([len(result) for result in results])
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        if len(self._cache) > MAX_CACHED_FRAGMENTS:
-            self._cache.clear()
-        encoded = list(map(self._cache.get, fragments))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        found = self._encode_fragments([fragments[place] for place in unknown])
-        for place, ids in zip(unknown, found, strict=True):
-            encoded[place] = ids
-            if len(fragments[place]) <= MAX_CACHED_BYTES:
-                self._cache[fragments[place]] = ids
-        return encoded
-
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        """String the fragments together where they could be cut, and part the ids by bytes."""
-        heads = [
-            place
-            for place, fragment in enumerate(fragments)
-            if not place % FRAGMENTS_PER_CALL
-            or not (fragment[1:] and self._is_space[fragment[0]] and self._opens_word[fragment[1]])
-        ]
-        runs = (fragments[start:end] for start, end in pairwise([*heads, len(fragments)]))
-        ids, _ = self._encode_whole([b"".join(run).decode() for run in runs])
-        byte_offsets = offsets_of(list(map(len, fragments)))
-        id_offsets = offsets_of(self._bytes_per_token[ids]).searchsorted(byte_offsets)
-        return binary_array(ids, 4 * id_offsets).to_numpy(zero_copy_only=False).tolist()
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, as bytes."""
+        if self._cache.nbytes > MAX_CACHE_BYTES:
+            # The words that came first tend to be the frequent ones.
+            self._cache = self._cache.slice(0, self._cache.num_rows // 2)
+        places = pc.index_in(self._cache["fragment"], fragments)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(fragments)), known)
+        new = fragments.take(unknown)
+        new_ids = self._encode_fragments(new)
+        ids = pa.concat_arrays([*self._cache["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        is_short = pc.less_equal(pc.binary_length(new), MAX_CACHED_LENGTH)
+        learnt = pa.table({"fragment": new, "ids": new_ids}).filter(is_short)
+        self._cache = pa.concat_tables([self._cache, learnt])
+        if self._cache["ids"].num_chunks > MAX_CACHE_CHUNKS:
+            self._cache = self._cache.combine_chunks()
+        return ids.take(np.argsort(np.append(known, unknown)))
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """String together the fragments that open a word, and part the ids by their bytes."""
+        data, offsets = text_bytes(fragments)
+        is_head = ~self._opens_word.take(_byte_pairs(data)[offsets[:-1]]) | (np.diff(offsets) < 2)
+        is_head[::FRAGMENTS_PER_CALL] = True
+        runs = pairwise([*offsets[:-1][is_head].tolist(), len(data)])
+        ids, _ = self._encode_whole([data[start:end].decode() for start, end in runs])
+        return binary_array(ids, 4 * offsets_of(self._bytes_per_token[ids]).searchsorted(offsets))
 
 
 def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
@@ -104,6 +112,12 @@ def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinar
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _byte_pairs(data: bytes) -> np.ndarray:
+    """At each offset up to the end, the two bytes from there as one number."""
+    single = np.frombuffer(data + bytes(2), np.uint8).astype(np.uint16)
+    return single[:-1] << 8 | single[1:]
+
+
 def _splits_by_word(settings: dict) -> bool:
     """Whether the tokenizer is a plain byte-level BPE, whose tokens spell out their bytes."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
