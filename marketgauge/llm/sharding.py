@@ -90,10 +90,11 @@ def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
-    """Write the result of ``assign_shards`` to the new folders ``shard=<n>/part=<n>``, by slot."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(path)
+    """Write assigned rows, by slot, to the new folders ``shard=<n>/shard_file=<n>``."""
+    files = assigned.withColumn("shard_file", F.floor(F.col("slot") / rows_per_file))
+    folders = "shard", "shard_file"
+    ordered = files.repartition(*folders).sortWithinPartitions(*folders, "slot")
+    ordered.write.partitionBy(*folders).parquet(path)
 
 
 def _levels(shards: Sequence[Shard]) -> list[list[list[dict]]]:

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from marketgauge.llm.queries import URL_RULES, read_table, url_verdicts
