@@ -21,7 +21,7 @@ from marketgauge.llm.words import chunks
 
 SEQUENCE_LENGTH = 2048
 # Larger chunks repeat more of their words, and each distinct one is looked up once.
-CHUNK_BYTES = 5 * 2**20
+CHUNK_BYTES = 2**20
 
 
 def cut_pieces(

@@ -8,7 +8,8 @@ to end. Tokenizers of other kinds get their texts whole.
 import json
 import os
 import string
-from itertools import chain, pairwise
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from marketgauge.llm.arrays import offsets_of
 from marketgauge.llm.words import text_bytes
 
-MAX_CACHE_BYTES = 48 * 2**20
+MAX_CACHE_BYTES = 24 * 2**20
 MAX_CACHE_CHUNKS = 256
 MAX_CACHED_LENGTH = 32
 # Unknown fragments are encoded this many to a string, which halves the time that each takes.
@@ -73,9 +74,12 @@ class Encoder:
         return np.frombuffer(ids, "<u4", id_offsets[-1]), id_offsets
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(result.ids for result in results), "<u4")
-        return ids, offsets_of([len(result) for result in results])
+        """One text at a time, because the tokenizer's results take some 100 bytes a token."""
+        ids, offsets = array("I"), [0]
+        for text in texts:
+            ids.extend(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            offsets.append(len(ids))
+        return np.array(ids, "<u4"), np.array(offsets)
 
     def _look_up(self, fragments: pa.Array) -> pa.Array:
         """The ids of distinct fragments, as bytes."""
