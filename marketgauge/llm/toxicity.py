@@ -5,7 +5,8 @@
 2. All lexicons and patterns vote on every document, and Spark counts the patterns of votes.
 3. A generative label model learns from those counts how accurate and how correlated the voters are.
 4. Its posterior labels for a sample of documents train a logistic regression on words and stems,
-   which also picks up terms that only keep company with the voters' hits.
+   which also picks up terms that only keep company with the voters' hits. Every word also counts a
+   little for the text being civil, so it is the rate of abuse that decides.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.llm.arrays import HashIndex, list_array, owners_of, ranges, run_starts
+from marketgauge.llm.arrays import list_array, offsets_of, owners_of, run_starts
 from marketgauge.llm.label_model import LabelModel, fit_label_model
 from marketgauge.llm.labels import sampled_texts, settled_labels
 from marketgauge.llm.optimize import fit_logistic, sigmoid
@@ -24,7 +25,7 @@ from marketgauge.llm.rows import ddl
 from marketgauge.llm.toxicity_voters import (
     LEXICONS,
     PATTERNS,
-    Occurrences,
+    Vocabulary,
     Voters,
     hash_lexicon,
     terms,
@@ -37,23 +38,26 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
 # A term is telling if it is in this many toxic texts, and they account for this share of its use.
 MIN_SUPPORT, MIN_PRECISION = 3, 0.6
-# A text's use of a term counts up to this many occurrences, and every term is credited with about
-# three civil ones, so that a rare one has to prove itself.
-MAX_REPEATS, CIVIL_USE = 4, 2.0
-# Each toxic text puts forward only its most telling terms. Otherwise every word of a toxic text
-# with many copies would pass for abuse.
+# One text's use of a term counts up to this worth, however often it repeats it. Every term is
+# credited with some civil use, so that a rare one has to prove itself.
+MAX_USE, CIVIL_USE = 2.0, 2.0
+# Each toxic text puts forward the terms of only its most telling words. Otherwise every word of a
+# toxic text with many copies would pass for abuse.
 NOMINATIONS = 3
 # Mined terms are dealt into several voters, whose agreement shows how far they can be trusted.
 MINED_LEXICONS = 4
 # Single terms are held closer to zero than the weights that a whole lexicon shares.
 TERM_PENALTY, SHARED_PENALTY = 0.5, 0.02
+# Lengths are fitted in this unit, which makes them about as large as the other features.
+LENGTH_UNIT = 100
 
 
 class ToxicityModel(NamedTuple):
     """The linear classifier, and the label model of the named voters that taught it."""
 
-    vocabulary: HashIndex
+    vocabulary: Vocabulary
     weights: np.ndarray
+    word_weight: float
     intercept: float
     voters: list[str]
     label_model: LabelModel
@@ -61,11 +65,22 @@ class ToxicityModel(NamedTuple):
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is toxic."""
         words = Words(texts, AT_PUNCTUATION)
-        found = Occurrences.of(self.vocabulary, words)
-        evidence = np.bincount(found.texts, self.weights[found.terms], len(texts))
+        owners, found = self.vocabulary.find(words)
+        abuse = np.bincount(owners, self.weights[found], len(texts))
+        evidence = abuse + self.word_weight * words.counts
         return sigmoid(self.intercept + evidence * _word_worth(words.counts))
 
 
+class TermCounts(NamedTuple):
+    """How often terms occur in texts, ordered by both; and each text's length and label."""
+
+    texts: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+    labels: np.ndarray
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
@@ -97,9 +112,9 @@ def fit_toxicity_model(
         sample = sampled_texts(docs, soft.withColumnRenamed("posterior", "label"), max_rows)
         sample = work.stage(sample, "texts")
         listed = hash_lexicon(" ".join(lexicons.values()))
-        vocabulary = HashIndex(np.concatenate([listed, mined, _telling_terms(sample, max_terms)]))
-        weights, intercept = _fit_classifier(sample, vocabulary, listed, mined)
-    return ToxicityModel(vocabulary, weights, intercept, voters.names, label_model)
+        vocabulary = Vocabulary(listed, mined, _telling_terms(sample, max_terms))
+        classifier = _fit_classifier(sample, vocabulary, listed, mined)
+    return ToxicityModel(vocabulary, *classifier, voters.names, label_model)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -145,14 +160,14 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=2**21):
             words, labels = Words(chunk["text"], AT_PUNCTUATION), chunk["label"].to_numpy()
-            worth = _word_worth(words.counts)
+            worth, owners = _word_worth(words.counts), owners_of(words.counts)
             for places, hashes in terms(words):
                 order = np.argsort(hashes, kind="stable")
-                hashes, texts = hashes[order], owners_of(words.counts)[places[order]]
+                hashes, texts = hashes[order], owners[places[order]]
                 firsts = np.flatnonzero(run_starts(hashes) | run_starts(texts))
-                repeats = np.minimum(np.diff(firsts, append=len(hashes)), MAX_REPEATS)
+                users, repeats = texts[firsts], np.diff(firsts, append=len(hashes))
                 distinct, slots = np.unique(hashes[firsts], return_inverse=True)
-                label, use = labels[texts[firsts]], repeats * worth[texts[firsts]]
+                label, use = labels[users], np.minimum(repeats * worth[users], MAX_USE)
                 parts = {"texts": label, "toxic": label * use, "all": use}
                 sums = {name: np.bincount(slots, parts[name]).astype(float) for name in parts}
                 yield pa.record_batch({"term": distinct.view(np.int64), **sums})
@@ -169,56 +184,72 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         .limit(max_terms)
     )
     best_first = telling.toArrow()["term"].to_numpy().view(np.uint64)
-    candidates = HashIndex(best_first)
-    texts, slots, _, labels = _term_matrix(sample.where(F.col("label") > 0.5), candidates)
-    ranks = np.argsort(best_first)[slots]
-    nominated = ranges(0, np.bincount(texts, minlength=len(labels))) < NOMINATIONS
-    return best_first[np.unique(ranks[np.lexsort((ranks, texts))][nominated])]
+    toxic = _term_counts(sample.where(F.col("label") > 0.5), Vocabulary(best_first))
+    before = offsets_of(toxic.counts)[:-1]
+    nominated = before - before[toxic.texts.searchsorted(toxic.texts)] < NOMINATIONS
+    return best_first[np.unique(toxic.terms[nominated])]
 
 
-def _term_matrix(sample: DataFrame, vocabulary: HashIndex) -> tuple[np.ndarray, ...]:
-    """Collect the rows, columns and values of the sample's sparse features, and its labels."""
+def _term_counts(sample: DataFrame, vocabulary: Vocabulary) -> TermCounts:
+    """Collect the sparse features of a bounded sample."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"], AT_PUNCTUATION)
-            found = Occurrences.of(vocabulary, words)
-            cells, counts = np.unique(found.texts << 32 | found.terms, return_counts=True)
-            texts, slots = np.divmod(cells, 2**32)
-            lengths = np.bincount(texts, minlength=chunk.num_rows)
-            values = list_array(counts * _word_worth(words.counts)[texts], lengths)
-            labelled = chunk.drop_columns("text").append_column("slots", list_array(slots, lengths))
-            yield labelled.append_column("values", values)
-
-    columns = f"{ddl(sample, 'doc_id', 'label')}, slots array<long>, values array<double>"
-    table = sample.mapInArrow(encode, columns).toArrow().sort_by("doc_id")
-    slots, values = (table[name].combine_chunks() for name in ("slots", "values"))
-    rows = owners_of(slots.value_lengths().to_numpy())
-    return rows, slots.flatten().to_numpy(), values.flatten().to_numpy(), table["label"].to_numpy()
+            owners, found = vocabulary.find(words)
+            cells, counts = np.unique(owners << 32 | found, return_counts=True)
+            owners, found = np.divmod(cells, 2**32)
+            sizes = np.bincount(owners, minlength=chunk.num_rows)
+            lists = {"terms": list_array(found, sizes), "counts": list_array(counts, sizes)}
+            passed_on = {name: chunk[name] for name in ("doc_id", "label")}
+            yield pa.record_batch({**passed_on, "length": words.counts, **lists})
+
+    columns = "length long, terms array<long>, counts array<long>"
+    encoded = sample.mapInArrow(encode, f"{ddl(sample, 'doc_id', 'label')}, {columns}")
+    table = encoded.toArrow().sort_by("doc_id")
+    found, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
+    return TermCounts(
+        texts=owners_of(found.value_lengths().to_numpy()),
+        terms=found.flatten().to_numpy(),
+        counts=counts.flatten().to_numpy(),
+        lengths=table["length"].to_numpy(),
+        labels=table["label"].to_numpy(),
+    )
 
 
 def _fit_classifier(
-    sample: DataFrame, vocabulary: HashIndex, given: np.ndarray, mined: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Each term's weight, and the intercept.
+    sample: DataFrame, vocabulary: Vocabulary, given: np.ndarray, mined: np.ndarray
+) -> tuple[np.ndarray, float, float]:
+    """Each term's weight, the weight of any word, and the intercept.
 
     A term's weight is its own plus one that all ``given`` or all ``mined`` terms share. Each given
     word alone is added as a toxic example, so that it counts even if the sample lacks it, and the
     empty text as just as many civil ones.
     """
-    rows, slots, values, labels = _term_matrix(sample, vocabulary)
-    ones, lexicons, size = np.ones(len(given)), (given, mined), len(vocabulary)
-    rows = np.append(rows, len(labels) + np.arange(len(given)))
-    slots = np.append(slots, vocabulary.find(given)[1])
-    values = np.append(values, _word_worth(ones))
-    targets = np.concatenate([labels, ones, 0 * ones, [0]])
-    listed = np.array([np.isin(vocabulary.keys, lexicon) for lexicon in lexicons])
-    lexicon, entry = np.nonzero(listed[:, slots])
-    fitted = fit_logistic(
-        np.concatenate([rows, rows[entry], np.arange(len(targets))]),
-        np.concatenate([slots, size + lexicon, np.full(len(targets), size + len(lexicons))]),
-        np.concatenate([values, values[entry], np.ones(len(targets))]),
-        targets,
-        np.repeat([TERM_PENALTY, SHARED_PENALTY], [size, len(lexicons) + 1]),
-    )
-    return fitted[:size] + fitted[size:-1] @ listed, float(fitted[-1])
+    seen, listed = _term_counts(sample, vocabulary), vocabulary.membership(given, mined)
+    alone = np.flatnonzero(listed[:, 0])
+    added = np.repeat([1, 0], [len(alone), len(alone) + 1])
+    lengths, targets = np.append(seen.lengths, added), np.append(seen.labels, added)
+    rows = np.append(seen.texts, len(seen.labels) + np.arange(len(alone)))
+    found, worth = np.append(seen.terms, alone), _word_worth(lengths)
+    values = np.append(seen.counts, np.ones(len(alone))) * worth[rows]
+
+    size, every = len(vocabulary), np.arange(len(targets))
+    entry, lexicon = np.nonzero(listed[found])
+    features = [
+        (rows, found, values),
+        (rows[entry], size + lexicon, values[entry]),
+        (every, np.full_like(every, size + 2), np.ones(len(every))),
+        (every, np.full_like(every, size + 3), lengths * worth / LENGTH_UNIT),
+    ]
+
+    def fit(used: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+        penalties = np.repeat([TERM_PENALTY, SHARED_PENALTY], [size, 4])
+        return fit_logistic(*map(np.concatenate, zip(*used, strict=True)), targets, penalties)
+
+    fitted = fit(features)
+    if fitted[-1] > 0:
+        # Length alone must never make a text toxic.
+        fitted = fit(features[:-1])
+    own, shared, (intercept, per_unit) = np.split(fitted, [size, size + 2])
+    return own + listed @ shared, float(per_unit / LENGTH_UNIT), float(intercept)

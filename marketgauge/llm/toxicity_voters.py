@@ -1,12 +1,12 @@
 """The lexicons and patterns that vote on whether a text is toxic. Each may often be wrong."""
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketgauge.llm.arrays import HashIndex, owners_of
+from marketgauge.llm.arrays import HashIndex
 from marketgauge.llm.words import AT_PUNCTUATION, Words
 
 # Everyday abusive words, by theme and language.
@@ -28,15 +28,16 @@ PATTERNS = {
     "masked_profanity": r"(?i)\b(?:f\*+c?k|sh[*1]t|b[*1]tch|a[*$]{2}hole|[i1]d[i1]0t|m0r[o0]n)",
 }
 # A term is a word, or its first bytes as a crude stem that needs no knowledge of the language.
-STEM_BYTES = (4, 6)
-# A text is dense in abuse if it has a lexicon word for every so many words.
-DENSE_WORDS = 150
+STEM_BYTES = range(4, 9)
+# A text is dense in abuse if it has a lexicon word for every so many words, and a tirade if it has
+# several, one for every so many words.
+DENSE_WORDS, TIRADE_WORDS = 150, 75
 
 
-def terms(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+def terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For whole words and each length of stem: the places of the words, and the terms' hashes."""
-    whole = np.arange(len(words.hashes)), words.hashes
-    return [whole, *(words.stem_hashes(length) for length in STEM_BYTES)]
+    yield np.arange(len(words.hashes)), words.hashes
+    yield from map(words.stem_hashes, STEM_BYTES)
 
 
 def hash_lexicon(entries: str) -> np.ndarray:
@@ -44,45 +45,52 @@ def hash_lexicon(entries: str) -> np.ndarray:
     return Words(pa.array([entries]), AT_PUNCTUATION).hashes
 
 
-class Occurrences(NamedTuple):
-    """Where known terms occur: for each, the number of its text, its word and its term."""
+class Vocabulary:
+    """Distinct ``terms`` in order of precedence. A word counts once, as the first that it has."""
 
-    texts: np.ndarray
-    words: np.ndarray
-    terms: np.ndarray
+    def __init__(self, *lexicons: np.ndarray) -> None:
+        entries = np.concatenate(lexicons)
+        self.terms = entries[np.sort(np.unique(entries, return_index=True)[1])]
+        self._index, self._numbers = HashIndex(self.terms), np.argsort(self.terms)
 
-    @classmethod
-    def of(cls, known: HashIndex, words: Words) -> "Occurrences":
-        """Look up every term of every word."""
-        found = [(places, *known.find(hashes)) for places, hashes in terms(words)]
-        places = np.concatenate([places[hits] for places, hits, _ in found])
-        texts = np.searchsorted(words.offsets, places, "right") - 1
-        return cls(texts, places, np.concatenate([slots for _, _, slots in found]))
+    def __len__(self) -> int:
+        return len(self.terms)
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each word with a known term, the number of its text and that of the term."""
+        first = np.full(len(words.hashes), len(self))
+        for places, hashes in terms(words):
+            hits, slots = self._index.find(hashes)
+            np.minimum.at(first, places[hits], self._numbers[slots])
+        places = np.flatnonzero(first < len(self))
+        return np.searchsorted(words.offsets, places, "right") - 1, first[places]
+
+    def membership(self, *lexicons: np.ndarray) -> np.ndarray:
+        """For each term and lexicon, whether the lexicon lists the term."""
+        return np.column_stack([np.isin(self.terms, lexicon) for lexicon in lexicons])
 
 
 class Voters:
-    """One voter per lexicon and pattern, and three that look at all their hits together."""
+    """One voter per lexicon and pattern, and four that look at all their hits together."""
 
     def __init__(self, lexicons: dict[str, np.ndarray], patterns: dict[str, str]) -> None:
-        self.names = [*lexicons, *patterns, "repeated_abuse", "dense_abuse", "civil"]
+        self.names = [*lexicons, *patterns, "repeated_abuse", "dense_abuse", "tirade", "civil"]
         self.polarities = np.array([1] * (len(self.names) - 1) + [0])
         self._patterns = list(patterns.values())
-        entries = np.concatenate(list(lexicons.values()))
-        self._terms = HashIndex(entries)
-        self._listed_in = np.zeros((len(self._terms), len(lexicons)), bool)
-        owners = owners_of([len(lexicon) for lexicon in lexicons.values()])
-        self._listed_in[self._terms.find(entries)[1], owners] = True
+        self._vocabulary = Vocabulary(*lexicons.values())
+        self._listed_in = self._vocabulary.membership(*lexicons.values())
 
     def votes(self, texts: pa.Array, words: Words) -> np.ndarray:
         """Whether each voter fires on each whole text. On a null text only ``civil`` does."""
-        found = Occurrences.of(self._terms, words)
+        owners, found = self._vocabulary.find(words)
         listed = np.zeros((len(texts), self._listed_in.shape[1]), bool)
-        np.logical_or.at(listed, found.texts, self._listed_in[found.terms])
+        np.logical_or.at(listed, owners, self._listed_in[found])
         matched = [
             pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(False)
             for pattern in self._patterns
         ]
-        hits = np.diff(np.searchsorted(np.unique(found.words), words.offsets))
+        hits = np.bincount(owners, minlength=len(texts))
         dense = hits * DENSE_WORDS > words.counts
+        tirade = (hits > 1) & (hits * TIRADE_WORDS > words.counts)
         civil = ~np.any([dense, *matched], axis=0)
-        return np.column_stack([listed, *matched, hits > 1, dense, civil])
+        return np.column_stack([listed, *matched, hits > 1, dense, tirade, civil])

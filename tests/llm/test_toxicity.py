@@ -7,7 +7,7 @@ import pytest
 from marketgauge.llm.label_model import fit_label_model
 from marketgauge.llm.optimize import fit_logistic, sigmoid
 from marketgauge.llm.toxicity import fit_toxicity_model, toxicity_score
-from marketgauge.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, hash_lexicon
+from marketgauge.llm.toxicity_voters import LEXICONS, PATTERNS, Vocabulary, Voters, hash_lexicon
 from marketgauge.llm.words import AT_PUNCTUATION, Words
 from tests.llm.prose import prose
 
@@ -27,13 +27,20 @@ def test_voters_fire_on_their_own_words_and_phrases():
     texts = pa.array(["You IDIOT, what scum!", "an idiotproof tool", None, "Just shut up."])
     votes = voters.votes(texts, Words(texts, AT_PUNCTUATION))
     assert [np.array(voters.names)[fired].tolist() for fired in votes] == [
-        ["insults", "dehumanising", "name_calling", "repeated_abuse", "dense_abuse"],
+        ["insults", "dehumanising", "name_calling", "repeated_abuse", "dense_abuse", "tirade"],
         ["civil"],
         ["civil"],
         ["dismissal"],
     ]
 
 
+def test_a_word_counts_once_as_its_first_known_term():
+    words = Words(pa.array(["Snargled snarglers snarl", None, "snarglers"]), AT_PUNCTUATION)
+    whole, stem = hash_lexicon("snarglers"), words.stem_hashes(5)[1][:1]
+    assert np.array(Vocabulary(whole, stem, whole).find(words)).tolist() == [[0, 0, 2], [1, 0, 0]]
+    assert np.array(Vocabulary(stem, whole).find(words)).tolist() == [[0, 0, 2], [0, 0, 0]]
+
+
 def test_accuracies_and_echoing_voters_are_found_without_labels():
     rng, count = np.random.default_rng(0), 60_000
     truth = rng.random(count) < 0.3
@@ -77,6 +84,28 @@ def test_hand_labels_teach_unlisted_slang(documents, frame, draw):
     assert (model.probabilities(pa.array(unseen)) > 0.5).tolist() == [True, False] * 50
 
 
+def test_a_stem_that_civil_texts_use_too_is_judged_by_its_rate(documents, frame, draw):
+    def text(toxic, length):
+        words = prose(draw, length).split()
+        for place in draw.sample(range(len(words)), len(words) // (30 if toxic else 400)):
+            words[place] = f"snarg{words[place].lower()}"
+        return " ".join(words)
+
+    labels = [(key, int(key % 4 == 0)) for key in range(300)]
+    rows = [(key, text(toxic, draw.choice([80, 200, 1000]))) for key, toxic in labels]
+    model = fit_toxicity_model(documents(rows), frame(labels[:200], LABELS))
+    unseen = [text(toxic, length) for length in (80, 2000, 100_000) for toxic in (True, False)]
+    assert (model.probabilities(pa.array(unseen)) > 0.5).tolist() == [True, False] * 3
+
+
+def test_length_alone_makes_no_text_toxic(documents, frame, draw):
+    labels = [(key, int(key % 4 == 0)) for key in range(80)]
+    rows = [(key, f"word{key} " * (2000 if toxic else 50)) for key, toxic in labels]
+    model = fit_toxicity_model(documents(rows), frame(labels, LABELS))
+    short, long = model.probabilities(pa.array([prose(draw, 50), prose(draw, 100_000)]))
+    assert long <= short < 0.5
+
+
 def test_an_empty_corpus_gives_a_model_that_spares_civil_texts(documents, frame):
     model = fit_toxicity_model(documents([]), frame([], LABELS))
     assert (model.probabilities(pa.array(["Good morning", None])) < 0.5).all()
