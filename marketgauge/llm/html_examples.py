@@ -105,12 +105,23 @@ class _PageWriter:
                 body += f"<ul>{self._links()}</ul>"
             elif chance < 0.45 and self._style in ("tags", "classes"):
                 body += self._draw.choice([self._advert, self._sidebar, self._form])()
+            elif chance > 0.95:
+                body += self._subsections()
         if self._style in ("tags", "classes") and self._draw.random() < 0.3:
             body += self._some(self._menu, self._comments, self._footer)
         elif self._draw.random() < 0.1:
             body += f"<div>&copy; {self._sentence(9)}</div>"
         return self._part("article", heading + self._draw.choice([body, f"<div>{body}</div>"]))
 
+    def _subsections(self) -> str:
+        heading = self._draw.choice(["<h2>{}</h2>", "<h3>{}</h3>"])
+        sections = (
+            self._content(heading, filler(self._draw, 1, 5))
+            + self._content("<p>{}</p>", self._sentence(100))
+            for _ in range(self._draw.randint(1, 3))
+        )
+        return "".join(f"<section>{section}</section>" for section in sections)
+
     def _header(self) -> str:
         tag = self._draw.choice(["h1", "div", "p"])
         name = f"<{tag}>{filler(self._draw, 1, 4)}</{tag}>"

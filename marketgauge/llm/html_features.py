@@ -7,12 +7,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from marketgauge.llm.html_blocks import CLUTTER, COMMENTS, CONTENT, FRAME, Element, Page
+from marketgauge.llm.html_blocks import CLUTTER, COMMENTS, CONTENT, FRAME, Block, Element, Page
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LOW_HEADINGS = HEADINGS - {"h1", "h2"}
 INSERTS = frozenset("blockquote dd dt figcaption li pre td th".split())
 CONTENT_MARKS = (CONTENT, "article")
 SENTENCE_ENDS = ".!?。"
+# A name, date or caption has fewer characters than this.
+LABEL_LENGTH = 40
+# In the search for the article, the prose of a minor section or a thread counts this much.
+ASIDE_SHARE = 0.1
 
 
 class Zone(NamedTuple):
@@ -26,6 +31,22 @@ class Zone(NamedTuple):
         """Whether nothing marks it as boilerplate."""
         return self.nearest in (None, CONTENT) and COMMENTS not in self.around
 
+    @property
+    def is_masthead(self) -> bool:
+        """Whether it is in the header of the site, not in that of an article."""
+        return FRAME in self.around and CONTENT not in self.around
+
+
+class Section(NamedTuple):
+    """What the shape of the parts around an element tells, whatever they are called.
+
+    A ``minor`` part opens with a low heading, and an entry of a ``thread`` is one of several that
+    each open with a short label, such as the name of a reader. The headline lies in neither.
+    """
+
+    minor: bool = False
+    thread: bool = False
+
 
 class Layout:
     """A page's headline, the zone of each block, and where its prose gathers."""
@@ -35,26 +56,24 @@ class Layout:
         self._titles = [
             len(text) > len(page.title) / 3 and text in page.title for text, _, _ in page.blocks
         ]
-        self._headline = self._find_headline(page.title)
-        self._is_titled = any(self._titles)
-        self.zones = self._inherit_zones(page.elements)
+        self._headline = self._find_headline(page.title, self._inherit_zones(page.elements))
+        self._is_titled = self._headline is not None and self._titles[self._headline]
+        self.zones = self._inherit_zones(page.elements, self._headline if self._is_titled else -1)
+        self._sections = self._inherit_sections(page.elements)
         self._marks = self._content_marks()
-        self._prose = [
-            len(text) * (1 - link_share)
-            if zone.is_plain and self._marks <= zone.around and element.tag not in HEADINGS
-            else 0
-            for (text, link_share, element), zone in zip(self.blocks, self.zones, strict=True)
-        ]
+        self._story, self._lead = self._find_story(self._weigh_prose())
+        for place in self._story:
+            self._sections[place] = self._sections[place]._replace(minor=False)
 
     def features(self) -> np.ndarray:
         """One row per block."""
         gathered: Counter[Element] = Counter()
         paths: Counter[int] = Counter()
-        for block, prose in zip(self.blocks, self._prose, strict=True):
-            gathered[block.element.parent or block.element] += prose
+        for block, prose in zip(self.blocks, self._weigh_prose(), strict=True):
+            gathered[_gatherer(block.element)] += prose
             paths[block.element.path] += prose
         (core, most), (usual, _) = gathered.most_common(1) + paths.most_common(1)
-        story, lead = self._find_story()
+        story, lead, opening = self._story, self._lead, _opening(core)
 
         rows = []
         for place, (text, link_share, element) in enumerate(self.blocks):
@@ -78,66 +97,138 @@ class Layout:
                     *(mark in self._marks - zone.around for mark in CONTENT_MARKS),
                     plain and "article" in zone.around,
                     plain and most > 0 and core.holds(place),
-                    plain and gathered[element.parent or element] / max(most, 1),
+                    plain and gathered[_gatherer(element)] / max(most, 1),
                     in_story,
                     in_story and element.path == lead.path,
                     plain and element.path == usual,
                     place == core.first - 1 == (core.parent or core).first,
                     in_story and element.tag in HEADINGS,
+                    *self._sections[place],
+                    zone.is_masthead,
+                    zone.nearest == FRAME and not zone.is_masthead,
+                    place == opening and link_share < 0.5,
+                    plain and place < (story.start if story else opening),
+                    plain and place >= (story.stop if story else core.end),
                 )
             )
         # Without a story to go by, the same evidence has other weights.
         matrix = np.array(rows, float)
         return np.hstack([matrix, matrix * (not story)])
 
-    def _find_headline(self, title: str) -> int | None:
-        """The block that repeats the page's title, or else the last ``h1`` before most text."""
-        # A title often holds the site's name as well, which is shorter or comes second.
+    def _find_headline(self, title: str, zones: list[Zone]) -> int | None:
+        """The block that repeats the page's title, or else the likeliest top heading."""
         ranks = {
             place: (element.tag in HEADINGS, len(text), title.startswith(text))
             for place, (text, _, element) in enumerate(self.blocks)
             if self._titles[place]
         }
-        before = np.cumsum([len(block.text) for block in self.blocks])
-        early = self.blocks[: before.searchsorted(before[-1] / 2) + 1]
-        main = (place for place, block in enumerate(early) if block.element.tag == "h1")
-        return max(ranks, key=ranks.get) if ranks else max(main, default=None)
-
-    def _inherit_zones(self, elements: list[Element]) -> list[Zone]:
-        """A part that holds the page's title is no boilerplate, whatever its class is called."""
+        # A title often holds the site's name as well, which is shorter or comes second.
+        titled, heading = max(ranks, key=ranks.get, default=None), self._top_heading(zones)
+        if titled is None:
+            return heading
+        rivalled = heading is not None and self.blocks[heading].element.tag == "h1"
+        return heading if rivalled and zones[titled].is_masthead else titled
+
+    def _top_heading(self, zones: list[Zone]) -> int | None:
+        """The later of the first two ``h1``, as a site's name comes first, or the first ``h2``."""
+        places: dict[str, list[int]] = {"h1": [], "h2": []}
+        for place, (block, zone) in enumerate(zip(self.blocks, zones, strict=True)):
+            usable = zone.is_plain or (zone.nearest == FRAME and not zone.is_masthead)
+            if usable and block.element.tag in places:
+                places[block.element.tag].append(place)
+        return max(places["h1"][:2] or places["h2"][:1], default=None)
+
+    def _inherit_zones(self, elements: list[Element], titled: int = -1) -> list[Zone]:
+        """Whatever it is called, a part with the ``titled`` block is no boilerplate.
+
+        Nor is one that wraps all of a page with a top heading.
+        """
+        has_heading = any(block.element.tag == "h1" for block in self.blocks)
         zones: dict[Element | None, Zone] = {None: Zone()}
         for element in elements:
             outer, hint = zones[element.parent], element.hint
-            if hint in (CLUTTER, COMMENTS) and self._is_titled and element.holds(self._headline):
+            wraps_all = has_heading and element.end - element.first == len(self.blocks)
+            if hint in (CLUTTER, COMMENTS) and (wraps_all or element.holds(titled)):
                 hint = None
             zones[element] = Zone(hint, outer.around | {hint, element.tag}) if hint else outer
         return [zones[block.element] for block in self.blocks]
 
+    def _inherit_sections(self, elements: list[Element]) -> list[Section]:
+        headline = -1 if self._headline is None else self._headline
+        openers = {
+            element: self.blocks[element.first]
+            for element in elements
+            if element.end - element.first > 1 and not element.holds(headline)
+        }
+        minor = {part for part, block in openers.items() if block.element.tag in LOW_HEADINGS}
+        entries = {part for part, block in openers.items() if _is_label(block)}
+        in_entries: Counter[Element | None] = Counter()
+        for entry in entries:
+            in_entries[entry.parent] += entry.end - entry.first
+
+        sections: dict[Element | None, Section] = {None: Section()}
+        for element in elements:
+            outer, parent = sections[element.parent], element.parent or element
+            # Beside its entries, a thread holds a heading at most.
+            least = max(element.end - element.first + 1, parent.end - parent.first - 1)
+            threaded = element in entries and in_entries[parent] >= least
+            sections[element] = Section(outer.minor or element in minor, outer.thread or threaded)
+        return [sections[block.element] for block in self.blocks]
+
+    def _weigh_prose(self) -> list[float]:
+        """For each block, how much text it has that could be the article's."""
+        return [
+            len(text) * (1 - link_share) * (ASIDE_SHARE if any(section) else 1)
+            if zone.is_plain and self._marks <= zone.around and element.tag not in HEADINGS
+            else 0
+            for (text, link_share, element), zone, section in zip(
+                self.blocks, self.zones, self._sections, strict=True
+            )
+        ]
+
     def _content_marks(self) -> set[str]:
         """The ``CONTENT_MARKS`` that can be trusted: those around the title or much of the text."""
         marked: Counter[str | None] = Counter()
-        for block, zone in zip(self.blocks, self.zones, strict=True):
-            for mark in (None, *zone.around) if zone.is_plain else ():
+        for block, zone, section in zip(self.blocks, self.zones, self._sections, strict=True):
+            for mark in (None, *zone.around) if zone.is_plain and not section.thread else ():
                 marked[mark] += len(block.text) * (1 - block.link_share)
-        titled = self.zones[self._headline].around if self._is_titled else ()
-        enough = marked[None] / 2 if self._is_titled else 0
+        titled = () if self._headline is None else self.zones[self._headline].around
+        enough = marked[None] / 2 if self._is_titled or CONTENT in titled else 0
         return {mark for mark in CONTENT_MARKS if mark in titled or marked[mark] > enough}
 
-    def _find_story(self) -> tuple[range, Element | None]:
+    def _find_story(self, prose: list[float]) -> tuple[range, Element | None]:
         """The blocks from the headline to the end of the part that it shares with its lead."""
         after = range(0) if self._headline is None else range(self._headline + 1, len(self.blocks))
         for place in after:
             text, _, element = self.blocks[place]
-            if self._prose[place] > (0 if text[-1] in SENTENCE_ENDS else 80):
+            if prose[place] > (0 if text[-1] in SENTENCE_ENDS else 80):
                 shared = next(part for part in _lineage(element) if part.holds(self._headline))
                 # A heading that is not the title and leads to little prose is the site's name.
-                share = sum(self._prose[self._headline : shared.end]) / sum(self._prose)
+                share = sum(prose[self._headline : shared.end]) / sum(prose)
                 if self._is_titled or share > 0.2:
                     return range(self._headline, shared.end), element
                 break
         return range(0), None
 
 
+def _opening(core: Element) -> int:
+    """The first block of a part, or the one before if that alone precedes it in a wider part."""
+    wider = next((part for part in _lineage(core) if part.first < core.first), core)
+    return wider.first if wider.first == core.first - 1 else core.first
+
+
+def _gatherer(element: Element) -> Element:
+    """The part in which a block has its neighbours: its parent, unless that merely wraps it."""
+    parent = element.parent or element
+    is_wrapper = parent.tag == "section" and parent.end - parent.first == 1
+    return parent.parent if is_wrapper else parent
+
+
+def _is_label(block: Block) -> bool:
+    is_short = len(block.text) < LABEL_LENGTH and block.text[-1] not in SENTENCE_ENDS
+    return is_short and block.element.tag not in HEADINGS | INSERTS
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

@@ -84,7 +84,13 @@ def test_the_story_is_found_in_any_layout(layout):
     assert extract(f"<title>Flood | Daily</title>{layout}", default_weights()) == STORY
 
 
-@pytest.mark.parametrize(("titled", "share"), [(True, 0.95), (False, 0.7)])
+@pytest.mark.parametrize("title", ["", "<title>Daily</title>"], ids=["none", "site"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_the_story_is_found_though_the_title_does_not_name_it(title, layout):
+    assert extract(title + layout, default_weights()) == STORY
+
+
+@pytest.mark.parametrize(("titled", "share"), [(True, 0.95), (False, 0.88)])
 def test_most_unseen_pages_are_extracted_exactly(titled, share):
     right = [
         extract(page, default_weights()) == text
