@@ -62,8 +62,9 @@ class Layout:
         self._sections = self._inherit_sections(page.elements)
         self._marks = self._content_marks()
         self._story, self._lead = self._find_story(self._weigh_prose())
+        # Within the story, parts of any shape belong to it.
         for place in self._story:
-            self._sections[place] = self._sections[place]._replace(minor=False)
+            self._sections[place] = Section()
 
     def features(self) -> np.ndarray:
         """One row per block."""
@@ -130,13 +131,15 @@ class Layout:
         return heading if rivalled and zones[titled].is_masthead else titled
 
     def _top_heading(self, zones: list[Zone]) -> int | None:
-        """The later of the first two ``h1``, as a site's name comes first, or the first ``h2``."""
+        """The first ``h1``, or else ``h2``. If the next lies elsewhere, it was the site's name."""
         places: dict[str, list[int]] = {"h1": [], "h2": []}
         for place, (block, zone) in enumerate(zip(self.blocks, zones, strict=True)):
             usable = zone.is_plain or (zone.nearest == FRAME and not zone.is_masthead)
             if usable and block.element.tag in places:
                 places[block.element.tag].append(place)
-        return max(places["h1"][:2] or places["h2"][:1], default=None)
+        leading = places["h1"][:2] or places["h2"][:1]
+        are_siblings = len({self.blocks[place].element.parent for place in leading}) == 1
+        return leading[0] if are_siblings else max(leading, default=None)
 
     def _inherit_zones(self, elements: list[Element], titled: int = -1) -> list[Zone]:
         """Whatever it is called, a part with the ``titled`` block is no boilerplate.
@@ -161,7 +164,7 @@ class Layout:
             if element.end - element.first > 1 and not element.holds(headline)
         }
         minor = {part for part, block in openers.items() if block.element.tag in LOW_HEADINGS}
-        entries = {part for part, block in openers.items() if _is_label(block)}
+        entries = {part for part, block in openers.items() if _is_label(block, part)}
         in_entries: Counter[Element | None] = Counter()
         for entry in entries:
             in_entries[entry.parent] += entry.end - entry.first
@@ -224,9 +227,9 @@ def _gatherer(element: Element) -> Element:
     return parent.parent if is_wrapper else parent
 
 
-def _is_label(block: Block) -> bool:
+def _is_label(block: Block, part: Element) -> bool:
     is_short = len(block.text) < LABEL_LENGTH and block.text[-1] not in SENTENCE_ENDS
-    return is_short and block.element.tag not in HEADINGS | INSERTS
+    return is_short and block.element is not part and block.element.tag not in HEADINGS | INSERTS
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

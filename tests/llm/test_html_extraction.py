@@ -90,6 +90,17 @@ def test_the_story_is_found_though_the_title_does_not_name_it(title, layout):
     assert extract(title + layout, default_weights()) == STORY
 
 
+@pytest.mark.parametrize("title", ["", "<title>Flood</title>"], ids=["none", "story"])
+@pytest.mark.parametrize(
+    "part",
+    ["<p>{}<br>{}</p>", "<div><p>{}<p>{}</div>", "<h1>{}</h1><p>{}", "<div><h4>{}</h4>{}</div>"],
+)
+def test_parts_of_a_story_that_look_like_comments_or_sidebars_stay(title, part):
+    body = part.format("The river", FIRST) + part.format("The bridge", SECOND)
+    page = f"{title}<nav>{LINKS}</nav><article><h1>Flood</h1>{body}</article><footer>{OTHER}"
+    assert extract(page, default_weights()) == f"Flood\nThe river\n{FIRST}\nThe bridge\n{SECOND}"
+
+
 @pytest.mark.parametrize(("titled", "share"), [(True, 0.95), (False, 0.88)])
 def test_most_unseen_pages_are_extracted_exactly(titled, share):
     right = [
