@@ -2,8 +2,15 @@
 
 Each stage gets all that the one before it kept, read back from Parquet, so a lost executor never
 costs more than the running stage. All but the last return the columns of the documents.
+
+``run`` keeps only the last result, until the application ends. ``store``, which is also the command
+line, keeps every stage's result in an output folder and can resume a stopped run.
 """
 
+import argparse
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +20,11 @@ from marketgauge.llm.packing import cut_pieces, place_pieces
 from marketgauge.llm.pii import masked
 from marketgauge.llm.quality import drop_low_quality, fit_quality_model
 from marketgauge.llm.queries import read_table, tokenizer_file
+from marketgauge.operators.joins import union_all
+from marketgauge.session import build_session
 from marketgauge.sources.scratch import Workspace
+from marketgauge.sources.tables import output_table
+from marketgauge.sources.versions import FULL
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +72,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = work.stage(function(spark, docs, sf_dir), "corpus")
         work.keep("corpus")
     return docs
+
+
+def store(
+    spark: SparkSession, sf_dir: str, output_dir: str, *, run_id: str | None = None
+) -> DataFrame:
+    """Store each stage's result as the table of its name, and count what each one kept.
+
+    With the same ``run_id`` and corpus folder, a stage that has already been stored from the same
+    input is not computed again. Returns the ``step``, ``stage``, ``rows`` and distinct
+    ``documents`` of the input and of every stage; rows without an id count as one document.
+    """
+    docs, source = read_table(spark, sf_dir, "documents"), sf_dir
+    totals = [_totals(0, "documents", docs)]
+    for step, (name, function) in enumerate(STAGES, 1):
+        table = output_table(spark, output_dir, name)
+        label = f"{FULL}-{sha256(repr((run_id, source)).encode()).hexdigest()[:12]}"
+        latest = table.latest()
+        if not (run_id and latest and latest.label == label):
+            table.replace(function(spark, docs, sf_dir), label)
+        docs, source = table.read(), table.latest().path
+        totals.append(_totals(step, name, docs))
+    return union_all(totals).orderBy("step")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store the stages as ``argv``, or else the program's arguments, say, and print the counts."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    parser.add_argument("--run-id", help="a name by which a stopped run can be resumed")
+    args = parser.parse_args(argv)
+    store(build_session(), args.source, args.output, run_id=args.run_id).show(truncate=False)
+
+
+def _totals(step: int, name: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(
+        F.lit(step).alias("step"),
+        F.lit(name).alias("stage"),
+        F.count("*").alias("rows"),
+        F.count_distinct(F.struct("doc_id")).alias("documents"),
+    )
+
+
+if __name__ == "__main__":
+    main()
