@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from marketgauge.sources.scratch import stage
+from marketgauge.sources.tables import output_table
 from tests.llm.prose import edited, in_order, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -56,6 +57,42 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, corpus, do
     assert in_order(firsts) == [(1,), (2,), (3,), (4,), (None,)]
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, corpus, tmp_path, monkeypatch):
+    folder, _ = corpus([(1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")], [], [])
+    started, failing = [], {2}
+
+    def without(doc_id):
+        def function(spark, docs, folder):
+            started.append(doc_id)
+            if doc_id in failing:
+                raise InterruptedError
+            return docs.where(~docs.doc_id.eqNullSafe(doc_id))
+
+        return f"without_{doc_id}", function
+
+    def store(run_id):
+        started.clear()
+        return corpus_pipeline.store(spark, folder, str(tmp_path / "out"), run_id=run_id)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2)])
+    with pytest.raises(InterruptedError):
+        store("monday")
+    failing.clear()
+    totals = [(0, "documents", 5, 4), (1, "without_1", 4, 3), (2, "without_2", 3, 2)]
+    assert store("monday").collect() == totals and started == [2]
+    for run_id, computed in ("monday", []), ("tuesday", [1, 2]), (None, [1, 2]), (None, [1, 2]):
+        store(run_id)
+        assert started == computed
+
+
+def test_the_command_line_stores_every_stage(spark, corpus, tmp_path, capsys):
+    folder, _ = corpus([(1, "twice"), (2, "twice"), (3, "a question")], [], ["a question"])
+    corpus_pipeline.main(["--source", folder, "--output", str(tmp_path / "out")])
+    tables = [output_table(spark, f"{folder}/out", name) for name, _ in corpus_pipeline.STAGES]
+    assert [table.read().count() for table in tables] == [3, 2, 1, 1, 1]
+    assert "near_duplicates" in capsys.readouterr().out
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus):
     folder, _ = corpus([], [], [])
     assert corpus_pipeline.run(spark, folder).isEmpty()
