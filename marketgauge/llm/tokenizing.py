@@ -64,6 +64,8 @@ class Encoder:
         data, offsets = text_bytes(texts)
         pairs = _byte_pairs(data)
         cut = self._opens_word.ravel()[pairs]
+        # The pair at a text's last byte reaches into the next text, so it opens no word.
+        cut[offsets - 1] = False
         cut[1:] |= self._ends_word.ravel()[pairs[:-1]]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -39,6 +39,7 @@ def one_by_one(lengths, capacity):
 
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(AWKWARD)).map("".join), max_size=4))
+@example(texts=["ends in a blank line\n\n", None, "and the next starts with a word"])
 def test_encoding_by_fragments_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
