@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgauge.llm.arrays import list_array, offsets_of, owners_of, run_starts
+from marketgauge.llm.arrays import list_array, owners_of, run_starts
 from marketgauge.llm.label_model import LabelModel, fit_label_model
 from marketgauge.llm.labels import sampled_texts, settled_labels
 from marketgauge.llm.optimize import fit_logistic, sigmoid
@@ -31,18 +31,17 @@ from marketgauge.llm.toxicity_voters import (
     terms,
 )
 from marketgauge.llm.words import AT_PUNCTUATION, Words, chunks, text_function
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import broadcast_if_small, lookup
 from marketgauge.sources.scratch import Workspace
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 5_000
 # A term is telling if it is in this many toxic texts, and they account for this share of its use.
 MIN_SUPPORT, MIN_PRECISION = 3, 0.6
 # One text's use of a term counts up to this worth, however often it repeats it. Every term is
 # credited with some civil use, so that a rare one has to prove itself.
 MAX_USE, CIVIL_USE = 2.0, 2.0
 # Each toxic text puts forward the terms of only its most telling words. Otherwise every word of a
-# toxic text with many copies would pass for abuse.
+# toxic text with many near copies would pass for abuse.
 NOMINATIONS = 3
 # Mined terms are dealt into several voters, whose agreement shows how far they can be trusted.
 MINED_LEXICONS = 4
@@ -88,21 +87,20 @@ def fit_toxicity_model(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Train on ``docs`` and, if given, on ``labels.toxic``.
 
     Votes are counted over all documents. Lexicons are mined from, and the classifier is fitted to,
-    repeatable samples of at most ``max_rows`` documents, with at most ``max_terms`` terms beyond
-    the lexicons. Null labels and evenly contradicted ones are not used, and documents without an
-    id vote but are not sampled. With nothing to learn from, only the lexicons count.
+    repeatable samples of at most ``max_rows`` documents. Null labels and evenly contradicted ones
+    are not used, and documents without an id vote but are not sampled. With nothing to learn from,
+    only the lexicons count.
     """
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     with Workspace(docs.sparkSession) as work:
         known = work.stage(settled_labels(labels, "toxic"), "labels")
         given = {name: hash_lexicon(entries) for name, entries in lexicons.items()}
-        mined = _telling_terms(work.stage(sampled_texts(docs, known, max_rows), "texts"), max_terms)
+        mined = _telling_terms(sampled_texts(docs, known, max_rows))
         dealt = {f"mined_{at}": mined[at::MINED_LEXICONS] for at in range(MINED_LEXICONS)}
         voters = Voters(given | dealt, dict(patterns))
 
@@ -112,7 +110,7 @@ def fit_toxicity_model(
         sample = sampled_texts(docs, soft.withColumnRenamed("posterior", "label"), max_rows)
         sample = work.stage(sample, "texts")
         listed = hash_lexicon(" ".join(lexicons.values()))
-        vocabulary = Vocabulary(listed, mined, _telling_terms(sample, max_terms))
+        vocabulary = Vocabulary(listed, mined, _telling_terms(sample))
         classifier = _fit_classifier(sample, vocabulary, listed, mined)
     return ToxicityModel(vocabulary, *classifier, voters.names, label_model)
 
@@ -154,8 +152,30 @@ def _posterior_labels(voted: DataFrame, voters: Voters) -> tuple[LabelModel, Dat
     return model, voted.sparkSession.createDataFrame(table)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that best explain the sample's toxic texts, whose ``label`` is from 0 to 1."""
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """The terms that explain the sample's toxic texts, best first. ``label`` is from 0 to 1.
+
+    Equal texts count once, with their mean label. Only the nominated terms are collected, which
+    are ``NOMINATIONS`` per toxic text at most.
+    """
+    distinct = sample.groupBy(F.xxhash64("text").alias("text_hash")).agg(
+        F.first("text").alias("text"), F.round(F.avg("label"), 9).alias("label")
+    )
+    with Workspace(sample.sparkSession) as work:
+        texts = work.stage(distinct, "texts")
+        qualifying = broadcast_if_small(work.stage(_qualifying_terms(texts), "terms"))
+        found = lookup(_word_terms(texts.where(F.col("label") > 0.5)), qualifying, "term", "inner")
+        rank = F.struct((-F.col("precision")).alias("order"), "term")
+        words = found.groupBy("text_hash", "word", "repeats").agg(F.min(rank).alias("rank"))
+        so_far = F.sum("repeats").over(Window.partitionBy("text_hash").orderBy("rank", "word"))
+        ranked = words.withColumn("before", so_far - F.col("repeats"))
+        nominated = ranked.where(F.col("before") < NOMINATIONS).select("rank.*").distinct()
+        best_first = nominated.toArrow().sort_by([("order", "ascending"), ("term", "ascending")])
+    return best_first["term"].to_numpy().view(np.uint64)
+
+
+def _qualifying_terms(sample: DataFrame) -> DataFrame:
+    """Every ``term`` that has enough support and ``precision`` to be nominated."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=2**21):
@@ -174,20 +194,40 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
 
     columns = "term long, texts double, toxic double, all double"
     precision = F.round(F.sum("toxic") / (F.sum("all") + CIVIL_USE), 6)
-    telling = (
+    return (
         sample.select("text", "label")
         .mapInArrow(count, columns)
         .groupBy("term")
         .agg(F.round(F.sum("texts")).alias("support"), precision.alias("precision"))
         .where((F.col("support") >= MIN_SUPPORT) & (F.col("precision") >= MIN_PRECISION))
-        .orderBy(F.desc("precision"), "term")
-        .limit(max_terms)
+        .select("term", "precision")
     )
-    best_first = telling.toArrow()["term"].to_numpy().view(np.uint64)
-    toxic = _term_counts(sample.where(F.col("label") > 0.5), Vocabulary(best_first))
-    before = offsets_of(toxic.counts)[:-1]
-    nominated = before - before[toxic.texts.searchsorted(toxic.texts)] < NOMINATIONS
-    return best_first[np.unique(toxic.terms[nominated])]
+
+
+def _word_terms(sample: DataFrame) -> DataFrame:
+    """Per ``text_hash``, each ``term`` of each distinct ``word``, and the word's ``repeats``."""
+
+    def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = Words(chunk["text"], AT_PUNCTUATION)
+            owners, order = owners_of(words.counts), np.argsort(words.hashes, kind="stable")
+            firsts = np.flatnonzero(run_starts(words.hashes[order]) | run_starts(owners[order]))
+            repeats = np.zeros(len(order), np.int64)
+            repeats[order[firsts]] = np.diff(firsts, append=len(order))
+            for places, hashes in terms(words):
+                is_first = repeats[places] > 0
+                kept = places[is_first]
+                yield pa.record_batch(
+                    {
+                        "text_hash": chunk["text_hash"].take(owners[kept]),
+                        "word": words.hashes[kept].view(np.int64),
+                        "repeats": repeats[kept],
+                        "term": hashes[is_first].view(np.int64),
+                    }
+                )
+
+    columns = "text_hash long, word long, repeats long, term long"
+    return sample.select("text_hash", "text").mapInArrow(spell_out, columns)
 
 
 def _term_counts(sample: DataFrame, vocabulary: Vocabulary) -> TermCounts:

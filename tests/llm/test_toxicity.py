@@ -84,6 +84,33 @@ def test_hand_labels_teach_unlisted_slang(documents, frame, draw):
     assert (model.probabilities(pa.array(unseen)) > 0.5).tolist() == [True, False] * 50
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["equal", "nearly_equal"])
+def test_copies_of_long_toxic_texts_push_out_no_slang(documents, frame, draw, ending):
+    rows = [(key, laced(draw, SLANG if key % 4 == 0 else [])) for key in range(160)]
+    labels = [(key, int(key % 4 == 0)) for key, _ in rows]
+    ordinary = [["".join(draw.choices("cfhjwxy", k=10)) for _ in range(600)] for _ in range(4)]
+    for key in range(160, 1360):
+        rows.append((key, " ".join(ordinary[key % 4] + LISTED * 5) + ending.format(key)))
+        labels.append((key, 1))
+
+    model = fit_toxicity_model(documents(rows), frame(labels, LABELS))
+    known, _ = model.vocabulary.find(Words(pa.array(SLANG), AT_PUNCTUATION))
+    assert known.tolist() == [0, 1, 2]
+    unseen = [laced(draw, abuse) for abuse in [SLANG, []] * 50]
+    assert (model.probabilities(pa.array(unseen)) > 0.5).tolist() == [True, False] * 50
+    if not ending:
+        harmless = Words(pa.array(map(" ".join, ordinary)), AT_PUNCTUATION)
+        assert model.vocabulary.find(harmless)[0].size == 0
+
+
+def test_every_nominated_term_is_learnt_however_many_there_are(documents, frame):
+    slang = [f"{number:04x}" for number in range(6000)]
+    toxic = [" ".join(slang[at - step] for step in range(3)) for at in range(len(slang))]
+    labels = [(key, 1) for key in range(len(toxic))]
+    model = fit_toxicity_model(documents(list(enumerate(toxic))), frame(labels, LABELS))
+    assert np.isin(hash_lexicon(" ".join(slang)), model.vocabulary.terms).sum() == len(slang)
+
+
 def test_a_stem_that_civil_texts_use_too_is_judged_by_its_rate(documents, frame, draw):
     def text(toxic, length):
         words = prose(draw, length).split()
