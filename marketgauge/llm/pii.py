@@ -6,7 +6,6 @@ numbers, disguised email addresses and secrets. It also parts neighbours that a
 together, such as a phone number followed by a card number. It is one pass without a shuffle.
 """
 
-import re
 from collections.abc import Iterable
 from functools import cache
 from typing import NamedTuple
@@ -18,12 +17,13 @@ from pyspark.sql import Column
 
 from marketgauge.llm.pii_examples import example_texts
 from marketgauge.llm.pii_patterns import Span, pattern_spans
-from marketgauge.llm.pii_segments import SIGN_ANCHOR, WORD_ANCHOR, Tokens, windows
+from marketgauge.llm.pii_segments import Tokens, windows
 from marketgauge.llm.semi_crf import Candidates, SemiCrf, fit_semi_crf
 from marketgauge.llm.words import text_function
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-ANCHORS = [re.compile(pattern, re.ASCII) for pattern in (SIGN_ANCHOR, WORD_ANCHOR)]
+# No pattern matches a text without one of these.
+PATTERN_SIGNS = "[0-9@]"
 
 
 class PiiModel(NamedTuple):
@@ -34,17 +34,15 @@ class PiiModel(NamedTuple):
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's spans by start. Of those that start together, the patterns' come first."""
-        anchored = np.column_stack(
-            [pc.match_substring_regex(texts, each.pattern).fill_null(False) for each in ANCHORS]
-        )
-        spans: list[list[Span]] = [[] for _ in range(len(texts))]
-        origins, stretches, covered = [], [], {}
-        for row in np.flatnonzero(anchored.any(axis=1)).tolist():
-            text = texts[row].as_py()
-            spans[row], covered[row] = pattern_spans(text), np.zeros(len(text), bool)
+        signed = pc.match_substring_regex(texts, PATTERN_SIGNS).to_pylist()
+        spans: list[list[Span]] = []
+        origins, stretches, covered = [], [], []
+        for row, text in enumerate(texts.fill_null("").to_pylist()):
+            spans.append(pattern_spans(text) if signed[row] else [])
+            covered.append(np.zeros(len(text), bool))
             for span in spans[row]:
                 covered[row][span.start : span.end] = True
-            for start, end in windows(text, [ANCHORS[at] for at in np.flatnonzero(anchored[row])]):
+            for start, end in windows(text):
                 origins.append((row, start))
                 stretches.append(text[start:end])
 

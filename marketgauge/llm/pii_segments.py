@@ -1,12 +1,16 @@
 """The candidate segments of texts for the personal-data model, and their whole-span features.
 
 Every entity of interest holds an anchor, such as a digit or a given name, or follows one, such as a
-title. So only the stretches of a text around anchors are tokenized, wherever in it they lie.
+title. So only the stretches of a text around anchors are tokenized, wherever in it they lie. They
+have the same candidates, with the same features, as the whole text.
 """
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import groupby
 
 import numpy as np
 
@@ -14,8 +18,10 @@ from marketgauge.llm.arrays import ODD, mix, offsets_of, owners_of
 from marketgauge.llm.semi_crf import Candidates
 
 MAX_TOKENS = 12
-# Characters on each side of an anchor, enough for an entity and the words that announce it.
-REACH = 80
+# A cue is a feature of the segments that start up to this many tokens after it.
+CUE_TOKENS = 4
+# Tokens on each side of an anchor, enough for the longest segment and all that its features read.
+REACH = MAX_TOKENS + CUE_TOKENS
 # The candidates from this many tokens are scored together, which takes about 20 MB.
 BATCH_STARTS = 2048
 
@@ -40,13 +46,11 @@ LEXICON = {
     "dot": "dot",
 }
 CLASSES = {word.lower(): name for name, words in LEXICON.items() for word in words.split()}
-NAME_WORDS = frozenset(f"{LEXICON['given']} {LEXICON['title']}".split())
+ANCHORS = "given", "at"
 CUES = "title", "birth", "identity", "bank", "call", "secret", "public"
 
-# Both are valid for Python and for RE2.
-SIGN_ANCHOR = r"[0-9@]+"
-WORD_ANCHOR = rf"\b(?:{'|'.join(sorted(NAME_WORDS))})\b|[\[(]at[\])]|(?i:passw(?:or)?d)\W?\s?[:=]"
 TOKEN = re.compile(r"(\s*)([^\W_]+|\S)")
+WITHIN_REACH = re.compile(rf"(?:{TOKEN.pattern}){{0,{REACH}}}\s*")
 # A made-up token that follows every window.
 BOUNDARY = "\n", ""
 TRAITS = np.dtype(
@@ -56,19 +60,16 @@ TRAITS = np.dtype(
 )
 
 
-def windows(text: str, anchors: Sequence[re.Pattern]) -> Iterator[tuple[int, int]]:
-    """The stretches within reach of an anchor, in order, widened so that they cut no word."""
-    start = end = 0
-    for first, last in sorted(match.span() for each in anchors for match in each.finditer(text)):
-        if first - REACH > end:
+def windows(text: str) -> Iterator[tuple[int, int]]:
+    """The stretches within reach of an anchor or a cue, in order. They cut no token."""
+    start, end, backwards = 0, 0, text[::-1]
+    for match in _anchor_pattern().finditer(text):
+        first = len(text) - WITHIN_REACH.match(backwards, len(text) - match.start()).end()
+        if first > end:
             if end:
                 yield start, end
-            start = first - REACH
-            while start > end and text[start - 1].isalnum():
-                start -= 1
-        end = max(end, min(last + REACH, len(text)))
-        while end < len(text) and text[end].isalnum():
-            end += 1
+            start = first
+        end = WITHIN_REACH.match(text, match.end()).end()
     if end:
         yield start, end
 
@@ -128,7 +129,7 @@ class Tokens:
             return hashes
 
         outline, digits = sequence(word), np.minimum(total("digits"), 24)
-        cue_word = np.where(starts - cue[starts] <= 4, word[cue[starts]], 0)
+        cue_word = np.where(starts - cue[starts] <= CUE_TOKENS, word[cue[starts]], 0)
         plain_words = np.minimum(total("plain"), 3)
         spaces = np.minimum(total("spaced") - spaced[starts], 4)
         templates = [
@@ -138,7 +139,7 @@ class Tokens:
             (sequence(shape),),
             (cue_word,),
             (cue_word, outline),
-            (cue_word, np.minimum(starts - cue[starts], 5), spaces),
+            (cue_word, np.minimum(starts - cue[starts], CUE_TOKENS + 1), spaces),
             (digits, total("letters") > 0),
             (plain_words, spaces),
             (np.minimum(total("length") // 4, 10), spaces > 0),
@@ -161,6 +162,22 @@ class Tokens:
         return features
 
 
+@cache
+def _anchor_pattern() -> re.Pattern:
+    """Matches up to the end of every token that ``_traits`` takes for an anchor or a cue."""
+    words = sorted(word for word, name in CLASSES.items() if name in ANCHORS + CUES)
+    # Grouped by their initials, most words are ruled out by one comparison.
+    listed = "|".join(
+        f"{initial}(?:{'|'.join(word[1:] for word in group)})"
+        for initial, group in groupby(words, lambda word: word[0])
+    )
+    digits = filter(str.isdigit, map(chr, range(sys.maxunicode + 1)))
+    ornate = "".join(digit for digit in digits if not digit.isdecimal())
+    # Only characters beyond ASCII are looked up in this long list.
+    other_digit = rf"[^\x00-\x7F](?<=[\d{ornate}])"
+    return re.compile(rf"@|[0-9][^\W_]*|{other_digit}[^\W_]*|(?<![^\W_])(?i:{listed})(?![^\W_])")
+
+
 def _traits(gap: str, token: str) -> tuple:
     """A token's ``TRAITS``. Its ``word`` is its class or rough form; ``shape`` adds a length."""
     is_word, length = token.isalnum(), len(token)
@@ -184,7 +201,7 @@ def _traits(gap: str, token: str) -> tuple:
         digits,
         is_word and digits < length,
         form == "lower" and not listed,
-        digits > 0 or token == "@" or listed in ("given", "at"),
+        digits > 0 or token == "@" or listed in ANCHORS,
         listed in CUES,
         is_word or token in ("+", "("),
         is_word,

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from marketgauge.llm.pii import default_model, masked, personal_spans
 from marketgauge.llm.pii_examples import example_texts
 from marketgauge.llm.pii_patterns import pattern_spans
+from marketgauge.llm.pii_segments import CLASSES, Tokens, windows
 from marketgauge.llm.queries import personal_data, read_table
 from marketgauge.llm.semi_crf import best_segmentation
 from tests.llm.prose import in_order, prose
@@ -110,6 +111,47 @@ def test_texts_are_masked_and_harmless_ones_left_alone(documents, draw):
     assert in_order(found) == in_order((doc_id, expected[text]) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize(
+    "before, entity, kind",
+    [
+        ("pwd: ", "tulip", "secret"),
+        ("passphrase: ", "tulip", "secret"),
+        ("SECRET: ", "tulip", "secret"),
+        ("password:" + " " * 200, "tulip", "secret"),
+        ("mail ", "jo [AT] example [DOT] org", "mailbox"),
+        ("SSN: ", "٠٠٠-٠٥-١١٢٠", "national_id"),
+    ],
+    ids=["pwd", "passphrase", "upper_case", "padded", "disguised", "arabic_digits"],
+)
+def test_personal_data_needs_no_unrelated_anchor_nearby(before, entity, kind):
+    found = default_model().find(pa.array([before + entity]))
+    assert found == [[(kind, len(before), len(before + entity))]]
+
+
+def test_the_windows_are_decoded_like_the_whole_text(draw):
+    def read(text, stretches):
+        tokens = Tokens([text[start:end] for start, end in stretches])
+        origins = np.array([start for start, _ in stretches])[tokens.texts]
+        starts, ends = (origins + tokens.starts).tolist(), (origins + tokens.ends).tolist()
+        candidates = [
+            (starts[first], ends[end - 1], features.tobytes())
+            for batch in tokens.candidates()
+            for first, end, features in zip(*batch, strict=True)
+        ]
+        entities = default_model().field.decode(tokens.candidates())
+        return candidates, [(starts[first], ends[end - 1], label) for first, end, label in entities]
+
+    listed = [case(word) for word in CLASSES for case in (str.lower, str.title, str.upper)]
+    anchors = [*listed, *["@", "7", "٣", "m²", "a1b2c", "\N{KELVIN SIGN}ey"] * 10]
+    gaps = [" ", " ", ": ", "_", "\n", " " * 100, f" {'x' * 100} "]
+    for anchor in anchors:
+        text = draw.choice(["", " "])
+        for word in (anchor, draw.choice(anchors)):
+            text += prose(draw, 48)[: draw.randrange(300)] + word.join(draw.choices(gaps, k=2))
+        text += prose(draw, 32)[: draw.randrange(200)]
+        assert read(text, list(windows(text)) or [(0, 0)]) == read(text, [(0, len(text))])
+
+
 def test_a_long_table_of_numbers_is_searched_to_its_end_in_little_memory():
     table, model = "7 41 365 " * 20_000, default_model()
     tracemalloc.start()
