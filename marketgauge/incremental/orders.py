@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgauge.operators.differences import differing_groups
+from marketgauge.operators.joins import lookup, may_repeat
 from marketgauge.plans.core import convert, orders_table
 from marketgauge.sources.scratch import stage
 
@@ -21,7 +23,8 @@ def merge_orders(export: DataFrame, output_dir: str) -> DataFrame:
     """
     table = orders_table(export.sparkSession, output_dir)
     content = F.struct(*export.drop("order_id").columns)
-    stored = table.read().select("order_id", content.alias("stored"))
+    stored, export = _on_changed_days(table.read(), export)
+    stored = stored.select("order_id", content.alias("stored"))
     action = F.when(F.isnull("stored"), "insert").when(F.col("stored") != content, "update")
     compared = export.join(stored, "order_id", "left").withColumn("action", action).drop("stored")
     changes = stage(compared.where(F.isnotnull("action")), "order-changes")
@@ -32,3 +35,15 @@ def merge_orders(export: DataFrame, output_dir: str) -> DataFrame:
         table.upsert(changes)
     merged = table.read().join(changes.select("order_id", "action"), "order_id", "left")
     return merged.fillna("same", "action")
+
+
+def _on_changed_days(stored: DataFrame, export: DataFrame) -> list[DataFrame]:
+    """Both sides without the purchase days on which they agree, so that those are not shuffled."""
+    if may_repeat(stored, "order_id") or may_repeat(export, "order_id"):
+        # An order's rows could then lie on several days.
+        return [stored, export]
+    sides = [side.withColumn("day", F.to_date("order_purchase_ts")) for side in (stored, export)]
+    days = stage(differing_groups(*sides, ["day"]), "days").withColumn("changed", F.lit(True))
+    marked = (lookup(side, F.broadcast(days), "day") for side in sides)
+    is_open = F.col("changed") | F.isnull("order_id")
+    return [side.where(is_open).drop("day", "changed") for side in marked]

@@ -43,6 +43,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
+def may_repeat(table: DataFrame, key: str) -> bool:
+    """False only if no key is in the table twice. Just the keys' hashes are shuffled."""
+    return table.groupBy(F.xxhash64(key)).count().where(F.col("count") > 1).count() > 0
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

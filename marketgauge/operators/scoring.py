@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.functions.ids import id_text, unpack_ids
 from marketgauge.functions.measures import denoised
 from marketgauge.functions.scorecard import Metric, Scorecard
 from marketgauge.operators.ranking import percent_rank, with_ranks
@@ -41,5 +42,5 @@ def score(rows: DataFrame, card: Scorecard, groups: Sequence[str] = ()) -> DataF
 
 
 def best_first(scores: DataFrame, card: Scorecard) -> DataFrame:
-    """Scores in the order in which they are stored; the key settles ties."""
-    return scores.orderBy(F.desc(card.score_column), card.key_column)
+    """Scores as they are stored: in order, with their key as text; the key settles ties."""
+    return unpack_ids(scores.orderBy(F.desc(card.score_column), id_text(scores, card.key_column)))

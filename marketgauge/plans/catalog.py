@@ -1,18 +1,24 @@
 """Keep the core tables, views and scores under lasting names in a database of Spark's catalog."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgauge.concurrency import run_each
 from marketgauge.incremental.orders import merge_orders
 from marketgauge.operators.joins import union_all
 from marketgauge.operators.scoring import best_first
+from marketgauge.operators.skew import hot_groups
 from marketgauge.plans.catalog_views import VIEW_NAMES, create_views
 from marketgauge.plans.core import CORE_TABLES, Core
-from marketgauge.plans.parcels import store_sold_lines
 from marketgauge.plans.refresh import control_totals
-from marketgauge.plans.score_tables import SCORE_TABLES
+from marketgauge.plans.score_tables import SCORE_TABLES, ready_for_scoring
+from marketgauge.sources.buckets import BUCKET_KEY, bucket_count
 from marketgauge.sources.tables import output_table, quoted
 
+# These are stored divided by order, so that neither the views nor the scores shuffle them by it.
+ORDER_DETAILS = ("core_order_items", "core_payments", "core_reviews")
+
 
 class Publication:
     """A database, which is created if need be, and the tables in its folder.
@@ -32,7 +38,7 @@ class Publication:
 
     def publish(self, source: Core) -> None:
         """Store and name all tables afresh, and create the views."""
-        run_each(self.spark, lambda name: self._replace(name, source.table(name)), CORE_TABLES)
+        self._load(source, CORE_TABLES)
         create_views(self.spark, self.database)
         self.rescore()
 
@@ -40,12 +46,11 @@ class Publication:
         """Merge the orders and replace the other core tables. The views follow; the scores stay."""
         others = [name for name in CORE_TABLES if name != "core_orders"]
         merge_orders(source.orders, self.folder)
-        run_each(self.spark, lambda name: self._replace(name, source.table(name)), others)
+        self._load(source, others)
 
     def rescore(self) -> None:
         """Replace the three score tables from the published core tables."""
-        core = Core(self.spark, self.folder)
-        store_sold_lines(core)
+        core = ready_for_scoring(Core(self.spark, self.folder))
 
         def store(name: str) -> None:
             card, compute, _ = SCORE_TABLES[name]
@@ -53,9 +58,20 @@ class Publication:
 
         run_each(self.spark, store, SCORE_TABLES)
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
+    def _load(self, source: Core, names: Iterable[str]) -> None:
+        buckets = bucket_count(source.items)
+
+        def store(name: str) -> None:
+            rows = source.table(name)
+            # Every reader would wait for the bucket of a hot order.
+            divided = name in ORDER_DETAILS and hot_groups(rows, BUCKET_KEY) is None
+            self._replace(name, rows, buckets if divided else 0)
+
+        run_each(self.spark, store, names)
+
+    def _replace(self, name: str, rows: DataFrame, buckets: int = 0) -> None:
         table = output_table(self.spark, self.folder, name)
-        table.replace(rows)
+        table.replace(rows, buckets=buckets)
         table.register(self.database, name)
 
 

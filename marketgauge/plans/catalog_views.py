@@ -19,7 +19,7 @@ VIEW_NAMES = {
     "sales_with_distance": "v_sales_with_distance",
 }
 
-DEFINITIONS = {
+ORDER_VIEWS = {
     "v_reviews_latest": """
         SELECT order_id,
             max(struct(review_answered_ts, review_id, review_score)).review_score AS review_score
@@ -42,14 +42,17 @@ DEFINITIONS = {
             max(payment_installments) AS max_installments
         FROM {db}.core_payments
         GROUP BY order_id""",
+}
+
+SALES_VIEWS = {
     "v_sales": """
         SELECT {mart_columns}
-        FROM {db}.v_orders_enriched
+        FROM {v_orders_enriched}
         LEFT JOIN {db}.v_reviews_latest USING (order_id)
         LEFT JOIN {db}.v_payments_by_order USING (order_id)
         JOIN (
             SELECT *, price + freight_value AS gross_item_value
-            FROM {db}.core_order_items LEFT JOIN {db}.core_products USING (product_id)
+            FROM {core_order_items} LEFT JOIN {core_products} USING (product_id)
         ) USING (order_id)""",
     "v_sales_with_distance": """
         SELECT * EXCEPT (haversine),
@@ -59,17 +62,58 @@ DEFINITIONS = {
                 pow(sin(radians(shop.lat - home.lat) / 2), 2)
                     + cos(radians(home.lat)) * cos(radians(shop.lat))
                     * pow(sin(radians(shop.lng - home.lng) / 2), 2) AS haversine
-            FROM {db}.v_sales sale
-            LEFT JOIN {db}.core_customers buyer ON buyer.customer_id = sale.customer_id
-            LEFT JOIN {db}.core_sellers vendor ON vendor.seller_id = sale.seller_id
-            LEFT JOIN {db}.core_geo_zip home ON home.zip_prefix = buyer.zip_prefix
-            LEFT JOIN {db}.core_geo_zip shop ON shop.zip_prefix = vendor.zip_prefix
+            FROM ({v_sales}) sale
+            LEFT JOIN {core_customers} buyer ON buyer.customer_id = sale.customer_id
+            LEFT JOIN {core_sellers} vendor ON vendor.seller_id = sale.seller_id
+            LEFT JOIN {core_geo_zip} home ON home.zip_prefix = buyer.zip_prefix
+            LEFT JOIN {core_geo_zip} shop ON shop.zip_prefix = vendor.zip_prefix
         )""",
 }
 
+# The tables in which a sale looks up details, each with its key and those details.
+LOOKUPS = {
+    "core_products": ("product_id", ["category_en"]),
+    "core_customers": ("customer_id", ["zip_prefix"]),
+    "core_sellers": ("seller_id", ["zip_prefix"]),
+    "core_geo_zip": ("zip_prefix", ["lat", "lng"]),
+}
+
 
 def create_views(spark: SparkSession, database: str) -> None:
     """Create or replace the five views in a database that holds the core tables."""
-    blanks = dict(db=quoted(database), mart_columns=", ".join(MART_COLUMNS), radius=EARTH_RADIUS_KM)
-    for name, definition in DEFINITIONS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {blanks['db']}.{name} AS {definition.format(**blanks)}")
+    db = quoted(database)
+    definitions = {name: definition.format(db=db) for name, definition in ORDER_VIEWS.items()}
+    definitions |= {name: _sales_view(db, name) for name in SALES_VIEWS}
+    for name, definition in definitions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {definition}")
+
+
+def _sales_view(db: str, name: str) -> str:
+    """One of the ``SALES_VIEWS``, in a form that joins only the ``LOOKUPS`` that a reader uses.
+
+    Spark skips an unused lookup, and with it a shuffle of all sales, only if the table is grouped
+    by its key. That changes no row as long as no key repeats. Since any load may bring such a key,
+    each read compares the keys' hashes, and the case that doesn't hold gets no rows to join.
+    """
+    tables = ["v_orders_enriched", "core_order_items", *LOOKUPS]
+    hashes = " UNION ALL ".join(
+        f"SELECT xxhash64('{key}', {key}) AS key FROM {table} WHERE {key} IS NOT NULL"
+        for table, (key, _) in LOOKUPS.items()
+    )
+
+    def sales_if(keys_repeat: bool) -> str:
+        blanks = dict(db=db, mart_columns=", ".join(MART_COLUMNS), radius=EARTH_RADIUS_KM)
+        for table in tables:
+            blanks[table] = f"(SELECT * FROM {table} WHERE (SELECT * FROM repeats) = {keys_repeat})"
+        if not keys_repeat:
+            for table, (key, details) in LOOKUPS.items():
+                values = ", ".join(f"first({detail}) AS {detail}" for detail in details)
+                blanks[table] = f"(SELECT {key}, {values} FROM {table} GROUP BY {key})"
+        return SALES_VIEWS[name].format(v_sales=SALES_VIEWS["v_sales"].format(**blanks), **blanks)
+
+    return f"""
+        WITH {", ".join(f"{table} AS (SELECT * FROM {db}.{table})" for table in tables)},
+            repeats AS (SELECT count(*) > count(DISTINCT key) AS found FROM ({hashes}))
+        {sales_if(keys_repeat=False)}
+        UNION ALL
+        {sales_if(keys_repeat=True)}"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from marketgauge.concurrency import run_each
 from marketgauge.functions.conversions import exact_number, time_or_null, zip_number
+from marketgauge.functions.ids import ID_COLUMNS, pack_ids
+from marketgauge.operators.joins import broadcast_if_small
 from marketgauge.operators.profiling import null_profile
 from marketgauge.operators.skew import hot_groups, hot_groups_by_key
 from marketgauge.sources.buckets import BUCKET_KEY
@@ -140,6 +142,8 @@ class Core:
         self._spark = spark
         self._source_dir = source_dir
         self._tables = given
+        self._packed_ids: set[str] = set()
+        self._lookup_tables: dict[str, DataFrame] = {}
         self._hot_items: dict[str, Column | None] = {}
         self._lock = RLock()
         # The items joined to their orders, once ``store_sold_lines`` has stored them for all steps.
@@ -161,7 +165,14 @@ class Core:
         with self._lock:
             if name not in self._tables:
                 self._tables[name] = self._open(name)
-            return self._tables[name]
+            return pack_ids(self._tables[name], self._packed_ids)
+
+    def lookup_table(self, name: str) -> DataFrame:
+        """A ``table`` that is marked for a broadcast if its rows are few enough."""
+        with self._lock:
+            if name not in self._lookup_tables:
+                self._lookup_tables[name] = broadcast_if_small(self.table(name))
+            return self._lookup_tables[name]
 
     def hot_items(self, key: str) -> Column | None:
         """The ``hot_groups`` of the sold units by order or product, both found in one pass."""
@@ -172,7 +183,19 @@ class Core:
 
     def replacing(self, **tables: DataFrame) -> "Core":
         """The same marketplace with other rows in the named tables."""
-        return Core(self._spark, self._source_dir, **(self._tables | tables))
+        other = Core(self._spark, self._source_dir, **(self._tables | tables))
+        other._packed_ids = self._packed_ids
+        other.is_bucketed = self.is_bucketed and "core_order_items" not in tables
+        return other
+
+    def with_packed_ids(self) -> "Core":
+        """The same marketplace with ids that cost less to shuffle; results need ``unpack_ids``.
+
+        Bucketed tables keep the id by which they are already divided.
+        """
+        packed = self.replacing()
+        packed._packed_ids = ID_COLUMNS - {BUCKET_KEY} if self.is_bucketed else ID_COLUMNS
+        return packed
 
     def stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table of that name in the source folder if there is one, or else the computed one."""
@@ -214,7 +237,7 @@ def build_core_layer(
     A table whose write fails or is stopped keeps its earlier content.
 
     With ``buckets``, orders, items, payments and reviews are stored divided by order into that many
-    parts. This costs one shuffle now and spares later jobs that of the items by order. The job
+    parts. This costs a sort now and spares later jobs the shuffle of the items by order. The job
     fails if one order is hot, since every later job would then wait for that order's bucket.
     """
     store = partial(store_core_table, spark, source_dir, output_dir, buckets=buckets)

@@ -73,7 +73,7 @@ def with_product_and_seller(core: Core, rows: DataFrame, columns: Collection[str
     if PRODUCT_COLUMNS.intersection(columns):
         rows = lookup(rows, product_facts(core), "product_id")
     if (SELLER_COLUMNS | ROUTE_COLUMNS).intersection(columns):
-        rows = lookup(rows, _addresses(core.sellers, "seller"), "seller_id")
+        rows = lookup(rows, _addresses(core.lookup_table("core_sellers"), "seller"), "seller_id")
     return rows
 
 
@@ -84,9 +84,10 @@ def with_route(core: Core, rows: DataFrame, columns: Collection[str]) -> DataFra
     """
     if not ROUTE_COLUMNS.intersection(columns):
         return rows
+    centroids = core.lookup_table("core_geo_zip")
     for end in ("customer", "seller"):
         names = {"zip_prefix": f"{end}_zip", "lat": f"{end}_lat", "lng": f"{end}_lng"}
-        rows = rows.join(core.geo_zip.withColumnsRenamed(names), f"{end}_zip", "left")
+        rows = rows.join(centroids.withColumnsRenamed(names), f"{end}_zip", "left")
     return rows.withColumn("distance_km", great_circle_km(point("customer_"), point("seller_")))
 
 

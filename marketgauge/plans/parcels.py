@@ -6,22 +6,18 @@ tables need not even that. With a hot order, the items are summed before they ar
 the joins are ones that Spark can split.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import broadcast_limit, lookup, may_repeat
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import order_facts, with_product_and_seller, with_route
 from marketgauge.plans.views import latest_scores
 from marketgauge.sources.scratch import stage
 
-OUTCOME_COLUMNS = (
-    "customer_id",
-    "purchase_date",
-    "delivery_delay_days",
-    "review_score",
-    "distance_km",
-)
+ORDER_COLUMNS = ("customer_id", "purchase_date", "delivery_delay_days", "review_score")
+ROUTE = ("distance_km",)
+OUTCOME_COLUMNS = (*ORDER_COLUMNS, *ROUTE)
 
 
 def items_by_order(core: Core, *keys: str) -> GroupedData:
@@ -74,10 +70,7 @@ def with_outcome(core: Core, totals: DataFrame) -> DataFrame:
     Those of unknown orders stay, without a purchase date, because their reviews still say
     something about the seller's products.
     """
-    route = ["distance_km"]
-    placed = join_on_order(core, with_review(core, totals), order_facts(core, route), "left")
-    routed = with_route(core, with_product_and_seller(core, placed, route), route)
-    return routed.select(*totals.drop("deadline").columns, *OUTCOME_COLUMNS)
+    return _with_distance(core, _with_order(core, totals))
 
 
 def sold_lines(core: Core) -> DataFrame:
@@ -88,9 +81,22 @@ def sold_lines(core: Core) -> DataFrame:
 
 
 def store_sold_lines(core: Core) -> DataFrame:
-    """Join the items to their orders now, so that no later scoring step on ``core`` does again."""
+    """Join the items to their orders now, so that no later scoring step on ``core`` does again.
+
+    While an order's lines are still together, one line per seller is marked ``opens_parcel`` and
+    one per product ``opens_purchase``. Later steps count those, and so need no ``order_id``.
+    """
     if core.sold_lines is None:
-        core.sold_lines = stage(sold_lines(core), "sold-lines")
+        placed = _with_order(core, parcel_totals(core, "product_id", "price"))
+        # Sellers that are too many to broadcast scatter an order's lines, so the marks come first,
+        # unless a repeated address could give one line several distances.
+        if core.sellers.count() > broadcast_limit(placed.sparkSession) and not (
+            may_repeat(core.sellers, "seller_id") or may_repeat(core.customers, "customer_id")
+        ):
+            lines = _with_distance(core, _marked(placed))
+        else:
+            lines = _marked(_with_distance(core, placed))
+        core.sold_lines = stage(lines, "sold-lines")
     return core.sold_lines
 
 
@@ -100,5 +106,28 @@ def order_lines(core: Core, *columns: str) -> DataFrame:
     return with_facts(core, lines, *columns)
 
 
+def _with_order(core: Core, totals: DataFrame) -> DataFrame:
+    placed = join_on_order(core, with_review(core, totals), order_facts(core, ROUTE), "left")
+    return placed.select(*totals.drop("deadline").columns, *ORDER_COLUMNS, "customer_zip")
+
+
+def _with_distance(core: Core, placed: DataFrame) -> DataFrame:
+    routed = with_route(core, with_product_and_seller(core, placed, ROUTE), ROUTE)
+    return routed.select(*placed.drop("customer_zip").columns, *ROUTE)
+
+
+def _marked(lines: DataFrame) -> DataFrame:
+    def is_first(*keys: Column | str) -> Column:
+        return F.row_number().over(Window.partitionBy("order_id", *keys).orderBy("price")) == 1
+
+    outcome = [name for name in OUTCOME_COLUMNS if name in lines.columns]
+    purchase = ["product_id", "customer_id", F.isnull("purchase_date")]
+    marks = {
+        "opens_parcel": is_first("seller_id", *outcome),
+        "opens_purchase": is_first(*purchase) & F.isnotnull("order_id"),
+    }
+    return lines.withColumns(marks).drop("order_id")
+
+
 def _has_hot_order(core: Core) -> bool:
     return not core.is_bucketed and core.hot_items("order_id") is not None

@@ -100,11 +100,12 @@ def with_demand(products: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``repeat_customer_rate`` divides the units of customers who ordered the product again by the
     number of all its customers, so it can exceed 1; ``product_repeat_buyers`` has the true share.
+    ``lines`` come from ``store_sold_lines``.
     """
     buyers = (
         lines.where(F.isnotnull("purchase_date"))
         .groupBy("product_id", "customer_id")
-        .agg(F.sum("units").alias("units"), F.count_distinct("order_id").alias("orders"))
+        .agg(F.sum("units").alias("units"), F.count_if("opens_purchase").alias("orders"))
     )
     repeat_units = F.when(F.col("orders") > 1, F.col("units")).otherwise(0)
     # An order has one customer, so the customers' orders add up to the product's.

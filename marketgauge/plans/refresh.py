@@ -15,8 +15,7 @@ from marketgauge.operators.scoring import best_first
 from marketgauge.plans import marts, views
 from marketgauge.plans.catalog_views import create_views
 from marketgauge.plans.core import CORE_TABLES, Core, store_core_table
-from marketgauge.plans.parcels import store_sold_lines
-from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form
+from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form, ready_for_scoring
 from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
 from marketgauge.sources.csv_files import read_csv, replace_csv
 from marketgauge.sources.scratch import application_folder, scratch_path
@@ -85,9 +84,9 @@ def full_refresh(
         return table(name).replace(best_first(scores, cards[name]), label)
 
     datasets = run_stage(CORE_TABLES, store_core)
-    core = Core(spark, output_dir)
     datasets |= run_each(spark, lambda name: VIEWS[name](spark, output_dir), VIEWS)
-    sold = store_sold_lines(core).where(F.isnotnull("purchase_date"))
+    core = ready_for_scoring(Core(spark, output_dir))
+    sold = core.sold_lines.where(F.isnotnull("purchase_date"))
     datasets |= run_stage(SCORE_TABLES, store_scores)
     if database:
         for name in [*CORE_TABLES, *SCORE_TABLES]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketgauge.functions.scorecard import Scorecard
 from marketgauge.plans.core import Core
 from marketgauge.plans.customers import customer_ratings, score_customers
+from marketgauge.plans.parcels import store_sold_lines
 from marketgauge.plans.products import product_ratings, score_products
 from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
 from marketgauge.plans.sellers import score_sellers, seller_ratings
@@ -29,6 +30,13 @@ SCORE_TABLES = {
 }
 
 
+def ready_for_scoring(core: Core) -> Core:
+    """The marketplace with packed ids, and its items joined to their orders once for all scores."""
+    packed = core.with_packed_ids()
+    store_sold_lines(packed)
+    return packed
+
+
 def in_common_form(name: str, scores: DataFrame) -> DataFrame:
     """A score table's id, score, tier and category under names that all three tables share."""
     card = SCORE_TABLES[name].card

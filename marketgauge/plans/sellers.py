@@ -14,13 +14,7 @@ from marketgauge.functions.scorecard import Scorecard
 from marketgauge.operators.scoring import best_first, score
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import sales
-from marketgauge.plans.parcels import (
-    OUTCOME_COLUMNS,
-    parcel_totals,
-    parcels,
-    with_outcome,
-    with_review,
-)
+from marketgauge.plans.parcels import parcel_totals, parcels, with_outcome, with_review
 from marketgauge.plans.prices import compare_offers, offers, price_points
 from marketgauge.plans.scorecards import SELLER_CARD
 from marketgauge.sources.tables import output_table
@@ -67,10 +61,7 @@ def served_orders(core: Core) -> DataFrame:
 
 def parcel_outcomes(core: Core) -> DataFrame:
     """Every parcel, of a known order or not, with its purchase date, delay, review and distance."""
-    if core.sold_lines is None:
-        return with_outcome(core, parcel_totals(core))
-    sums = (F.sum(name).alias(name) for name in ("units", "revenue", "freight", "charged_units"))
-    return core.sold_lines.groupBy("order_id", "seller_id", *OUTCOME_COLUMNS).agg(*sums)
+    return with_outcome(core, parcel_totals(core))
 
 
 def price_levels(seller_offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +83,12 @@ def combine_metrics(
 
 def measure_sellers(core: Core) -> DataFrame:
     """All metrics of each seller, over the whole history."""
-    return combine_metrics(parcel_outcomes(core), offers(core))
+    if core.sold_lines is None:
+        return combine_metrics(parcel_outcomes(core), offers(core))
+    # Units add up over a parcel's lines. What counts once per order stays on one of them.
+    per_order = ("purchase_date", "delivery_delay_days")
+    once = {name: F.when(F.col("opens_parcel"), F.col(name)) for name in per_order}
+    return combine_metrics(core.sold_lines.withColumns(once), offers(core))
 
 
 def score_sellers(core: Core, card: Scorecard = SELLER_CARD) -> DataFrame:

@@ -10,29 +10,50 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketgauge.sources.compression import compact_writer
 from marketgauge.sources.folders import Folder
 
 BUCKET_KEY = "order_id"
 
+# A task joins and sums a bucket of this many rows in memory.
+BUCKET_ROWS = 500_000
+
+MAX_FILES_PER_TASK = 200
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """Enough buckets for these rows to keep every core busy and every bucket small."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // BUCKET_ROWS + 1)
+
 
 def write_bucketed(rows: DataFrame, buckets: int, path: str) -> None:
-    """Write a new folder with one sorted file per bucket."""
+    """Write a new folder of sorted files, each of which belongs to one bucket.
+
+    Every task divides its own rows. They are shuffled only if that would give too many files.
+    """
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY)
+    if buckets > MAX_FILES_PER_TASK:
+        rows = rows.repartition(buckets, BUCKET_KEY)
+    writer = compact_writer(rows).bucketBy(buckets, BUCKET_KEY)
     with _catalog_entry(spark) as name:
         writer.sortBy(BUCKET_KEY).saveAsTable(name, "parquet", path=Folder(spark, path).uri)
 
 
 def read_bucketed(spark: SparkSession, buckets: int, path: str) -> DataFrame:
     """Open a folder that ``write_bucketed`` wrote with this many buckets."""
-    columns = spark.read.parquet(path).schema.toDDL()
     with _catalog_entry(spark) as name:
-        layout = f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {buckets} BUCKETS"
-        statement = f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{uri}}"
-        spark.sql(statement, uri=Folder(spark, path).uri)
+        enter_bucketed(spark, name, buckets, path)
         return spark.table(name)
 
 
+def enter_bucketed(spark: SparkSession, name: str, buckets: int, path: str) -> None:
+    """Enter a bucketed folder in the catalog as an external table, unless the name is there."""
+    columns = spark.read.parquet(path).schema.toDDL()
+    layout = f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {buckets} BUCKETS"
+    create = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout}"
+    spark.sql(create + " LOCATION {uri}", uri=Folder(spark, path).uri)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"marketgauge_{uuid4().hex}"

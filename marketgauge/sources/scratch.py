@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketgauge.sources.compression import compact_writer
 from marketgauge.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,7 @@ def application_folder(spark: SparkSession) -> str:
 
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     log.info("Computing the intermediate table %s", path)
-    rows.write.parquet(path)
+    compact_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketgauge.operators.joins import broadcast_if_small, lookup
-from marketgauge.sources.buckets import read_bucketed, write_bucketed
+from marketgauge.sources.buckets import enter_bucketed, read_bucketed, write_bucketed
+from marketgauge.sources.compression import compact_writer
 from marketgauge.sources.folders import Folder
 from marketgauge.sources.scratch import application_folder
 from marketgauge.sources.versions import FULL, PARTITIONS, Version, VersionedFolder
@@ -26,10 +27,11 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, label: str = FULL, buckets: int = 0) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
-        if buckets:
+        # Without rows, a bucketed write would leave no file that tells the columns.
+        if buckets and not rows.isEmpty():
             path = self.commit(partial(write_bucketed, rows, buckets), f"{label}.{buckets}-buckets")
         else:
-            path = self.commit(rows.write.parquet, label)
+            path = self.commit(compact_writer(rows).parquet, label)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self) -> DataFrame:
@@ -84,7 +86,11 @@ class Table(VersionedFolder):
 
     def _point_view(self, database: str, name: str) -> None:
         """Say in SQL what ``read`` does."""
-        uris = [Folder(self.spark, version.path).uri for version in reversed(self._present())]
+        live = self._present()
+        if live[0].buckets:
+            self._point_view_at_buckets(quoted(database), name, live[0])
+            return
+        uris = [Folder(self.spark, version.path).uri for version in reversed(live)]
         oldest, *later = (f"parquet.{quoted(uri)}" for uri in uris)
         key = [quoted(column) for column in self.folder.read_json(KEY_FILE) or []]
         if key and later:
@@ -100,6 +106,19 @@ class Table(VersionedFolder):
             content = " UNION ALL ".join(f"SELECT * FROM {at}" for at in [oldest, *later])
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {content}")
 
+    def _point_view_at_buckets(self, db: str, name: str, latest: Version) -> None:
+        """A path says nothing of buckets, so the view reads an external table of the version."""
+
+        def entry(version: Version) -> str:
+            return f"{name}_files_{version.number}_{version.name.split('-')[1]}"
+
+        files = f"{db}.{quoted(entry(latest))}"
+        enter_bucketed(self.spark, files, latest.buckets, latest.path)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {db}.{quoted(name)} AS SELECT * FROM {files}")
+        entered = {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {db}").collect()}
+        for stale in entered.intersection(map(entry, self.versions())) - {entry(latest)}:
+            self.spark.sql(f"DROP TABLE {db}.{quoted(stale)}")
+
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:
     """The table ``name`` in ``output_dir``, or else in the application's temporary folder."""
