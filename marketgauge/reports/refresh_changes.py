@@ -5,10 +5,30 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgauge.concurrency import run_each
+from marketgauge.functions.ids import unpack_ids
 from marketgauge.operators.joins import union_all
-from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form
+from marketgauge.plans.core import Core
+from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form, ready_for_scoring
 from marketgauge.plans.scorecards import UNSCORED
-from marketgauge.sources.tables import Table
+from marketgauge.sources.tables import Table, output_table
+
+
+def store_ratings(spark: SparkSession, core: Core, output_dir: str) -> None:
+    """Store a new version of the three score tables' ratings, for ``tier_changes`` to compare.
+
+    The three share one join of the items to their orders.
+    """
+    scoring = ready_for_scoring(core)
+    if (scoring.sold_lines.agg(F.sum("units")).first()[0] or 0) != core.items.count():
+        # A repeated order or address has multiplied lines, so each score joins only what it needs.
+        scoring.sold_lines = None
+
+    def store(name: str) -> None:
+        ratings = unpack_ids(SCORE_TABLES[name].ratings(scoring))
+        output_table(spark, output_dir, name).replace(ratings)
+
+    run_each(spark, store, SCORE_TABLES)
 
 
 def tier_changes(spark: SparkSession, source_dir: str) -> DataFrame:
