@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgauge.operators.joins import broadcast_if_small
+from marketgauge.functions.ids import unpack_ids
+from marketgauge.operators.differences import differing_groups
+from marketgauge.operators.key_filter import KeyFilter
 from marketgauge.plans.core import Core
 from marketgauge.plans.marts import MART_COLUMNS, sales
 from marketgauge.sources.growing_tables import PartitionedTable
@@ -26,7 +28,7 @@ def refresh_sales_months(core: Core, output_dir: str) -> DataFrame:
     are built. They are replaced in one commit, so a stopped refresh can simply be run again.
     Returns each stored month's control totals, and whether this run has ``rewritten`` it.
     """
-    current = sales(core, *MART_COLUMNS)
+    current = _mart(core)
     path = f"{output_dir}/sales_by_month"
     table = PartitionedTable(current.sparkSession, path, current.schema, MONTH)
     if table.latest():
@@ -56,26 +58,21 @@ def sales_of_months(core: Core, months: Sequence[tuple[int, int]]) -> DataFrame:
         first, end = (day.cast("timestamp_ntz") for day in (start, F.add_months(start, 1)))
         in_months |= (placed >= first) & (placed < end)
     orders = core.orders.where(in_months)
-    ids = broadcast_if_small(orders.select("order_id"))
+    ids = KeyFilter(orders.select("order_id"))
+    # The few candidates of other months drop out in the join to the orders.
     details = {
-        name: core.table(name).join(ids, "order_id", "left_semi")
+        name: ids.candidates(core.table(name))
         for name in ("core_order_items", "core_payments", "core_reviews")
     }
-    return sales(core.replacing(core_orders=orders, **details), *MART_COLUMNS)
+    return _mart(core.replacing(core_orders=orders, **details))
 
 
 def changed_months(stored: DataFrame, current: DataFrame) -> list[tuple[int, int]]:
-    """The years and months whose rows are not the same, equally often, on both sides.
+    """The years and months whose rows are not the same, equally often, on both sides."""
+    return [tuple(month) for month in differing_groups(stored, current, MONTH).collect()]
 
-    Row hashes are added for one side and subtracted for the other, so unchanged months cancel out
-    and no row is shuffled for the comparison.
-    """
-    # The hash skips nulls, so it is also told where they are.
-    fingerprint = F.xxhash64(*current.columns, *map(F.isnull, current.columns))
-    signed = stored.withColumn("sign", F.lit(-1)).unionByName(current.withColumn("sign", F.lit(1)))
-    balances = signed.groupBy(*MONTH).agg(
-        F.sum("sign").alias("rows"),
-        F.sum(fingerprint.cast("decimal(19,0)") * F.col("sign")).alias("hashes"),
-    )
-    changed = balances.where((F.col("rows") != 0) | (F.col("hashes") != 0))
-    return [tuple(month) for month in changed.select(*MONTH).collect()]
+
+def _mart(core: Core) -> DataFrame:
+    """The whole mart, joined by packed ids and, if the products are few, without their shuffle."""
+    lean = core.replacing(core_products=core.lookup_table("core_products")).with_packed_ids()
+    return unpack_ids(sales(lean, *MART_COLUMNS))

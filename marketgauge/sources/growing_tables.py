@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketgauge.functions.ids import pack_ids, unpack_ids
+from marketgauge.sources.compression import compact_writer
 from marketgauge.sources.folders import Folder
 from marketgauge.sources.tables import KEY_FILE, Table
 from marketgauge.sources.versions import CHANGE, FULL, PARTITIONS
@@ -101,8 +103,8 @@ class PartitionedTable(_GrowingTable):
 
         def write(path: str) -> None:
             # Rebalancing gives few files per partition, yet splits a partition that is large.
-            balanced = rows.hint("rebalance", *self.partition_by)
-            balanced.write.partitionBy(*self.partition_by).parquet(path)
+            balanced = unpack_ids(pack_ids(rows).hint("rebalance", *self.partition_by))
+            compact_writer(balanced).partitionBy(*self.partition_by).parquet(path)
             for values in also:
                 parts = zip(self.partition_by, values, strict=True)
                 Folder(self.spark, path).add_folder("/".join(f"{k}={v}" for k, v in parts))
