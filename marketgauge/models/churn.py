@@ -18,7 +18,7 @@ def customer_churn_model(
     ``churned`` is what then really happened, for evaluation only. With ``pending``, the chance is
     for the coming ``horizon_days`` instead, and ``churned`` is null.
     """
-    core = Core(spark, source_dir)
+    core = Core(spark, source_dir).with_packed_ids()
     cutoff = closing_date(core.orders, 0 if pending else horizon_days)
     viewpoint = F.when(F.col("for_training"), F.date_sub(cutoff, horizon_days)).otherwise(cutoff)
     age = F.datediff(viewpoint, "purchase_date")

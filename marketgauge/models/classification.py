@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.functions.ids import id_text, unpack_ids
 from marketgauge.functions.measures import total
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import broadcast_if_small, lookup
 from marketgauge.sources.scratch import stage
 
 FOLDS = 5
@@ -39,7 +40,7 @@ def predict(
         slopes = zip(features, model.coefficients.toArray().tolist())
         log_odds = total(F.col(feature) * slope for feature, slope in slopes) + model.intercept
         probability = 1 / (1 + F.exp(-log_odds))
-    return cases.where(F.isnull("label")).select(*keep, probability.alias(name))
+    return unpack_ids(cases.where(F.isnull("label")).select(*keep, probability.alias(name)))
 
 
 def log_size(column: str) -> Column:
@@ -62,18 +63,25 @@ def with_track_records(rows: DataFrame, case: str, keys: Mapping[str, Column]) -
 
     ``rows`` is a stored table. A labelled row is described only by the cases of the other folds;
     otherwise its own label would leak into the input that is meant to predict it.
+
+    A key's records for all folds lie in one row, so that they can be broadcast for many more keys
+    before the ``rows`` have to be shuffled.
     """
     overall = base_rate(*outcome_counts(rows))
-    fold = F.when(F.isnotnull("label"), F.pmod(F.xxhash64(case), F.lit(FOLDS)))
+    fold = F.when(F.isnotnull("label"), F.pmod(F.xxhash64(id_text(rows, case)), F.lit(FOLDS)))
     described = rows = rows.withColumn("fold", fold)
 
-    def in_other_folds(count: Column) -> Column:
-        return F.sum(count).over(Window.partitionBy("key")) - count
+    def record_without(own_fold: int) -> Column:
+        is_other = F.col("fold") != own_fold
+        positive = F.count_if(is_other & (F.col("label") == 1))
+        rate = (positive + PRIOR_CASES * overall) / (F.count_if(is_other) + PRIOR_CASES)
+        return F.log(rate / overall)
 
-    positive = in_other_folds(F.count_if(F.col("label") == 1))
-    rate = (positive + PRIOR_CASES * overall) / (in_other_folds(F.count("label")) + PRIOR_CASES)
+    # The last record leaves out no fold, and describes the unlabelled rows.
+    by_fold = F.array(*map(record_without, range(FOLDS + 1)))
+    place = F.coalesce("fold", F.lit(FOLDS)).cast("int")
     for name, key in keys.items():
-        by_fold = rows.withColumn("key", key).groupBy("key", "fold")
-        records = by_fold.agg(F.log(rate / overall).alias(name))
-        described = lookup(described.withColumn("key", key), records, ["key", "fold"])
+        records = stage(rows.groupBy(key.alias("key")).agg(by_fold.alias(name)), "track-records")
+        described = lookup(described.withColumn("key", key), broadcast_if_small(records), "key")
+        described = described.withColumn(name, F.get(name, place))
     return described.drop("key", "fold")

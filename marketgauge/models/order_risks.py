@@ -29,7 +29,7 @@ def bad_review_model(
     It rests on the delivery, the distance, the amounts and the record of sellers and products.
     """
     cases = _order_cases(
-        Core(spark, source_dir),
+        Core(spark, source_dir).with_packed_ids(),
         outcome=F.when(F.isnotnull("review_score"), is_bad_review()),
         recent_days=recent_days,
         pending=pending,
@@ -62,7 +62,7 @@ def late_delivery_model(
         "season_record": F.weekofyear("purchase_date"),
     }
     cases = _order_cases(
-        Core(spark, source_dir),
+        Core(spark, source_dir).with_packed_ids(),
         outcome=F.when(F.isnotnull("delivery_delay_days"), is_late()),
         recent_days=recent_days,
         pending=pending,
