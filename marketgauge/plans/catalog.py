@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketgauge.concurrency import run_each
 from marketgauge.incremental.orders import merge_orders
 from marketgauge.operators.joins import union_all
+from marketgauge.operators.row_counter import RowCounter
 from marketgauge.operators.scoring import best_first
 from marketgauge.operators.skew import hot_groups
 from marketgauge.plans.catalog_views import VIEW_NAMES, create_views
@@ -59,19 +60,24 @@ class Publication:
         run_each(self.spark, store, SCORE_TABLES)
 
     def _load(self, source: Core, names: Iterable[str]) -> None:
-        buckets = bucket_count(source.items)
+        details = {name: RowCounter(source.table(name)) for name in ORDER_DETAILS}
+        hot = run_each(self.spark, lambda name: hot_groups(details[name].rows, BUCKET_KEY), details)
+        sizes = {name: counter.total() for name, counter in details.items()}
+        buckets = bucket_count(self.spark, sizes["core_order_items"])
 
         def store(name: str) -> None:
-            rows = source.table(name)
             # Every reader would wait for the bucket of a hot order.
-            divided = name in ORDER_DETAILS and hot_groups(rows, BUCKET_KEY) is None
-            self._replace(name, rows, buckets if divided else 0)
+            divided = name in ORDER_DETAILS and sizes[name] > 0 and hot[name] is None
+            self._replace(name, source.table(name), buckets if divided else 0)
 
         run_each(self.spark, store, names)
 
     def _replace(self, name: str, rows: DataFrame, buckets: int = 0) -> None:
         table = output_table(self.spark, self.folder, name)
-        table.replace(rows, buckets=buckets)
+        if buckets:
+            table.commit_buckets(rows, buckets)
+        else:
+            table.replace(rows)
         table.register(self.database, name)
 
 

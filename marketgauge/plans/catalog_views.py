@@ -94,6 +94,9 @@ def _sales_view(db: str, name: str) -> str:
     Spark skips an unused lookup, and with it a shuffle of all sales, only if the table is grouped
     by its key. That changes no row as long as no key repeats. Since any load may bring such a key,
     each read compares the keys' hashes, and the case that doesn't hold gets no rows to join.
+
+    ``repeats`` has one row or none. It is joined, because Spark drops a scan that is joined to no
+    rows, whereas it would read the whole table to apply a filter that no row passes.
     """
     tables = ["v_orders_enriched", "core_order_items", *LOOKUPS]
     hashes = " UNION ALL ".join(
@@ -104,8 +107,9 @@ def _sales_view(db: str, name: str) -> str:
     def sales_if(keys_repeat: bool) -> str:
         blanks = dict(db=db, mart_columns=", ".join(MART_COLUMNS), radius=EARTH_RADIUS_KM)
         for table in tables:
-            blanks[table] = f"(SELECT * FROM {table} WHERE (SELECT * FROM repeats) = {keys_repeat})"
+            blanks[table] = f"(SELECT * FROM {table} SEMI JOIN repeats)" if keys_repeat else table
         if not keys_repeat:
+            blanks["core_order_items"] = "(SELECT * FROM core_order_items ANTI JOIN repeats)"
             for table, (key, details) in LOOKUPS.items():
                 values = ", ".join(f"first({detail}) AS {detail}" for detail in details)
                 blanks[table] = f"(SELECT {key}, {values} FROM {table} GROUP BY {key})"
@@ -113,7 +117,7 @@ def _sales_view(db: str, name: str) -> str:
 
     return f"""
         WITH {", ".join(f"{table} AS (SELECT * FROM {db}.{table})" for table in tables)},
-            repeats AS (SELECT count(*) > count(DISTINCT key) AS found FROM ({hashes}))
+            repeats AS (SELECT true AS found FROM ({hashes}) HAVING count(*) > count(DISTINCT key))
         {sales_if(keys_repeat=False)}
         UNION ALL
         {sales_if(keys_repeat=True)}"""

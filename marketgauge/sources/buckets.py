@@ -21,9 +21,9 @@ BUCKET_ROWS = 500_000
 MAX_FILES_PER_TASK = 200
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """Enough buckets for these rows to keep every core busy and every bucket small."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // BUCKET_ROWS + 1)
+def bucket_count(spark: SparkSession, row_count: int) -> int:
+    """Enough buckets for so many rows to keep every core busy and every bucket small."""
+    return max(spark.sparkContext.defaultParallelism, row_count // BUCKET_ROWS + 1)
 
 
 def write_bucketed(rows: DataFrame, buckets: int, path: str) -> None:

@@ -29,7 +29,7 @@ class Table(VersionedFolder):
         """Make ``rows`` the table's content, and return them as read back."""
         # Without rows, a bucketed write would leave no file that tells the columns.
         if buckets and not rows.isEmpty():
-            path = self.commit(partial(write_bucketed, rows, buckets), f"{label}.{buckets}-buckets")
+            path = self.commit_buckets(rows, buckets, label)
         else:
             path = self.commit(compact_writer(rows).parquet, label)
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -56,6 +56,10 @@ class Table(VersionedFolder):
         self.refresh_names()
         return path
 
+    def commit_buckets(self, rows: DataFrame, buckets: int, label: str = FULL) -> str:
+        """Add a version that is divided by order. There must be at least one row."""
+        return self.commit(partial(write_bucketed, rows, buckets), f"{label}.{buckets}-buckets")
+
     def register(self, database: str, name: str) -> None:
         """Give the table a name in Spark's catalog, which follows it through every later write."""
         self._point_view(database, name)
@@ -95,12 +99,17 @@ class Table(VersionedFolder):
         key = [quoted(column) for column in self.folder.read_json(KEY_FILE) or []]
         if key and later:
             changes = (f"SELECT struct(*) AS row, {n} AS n FROM {at}" for n, at in enumerate(later))
+            # The key is taken from the group, so a reader of keys alone compares no whole rows.
+            newest = (
+                f"row.{column}" if column in key else f"max_by(row, n).{column}"
+                for column in map(quoted, self.spark.read.parquet(live[-1].path).columns)
+            )
             content = f"""
                 WITH later AS ({" UNION ALL ".join(changes)})
                 SELECT oldest.* FROM {oldest} AS oldest
                 ANTI JOIN later ON {" AND ".join(f"oldest.{k} <=> later.row.{k}" for k in key)}
                 UNION ALL
-                SELECT inline(array(max_by(row, n))) FROM later
+                SELECT {", ".join(newest)} FROM later
                 GROUP BY {", ".join(f"row.{k}" for k in key)}"""
         else:
             content = " UNION ALL ".join(f"SELECT * FROM {at}" for at in [oldest, *later])

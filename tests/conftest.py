@@ -53,6 +53,26 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
+@pytest.fixture
+def plans_run(spark: SparkSession, configure, monkeypatch, capsys) -> Callable[[], str]:
+    """Give the plans of all that the test has so far written, collected, counted or probed."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    run, frame_class = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        return lambda rows: run.append(rows) or action(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+
+    def plan_of(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[-1]
+
+    return lambda: "".join(map(plan_of, run))
+
+
 def sample_dir(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)

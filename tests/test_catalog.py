@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketgauge.functions.ids import pack_ids, unpack_ids
-from marketgauge.incremental.orders import _on_changed_days
+from marketgauge.incremental.orders import _on_changed_days, merge_orders
 from marketgauge.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from marketgauge.operators.key_filter import KeyFilter
 from marketgauge.operators.skew import MIN_HOT_ROWS_SETTING
-from marketgauge.plans.catalog import Publication
-from marketgauge.plans.core import Core
+from marketgauge.plans.catalog import ORDER_DETAILS, Publication, published_totals
+from marketgauge.plans.catalog_views import create_views
+from marketgauge.plans.core import CORE_TABLES, Core
 from marketgauge.plans.marts import sales_with_distance
 from marketgauge.plans.parcels import store_sold_lines
 from marketgauge.sources.compression import CODEC_SETTING
 from marketgauge.sources.scratch import stage
+from marketgauge.sources.tables import output_table
 from tests.comparison import assert_rows
 from tests.marketplace import item, order, review, write_tables
 
@@ -59,6 +61,65 @@ def test_views_shuffle_no_details_and_follow_repeated_keys_and_hot_orders(
     assert_sales_of(once)
 
 
+def test_a_load_reads_the_details_once_before_it_stores_them(spark, plans_run, tmp_path):
+    source = write_tables(
+        tmp_path / "raw",
+        raw_orders=[order("a")],
+        raw_order_items=[item("a"), item("a"), item(None)],
+        raw_reviews=[review(None, None)],
+    )
+    publication = Publication(spark, "loaded", str(tmp_path / "loaded"))
+    publication.reload(Core(spark, source))
+    scanned = re.findall(r"FileScan.*raw_(order_items|payments|reviews)\.parquet", plans_run())
+    assert sorted(scanned) == sorted(["order_items", "payments", "reviews"] * 2)
+    assert [spark.table(f"loaded.{name}").count() for name in ORDER_DETAILS] == [3, 0, 1]
+    versions = [output_table(spark, publication.folder, name).latest() for name in ORDER_DETAILS]
+    assert [version.buckets > 0 for version in versions] == [True, False, True]
+
+
+def test_the_totals_of_both_sales_views_share_one_scan_of_the_items(
+    spark, configure, capsys, tmp_path
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    items = [item("a"), item("b"), item("b"), item(None)]
+    earlier, later = (
+        Core(spark, write_tables(tmp_path / name, raw_orders=[order(name)], raw_order_items=items))
+        for name in "ab"
+    )
+    publication = Publication(spark, "totals", str(tmp_path / "totals"))
+    publication.publish(earlier)
+    publication.reload(later)
+    totals = published_totals(spark, "totals")
+    counts = {name: rows for name, rows, _ in totals.collect()}
+    assert counts["sales_mart"] == counts["sales_with_distance"] == 3
+    totals.explain()
+    final_plan = capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan.*core_order_items_files_\w+\[order_id", final_plan)) == 1
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_names_follow_a_merge_with_null_and_repeated_ids(spark, tmp_path, copies):
+    tables = dict(
+        raw_order_items=[item("a"), item("b", product=None, seller=None), item("c"), item(None)],
+        raw_sellers=[("s", "2", None, None)] * copies + [(None, "2", None, None)] * 2,
+    )
+    stored = [order("a", delay=None), order("c"), order("c"), order(None)]
+    export = [order("a"), order("b", day=1), order("b", day=2), order(None, day=3)]
+    earlier = Core(spark, write_tables(tmp_path / "earlier", raw_orders=stored, **tables))
+    later = Core(spark, write_tables(tmp_path / "later", raw_orders=export))
+    database, folder = f"merged_{copies}", str(tmp_path / "merged")
+    Publication(spark, database, folder)._load(earlier, CORE_TABLES)
+    create_views(spark, database)
+    merge_orders(later.orders, folder)
+
+    named, orders = spark.table(f"{database}.core_orders"), Core(spark, folder).orders
+    assert named.dtypes == orders.dtypes
+    assert_rows(named, orders.collect())
+    assert_rows(named.select("order_id"), [("a",), ("b",), ("c",), ("c",), (None,)])
+    sales = spark.table(f"{database}.v_sales_with_distance").select("order_id", "seller_id")
+    assert_rows(sales, [("a", "s"), ("c", "s"), ("c", "s")] * copies + [("b", None)])
+
+
 @pytest.mark.parametrize("broadcast_rows", ["0", "10"])
 def test_sold_lines_count_orders_without_their_ids(spark, configure, tmp_path, broadcast_rows):
     configure({MAX_BROADCAST_ROWS_SETTING: broadcast_rows})
