export_score_tables: join the items to their orders once

Symptom: Exporting from raw tables scanned the order items five times, and reviews and customers twice.
Evidence: The three scores started side by side, so sellers and customers repeated the joins that the product scores were storing; at 0.10 GB those repeats took 4.55 million of 12.19 million rows read.
Fix: Store the joined lines first and score all three tables from them. Counts taken during that write detect repeated orders or addresses and orders without id or time; sellers and customers then keep their own joins, so no score changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1025 -> 831 s, shuffle 5.62 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.32 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 778 -> 778 MB; at 6 GB of input CPU 3612 -> 2735 s, shuffle 41.02 -> 28.35 GB, spill 0.00 -> 0.00 GB, read 20.29 -> 17.75 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 774 -> 520 MB; with hot keys, at 1 GB of input CPU 988 -> 875 s, shuffle 5.58 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.29 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 845 -> 845 MB.

@@ -1,16 +1,16 @@
 """Count rows while another job reads them, instead of reading them again."""
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 class RowCounter:
-    """The given ``rows``, which are counted by the first job that reads them."""
+    """The given ``rows``. The first job that reads them counts those that meet ``condition``."""
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, condition: Column | bool = True) -> None:
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+        self.rows = rows.observe(self._observation, F.count_if(F.lit(condition)).alias("rows"))
 
     def total(self) -> int:
         """How many rows that job has read. This waits for the job to end.

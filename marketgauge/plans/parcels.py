@@ -6,6 +6,8 @@ tables need not even that. With a hot order, the items are summed before they ar
 the joins are ones that Spark can split.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -80,14 +82,18 @@ def sold_lines(core: Core) -> DataFrame:
     return with_outcome(core, parcel_totals(core, "product_id", "price"))
 
 
-def store_sold_lines(core: Core) -> DataFrame:
+def store_sold_lines(
+    core: Core, watch: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Join the items to their orders now, so that no later scoring step on ``core`` does again.
 
     While an order's lines are still together, one line per seller is marked ``opens_parcel`` and
     one per product ``opens_purchase``. Later steps count those, and so need no ``order_id``.
+
+    The lines pass through ``watch`` twice: before they are joined, and as they are stored.
     """
     if core.sold_lines is None:
-        placed = _with_order(core, parcel_totals(core, "product_id", "price"))
+        placed = _with_order(core, watch(parcel_totals(core, "product_id", "price")))
         # Sellers that are too many to broadcast scatter an order's lines, so the marks come first,
         # unless a repeated address could give one line several distances.
         if core.sellers.count() > broadcast_limit(placed.sparkSession) and not (
@@ -96,7 +102,7 @@ def store_sold_lines(core: Core) -> DataFrame:
             lines = _with_distance(core, _marked(placed))
         else:
             lines = _marked(_with_distance(core, placed))
-        core.sold_lines = stage(lines, "sold-lines")
+        core.sold_lines = stage(watch(lines), "sold-lines")
     return core.sold_lines
 
 

@@ -15,7 +15,12 @@ from marketgauge.operators.scoring import best_first
 from marketgauge.plans import marts, views
 from marketgauge.plans.catalog_views import create_views
 from marketgauge.plans.core import CORE_TABLES, Core, store_core_table
-from marketgauge.plans.score_tables import SCORE_TABLES, in_common_form, ready_for_scoring
+from marketgauge.plans.score_tables import (
+    SCORE_TABLES,
+    in_common_form,
+    ready_for_scoring,
+    share_sold_lines,
+)
 from marketgauge.plans.scorecards import CUSTOMER_CARD, PRODUCT_CARD, SELLER_CARD
 from marketgauge.sources.csv_files import read_csv, replace_csv
 from marketgauge.sources.scratch import application_folder, scratch_path
@@ -109,10 +114,14 @@ def export_score_tables(
     """
     core = Core(spark, source_dir)
     output_dir = output_dir or application_folder(spark)
+    if output_table(spark, source_dir, "product_scores").latest():
+        sources = dict.fromkeys(SCORE_TABLES, core)
+    else:
+        sources = share_sold_lines(core)
 
     def export(name: str) -> DataFrame:
         card, compute, _ = SCORE_TABLES[name]
-        scores = best_first(core.stored_or(name, lambda: compute(core, card)), card)
+        scores = best_first(core.stored_or(name, lambda: compute(sources[name], card)), card)
         path = replace_csv(scores, output_dir, name)
         return in_common_form(name, read_csv(spark, path, scores.schema))
 

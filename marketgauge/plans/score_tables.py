@@ -1,12 +1,14 @@
 """The three score tables side by side, for the jobs that treat them alike."""
 
 from collections.abc import Callable
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.functions.scorecard import Scorecard
+from marketgauge.operators.row_counter import RowCounter
 from marketgauge.plans.core import Core
 from marketgauge.plans.customers import customer_ratings, score_customers
 from marketgauge.plans.parcels import store_sold_lines
@@ -37,6 +39,29 @@ def ready_for_scoring(core: Core) -> Core:
     return packed
 
 
+def share_sold_lines(core: Core) -> dict[str, Core]:
+    """Store the product scores' lines, and name the marketplace to compute each score table from.
+
+    Sellers and customers read those lines too, unless that could change their scores: a repeated
+    order or address multiplies lines, and those of an order without id or time may not count for
+    its customer. They then join only what they need.
+    """
+    incomplete = RowCounter(core.orders, F.isnull("order_id") | F.isnull("order_purchase_ts"))
+    core = core.replacing(core_orders=incomplete.rows)
+    counters: list[RowCounter] = []
+
+    def counted(lines: DataFrame) -> DataFrame:
+        counters.append(RowCounter(lines))
+        return counters[-1].rows
+
+    store_sold_lines(core, counted)
+    unjoined, joined = (counter.total() for counter in counters)
+    others = copy(core)
+    if joined != unjoined or incomplete.total():
+        others.sold_lines = None
+    return dict.fromkeys(SCORE_TABLES, others) | {"product_scores": core}
+
+
 def in_common_form(name: str, scores: DataFrame) -> DataFrame:
     """A score table's id, score, tier and category under names that all three tables share."""
     card = SCORE_TABLES[name].card
