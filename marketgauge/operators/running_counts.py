seller_record_at_purchase: shuffle each change to a record once

Symptom: The query wrote 876 MB of shuffle for 0.08 GB of input.
Evidence: Its 2.2 million purchases, deliveries and answers were regrouped by moment, by day and by seller, which hardly shrank them, and were then joined back to the orders.
Fix: Purchases carry their order id through one running sum, so nothing is joined back or broadcast. Only hot sellers and hot orders are split by day, and a day's earlier totals arrive as one extra row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 477 s, shuffle 9.59 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.41 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 327 MB; at 6 GB of input CPU 3604 -> 1601 s, shuffle 58.18 -> 14.85 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 8.58 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 913 -> 506 s, shuffle 8.93 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.36 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 327 MB.

@@ -66,19 +66,31 @@ def running_counts(
 
 
 def sums_before(
-    rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    amounts: Sequence[str],
+    split: Column | bool = True,
 ) -> DataFrame:
-    """Replace each non-null amount by its sum over the earlier rows of the group.
+    """Replace each non-null amount by its sum over the strictly earlier rows of the group.
 
-    ``rows`` have a ``cell`` that agrees with ``order``, which leaves no ties within a group.
+    ``rows`` have a ``cell`` that agrees with ``order``. Only the groups that meet ``split`` are cut
+    into their cells. Each of those cells opens with an extra row that carries the sums of the
+    earlier ones, so the rows themselves are shuffled just once.
     """
-    cells = rows.groupBy(*groups, "cell").agg(*(F.sum(name).alias(name) for name in amounts))
+    split, cell = F.lit(split), [*groups, "cell"]
+    totals = rows.where(split).groupBy(*cell).agg(*(F.sum(name).alias(name) for name in amounts))
     earlier_cells = Window.partitionBy(*groups).orderBy("cell")
-    offsets = F.array(*(F.sum(name).over(earlier_cells) - F.col(name) for name in amounts))
-    in_cell = Window.partitionBy(*groups, "cell").orderBy(order)
-    located = lookup(rows, cells.select(*groups, "cell", offsets.alias("_sums")), [*groups, "cell"])
-    sums = {
-        name: F.col("_sums")[place] + F.sum(name).over(in_cell) - F.col(name)
-        for place, name in enumerate(amounts)
-    }
-    return located.withColumns(sums).drop("_sums")
+    openings = totals.withColumns(
+        {name: F.sum(name).over(earlier_cells) - F.col(name) for name in amounts}
+    )
+    in_cell = Window.partitionBy(*cell).orderBy(F.asc_nulls_first("_given"), order)
+    ties = Window.partitionBy(*cell, "_given", order)
+    return (
+        rows.withColumns({"cell": F.when(split, F.col("cell")), "_given": F.lit(True)})
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumns({f"_{name}": F.sum(name).over(in_cell) for name in amounts})
+        .withColumns({name: F.col(f"_{name}") - F.sum(name).over(ties) for name in amounts})
+        .where(F.col("_given"))
+        .select(*rows.drop("cell").columns)
+    )

@@ -7,6 +7,7 @@ from marketgauge.functions.dates import days_between
 from marketgauge.functions.measures import is_bad_review, is_late
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.running_counts import sums_before
+from marketgauge.operators.skew import hot_groups
 from marketgauge.plans.core import Core
 from marketgauge.plans.parcels import parcels
 from marketgauge.sources.scratch import stage
@@ -21,6 +22,7 @@ MILESTONES = {
     "due": "estimated_delivery_ts",
 }
 RECORD = ("prior_orders", "delivered_orders", "late_orders", "reviewed_orders", "bad_reviews")
+AMOUNTS = (*RECORD, "stars")
 
 
 def seller_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,33 +72,22 @@ def seller_record_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame
 
     Rules that warn or recommend can thus be tested without hindsight. No order is paired with the
     earlier ones: purchases, deliveries and answers are changes to the record, which are added up
-    over time, day by day, so that no task holds a busy seller's history.
+    over time. A hot seller's are added up day by day, so that no task holds their whole history.
     """
     core = Core(spark, source_dir)
     purchase = ["seller_id", "order_id", "order_purchase_ts"]
     sold = parcels(core, *purchase, "delivered_customer_ts", "delivery_delay_days")
-    sold, amounts = stage(sold, "parcels"), [*RECORD, "stars"]
-
-    def changes(rows: DataFrame, moment: str, **values: Column) -> DataFrame:
-        filled = (values.get(name, F.lit(0)).cast("bigint").alias(name) for name in amounts)
-        # Some deliveries and answers are dated before their purchase. They count from the purchase.
-        since = F.greatest(moment, "order_purchase_ts").alias("order_purchase_ts")
-        return rows.dropna(subset=moment).select("seller_id", since, *filled)
-
-    answers = lookup(sold, _review_changes(core.reviews), "order_id", "inner")
-    delivery = {"delivered_orders": F.lit(1), "late_orders": is_late()}
-    review = {name: F.col(name) for name in ("reviewed_orders", "bad_reviews", "stars")}
-    moments = (
-        changes(sold, "order_purchase_ts", prior_orders=F.lit(1))
-        .union(changes(sold, "delivered_customer_ts", **delivery))
-        .union(changes(answers, "moment", **review))
-        .groupBy("seller_id", "order_purchase_ts")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumn("cell", F.col("order_purchase_ts").cast("date"))
-    )
-    records = sums_before(moments, ["seller_id"], "order_purchase_ts", amounts)
-    return lookup(sold, records, ["seller_id", "order_purchase_ts"]).select(
-        *purchase, *RECORD, F.try_divide("stars", "reviewed_orders").alias("avg_review")
+    changes = _record_changes(stage(_with_answers(sold, core.reviews), "parcels"))
+    hot = hot_groups(changes, "seller_id")
+    by_day = changes.withColumn("cell", F.col("moment").cast("date"))
+    records = sums_before(by_day, ["seller_id"], "moment", AMOUNTS, False if hot is None else hot)
+    # Nothing can be said of the time before a purchase that has none.
+    known = {name: F.when(F.isnotnull("moment"), F.col(name)) for name in AMOUNTS}
+    return (
+        records.where(F.col("is_purchase"))
+        .withColumns(known)
+        .withColumnRenamed("moment", "order_purchase_ts")
+        .select(*purchase, *RECORD, F.try_divide("stars", "reviewed_orders").alias("avg_review"))
     )
 
 
@@ -105,28 +96,88 @@ def _sunday(time: str) -> Column:
     return F.next_day(F.date_sub(F.col(time).cast("date"), 1), "Sunday")
 
 
-def _review_changes(reviews: DataFrame) -> DataFrame:
-    """What each order's known review adds at the ``moment`` of an answer, and takes at the next."""
+def _record_changes(answered: DataFrame) -> DataFrame:
+    """What the purchases, deliveries and answers of ``_with_answers`` add at their ``moment``."""
+
+    def change(time: str, happens: Column, **values: Column) -> Column:
+        is_purchase = F.lit(time == "order_purchase_ts")
+        # Some deliveries and answers are dated before their purchase. They count from the purchase.
+        return F.struct(
+            (happens & (is_purchase | F.isnotnull(time))).alias("happens"),
+            F.greatest(time, "order_purchase_ts").alias("moment"),
+            is_purchase.alias("is_purchase"),
+            *(values.get(name, F.lit(0)).cast("bigint").alias(name) for name in AMOUNTS),
+        )
+
+    def review(sign: int) -> dict[str, Column]:
+        return {
+            "reviewed_orders": F.lit(sign),
+            "bad_reviews": sign * is_bad_review().cast("int"),
+            "stars": sign * F.col("review_score"),
+        }
+
+    once_per_parcel = F.isnull("end")
+    outdated = F.coalesce(F.col("end") <= F.col("order_purchase_ts"), F.lit(False))
+    scored = F.isnotnull("review_score") & ~outdated
+    changes = F.array(
+        change("order_purchase_ts", once_per_parcel, prior_orders=F.isnotnull("order_purchase_ts")),
+        change(
+            "delivered_customer_ts",
+            once_per_parcel,
+            delivered_orders=F.lit(1),
+            late_orders=is_late(),
+        ),
+        change("start", scored, **review(1)),
+        change("end", scored, **review(-1)),
+    )
+    return (
+        answered.select("seller_id", "order_id", F.inline(changes))
+        .where(F.col("happens"))
+        .withColumn("order_id", F.when(F.col("is_purchase"), F.col("order_id")))
+        .drop("happens")
+    )
+
+
+def _with_answers(sold: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each parcel with its order's ``_review_changes``, if any. One of its rows has no ``end``."""
+    hot = hot_groups(reviews, "order_id")
+    answers = _review_changes(reviews, hot)
+    if hot is None:
+        return lookup(sold, answers, "order_id")
+    # Spark can split one order's many answers between tasks only in an inner join.
+    answers, replaced = stage(answers, "answers"), hot & F.isnotnull("end")
+    earlier = lookup(sold, answers.where(replaced), "order_id", "inner")
+    return lookup(sold, answers.where(~replaced), "order_id").union(earlier)
+
+
+def _review_changes(reviews: DataFrame, hot: Column | None) -> DataFrame:
+    """Each order's known score from the ``start`` of an answer to its ``end``, the next answer."""
+    answers = reviews.withColumnRenamed("review_answered_ts", "start").dropna(subset="start")
+    if hot is None:
+        return _ends_by_sorting(answers)
+    return _ends_by_sorting(answers.where(~hot)).union(_ends_by_day(answers.where(hot)))
+
+
+def _ends_by_sorting(answers: DataFrame) -> DataFrame:
+    """One shuffle by order. Of answers at the same time, all but the last end as they start."""
+    in_turn = Window.partitionBy("order_id").orderBy("start", "review_id", "review_score")
+    return (
+        answers.withColumn("end", F.lead("start").over(in_turn))
+        .where(~F.col("end").eqNullSafe(F.col("start")))
+        .select("order_id", "review_score", "start", "end")
+    )
+
+
+def _ends_by_day(answers: DataFrame) -> DataFrame:
+    """The next answer is sought within the day and then among the days, which splits an order."""
     answers = (
-        reviews.dropna(subset="review_answered_ts")
-        .groupBy("order_id", F.col("review_answered_ts").alias("start"))
+        answers.groupBy("order_id", "start")
         .agg(F.max(F.struct("review_id", "review_score"))["review_score"].alias("review_score"))
         .withColumn("day", F.col("start").cast("date"))
     )
-    # The next answer is sought within the day and then among the days, so a hot order is split too.
     next_day = F.lead(F.min("start")).over(Window.partitionBy("order_id").orderBy("day"))
     days = answers.groupBy("order_id", "day").agg(next_day.alias("end"))
     same_day = F.lead("start").over(Window.partitionBy("order_id", "day").orderBy("start"))
-    valid = lookup(answers, days, ["order_id", "day"])
-    valid = valid.withColumn("end", F.coalesce(same_day, "end"))
-
-    def change(moment: str, sign: int) -> Column:
-        return F.struct(
-            F.col(moment).alias("moment"),
-            F.lit(sign).alias("reviewed_orders"),
-            (sign * is_bad_review().cast("int")).alias("bad_reviews"),
-            (sign * F.col("review_score")).alias("stars"),
-        )
-
-    scored = valid.where(F.isnotnull("review_score"))
-    return scored.select("order_id", F.inline(F.array(change("start", 1), change("end", -1))))
+    return lookup(answers, days, ["order_id", "day"]).select(
+        "order_id", "review_score", "start", F.coalesce(same_day, "end").alias("end")
+    )
